@@ -14,8 +14,7 @@ from farelake.operators.customers import customer_value
 from farelake.operators.history import PurchaseHistory
 from farelake.operators.repurchase import HORIZON_DAYS
 from farelake.operators.splitting import TEST, TRAIN, VAL
-from farelake.plans.inputs import load_history
-from farelake.plans.segmentation import scratch_segments
+from farelake.plans.inputs import load_history, scratch_segments
 from farelake.sources.layers import Layer
 from farelake.sources.tables import literal_table, read_table
 

@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.jobs import gold
 from farelake.models import segments
 from farelake.models.components import with_principal_components
 from farelake.models.scaling import fit_scaler
 from farelake.operators import segment_reports
 from farelake.operators.customers import CLUSTER_FEATURES, complete_customers
 from farelake.operators.splitting import VAL
-from farelake.plans.inputs import load_history, train_customers
-from farelake.sources.layers import Layer, Version
+from farelake.plans.inputs import load_history, scratch_segments, train_customers
+from farelake.sources.layers import Layer
 from farelake.sources.scratch import materialize
 
 
@@ -19,13 +18,6 @@ def _clustering_input(spark: SparkSession, data_dir: str, *also: str) -> DataFra
     return materialize(complete_customers(train_customers(spark, data_dir)).select(*columns))
 
 
-def scratch_segments(features: DataFrame) -> Version:
-    """Store the clustering table of some customers in scratch space and run the segmentation job on it."""
-    with Layer.in_scratch(features.sparkSession, "segments").publish() as out:
-        gold.build_segments(gold.store_cluster_features(features, out), out)
-    return out
-
-
 def customer_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the segmentation job and return the stored customers with their cluster and persona."""
     return scratch_segments(train_customers(spark, data_dir)).read("segments")

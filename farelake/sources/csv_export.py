@@ -22,14 +22,10 @@ EMPTY, HEADER, BAD_SHAPE, BAD_NUMBER, ACCEPTED = VERDICTS = (
 
 # Possessive quantifiers keep the match linear and off the stack, however long a field is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(RECORD_COLUMNS) - 1}}}\z"
-_HEADER = r"\A" + ",".join(f'(?:{name}|"{name}")' for name in RECORD_COLUMNS) + r"\z"
+_FIELDS = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _AMOUNT = r"\A(?:NaN|[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)\z"
 _INTEGER = r"\A[+-]?\d++\z"
 
-_TEXT_SCHEMA = ", ".join(f"{name} string" for name in RECORD_COLUMNS)
-_CSV_OPTIONS = {"escape": '"', "lineSep": "\n"}
-
 
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """The lines of plain CSV files as ``(line_id, file_name, line_text)``.
@@ -70,23 +66,35 @@ def read_numbered_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _split_fields(text: Column) -> Column:
+    """A line's fields without their quotes, or null if the quoting is broken."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    as_written = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
+    plain = F.when(~text.contains('"'), F.split(text, ","))
+    return plain.when(text.rlike(_FIELDS), F.transform(as_written, unquoted))
+
+
+def _field(name: str) -> Column:
+    return F.nullif(F.get("fields", RECORD_COLUMNS.index(name)), F.lit(""))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``verdict`` and, where its shape is right, its twelve ``fields`` as text."""
-    text = F.col("line_text")
-    fields = F.when(text.rlike(_RECORD), F.from_csv(text, _TEXT_SCHEMA, _CSV_OPTIONS))
-    amount, tickets = F.col("fields")[AMOUNT], F.col("fields")[TICKET_COUNT]
-    unreadable = ~amount.rlike(_AMOUNT) | (
-        tickets.isNotNull() & ~(tickets.rlike(_INTEGER) & tickets.try_cast("bigint").isNotNull())
-    )
+    """Add each line's ``fields`` as text, and its ``verdict``."""
+    text, amount, tickets = F.col("line_text"), _field(AMOUNT), _field(TICKET_COUNT)
+    overflows = tickets.isNotNull() & tickets.try_cast("bigint").isNull()
     verdict = (
         F.when(text == "", EMPTY)
-        .when(text.rlike(_HEADER), HEADER)
-        .when(F.isnull("fields"), BAD_SHAPE)
-        .when(unreadable, BAD_NUMBER)
+        .when(F.col("fields") == F.lit(list(RECORD_COLUMNS)), HEADER)
+        .when(~F.array_size("fields").eqNullSafe(len(RECORD_COLUMNS)), BAD_SHAPE)
+        .when(~amount.rlike(_AMOUNT) | ~tickets.rlike(_INTEGER) | overflows, BAD_NUMBER)
         .otherwise(ACCEPTED)
     )
-    # Filters are not pushed through a generator, so a line is parsed once however its verdict is used.
-    return lines.withColumn("fields", F.explode(F.array(fields))).withColumn("verdict", verdict)
+    # Filters are not pushed through a generator, so a line is split once however its verdict is used.
+    return lines.withColumn("fields", F.explode(F.array(_split_fields(text)))).withColumn("verdict", verdict)
 
 
 def _is_bad() -> Column:
@@ -96,7 +104,7 @@ def _is_bad() -> Column:
 def accepted_records(parsed: DataFrame) -> DataFrame:
     """The accepted lines under the declared purchase schema. Only empty fields and NaN become null."""
     declared = SCHEMAS["purchases"]
-    typed = [F.col("fields")[name].cast(declared[name].dataType).alias(name) for name in RECORD_COLUMNS]
+    typed = [_field(name).cast(declared[name].dataType).alias(name) for name in RECORD_COLUMNS]
     return (
         parsed.where(F.col("verdict") == ACCEPTED)
         .select(F.col("line_id").alias("source_row"), *typed)

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from farelake.operators.cleaning import PASSED, with_outcome
 from farelake.operators.encoding import Labeller
 from farelake.operators.enrichment import RoutePopularity, enrich
-from farelake.sources.schemas import RECORD_COLUMNS
-from farelake.streaming.feed import FeedJob, arriving_rows
+from farelake.sources.schemas import RECORD_COLUMNS, SCHEMAS
+from farelake.streaming.feed import FeedJob
 
 SILVER_STREAM_COLUMNS = (
     "delivery_id",
@@ -46,7 +46,7 @@ class AppendJob(FeedJob):
 
     def read(self) -> DataFrame:
         # The sink has no file to take a schema from until the first row arrives.
-        schema = self.transform(arriving_rows(self.spark, self.root)).schema
+        schema = self.transform(self.spark.createDataFrame([], SCHEMAS["purchase_feed"])).schema
         return self.spark.read.schema(schema).parquet(self.table_path)
 
 
