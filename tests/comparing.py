@@ -41,3 +41,18 @@ def assert_same_table(actual, expected):
         else:
             pairs = zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)
             assert [pair for pair in pairs if pair[0] != pair[1]][:5] == [], name
+
+
+def by_customer(table):
+    """A Spark or Arrow table as a pandas frame indexed and sorted by customer."""
+    arrow = table if isinstance(table, pa.Table) else table.toArrow()
+    return arrow.to_pandas().set_index("customer", verify_integrity=True).sort_index()
+
+
+def later_customers(data_dir, name):
+    """A per-customer statement over the train and val rows together, with route popularity still from train."""
+    train_only = "FROM enriched_purchases WHERE split = 'train'"
+    assert train_only in sql.statement(name)
+    with connect(data_dir) as connection:
+        widened = sql.statement(name).replace(train_only, "FROM enriched_purchases WHERE split <> 'test'")
+        return by_customer(connection.sql(widened).to_arrow_table())

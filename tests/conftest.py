@@ -26,6 +26,11 @@ def messy_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session", params=["data_dir", "messy_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Take the paths meant for large data: no lookup fits a broadcast and shuffles keep all partitions."""
