@@ -7,7 +7,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_PARALLEL_ACTIONS = 8
+MAX_PARALLEL_ACTIONS = 10
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:

@@ -58,7 +58,7 @@ class BookingTable:
 
 
 def _without_booking(records: DataFrame, source: str, row_id: str) -> DataFrame:
-    orphans = records.where(F.isnull(BOOKING_ID))
+    orphans = records.where(F.isnull(BOOKING_ID)).distinct()
     return orphans.select(F.lit(source).alias("source"), F.col(row_id).alias("row_id"), *RECORD_COLUMNS)
 
 

@@ -1,5 +1,10 @@
 """Silver: labelled, cleaned and enriched purchases, split by time."""
 
+import math
+from collections.abc import Mapping
+from datetime import date
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +14,10 @@ from farelake.operators.enrichment import CALENDAR_FEATURES, TRIP_FEATURES, enri
 from farelake.operators.splitting import TemporalSplit, chronological_order, fit_split
 from farelake.sources.layers import Version
 from farelake.sources.schemas import BOOKING_ID, SCHEMAS, require_schema
+from farelake.sources.tables import literal_table
+
+MIN_ROWS_PER_FILE = 20_000
+MAX_ROWS_PER_FILE = 4_000_000
 
 SILVER_COLUMNS = (
     "source_row",
@@ -32,18 +41,17 @@ def build_silver(
     Codes are assigned before cleaning, so that a later change to the rules renumbers nothing.
     """
     require_schema(bronze, SCHEMAS["purchases"])
-    rows = cleaning.clean(bronze, keep=("source_row", "time_purchase", "fk_contact"))
-    labeller, named_customers, split, *_ = run_together(
+    rows = cleaning.clean(bronze, keep=("source_row", "fk_contact", "date_purchase", "time_purchase"))
+    trips, customers, split, *_ = run_together(
         out.spark,
         lambda: encoding.Labeller(store_dictionaries(bronze, out)),
-        lambda: encoding.label_customers(
-            rows, out.write("customer_codes", encoding.customer_codes(bronze)), "source_row"
-        ),
+        lambda: encoding.CustomerLabeller(out.write("customer_codes", encoding.customer_codes(bronze))),
         lambda: fit_split(rows, test_size, val_size),
         lambda: out.report("bookings", profiling.key_uniqueness(bronze, BOOKING_ID)),
         lambda: out.report("cleaning", store_rejected(bronze, out)),
     )
-    store_splits(labeller.label(named_customers, "source_row"), calendar, split, out)
+    labelled = customers.label(trips.label(rows, "source_row"), "source_row", like=bronze)
+    store_splits(labelled, calendar, split, out)
 
 
 def store_dictionaries(bronze: DataFrame, out: Version) -> DataFrame:
@@ -67,13 +75,32 @@ def store_splits(rows: DataFrame, calendar: DataFrame, split: TemporalSplit, out
 
     Rows are shuffled before they are enriched, while they are still narrow.
     """
-    by_date = rows.repartitionByRange(*chronological_order())
-    enriched = enrich(by_date, holidays.in_years(calendar, split.years)).withColumn("split", split.label())
-    ordered = enriched.select(*SILVER_COLUMNS).sortWithinPartitions("split", *chronological_order())
+    enriched = enrich(_in_date_ranges(rows, split.day_counts), holidays.in_years(calendar, split.years))
+    ordered = (
+        enriched.withColumn("split", split.label())
+        .select(*SILVER_COLUMNS)
+        .sortWithinPartitions("split", "purchase_date")
+    )
     out.write("purchases", ordered, partition_by=["split"])
     out.report("splits", {**split.sizes, "first_date": split.first_date, "last_date": split.last_date})
 
 
+def _in_date_ranges(rows: DataFrame, day_counts: Mapping[date, int]) -> DataFrame:
+    """Shuffle rows into equally large partitions that follow each other in time.
+
+    The rows per day are known, which spares the sampling pass in which ``repartitionByRange`` would
+    run all joins a second time. A day too large for one partition is spread over several.
+    """
+    spark, row_count = rows.sparkSession, max(sum(day_counts.values()), 1)
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / MIN_ROWS_PER_FILE))
+    partitions = max(busy_cores, math.ceil(row_count / MAX_ROWS_PER_FILE))
+    days = zip(day_counts, day_counts.values(), accumulate(day_counts.values(), initial=0), strict=False)
+    places = literal_table(spark, days, "purchase_date date, _day_rows bigint, _rows_before bigint")
+    place = F.col("_rows_before") + F.pmod(F.xxhash64("source_row"), F.col("_day_rows"))
+    partition = F.floor(place / row_count * partitions).cast("int")
+    return rows.join(F.broadcast(places), "purchase_date").repartitionById(partitions, partition).select(*rows.columns)
+
+
 def read_split(silver: Version, split: str) -> DataFrame:
     """One split of the silver purchases. The files of the others are not opened."""
     return silver.read("purchases").where(F.col("split") == split)

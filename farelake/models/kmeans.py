@@ -9,10 +9,9 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from farelake.models import geometry
-from farelake.models.points import Points, with_nearest_centre
+from farelake.models.points import Points
 
 SEED = 42
 RESTARTS = 10
@@ -87,9 +86,9 @@ def _next_centres(points: Points, clustering: Clustering, k: int) -> np.ndarray
     """Where the next pass starts, or None when done. A missing cluster is founded on the farthest point."""
     centres = clustering.next_centres
     if len(centres) < k:
-        farthest = with_nearest_centre(points.table, F.col("point"), centres).orderBy(F.desc("distance"), "id").first()
-        if farthest.distance > SAME_POINT:
-            return np.vstack([centres, farthest.point])
+        farthest, distance = points.farthest_from(centres)
+        if distance > SAME_POINT:
+            return np.vstack([centres, farthest])
     return None if clustering.converged else centres
 
 

@@ -1,6 +1,6 @@
 """Standardised feature vectors, cached for algorithms that pass over them many times."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -18,7 +18,7 @@ _CHUNK_ROWS = 2048
 
 @dataclass(frozen=True)
 class Points:
-    """A table with a hashed ``id`` and a ``point`` array for each row that ``scaler`` was fitted on."""
+    """A table with a hashed ``id`` and the scaled features of each row that ``scaler`` was fitted on."""
 
     table: DataFrame
     scaler: Scaler
@@ -31,19 +31,18 @@ class Points:
     def sum_over(self, summarise: Callable[[np.ndarray], np.ndarray], rows: int, width: int) -> np.ndarray:
         """Add up a fixed-size summary of every batch of points: first within tasks, then by a shuffle."""
         names = [f"sum_{index}" for index in range(width)]
-        dimension, chunk = self.dimension, _CHUNK_ROWS
 
         def summarise_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             partial = np.zeros((rows, width))
             for batch in batches:
-                matrix = batch.column(0).flatten().to_numpy().reshape(-1, dimension)
-                for start in range(0, len(matrix), chunk):
-                    partial += summarise(matrix[start : start + chunk])
+                matrix = np.column_stack([column.to_numpy() for column in batch.columns])
+                for start in range(0, len(matrix), _CHUNK_ROWS):
+                    partial += summarise(matrix[start : start + _CHUNK_ROWS])
             used = np.flatnonzero(partial.any(axis=1))
             yield pa.record_batch([used, *partial[used].T], names=["row", *names])
 
         schema = ", ".join(["row bigint", *[f"{name} double" for name in names]])
-        sums = self.table.select("point").mapInArrow(summarise_task, schema).groupBy("row").sum(*names)
+        sums = self.table.drop("id").mapInArrow(summarise_task, schema).groupBy("row").sum(*names)
         used, *columns = (column.to_numpy() for column in sums.toArrow().columns)
         summary = np.zeros((rows, width))
         summary[used] = np.column_stack(columns)
@@ -56,7 +55,7 @@ class Points:
         are represented (Bachem, Lucic and Krause, "Scalable k-Means Clustering via Lightweight
         Coresets", 2018). Standardisation makes the chances add up to at most ``size``.
         """
-        importance = 1 + squared_distance(F.col("point"), F.array_repeat(F.lit(0.0), self.dimension)) / self.dimension
+        importance = 1 + _squared_distance(self.scaler.features, [0.0] * self.dimension) / self.dimension
         chance = F.least(importance * size / (2 * max(self.scaler.row_count, 1)), F.lit(1.0))
         drawn = (
             self.table.withColumn("chance", chance)
@@ -64,36 +63,38 @@ class Points:
             .toArrow()
             .sort_by("id")
         )
-        coordinates = drawn["point"].combine_chunks().flatten().to_numpy()
-        return coordinates.reshape(-1, self.dimension), 1 / drawn["chance"].to_numpy()
+        coordinates = np.column_stack([drawn[name].to_numpy() for name in self.scaler.features])
+        return coordinates, 1 / drawn["chance"].to_numpy()
+
+    def farthest_from(self, centres: np.ndarray) -> tuple[np.ndarray, float]:
+        """The point whose nearest centre is farthest away, and that distance."""
+        measured = with_nearest_centre(self.table, [F.col(name) for name in self.scaler.features], centres)
+        row = measured.orderBy(F.desc("distance"), "id").first()
+        return np.array([row[name] for name in self.scaler.features]), row.distance
 
 
 @contextmanager
 def cached_points(table: DataFrame, key: str, scaler: Scaler) -> Iterator[Points]:
     """The scaled rows of a table with a unique ``key``, cached until the block ends."""
-    points = table.select(F.xxhash64(key).alias("id"), scaler.point().alias("point")).persist()
+    points = table.select(F.xxhash64(key).alias("id"), *scaler.coordinates()).persist()
     try:
         yield Points(points, scaler)
     finally:
         points.unpersist()
 
 
-def squared_distance(point: Column, other: Column) -> Column:
-    """The squared Euclidean distance between two arrays."""
-    gaps = F.zip_with(point, other, lambda a, b: a - b)
-    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+def _squared_distance(columns: Sequence[str], centre: Sequence[float]) -> Column:
+    return F.expr(" + ".join(f"pow(`{name}` - {at!r}D, 2)" for name, at in zip(columns, centre, strict=True)))
 
 
-def with_nearest_centre(table: DataFrame, point: Column, centres: np.ndarray) -> DataFrame:
+def with_nearest_centre(table: DataFrame, coordinates: Sequence[Column], centres: np.ndarray) -> DataFrame:
     """Add the index of the nearest centre as ``cluster``, ties to the lower, and the ``distance`` to it."""
-    candidates = F.transform(
-        F.from_json(F.lit(str(centres.tolist())), "array<array<double>>"),
-        lambda centre, index: F.struct(
-            squared_distance(F.col("_point"), centre).alias("squared"), index.alias("cluster")
-        ),
-    )
+    axes = {f"_axis_{index}": coordinate for index, coordinate in enumerate(coordinates)}
+    squares = F.array(*[_squared_distance(list(axes), centre) for centre in centres.tolist()])
+    least = F.array_min("_squares")
+    cluster = (F.array_position("_squares", least) - 1).cast("int")
     return (
-        table.withColumn("_point", F.explode(F.array(point)))
-        .withColumn("_nearest", F.array_min(candidates))
-        .select(*table.columns, "_nearest.cluster", F.sqrt("_nearest.squared").alias("distance"))
+        table.withColumns(axes)
+        .withColumn("_squares", squares.cast("array<double>"))
+        .select(*table.columns, cluster.alias("cluster"), F.sqrt(least).alias("distance"))
     )

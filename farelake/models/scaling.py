@@ -30,9 +30,9 @@ class Scaler:
         """Replace each feature by its scaled value. A feature that was constant becomes 0."""
         return table.withColumns({name: self._scaled(name) for name in self.features})
 
-    def point(self) -> Column:
-        """The scaled features as one array."""
-        return F.array(*[self._scaled(name) for name in self.features])
+    def coordinates(self) -> list[Column]:
+        """The scaled features, under their own names."""
+        return [self._scaled(name).alias(name) for name in self.features]
 
     def save(self, version: Version) -> None:
         """Store the scaling in a version that is being written."""

@@ -43,7 +43,7 @@ class Segmenter:
 
     def assign(self, customers: DataFrame) -> DataFrame:
         """Add the ``cluster`` with the nearest centre and its ``segment_name``. Nothing is refitted."""
-        assigned = with_nearest_centre(customers, self.scaler.point(), np.array(self.centres))
+        assigned = with_nearest_centre(customers, self.scaler.coordinates(), np.array(self.centres))
         names = F.lit(self.names).cast("array<string>")
         return assigned.drop("distance").withColumn("segment_name", F.get(names, "cluster"))
 
@@ -145,7 +145,7 @@ class SeededSegments:
     def assign(self, customers: DataFrame) -> DataFrame:
         """Add ``start_cluster`` by the rule, the final ``cluster`` and the ``distance`` to its centre."""
         started = customers.withColumn("start_cluster", persona_rule())
-        nearest = with_nearest_centre(started, self.scaler.point(), np.array(list(self.centres.values())))
+        nearest = with_nearest_centre(started, self.scaler.coordinates(), np.array(list(self.centres.values())))
         return nearest.withColumn("cluster", F.get(F.lit(list(self.centres)).cast("array<int>"), "cluster"))
 
     def silhouettes(self, customers: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farelake.functions.dates import parse_date
 from farelake.functions.numeric import finite
 from farelake.functions.trips import ABSENT
-from farelake.sources.schemas import AMOUNT, BOOKING_ID, TICKET_COUNT
+from farelake.sources.schemas import AMOUNT, BOOKING_ID, DATE_TEXT, TICKET_COUNT
 
 # Purchases without a customer are pooled under this id.
 UNKNOWN_CUSTOMER = "-1"
@@ -42,7 +42,7 @@ def conform(records: DataFrame, keep: Sequence[str] = ("source_row",)) -> DataFr
         *keep,
         F.col(BOOKING_ID).alias("booking_id"),
         F.coalesce("fk_contact", F.lit(UNKNOWN_CUSTOMER)).alias("customer"),
-        parse_date(F.col("date_purchase")).alias("purchase_date"),
+        parse_date(F.col(DATE_TEXT)).alias("purchase_date"),
         *[F.coalesce(raw, F.lit(ABSENT)).alias(name) for name, raw in TRIP_COLUMNS.items()],
         finite(F.col(AMOUNT)).alias("gmv"),
         F.col(TICKET_COUNT).try_cast("smallint").alias("tickets"),
@@ -62,9 +62,10 @@ def with_outcome(records: DataFrame, keep: Sequence[str] = ("source_row",)) -> D
 
 def clean(records: DataFrame, keep: Sequence[str] = ("source_row",)) -> DataFrame:
     """The conformed records that break no rule. Repeated records stay."""
-    passed = conform(records, (*keep, "date_purchase")).where(outcome() == PASSED)
+    helpers = [] if DATE_TEXT in keep else [DATE_TEXT]
+    passed = conform(records, [*keep, *helpers]).where(outcome() == PASSED)
     # The text is now known to be a date. Later filters inline this cast instead of the pattern match.
-    return passed.withColumn("purchase_date", F.col("date_purchase").try_cast("date")).drop("date_purchase")
+    return passed.withColumn("purchase_date", F.col(DATE_TEXT).try_cast("date")).drop(*helpers)
 
 
 def rejected(records: DataFrame) -> DataFrame:

@@ -108,8 +108,8 @@ def loglog_regressions(table: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     )
 
 
-def spearman(table: DataFrame, key: str, pairs: Sequence[Pair]) -> DataFrame:
-    """The rank correlation ``rho`` of each pair of columns, in a table with a unique ``key``.
+def spearman(table: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
+    """The rank correlation ``rho`` of each pair of columns.
 
     Ties get their mean rank, and a pair is ranked among exactly the rows that have both columns.
     Columns tend to be null together, so the many pairs share a few such *populations*, and each
@@ -120,18 +120,13 @@ def spearman(table: DataFrame, key: str, pairs: Sequence[Pair]) -> DataFrame:
         raise ValueError("At most 63 columns can be ranked together")
     bits = {name: 1 << index for index, name in enumerate(features)}
     gaps = sum((F.isnull(name).cast("bigint") * bit for name, bit in bits.items()), F.lit(0))
-    rows = materialize(table.select(key, gaps.alias("gaps"), as_vector(features).alias("vector")))
+    doubles = [F.col(name).cast("double") for name in features]
+    rows = materialize(table.select(*doubles, gaps.alias("gaps"), F.monotonically_increasing_id().alias("row")))
     populations, population_of_pair = _populations(rows, [bits[x] | bits[y] for x, y in pairs])
-
-    cells = rows.select(key, "gaps", F.posexplode("vector").alias("feature", "value"))
-    ranks = Lookup(_mean_ranks(cells, populations), ["feature", "value"])
-    ranked = (
-        ranks.attach(cells.drop("gaps"), spread_by=[key])
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list(F.struct("feature", "ranks")))["ranks"].alias("ranks"))
-    )
+    cells = rows.select("gaps", F.posexplode(as_vector(features)).alias("feature", "value"))
+    ranked = _replace_by_ranks(rows, features, Lookup.of(_mean_ranks(cells, populations), ["feature", "value"]))
     population = F.get(_index_array(population_of_pair, "array<int>"), "pair")
-    values = paired_values(ranked, F.col("ranks"), features, pairs).select(
+    values = paired_values(ranked, F.array(*features).cast("array<array<double>>"), features, pairs).select(
         "pair", F.get("x", population).alias("x"), F.get("y", population).alias("y")
     )
     return _fit_lines(values, pairs).select("feature_x", "feature_y", "pair_count", F.col("r").alias("rho"))
@@ -162,11 +157,20 @@ def _mean_ranks(cells: DataFrame, populations: Sequence[int]) -> DataFrame:
     return seen.select("feature", "value", F.array(*ranks).alias("ranks"))
 
 
-def spearman_tests(table: DataFrame, key: str, pairs: Sequence[Pair]) -> DataFrame:
+def _replace_by_ranks(rows: DataFrame, features: Sequence[str], ranks: Lookup) -> DataFrame:
+    """Most features have few distinct values and join by broadcast. The others go first, while rows are narrow."""
+    lookups = {name: ranks.slice("feature", index) for index, name in enumerate(features)}
+    ranked = rows
+    for name in sorted(features, key=lambda name: lookups[name].fits_broadcast):
+        ranked = lookups[name].attach(ranked, "row", {"value": name, "ranks": f"{name}_ranks"}, like=rows)
+    return ranked.select(*[F.col(f"{name}_ranks").alias(name) for name in features])
+
+
+def spearman_tests(table: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     """Rank correlations with p-value and grade, strongest first. Pairs with an absent column are skipped."""
     n = F.col("pair_count")
     rho = F.when(n >= 3, F.col("rho"))
-    tests = spearman(table, key, _known(pairs, table)).withColumns(
+    tests = spearman(table, _known(pairs, table)).withColumns(
         {
             "p_value": round_half_even(correlation_p_value(rho, n), 6),
             "strength": band(F.abs(rho), above=-1, upper_edges=STRENGTHS),

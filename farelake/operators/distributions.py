@@ -6,6 +6,7 @@ them. What is joined back to the values has one row per series and is therefore
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,6 @@ DENSITY_POINTS = 200
 DENSITY_FLOOR = 1e-12
 KERNEL_REACH = 12
 
-_SCALED_SERIES = ["feature", "scale"]
-
 
 def as_series(table: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``feature`` and ``value`` for each cell of the feature columns, nulls included."""
@@ -136,30 +135,33 @@ def skew_screen(table: DataFrame, features: Sequence[str], limit: float = SKEW_L
 
 
 def _skewed_series(table: DataFrame, features: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The values of the skewed features on the raw and log scale, and the extent of each such series."""
+    """The skewed features as numbered series, raw and logged, leaving out constant ones.
+
+    Returns their values as ``(series, value)``, and per series its name, size, range and deviation.
+    """
     table = materialize(table.select(*features))
-    raw = as_series(table, features).join(F.broadcast(skew_screen(table, features)), "feature", "left_semi")
-    counts = materialize(raw.groupBy("feature", "value").count())
-    values = (
-        counts.select("feature", "count", F.col("value").alias("raw"), F.log1p("value").alias("log"))
-        .unpivot(["feature", "count"], ["raw", "log"], "scale", "value")
-        .dropna(subset="value")
+    scales = {"raw": lambda name: F.col(name).cast("double"), "log": F.log1p}
+
+    def stacked(names: Sequence[tuple[str, str]]) -> DataFrame:
+        columns = F.array(*[scales[scale](name) for name, scale in names]).cast("array<double>")
+        return table.select(F.posexplode(columns).alias("series", "value")).dropna()
+
+    every = list(product(features, scales))
+    summaries = stacked(every).groupBy("series").agg(
+        F.count("*").alias("n"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.stddev_samp("value").alias("deviation"),
+        (F.abs(adjusted_skewness("value")) > SKEW_LIMIT).alias("skewed"),
     )
-    return values, materialize(_extents(values))
-
-
-def _extents(values: DataFrame) -> DataFrame:
-    """Size, range and mean of each series that is not constant."""
-    return (
-        values.groupBy(*_SCALED_SERIES)
-        .agg(
-            F.sum("count").alias("n"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-            (F.sum(F.col("value") * F.col("count")) / F.sum("count")).alias("mean"),
-        )
-        .where(F.col("low") < F.col("high"))
+    found = {every[row.series]: row for row in summaries.collect()}
+    kept = {key: row for key, row in found.items() if found[key[0], "raw"].skewed and row.low < row.high}
+    extents = literal_table(
+        table.sparkSession,
+        [(i, *key, row.n, row.low, row.high, row.deviation) for i, (key, row) in enumerate(kept.items())],
+        "series int, feature string, scale string, n bigint, low double, high double, deviation double",
     )
+    return stacked(list(kept)), extents
 
 
 def _grid_point(index: Column, steps: int) -> Column:
@@ -176,16 +178,17 @@ def histograms(table: DataFrame, features: Sequence[str], bins: int = HISTOGRAM_
     # The nudge keeps a value that lies exactly on an edge from slipping into the bin below.
     bin_number = F.least(F.floor(place + 1e-9), F.lit(bins - 1)).cast("int")
     filled = (
-        values.join(F.broadcast(extents), _SCALED_SERIES)
-        .groupBy(*_SCALED_SERIES, bin_number.alias("bin"))
-        .agg(F.sum("count").alias("count"))
+        values.join(F.broadcast(extents), "series")
+        .groupBy("series", bin_number.alias("bin"))
+        .count()
     )
     index = F.col("bin")
     return (
         extents.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-        .join(F.broadcast(filled), [*_SCALED_SERIES, "bin"], "left")
+        .join(F.broadcast(filled), ["series", "bin"], "left")
         .select(
-            *_SCALED_SERIES,
+            "feature",
+            "scale",
             index,
             _grid_point(index, bins).alias("bin_start"),
             F.when(index < bins - 1, _grid_point(index + 1, bins)).otherwise(F.col("high")).alias("bin_end"),
@@ -201,12 +204,7 @@ def densities(table: DataFrame, features: Sequence[str], points: int = DENSITY_P
     """
     values, extents = _skewed_series(table, features)
     value, count, n, bandwidth = F.col("value"), F.col("count"), F.col("n"), F.col("bandwidth")
-    deviation = F.sqrt(F.sum(count * (value - F.col("mean")) ** 2) / (n - 1))
-    kernels = materialize(
-        values.join(F.broadcast(extents), _SCALED_SERIES)
-        .groupBy(*_SCALED_SERIES, "n", "low", "high")
-        .agg((deviation * n**-0.2).alias("bandwidth"))
-    )
+    kernels = extents.withColumn("bandwidth", F.col("deviation") * n**-0.2)
     last = points - 1
     step = (F.col("high") - F.col("low")) / last
     place, reach = (value - F.col("low")) / step, KERNEL_REACH * bandwidth / step
@@ -217,17 +215,20 @@ def densities(table: DataFrame, features: Sequence[str], points: int = DENSITY_P
     x = _grid_point(F.col("point"), last)
     z = (x - value) / bandwidth
     masses = (
-        values.join(F.broadcast(kernels), _SCALED_SERIES)
+        values.groupBy("series", "value")
+        .count()
+        .join(F.broadcast(kernels), "series")
         .withColumn("point", F.explode(nearby))
-        .groupBy(*_SCALED_SERIES, "point")
+        .groupBy("series", "point")
         .agg(F.sum(count * F.exp(z * z / -2)).alias("mass"))
     )
     density = F.col("mass") / (n * bandwidth * math.sqrt(2 * math.pi))
     return (
         kernels.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(last))))
-        .join(F.broadcast(masses), [*_SCALED_SERIES, "point"], "left")
+        .join(F.broadcast(masses), ["series", "point"], "left")
         .select(
-            *_SCALED_SERIES,
+            "feature",
+            "scale",
             "point",
             x.alias("x"),
             bandwidth,

@@ -79,8 +79,8 @@ class Labeller:
     """Applies dictionaries to any number of tables or stream batches."""
 
     def __init__(self, entries: DataFrame, domains: Sequence[Domain] = DOMAINS):
-        self.domains = domains
-        self.lookup = Lookup(entries.select("domain", "value", "code"), ["domain", "value"])
+        lookup = Lookup.of(entries.select("domain", "value", "code"), ["domain", "value"])
+        self.dictionaries = {domain: lookup.slice("domain", domain.name) for domain in domains}
 
     def label(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Turn the domain columns that ``rows`` have into ``<prefix>_<code>``.
@@ -88,23 +88,22 @@ class Labeller:
         An absent value stays absent, and a value that the dictionary lacks gets the unknown code.
         """
         joined, labels = rows, {}
-        for domain in self.domains:
-            joined = joined.withColumn("_domain", F.lit(domain.name))
+        for domain, dictionary in self.dictionaries.items():
             for name in (column for column in domain.columns if column in rows.columns):
                 code = f"_{name}_code"
-                joined = self.lookup.attach(joined, [row_id], on=["_domain", name], names={"code": code})
-                known = _label(domain.prefix, F.col(code), UNKNOWN_CODE)
+                joined = dictionary.attach(joined, row_id, {"value": name, "code": code}, like=rows)
+                known = _label(domain.prefix, F.col(code))
                 labels[name] = F.when(F.col(name) != ABSENT, known).otherwise(ABSENT).alias(name)
         return joined.select(*[labels.get(name, name) for name in rows.columns])
 
     def unknown_count(self) -> Column:
         """How many of a labelled row's values were missing from the dictionaries."""
-        labels = [F.col(name) for domain in self.domains for name in domain.columns]
+        labels = [F.col(name) for domain in self.dictionaries for name in domain.columns]
         return sum(label.endswith(f"_{UNKNOWN_CODE}").cast("int") for label in labels)
 
 
-def _label(prefix: str, code: Column, fallback: str) -> Column:
-    return F.concat(F.lit(f"{prefix}_"), F.coalesce(code.cast("string"), F.lit(fallback)))
+def _label(prefix: str, code: Column) -> Column:
+    return F.concat(F.lit(f"{prefix}_"), F.coalesce(code.cast("string"), F.lit(UNKNOWN_CODE)))
 
 
 def customer_codes(records: DataFrame, column: str = "fk_contact") -> DataFrame:
@@ -112,16 +111,25 @@ def customer_codes(records: DataFrame, column: str = "fk_contact") -> DataFrame:
     hashes = records.select(column).distinct().withColumn("missing", F.isnull(column))
     code = F.when(F.col("missing"), NO_CUSTOMER_CODE).otherwise(F.col("position"))
     return with_position(hashes, [column], group=["missing"]).select(
-        code.alias("code"), column, _label(CUSTOMER_PREFIX, code, UNKNOWN_CODE).alias("label")
+        code.alias("code"), column, _label(CUSTOMER_PREFIX, code).alias("label")
     )
 
 
-def label_customers(rows: DataFrame, codes: DataFrame, row_id: str, column: str = "fk_contact") -> DataFrame:
-    """Set ``customer`` to the label of the hash in ``column``, and drop the hash."""
-    joined = Lookup(codes.select(column, "code"), [column]).attach(rows, [row_id])
-    code = F.when(F.isnull(column), NO_CUSTOMER_CODE).otherwise(F.col("code"))
-    labelled = joined.withColumn("customer", _label(CUSTOMER_PREFIX, code, UNKNOWN_CODE))
-    return labelled.select(*[name for name in rows.columns if name != column])
+class CustomerLabeller:
+    """Applies the result of ``customer_codes``, which grows with the data and soon outgrows a broadcast."""
+
+    def __init__(self, codes: DataFrame, column: str = "fk_contact"):
+        self.column = column
+        self.lookup = Lookup.of(codes.select(column, "code"), [column])
+
+    def label(self, rows: DataFrame, row_id: str, like: DataFrame | None = None) -> DataFrame:
+        """Set ``customer`` to the label of the raw hash, and drop the hash. For ``like``, see ``Lookup``."""
+        code = F.when(F.isnull(self.column), NO_CUSTOMER_CODE).otherwise(F.col("code"))
+        return (
+            self.lookup.attach(rows, row_id, like=like)
+            .withColumn("customer", _label(CUSTOMER_PREFIX, code))
+            .select(*[name for name in rows.columns if name != self.column])
+        )
 
 
 def one_hot(table: DataFrame, column: str, levels: Iterable) -> DataFrame:

@@ -70,7 +70,7 @@ class RoutePopularity:
     """Route counts from the train split, for attaching to rows of any period without leaking the future."""
 
     def __init__(self, counts: DataFrame):
-        self.lookup = Lookup(counts, ROUTE)
+        self.lookup = Lookup.of(counts, ROUTE)
 
     @property
     def counts(self) -> DataFrame:
@@ -79,5 +79,5 @@ class RoutePopularity:
 
     def attach(self, rows: DataFrame, row_id: str = "source_row") -> DataFrame:
         """Add ``popularity``; a route that training never saw gets 0."""
-        joined = self.lookup.attach(rows, [row_id])
+        joined = self.lookup.attach(rows, row_id)
         return joined.select(*rows.columns, F.coalesce("popularity", F.lit(0)).alias("popularity"))

@@ -21,7 +21,7 @@ class PurchaseHistory:
     def __init__(
         self, records: DataFrame, calendar: DataFrame, test_size: int | None = None, val_size: int | None = None
     ):
-        self.rows = clean(records, keep=("source_row", "time_purchase"))
+        self.rows = clean(records, keep=("source_row", "date_purchase", "time_purchase"))
         self.calendar = calendar
         self._sizes = test_size, val_size
 

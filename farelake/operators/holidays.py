@@ -115,8 +115,8 @@ def with_next_holiday(
     )
 
 
-def days_to_next_holiday(calendar: DataFrame, day: date | None, years: range = HISTORY_YEARS) -> Column:
-    """The days from one given day to the first holiday after it, as a column that fits any table."""
-    distance = F.datediff("holiday_date", F.lit(day))
-    nearest = F.coalesce(F.min(distance), F.lit(NO_HOLIDAY_DAYS))
-    return in_years(calendar, years).where(distance > 0).agg(nearest).scalar()
+def days_to_next_holiday(calendar: DataFrame, day: date | None, years: range = HISTORY_YEARS) -> int:
+    """The days from one given day to the first holiday strictly after it."""
+    ahead = in_years(calendar, years).where(F.col("holiday_date") > F.lit(day))
+    nearest = ahead.orderBy("holiday_date").first()
+    return (nearest.holiday_date - day).days if nearest else NO_HOLIDAY_DAYS

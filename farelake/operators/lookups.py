@@ -1,6 +1,7 @@
 """Joining a lookup table of unknown size to facts whose keys may be heavily skewed."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 SALTED_SHARES = 1000
 
 
+@dataclass(frozen=True)
 class Lookup:
     """A table with one or a few rows per key, computed once and measured before it is joined.
 
@@ -21,36 +23,58 @@ class Lookup:
     join shuffles, and the hottest keys of the facts are salted so that no task gets one whole.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self.table = materialize(table)
-        self.keys = tuple(keys)
-        limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        self.fits_broadcast = _size_in_bytes(self.table) <= int(limit)
+    table: DataFrame
+    keys: tuple[str, ...]
+    max_bytes: int
+
+    @classmethod
+    def of(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """Compute and measure a table."""
+        stored = materialize(table)
+        return cls(stored, tuple(keys), _size_in_bytes(stored))
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """True if the whole table may be sent to every executor."""
+        return self._fits_in(tasks=1)
+
+    def slice(self, key: str, value: object) -> "Lookup":
+        """The part where one key column has a given value. It may fit a broadcast where the whole does not."""
+        part = self.table.where(F.col(key) == value).drop(key)
+        size = self.max_bytes if self.fits_broadcast else _size_in_bytes(part)
+        return Lookup(part, tuple(name for name in self.keys if name != key), size)
 
     def attach(
         self,
         facts: DataFrame,
-        spread_by: Sequence[str],
-        on: Sequence[str] | None = None,
+        spread_by: str,
         names: Mapping[str, str] | None = None,
+        like: DataFrame | None = None,
     ) -> DataFrame:
-        """Left-join the lookup's other columns to the facts.
+        """Left-join the lookup to the facts, after renaming its columns, keys included, by ``names``.
 
-        ``on`` names the facts' key columns where they differ from the lookup's, and ``names``
-        renames what is attached. The ``spread_by`` columns tell rows with the same key apart.
+        The ``spread_by`` column tells facts with the same key apart. ``like`` is a cheaper table with
+        about the same keys, such as the facts before other joins, in which to look for the hot ones.
         """
-        on = list(on or self.keys)
-        renamed = {**dict(zip(self.keys, on, strict=True)), **(names or {})}
-        table = self.table.toDF(*[renamed.get(column, column) for column in self.table.columns])
+        names = names or {}
+        on = [names.get(key, key) for key in self.keys]
+        table = self.table.toDF(*[names.get(column, column) for column in self.table.columns])
         if self.fits_broadcast:
             return facts.join(F.broadcast(table), on, "left")
+        # A hash join spares sorting the facts, but cannot spill its share of the lookup.
+        tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        strategy = "shuffle_hash" if self._fits_in(tasks) else "merge"
         if facts.isStreaming:
             # A stream cannot be profiled in advance, but its trigger limits how hot a key can get.
-            return facts.join(table.hint("merge"), on, "left")
-        shares = _shares_per_key(facts, on)
-        salted_facts = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), shares))
+            return facts.join(table.hint(strategy), on, "left")
+        shares = _shares_per_key(facts if like is None else like, on)
+        salted_facts = facts.withColumn("_salt", F.pmod(F.hash(spread_by), shares))
         salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-        return salted_facts.join(salted_table.hint("merge"), [*on, "_salt"], "left").drop("_salt")
+        return salted_facts.join(salted_table.hint(strategy), [*on, "_salt"], "left").drop("_salt")
+
+    def _fits_in(self, tasks: int) -> bool:
+        limit = self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+        return self.max_bytes <= int(limit) * tasks
 
 
 def _size_in_bytes(table: DataFrame) -> int:

@@ -1,4 +1,8 @@
-"""Positions and running totals in a global order, without sending the rows through one task."""
+"""Positions and running totals in a global order, without sending the rows through one task.
+
+A window without partitions would do just that. Instead, rows are range-partitioned into sorted
+blocks, counted or summed inside each block, and offset by the totals of the blocks before it.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -12,65 +16,77 @@ Order = Sequence[Column | str]
 # Up to this many rows, a top-k scan finds a position faster than numbering all rows does.
 TOP_K_LIMIT = 20_000
 
+_BLOCK = ["_block", "_series"]
+_HELPERS = [*_BLOCK, "_place", "_first_place"]
 
-def with_running_totals(
-    rows: DataFrame, order: Order, totals: Mapping[str, Column | str], group: Sequence[str] = ()
-) -> DataFrame:
-    """Add running sums along ``order`` within each group, however large a group is.
 
-    Each entry of ``totals`` adds two columns: ``<name>``, the sum up to and including the row, and
-    ``<name>_all``, the sum over the whole group. ``order`` must be free of ties. ``group`` is for a
-    fixed set of series, such as feature names, not for keys that grow with the data.
+def _sorted_blocks(rows: DataFrame, order: Order, group: Sequence[str]) -> DataFrame:
+    """The rows cut into consecutive sorted blocks, one per partition, and stored so that they stay put."""
+    ranges = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    places = {
+        "_series": F.struct(*group) if group else F.lit(0),
+        "_block": F.spark_partition_id(),
+        "_place": F.monotonically_increasing_id(),
+    }
+    return materialize(ranges.withColumns(places))
+
 
-    The rows are cut into sorted blocks. A window runs inside each block, and only the block totals,
-    one row per shuffle partition and group, are accumulated together and broadcast back.
+def _with_block_offsets(blocks: DataFrame, totals: Mapping[str, Column | str]) -> DataFrame:
+    """Add each total over the group's earlier blocks as ``<name>``, and over all as ``<name>_all``.
+
+    What is accumulated and broadcast here has one row per shuffle partition and group.
     """
-    blocks = materialize(
-        rows.repartitionByRange(*group, *order).withColumns(
-            {"_series": F.struct(*group) if group else F.lit(0), "_block": F.spark_partition_id()}
-        )
-    )
     series = Window.partitionBy("_series")
-    earlier_blocks = series.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = series.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        blocks.groupBy("_series", "_block")
-        .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
+        blocks.groupBy(*_BLOCK)
+        .agg(F.min("_place").alias("_first_place"), *[F.sum(v).alias(name) for name, v in totals.items()])
         .select(
-            "_series",
-            "_block",
-            F.array(*[F.coalesce(F.sum(name).over(earlier_blocks), F.lit(0)) for name in totals]).alias(
-                "_offsets"
-            ),
+            *_BLOCK,
+            "_first_place",
+            *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in totals],
             *[F.sum(name).over(series).alias(f"{name}_all") for name in totals],
         )
     )
-    so_far = Window.partitionBy("_series", "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        name: F.col("_offsets")[index] + F.sum(value).over(so_far)
-        for index, (name, value) in enumerate(totals.items())
-    }
+    return blocks.join(F.broadcast(offsets), _BLOCK)
+
+
+def with_running_totals(
+    rows: DataFrame, order: Order, totals: Mapping[str, Column | str], group: Sequence[str] = ()
+) -> DataFrame:
+    """Add running sums along ``order`` within each group, however large a group is.
+
+    Each entry of ``totals`` adds two columns: ``<name>``, the sum up to and including the row, and
+    ``<name>_all``, the sum over the whole group. ``order`` must be free of ties. ``group`` is for a
+    fixed set of series, such as feature names, not for keys that grow with the data.
+    """
+    blocks = _sorted_blocks(rows, order, group)
+    so_far = Window.partitionBy(*_BLOCK).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        blocks.join(F.broadcast(offsets), ["_series", "_block"])
-        .withColumns(running)
-        .drop("_series", "_block", "_offsets")
+        _with_block_offsets(blocks, totals)
+        .repartitionById(max(blocks.rdd.getNumPartitions(), 1), "_block")
+        .withColumns({name: F.col(name) + F.sum(value).over(so_far) for name, value in totals.items()})
+        .drop(*_HELPERS)
     )
 
 
 def with_position(rows: DataFrame, order: Order, group: Sequence[str] = ()) -> DataFrame:
-    """Add each row's ``position`` in its group, counted from 0, and the ``group_size``."""
-    counted = with_running_totals(rows, order, {"position": F.lit(1)}, group)
-    return counted.withColumn("position", F.col("position") - 1).withColumnRenamed(
-        "position_all", "group_size"
+    """Add each row's ``position`` in its group, counted from 0, and the ``group_size``, in one shuffle."""
+    return (
+        _with_block_offsets(_sorted_blocks(rows, order, group), {"position": F.lit(1)})
+        .withColumn("position", F.col("position") + F.col("_place") - F.col("_first_place"))
+        .withColumnRenamed("position_all", "group_size")
+        .drop(*_HELPERS)
     )
 
 
 def rows_at(rows: DataFrame, order: Order, positions: Sequence[int], row_count: int) -> dict[int, Row]:
     """Fetch the rows at a few positions, counted from 0, of a table with ``row_count`` rows."""
     if row_count <= TOP_K_LIMIT:
-        head = rows.orderBy(*order).take(max(positions) + 1)
-        return {position: head[position] for position in positions}
-    found = with_position(rows, order).where(F.col("position").isin(*positions))
-    return {row.position: row for row in found.collect()}
+        numbered = top_ranked(rows, order, max(positions) + 1).withColumn("position", F.col("rank") - 1)
+    else:
+        numbered = with_position(rows, order)
+    return {row.position: row for row in numbered.where(F.col("position").isin(*positions)).collect()}
 
 
 def with_rank(rows: DataFrame, order: Order) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from farelake.functions.dates import parse_date
 from farelake.functions.numeric import total
-from farelake.sources.schemas import BOOKING_ID, RECORD_COLUMNS
+from farelake.sources.schemas import BOOKING_ID, DATE_TEXT, RECORD_COLUMNS
 
 
 class MissingValuesError(ValueError):
@@ -66,14 +66,14 @@ def _distinct_records(records: DataFrame) -> DataFrame:
 
 def integrity_summary(records: DataFrame) -> DataFrame:
     """One row on repeated records, booking ids and the dates that raw purchase records cover."""
-    copies, day = F.col("copies"), parse_date(F.col("date_purchase"))
+    copies, day = F.col("copies"), parse_date(F.col(DATE_TEXT))
     return _distinct_records(records).agg(
         total(copies).alias("row_count"),
         total(copies - 1).alias("repeated_records"),
         F.count_distinct(BOOKING_ID).alias("distinct_bookings"),
         total(F.when(F.isnull(BOOKING_ID), copies)).alias("null_bookings"),
-        F.min("date_purchase").alias("min_date_text"),
-        F.max("date_purchase").alias("max_date_text"),
+        F.min(DATE_TEXT).alias("min_date_text"),
+        F.max(DATE_TEXT).alias("max_date_text"),
         F.min(day).alias("first_date"),
         F.max(day).alias("last_date"),
         total(F.when(day.isNull(), copies)).alias("invalid_dates"),

@@ -121,9 +121,9 @@ def _returning_customers(days: DataFrame, cutoffs: DataFrame) -> DataFrame:
     last_day = F.lit(days.agg(F.max("day")).first()[0])
     length = F.least("horizon_days", F.coalesce(F.datediff(last_day, cutoff), F.lit(0)))
     window_days = F.explode(F.sequence(F.date_add(cutoff, 1), F.date_add(cutoff, length)))
-    windows = Lookup(cutoffs.where(length > 0).select(window_days.alias("day"), "cutoff_id", cutoff), ["day"])
+    windows = Lookup.of(cutoffs.where(length > 0).select(window_days.alias("day"), "cutoff_id", cutoff), ["day"])
     return (
-        windows.attach(days.dropna(subset="previous_day"), spread_by=["spread"])
+        windows.attach(days.dropna(subset="previous_day"), spread_by="spread")
         .where(F.col("first_day") <= cutoff)
         .groupBy("cutoff_id", (F.col("repeat_day") <= cutoff).eqNullSafe(True).alias("is_repeat"))
         .agg(

@@ -5,7 +5,7 @@ with those keys: the purchases are never sorted or shuffled.
 """
 
 from bisect import bisect_right
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from itertools import accumulate
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators.holidays import years_between
 from farelake.operators.ordering import rows_at
+from farelake.sources.schemas import DATE_TEXT
 
 TRAIN, VAL, TEST = SPLITS = ("train", "val", "test")
 
@@ -34,8 +35,17 @@ class TemporalSplit:
 
     sizes: dict[str, int]
     last_keys: dict[str, Row | None]
-    first_date: date | None
-    last_date: date | None
+    day_counts: dict[date, int] = field(repr=False)
+
+    @property
+    def first_date(self) -> date | None:
+        """The date of the first row."""
+        return min(self.day_counts, default=None)
+
+    @property
+    def last_date(self) -> date | None:
+        """The date of the last row."""
+        return max(self.day_counts, default=None)
 
     @property
     def years(self) -> range:
@@ -74,7 +84,8 @@ def fit_split(rows: DataFrame, test_size: int | None = None, val_size: int | Non
     """Make the latest ``test_size`` rows test, the ``val_size`` before them val, and the rest train.
 
     The sizes default to a fifth and a tenth of the rows, rounded down. A boundary may cut through a
-    day. Only one count per calendar day and the two boundary keys are collected.
+    day. Only one count per calendar day and the two boundary keys are collected. If the rows still have
+    their date as text, the search for those keys skips the Parquet row groups that lack their days.
     """
     if min(test_size or 0, val_size or 0) < 0:
         raise ValueError("Split sizes cannot be negative")
@@ -88,8 +99,7 @@ def fit_split(rows: DataFrame, test_size: int | None = None, val_size: int | Non
     return TemporalSplit(
         sizes={TRAIN: train, VAL: val, TEST: test},
         last_keys={split: keys.get(position) for split, position in ends.items()},
-        first_date=min(day_counts, default=None),
-        last_date=max(day_counts, default=None),
+        day_counts=day_counts,
     )
 
 
@@ -104,8 +114,10 @@ def _keys_at(rows: DataFrame, day_counts: dict[date, int], positions: set[int])
         position: position - starts[index] + sum(n for day, n in chosen.items() if day < days[index])
         for position, index in day_index.items()
     }
-    keys = rows.where(F.col("purchase_date").isin(*chosen)).select(
-        "purchase_date", "booking_id", "source_row"
-    )
+    if DATE_TEXT in rows.columns:
+        on_those_days = F.col(DATE_TEXT).isin([day.isoformat() for day in chosen])
+    else:
+        on_those_days = F.col("purchase_date").isin(*chosen)
+    keys = rows.where(on_those_days).select("purchase_date", "booking_id", "source_row")
     found = rows_at(keys, chronological_order(), list(among_chosen.values()), sum(chosen.values()))
     return {position: found[local] for position, local in among_chosen.items()}

@@ -53,7 +53,7 @@ def timing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     history = load_history(spark, data_dir)
     countdown = holidays.days_to_next_holiday(history.calendar, history.cutoff())
     return customers.customer_value(history.train, history.cutoff()).select(
-        "customer", *customers.TIMING_COLUMNS, countdown.alias("days_to_next_holiday")
+        "customer", *customers.TIMING_COLUMNS, F.lit(countdown).alias("days_to_next_holiday")
     )
 
 

@@ -65,12 +65,12 @@ def feature_pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank correlations between all numeric customer features."""
     pairs = correlations.column_pairs(NUMERIC_FEATURES)
-    return correlations.spearman(train_customers(spark, data_dir), "customer", pairs)
+    return correlations.spearman(train_customers(spark, data_dir), pairs)
 
 
 def spearman_pair_tests(spark: SparkSession, data_dir: str, pairs: Sequence[Pair] = RANK_TEST_PAIRS) -> DataFrame:
     """Strength and significance of the monotonic relation within chosen pairs of customer features."""
-    return correlations.spearman_tests(train_customers(spark, data_dir), "customer", pairs)
+    return correlations.spearman_tests(train_customers(spark, data_dir), pairs)
 
 
 def loglog_regressions(spark: SparkSession, data_dir: str, pairs: Sequence[Pair] = LOGLOG_PAIRS) -> DataFrame:

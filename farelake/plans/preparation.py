@@ -68,7 +68,7 @@ def temporal_split(
     spark: SparkSession, data_dir: str, test_size: int | None = None, val_size: int | None = None
 ) -> DataFrame:
     """The split of each clean purchase. Sizes are row counts; by default a fifth and a tenth."""
-    rows = clean_purchases(spark, data_dir)
+    rows = cleaning.clean(read_table(spark, data_dir, "purchases"), keep=("source_row", "date_purchase"))
     split = fit_split(rows, test_size, val_size)
     logger.info("Rows per split: %s", split.sizes)
     return rows.select("source_row", "purchase_date", split.label().alias("split"))

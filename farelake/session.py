@@ -14,8 +14,9 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A job runs a few hundred distinct stages; the default of 100 would compile many of them twice.
+    # Jobs repeat the same stages in many plans. These two let them reuse the code compiled the first time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 

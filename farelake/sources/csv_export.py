@@ -46,7 +46,7 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     offsets = with_running_totals(pieces, piece, {"last_line": "line_count"}).select(
         *piece, (F.col("last_line") - F.col("last_id")).alias("offset")
     )
-    numbered = Lookup(offsets, piece).attach(lines, spread_by=["read_id"])
+    numbered = Lookup.of(offsets, piece).attach(lines, spread_by="read_id")
     return numbered.select((F.col("read_id") + F.col("offset")).alias("line_id"), "file_name", "line_text")
 
 

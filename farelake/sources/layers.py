@@ -35,7 +35,8 @@ class Version:
     """The output of one run of a job.
 
     ``tables`` holds the format and schema of each table, and ``notes`` whatever else the job
-    recorded, such as its reports and the inputs it read.
+    recorded, such as its reports and the inputs it read. A version that stores only changes names
+    the ``earlier_runs`` they apply to.
     """
 
     spark: SparkSession
@@ -43,6 +44,12 @@ class Version:
     run: str
     tables: dict[str, dict] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
+    earlier_runs: list[str] = field(default_factory=list)
+
+    @property
+    def runs(self) -> list[str]:
+        """The runs whose files this version needs, oldest first."""
+        return [*self.earlier_runs, self.run]
 
     def path(self, name: str) -> str:
         """Where a table or model of this version lies."""
@@ -109,9 +116,16 @@ class Layer:
         number = self._latest_number() + 1
         version = Version(self.spark, self.root, f"run-{uuid4().hex}", notes=dict(notes or {}))
         yield version
-        manifest = {"run": version.run, "tables": version.tables, "notes": version.notes}
+        manifest = {name: getattr(version, name) for name in ("run", "earlier_runs", "tables", "notes")}
         files.create_text(self.spark, self._manifest_path(number), json.dumps(manifest, default=str))
 
+    def unused_folders(self) -> list[str]:
+        """Run folders that the current version does not need. They may be removed while no job is running."""
+        latest = self.latest()
+        needed = latest.runs if latest else []
+        runs = [name for name in files.list_names(self.spark, self.root) if name.startswith("run-")]
+        return [f"{self.root}/{run}" for run in runs if run not in needed]
+
     def _latest_number(self) -> int:
         names = files.list_names(self.spark, f"{self.root}/_versions")
         return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)

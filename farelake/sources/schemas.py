@@ -25,6 +25,7 @@ _RECORD_FIELDS = {
 }
 RECORD_COLUMNS = tuple(_RECORD_FIELDS)
 BOOKING_ID = "nk_ota_localizer_id"
+DATE_TEXT = "date_purchase"
 AMOUNT = "gmv_success"
 TICKET_COUNT = "total_tickets_quantity_success"
 

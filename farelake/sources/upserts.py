@@ -1,7 +1,7 @@
 """Parquet tables that take upserts by key, for deployments without a transactional table format."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farelake.concurrency import run_together
 from farelake.sources.layers import Layer, Version
 
-# An upsert that would leave more runs than this to read rewrites the tables as one run instead.
+# An upsert that leaves more runs than this to read is followed by a compaction.
 MAX_RUNS = 12
 
 
@@ -29,7 +29,7 @@ class KeyedTables:
     def read(self, name: str) -> DataFrame:
         """The current row of every key."""
         version = self.layer.current()
-        return _overlay(_runs_of(version, name), self.keys[name])
+        return _overlay([replace(version, run=run).read(name) for run in version.runs], self.keys[name])
 
     def replace(self, **tables: DataFrame) -> None:
         """Make these rows the whole content of the tables."""
@@ -38,22 +38,19 @@ class KeyedTables:
     def upsert(self, **changes: DataFrame) -> None:
         """Insert or replace rows in all tables, or in none if it fails. Repeating it changes nothing."""
         version = self.layer.latest()
-        runs = version.notes["runs"] if version else []
-        if len(runs) < self.max_runs:
-            self._publish(changes, runs)
-        else:
-            self.replace(
-                **{name: _overlay([*_runs_of(version, name), changes[name]], key) for name, key in self.keys.items()}
-            )
+        runs = version.runs if version else []
+        self._publish(changes, runs)
+        if len(runs) >= self.max_runs:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the tables as a single run, which makes reading them a plain scan again."""
+        self.replace(**{name: self.read(name) for name in self.keys})
 
     def _publish(self, tables: Mapping[str, DataFrame], earlier_runs: list[str]) -> None:
         with self.layer.publish() as version:
             run_together(version.spark, *[partial(version.write, name, tables[name]) for name in self.keys])
-            version.notes["runs"] = [*earlier_runs, version.run]
-
-
-def _runs_of(version: Version, name: str) -> list[DataFrame]:
-    return [Version(version.spark, version.root, run, version.tables).read(name) for run in version.notes["runs"]]
+            version.earlier_runs = earlier_runs
 
 
 def _overlay(runs: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:

@@ -32,7 +32,7 @@ class AggregateJob(FeedJob):
 
     @abstractmethod
     def aggregate(self, deliveries: DataFrame) -> DataFrame:
-        """One row per key. Works on a stream and on a table alike."""
+        """One row per key, from the distinct transformed deliveries."""
 
     def writer(self, deliveries: DataFrame) -> DataStreamWriter:
         changes = self.aggregate(deliveries).writeStream.outputMode("update")
@@ -50,14 +50,15 @@ class CleaningAudit(AggregateJob):
 
     keys = ("received_date", "outcome")
 
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        received = F.to_date("received_at")
+        late = F.datediff(received, "purchase_date") > ON_TIME_DAYS
+        checked = with_outcome(arrivals, keep=["delivery_id", "received_at"])
+        return checked.select("delivery_id", received.alias("received_date"), "outcome", late.alias("late"))
+
     def aggregate(self, deliveries: DataFrame) -> DataFrame:
-        late = F.datediff("received_date", "purchase_date") > ON_TIME_DAYS
-        return (
-            with_outcome(deliveries, keep=["received_at"])
-            .withColumn("received_date", F.to_date("received_at"))
-            .groupBy(*self.keys)
-            .agg(F.count("*").alias("row_count"), F.count_if(late).alias("late_count"))
-        )
+        counts = F.count("*").alias("row_count"), F.count_if("late").alias("late_count")
+        return deliveries.groupBy(*self.keys).agg(*counts)
 
 
 class DailySales(AggregateJob):
@@ -65,8 +66,11 @@ class DailySales(AggregateJob):
 
     keys = ("purchase_date", "carrier")
 
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        return clean(arrivals, keep=["delivery_id"]).select("delivery_id", *self.keys, "gmv", "tickets")
+
     def aggregate(self, deliveries: DataFrame) -> DataFrame:
-        sales = sales_by(clean(deliveries, keep=()), *self.keys)
+        sales = sales_by(deliveries, *self.keys)
         return sales.select(*self.keys, "purchase_count", "gmv_total", "tickets_total", "price_per_ticket")
 
 
@@ -75,19 +79,19 @@ class CustomerState(AggregateJob):
 
     keys = ("customer",)
 
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        rows = clean(arrivals, keep=["delivery_id"])
+        return rows.select("delivery_id", "customer", "purchase_date", "origin", "destination", "gmv")
+
     def aggregate(self, deliveries: DataFrame) -> DataFrame:
         first, last = F.min("purchase_date"), F.max("purchase_date")
         latest = F.max(F.struct("purchase_date", "delivery_id", "origin", "destination"))
-        return (
-            clean(deliveries, keep=["delivery_id"])
-            .groupBy(*self.keys)
-            .agg(
-                F.count("gmv").alias("purchase_count"),
-                money_total("gmv").alias("gmv_total"),
-                first.alias("first_date"),
-                last.alias("last_date"),
-                mean_gap_days(first, last, F.count("*")).alias("mean_gap_days"),
-                latest["origin"].alias("last_origin"),
-                latest["destination"].alias("last_destination"),
-            )
+        return deliveries.groupBy(*self.keys).agg(
+            F.count("gmv").alias("purchase_count"),
+            money_total("gmv").alias("gmv_total"),
+            first.alias("first_date"),
+            last.alias("last_date"),
+            mean_gap_days(first, last, F.count("*")).alias("mean_gap_days"),
+            latest["origin"].alias("last_origin"),
+            latest["destination"].alias("last_destination"),
         )

@@ -1,7 +1,5 @@
 """Streams that append rows. The file sink's commit log hides whatever a failed micro-batch left behind."""
 
-from abc import abstractmethod
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -36,12 +34,8 @@ class AppendJob(FeedJob):
 
     partition_columns: tuple[str, ...] = ()
 
-    @abstractmethod
-    def transform(self, deliveries: DataFrame) -> DataFrame:
-        """The rows to store. Works on a stream and on a table alike."""
-
     def writer(self, deliveries: DataFrame) -> DataStreamWriter:
-        sink = self.transform(deliveries).writeStream.format("parquet")
+        sink = deliveries.writeStream.format("parquet")
         return sink.partitionBy(*self.partition_columns).option("path", self.table_path)
 
     def read(self) -> DataFrame:
@@ -53,8 +47,8 @@ class AppendJob(FeedJob):
 class BronzeAppend(AppendJob):
     """Appends every delivery, dirt and all, to a bronze table."""
 
-    def transform(self, deliveries: DataFrame) -> DataFrame:
-        return deliveries.select("delivery_id", F.to_date("received_at").alias("received_date"), *RECORD_COLUMNS)
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.select("delivery_id", F.to_date("received_at").alias("received_date"), *RECORD_COLUMNS)
 
 
 class SilverAppend(AppendJob):
@@ -73,8 +67,8 @@ class SilverAppend(AppendJob):
         self.popularity = popularity
         self.calendar = calendar
 
-    def transform(self, deliveries: DataFrame) -> DataFrame:
-        checked = with_outcome(deliveries, keep=("delivery_id", *RECORD_COLUMNS))
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        checked = with_outcome(arrivals, keep=("delivery_id", *RECORD_COLUMNS))
         passed = F.col("outcome") == PASSED
         enriched = self.popularity.attach(enrich(checked, self.calendar), "delivery_id").select(
             *SILVER_STREAM_COLUMNS,

@@ -5,13 +5,15 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farelake.sources.arrivals import arrival_batches
 from farelake.sources.schemas import SCHEMAS
 
-# Caps a micro-batch, and with it the rows of one key that a task can be handed at once.
+# A backlog is worked off in micro-batches of this size, so a failure repeats little.
 MAX_BYTES_PER_TRIGGER = 16 * 2**30
 
 DELIVERIES_PER_STATE_PARTITION = 250_000
@@ -32,6 +34,21 @@ def arriving_rows(spark: SparkSession, landing: str) -> DataFrame:
     return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER).parquet(landing)
 
 
+def distinct_deliveries(arrivals: DataFrame) -> DataFrame:
+    """The first row of each ``delivery_id``, however much later a copy comes.
+
+    On a stream, ``dropDuplicates`` combines nothing before its shuffle, so a storm of copies of one
+    delivery would all land on one task. Each Arrow batch is therefore thinned out where it is read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch["delivery_id"], return_index=True)
+            yield batch.take(first_rows)
+
+    return arrivals.mapInArrow(thin_out, arrivals.schema).dropDuplicates(["delivery_id"])
+
+
 class FeedJob(ABC):
     """A job that sees each delivery once, whatever is redelivered and however often it restarts.
 
@@ -43,9 +60,13 @@ class FeedJob(ABC):
         self.root = root
         self.table_path = f"{root}/table"
 
+    @abstractmethod
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        """The row-by-row work, done before redeliveries are removed. It must keep ``delivery_id``."""
+
     @abstractmethod
     def writer(self, deliveries: DataFrame) -> DataStreamWriter:
-        """What to make of the stream of distinct deliveries, and where to put it."""
+        """What to make of the distinct transformed deliveries, and where to put it."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -57,7 +78,7 @@ class FeedJob(ABC):
         The job runs ``every`` interval, such as "1 minute", or else until it has caught up. The first
         start fixes ``state_partitions`` for good; the default is the session's shuffle partitions.
         """
-        writer = self.writer(arriving_rows(self.spark, landing).dropDuplicates(["delivery_id"]))
+        writer = self.writer(distinct_deliveries(self.transform(arriving_rows(self.spark, landing))))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
         with _overridden(self.spark, _STATE_SETTINGS | sizing):

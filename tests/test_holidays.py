@@ -49,8 +49,7 @@ def test_the_next_holiday_lies_strictly_ahead_and_within_the_history(spark):
     cutoffs = days(spark, date(2021, 9, 7), date(2024, 12, 25))
     found = holidays.with_next_holiday(cutoffs, calendar, "purchase_date")
     assert rows_of(found, "days_until", "holiday_date") == [(35, date(2021, 10, 12)), (999, None)]
-    countdowns = [holidays.days_to_next_holiday(calendar, day) for (day,) in rows_of(cutoffs)]
-    assert rows_of(spark.range(1), *countdowns) == [(35, 999)]
+    assert [holidays.days_to_next_holiday(calendar, day) for (day,) in rows_of(cutoffs)] == [35, 999]
 
 
 def test_statutory_ranking_averages_the_sales_of_each_occurrence(spark, data_dir):

@@ -37,7 +37,7 @@ def test_upserts_overlay_earlier_rows_and_are_compacted(spark, tmp_path):
         tables.upsert(items=literal_table(spark, changes.items(), "key int, value int"))
         expected |= changes
         assert rows_of(tables.read("items")) == sorted(expected.items())
-        assert len(layer.current().notes["runs"]) <= 3
+        assert len(layer.current().runs) <= 3
 
 
 def test_a_failed_upsert_changes_none_of_the_tables(spark, tmp_path):

@@ -65,6 +65,8 @@ def test_a_restart_keeps_finished_layers_and_ignores_half_written_ones(lake, exp
 
     assert lake.run() == ["customers", "segments"]
     assert lake.run() == []
+    (abandoned,) = lake.layer("customers").unused_folders()
+    assert not lake.current("customers").path("").startswith(abandoned)
     assert rows_of(lake.summary()) == expected_summary
 
 
@@ -80,8 +82,8 @@ def test_a_rebuilt_layer_or_a_new_file_makes_later_layers_stale(lake, expected_s
     assert lake.current("silver").read("purchases").count() == rows_before + 1
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_silver_files_are_in_date_order_with_a_folder_per_split(lake):
+def test_silver_files_are_in_date_order_with_a_folder_per_split(lake, monkeypatch):
+    monkeypatch.setattr("farelake.jobs.silver.MAX_ROWS_PER_FILE", 300)
     lake.run(["bronze", "silver"])
     root = Path(lake.current("silver").path("purchases"))
     parts = [part for split in ("train", "val", "test") for part in sorted(root.glob(f"split={split}/*.parquet"))]

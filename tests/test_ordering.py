@@ -58,15 +58,15 @@ def skewed_facts(spark):
 
 
 def test_a_small_lookup_is_broadcast(spark, skewed_facts):
-    lookup = Lookup(spark.range(10).select(F.col("id").alias("key"), F.lit(1).alias("found")), ["key"])
+    lookup = Lookup.of(spark.range(10).select(F.col("id").alias("key"), F.lit(1).alias("found")), ["key"])
     assert lookup.fits_broadcast
-    assert rows_of(lookup.attach(skewed_facts, ["id"]).groupBy("found").count()) == [(None, 20_000), (1, 10_000)]
+    assert rows_of(lookup.attach(skewed_facts, "id").groupBy("found").count()) == [(None, 20_000), (1, 10_000)]
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_large_lookup_spreads_hot_and_null_keys_over_all_tasks(spark, skewed_facts):
-    lookup = Lookup(spark.range(25_000).select(F.col("id").alias("key"), (-F.col("id")).alias("found")), ["key"])
-    joined = lookup.attach(skewed_facts, ["id"]).withColumn("task", F.spark_partition_id()).toPandas()
+    lookup = Lookup.of(spark.range(25_000).select(F.col("id").alias("key"), (-F.col("id")).alias("found")), ["key"])
+    joined = lookup.attach(skewed_facts, "id").withColumn("task", F.spark_partition_id()).toPandas()
     assert not lookup.fits_broadcast
     assert sorted(joined.id) == list(range(30_000))
     assert joined.found.equals(-joined.key.where(joined.key < 25_000))

@@ -41,7 +41,7 @@ def test_correlations_use_exactly_the_rows_that_have_both_values(spark):
     frame = frame.mask(rng.random(frame.shape) < 0.2).assign(constant=0.1, void=np.nan)
     table = numbers(spark, **frame.astype(object).where(frame.notna(), None))
     pairs = correlations.column_pairs(list(frame))
-    results = {"pearson": correlations.pearson(table, pairs), "spearman": correlations.spearman(table, "key", pairs)}
+    results = {"pearson": correlations.pearson(table, pairs), "spearman": correlations.spearman(table, pairs)}
     for method, result in results.items():
         expected, found = frame.corr(method), rows_of(result)
         assert [row[:2] for row in found] == pairs
@@ -52,13 +52,13 @@ def test_correlations_use_exactly_the_rows_that_have_both_values(spark):
 
 def test_rank_tests_grade_pairs_and_skip_absent_columns(spark):
     table = numbers(spark, x=[1, 2, 3, 4], y=[1, 3, 2, 4], down=[9, 5, 1, 0], short=[1, 2, None, None])
-    tests = correlations.spearman_tests(table, "key", [("x", "y"), ("x", "typo"), ("short", "y"), ("down", "x")])
+    tests = correlations.spearman_tests(table, [("x", "y"), ("x", "typo"), ("short", "y"), ("down", "x")])
     assert rows_of(tests, "rank", "feature_x", "rho", "p_value", "strength") == [
         (1, "down", -1, 0, "Forte"),
         (2, "x", 0.8, 0.2, "Forte"),
         (3, "short", None, None, None),
     ]
-    assert correlations.spearman_tests(table, "key", [("x", "typo")]).count() == 0
+    assert correlations.spearman_tests(table, [("x", "typo")]).count() == 0
 
 
 def test_rank_tests_of_customer_features(spark, folder, features):
