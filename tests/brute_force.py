@@ -15,7 +15,8 @@ def cluster_means(points, labels):
 
 
 def inertia(points, labels):
-    return sum(((points[labels == n] - mean) ** 2).sum() for n, mean in zip(*cluster_means(points, labels), strict=True))
+    numbers, means = cluster_means(points, labels)
+    return ((points - means[np.searchsorted(numbers, labels)]) ** 2).sum()
 
 
 def reassign(points, labels, limit):

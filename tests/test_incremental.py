@@ -50,9 +50,14 @@ def test_a_failed_upsert_changes_none_of_the_tables(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("table_type", "source", "statement"),
-    [(BookingTable, "purchase_revisions", "merge_revisions"), (CustomerTable, "purchase_feed", "refresh_customer_table")],
+    [
+        (BookingTable, "purchase_revisions", "merge_revisions"),
+        (CustomerTable, "purchase_feed", "refresh_customer_table"),
+    ],
 )
-def test_merges_tolerate_disorder_replays_and_stops(spark, messy_dir, tmp_path, monkeypatch, table_type, source, statement):
+def test_merges_tolerate_disorder_replays_and_stops(
+    spark, messy_dir, tmp_path, monkeypatch, table_type, source, statement
+):
     table = table_type(Layer(spark, str(tmp_path)))
     table.load(read_table(spark, messy_dir, "purchases"))
     first, *others = (spark.createDataFrame(batch) for batch in overlapping_batches(messy_dir, source))

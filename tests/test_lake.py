@@ -41,7 +41,11 @@ def expected_summary(data_dir, tmp_path_factory):
         "customers": by_sql(folder, "customer_rfm").to_pandas().gmv_total,
         **dict(list(silver.groupby("split").gmv)),
     }
-    counted = {"dictionaries": "code_dictionaries", "cluster_features": "cluster_features", "segments": "cluster_features"}
+    counted = {
+        "dictionaries": "code_dictionaries",
+        "cluster_features": "cluster_features",
+        "segments": "cluster_features",
+    }
     return sorted(
         [(name, len(values), pytest.approx(values.sum())) for name, values in amounts.items()]
         + [(name, by_sql(folder, statement).num_rows, None) for name, statement in counted.items()]

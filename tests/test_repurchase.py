@@ -70,7 +70,8 @@ def test_evaluation_features_end_with_val_and_are_labelled_from_test(data, data_
 
 
 def test_holdout_scores_beat_recency(spark, data_dir, data):
-    scores, evaluation = by_customer(repurchase.repurchase_holdout_scores(spark, data_dir)), by_customer(data.evaluation)
+    scores = by_customer(repurchase.repurchase_holdout_scores(spark, data_dir))
+    evaluation = by_customer(data.evaluation)
     assert scores.target.equals(evaluation.target)
     assert scores.probability.between(0, 1).all() and (scores.predicted == (scores.probability > 0.5)).all()
     by_recency = average_precision(scores.target, -evaluation.recency_days_log)
@@ -108,11 +109,13 @@ def test_the_leaderboard_matches_the_saved_models_and_predictions(spark, data, t
     for row in leaderboard:
         saved = by_customer(out.read("predictions").where(f"strategy = '{row.strategy}'"))
         model = PipelineModel.load(out.path(f"models/{row.strategy}"))
-        np.testing.assert_allclose(by_customer(classifiers.score(model, data.evaluation)).probability, saved.probability)
+        rescored = by_customer(classifiers.score(model, data.evaluation))
+        np.testing.assert_allclose(rescored.probability, saved.probability)
         hits, chosen, positives = (saved.predicted & saved.target).sum(), saved.predicted.sum(), saved.target.sum()
         assert row[2:7] == (len(saved), positives, hits, chosen - hits, positives - hits)
         ranking = roc_area(saved.target, saved.probability), average_precision(saved.target, saved.probability)
-        assert row[7:] == pytest.approx((*ranking, hits / (chosen or 1), hits / positives, 2 * hits / (chosen + positives)))
+        labelling = hits / (chosen or 1), hits / positives, 2 * hits / (chosen + positives)
+        assert row[7:] == pytest.approx((*ranking, *labelling))
 
 
 def test_the_best_strategy_beats_recency(spark, data_dir, data):
