@@ -9,6 +9,15 @@ from pyspark.sql import SparkSession
 from farelake.jobs.lake import CORE_LAYERS, UPSTREAM, Lake
 from farelake.plans.catalog import all_queries
 from farelake.session import build_session
+from farelake.streaming.aggregate_jobs import CleaningAudit, CustomerState, DailySales
+from farelake.streaming.append_jobs import BronzeAppend
+
+STREAMS = {
+    "bronze": BronzeAppend,
+    "cleaning_audit": CleaningAudit,
+    "daily_sales": DailySales,
+    "customer_state": CustomerState,
+}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -30,6 +39,12 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir", help="folder with purchases.parquet and the other input tables")
     query.add_argument("--output", help="new folder for the result as Parquet; by default a preview is shown")
 
+    stream = commands.add_parser("stream", help="start or resume a stream over arriving purchases")
+    stream.add_argument("name", choices=list(STREAMS))
+    stream.add_argument("landing", help="folder in which the feed's Parquet files arrive")
+    stream.add_argument("root", help="folder for the stream's progress, state and table")
+    stream.add_argument("--every", help='keep running at this interval, such as "1 minute"; by default catch up once')
+
     commands.add_parser("list", help="describe the ready-made queries")
     return parser
 
@@ -49,6 +64,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    STREAMS[options.name](spark, options.root).start(options.landing, options.every).awaitTermination()
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
@@ -58,4 +77,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("farelake").setLevel(logging.INFO)
-    {"build": _build, "query": _query}[options.command](build_session(options.master), options)
+    command = {"build": _build, "query": _query, "stream": _stream}[options.command]
+    command(build_session(options.master), options)

@@ -1,5 +1,6 @@
-"""Gold: market reports, the customer table and the segments, all from the train split alone."""
+"""Gold: market reports, the customer table, its diagnostics and the segments, all from the train split alone."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,11 +8,12 @@ from pyspark.sql import functions as F
 
 from farelake.concurrency import run_together
 from farelake.models.segments import fit_segmenter
-from farelake.operators import customers, market, profiling
+from farelake.operators import collinearity, correlations, customers, distributions, market, profiling
 from farelake.operators.enrichment import RoutePopularity, route_counts
 from farelake.sources.layers import Version
+from farelake.sources.scratch import materialize
 
-# The customer table leaves out the features that these make redundant.
+# The stored customer table. Features that these make redundant are left out.
 CUSTOMER_COLUMNS = (
     "customer",
     "first_date",
@@ -34,19 +36,36 @@ CUSTOMER_COLUMNS = (
 
 def build_market_reports(train: DataFrame, calendar: DataFrame, out: Version) -> None:
     """Store the sales reports of enriched purchases, one table each."""
-    reports = {
-        "sales_by_dimension": market.sales_by_dimension,
-        "monthly_sales": market.monthly_sales,
-        "route_pareto": market.route_pareto,
-        "carrier_return_retention": market.carrier_return_retention,
-        "holiday_ranking": partial(market.holiday_ranking, calendar=calendar),
-        "holiday_lead_sales": partial(market.holiday_lead_sales, calendar=calendar),
-    }
+    _store_all(
+        out,
+        sales_by_dimension=lambda: market.sales_by_dimension(train),
+        monthly_sales=lambda: market.monthly_sales(train),
+        route_pareto=lambda: market.route_pareto(train),
+        carrier_return_retention=lambda: market.carrier_return_retention(train),
+        holiday_ranking=lambda: market.holiday_ranking(train, calendar),
+        holiday_lead_sales=lambda: market.holiday_lead_sales(train, calendar),
+    )
+
+
+def build_diagnostics(train: DataFrame, out: Version) -> None:
+    """Store the statistics of all numeric customer features, the redundant ones included."""
+    names = customers.NUMERIC_FEATURES
+    features = materialize(train_customer_features(train).select(*names))
+    _store_all(
+        out,
+        summary=lambda: distributions.describe(features, names),
+        histograms=lambda: distributions.histograms(features, names),
+        pearson=lambda: correlations.pearson(features, correlations.column_pairs(names)),
+        spearman=lambda: correlations.spearman(features, correlations.column_pairs(names)),
+        inflation=lambda: collinearity.vif_report(features, names),
+    )
+
 
+def _store_all(out: Version, **tables: Callable[[], DataFrame]) -> None:
     def store(name: str) -> None:
-        out.write(name, reports[name](train))
+        out.write(name, tables[name]())
 
-    run_together(out.spark, *[partial(store, name) for name in reports])
+    run_together(out.spark, *[partial(store, name) for name in tables])
 
 
 def train_customer_features(train: DataFrame) -> DataFrame:

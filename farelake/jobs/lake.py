@@ -18,6 +18,7 @@ from farelake.jobs import gold, repurchase
 from farelake.jobs.bronze import build_bronze
 from farelake.jobs.silver import build_silver, read_split
 from farelake.operators import holidays
+from farelake.operators.history import PurchaseHistory
 from farelake.operators.splitting import SPLITS, TRAIN, VAL
 from farelake.sources import files
 from farelake.sources.csv_export import read_csv_files
@@ -26,16 +27,22 @@ from farelake.sources.schemas import SCHEMAS
 
 logger = logging.getLogger(__name__)
 
-# Every layer with the layers it reads, in an order in which they can run.
+# Every layer with the layers it reads, in an order in which they can run. The last two read bronze
+# because a campaign needs the customers' own ids, and silver's labels shift when new customers appear.
 UPSTREAM = {
     "bronze": (),
     "silver": ("bronze",),
     "reports": ("silver",),
     "customers": ("silver",),
+    "diagnostics": ("silver",),
     "segments": ("customers",),
     "repurchase": ("silver", "segments"),
+    "model": ("bronze",),
+    "campaign": ("bronze", "model"),
 }
 CORE_LAYERS = ("bronze", "silver", "customers", "segments")
+_USE_CALENDAR = ("silver", "reports", "repurchase", "model", "campaign")
+_USE_SPLIT_SIZES = ("silver", "model")
 
 # The years of the built-in calendar.
 STATUTORY_YEARS = range(1990, 2101)
@@ -71,6 +78,11 @@ class Lake:
             return holidays.statutory_calendar(self.spark, STATUTORY_YEARS)
         return self.spark.read.schema(SCHEMAS["holiday_calendar"]).parquet(self.calendar_path)
 
+    def history(self) -> PurchaseHistory:
+        """The bronze purchases, for work that keeps the hashes."""
+        bronze = self.current("bronze").read("purchases")
+        return PurchaseHistory(bronze, self.calendar(), self.test_size, self.val_size)
+
     def run(self, layers: Sequence[str] = CORE_LAYERS, force: bool = False) -> list[str]:
         """Build those of the layers that are missing or stale, or all if ``force``. Returns their names."""
         built = []
@@ -91,8 +103,9 @@ class Lake:
             if self.export_path is None:
                 raise ValueError("The bronze layer needs the path of the CSV export")
             inputs["export"] = files.fingerprint(self.spark, self.export_path)
-        if name == "silver":
+        if name in _USE_CALENDAR:
             inputs["calendar"] = self.calendar_path and files.fingerprint(self.spark, self.calendar_path)
+        if name in _USE_SPLIT_SIZES:
             inputs["split_sizes"] = [self.test_size, self.val_size]
         return inputs
 
@@ -107,11 +120,17 @@ class Lake:
                 gold.build_market_reports(self._split(TRAIN), self.calendar(), out)
             case "customers":
                 gold.build_customer_tables(self._split(TRAIN), out)
+            case "diagnostics":
+                gold.build_diagnostics(self._split(TRAIN), out)
             case "segments":
                 gold.build_segments(self.current("customers").read("cluster_features"), out)
             case "repurchase":
                 segments = self.current("segments").read("segments")
                 repurchase.build_dataset(segments, self._split(TRAIN), self._split(VAL), self.calendar(), out)
+            case "model":
+                repurchase.train_model(self.history(), out)
+            case "campaign":
+                repurchase.score_campaign(self.history(), self.current("model"), out)
 
     def _split(self, split: str) -> DataFrame:
         return read_split(self.current("silver"), split)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from farelake.concurrency import run_together
 from farelake.operators import cleaning, encoding, holidays, profiling
 from farelake.operators.enrichment import CALENDAR_FEATURES, TRIP_FEATURES, enrich
-from farelake.operators.splitting import TemporalSplit, chronological_order, fit_split
+from farelake.operators.splitting import TemporalSplit, fit_split
 from farelake.sources.layers import Version
 from farelake.sources.schemas import BOOKING_ID, SCHEMAS, require_schema
 from farelake.sources.tables import literal_table

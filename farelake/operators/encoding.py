@@ -41,7 +41,7 @@ def first_sightings(rows: DataFrame, order: str, domains: Sequence[Domain] = DOM
     first_rows = [F.min(F.when(F.col("column") == index, F.col(order))) for index in range(width)]
     first_column = F.coalesce(*[F.when(row.isNotNull(), index) for index, row in enumerate(first_rows)])
     return (
-        rows.select(order, F.inline(F.array(*cells)))
+        rows.select("*", F.inline(F.array(*cells)))
         .where(F.col("value") != ABSENT)
         .groupBy("domain", "value")
         .agg(first_column.alias("first_column"), F.coalesce(*first_rows).alias("first_row"))
@@ -54,10 +54,13 @@ def _number(sightings: DataFrame) -> DataFrame:
 
 
 def fit_dictionaries(
-    rows: DataFrame, order: str = "source_row", domains: Sequence[Domain] = DOMAINS
+    rows: DataFrame, order: str | None = "source_row", domains: Sequence[Domain] = DOMAINS
 ) -> DataFrame:
-    """Entries ``(domain, value, code)``, numbered from 0 in first-seen order, column by column."""
-    return _number(first_sightings(rows, order, domains))
+    """Entries ``(domain, value, code)``, numbered from 0 in first-seen order, column by column.
+
+    A table has no row order of its own. Without an ``order`` column, each column's values are taken sorted.
+    """
+    return _number(first_sightings(rows, order or "value", domains))
 
 
 def extend_dictionaries(

@@ -5,16 +5,21 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
+    """This application's folder inside the shared one. Only a local session may do without the setting."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and context.master.partition("[")[0] != "local":
+    shared, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir() or ""
+    if shared and not in_use.startswith(f"{files.qualified(spark, shared)}/"):
+        context.setCheckpointDir(shared)
+    elif not in_use:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="farelake-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="farelake-"))
     return context.getCheckpointDir()
 
 

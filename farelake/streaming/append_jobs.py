@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from farelake.functions.dates import month_start
 from farelake.operators.cleaning import PASSED, with_outcome
 from farelake.operators.encoding import Labeller
 from farelake.operators.enrichment import RoutePopularity, enrich
@@ -32,7 +33,7 @@ SILVER_STREAM_COLUMNS = (
 class AppendJob(FeedJob):
     """Appends one row per delivery to a Parquet table."""
 
-    partition_columns: tuple[str, ...] = ()
+    partition_columns: tuple[str, ...]
 
     def writer(self, deliveries: DataFrame) -> DataStreamWriter:
         sink = deliveries.writeStream.format("parquet")
@@ -45,10 +46,18 @@ class AppendJob(FeedJob):
 
 
 class BronzeAppend(AppendJob):
-    """Appends every delivery, dirt and all, to a bronze table."""
+    """Appends every delivery, dirt and all, to a bronze table with a folder per month of arrival."""
+
+    partition_columns = ("received_month",)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.select("delivery_id", F.to_date("received_at").alias("received_date"), *RECORD_COLUMNS)
+        day = F.to_date("received_at")
+        return arrivals.select(
+            "delivery_id", day.alias("received_date"), *RECORD_COLUMNS, month_start(day).alias("received_month")
+        )
+
+    def read(self) -> DataFrame:
+        return super().read().drop(*self.partition_columns)
 
 
 class SilverAppend(AppendJob):

@@ -91,6 +91,16 @@ def test_extending_dictionaries_twice_changes_no_code(spark, messy_dir):
     assert rows_of(again.drop("is_new")) == rows_of(extended.drop("is_new"))
 
 
+def test_a_storm_of_copies_is_thinned_out_before_it_reaches_the_state_store(spark, messy_dir, tmp_path):
+    copies = pq.read_table(table_path(messy_dir, "purchase_feed")).take([0] * 30_000)
+    pq.write_to_dataset(copies, tmp_path / "landing")
+    job = BronzeAppend(spark, str(tmp_path / "job"))
+    query = job.start(str(tmp_path / "landing"), state_partitions=2)
+    query.awaitTermination()
+    assert job.read().count() == 1
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 30
+
+
 def run_batch_by_batch(make_job, folder, landing):
     landing.mkdir()
     for number, batch in enumerate(overlapping_batches(folder, "purchase_feed")):

@@ -10,6 +10,7 @@ from farelake.jobs.lake import CORE_LAYERS, UPSTREAM, Lake
 from farelake.plans.ingestion import all_layers_run
 from farelake.sources.layers import LayerNotBuilt
 from farelake.sources.tables import table_path
+from farelake.streaming.aggregate_jobs import DailySales
 from tests.comparing import assert_same_table, by_sql, rows_of
 from tests.samples import csv_line, record, write_tables
 
@@ -103,6 +104,9 @@ def test_the_command_line_builds_every_layer_with_the_statutory_calendar(lake, c
     assert (splits["test"], splits["val"]) == (340, 170)
     assert ("Natal",) in rows_of(lake.current("reports").read("holiday_ranking"), "holiday_name")
     assert lake.current("repurchase").read("dataset").count() == lake.current("segments").read("segments").count()
+    assert lake.current("diagnostics").read("spearman").count() == 136
+    assert 0 < lake.current("model").notes["holdout"][0]["auc_roc"] <= 1
+    assert lake.current("campaign").read("scores").select("decile").distinct().count() == 10
 
 
 @pytest.mark.usefixtures("spark")
@@ -111,3 +115,10 @@ def test_the_command_line_lists_and_runs_queries(data_dir, tmp_path, capsys):
     assert "top_routes" in capsys.readouterr().out
     main(["query", "top_routes", data_dir, "--output", str(tmp_path / "routes")])
     assert_same_table(pq.read_table(tmp_path / "routes"), by_sql(data_dir, "top_routes"))
+
+
+def test_the_command_line_catches_a_stream_up(spark, data_dir, tmp_path):
+    pq.write_to_dataset(pq.read_table(table_path(data_dir, "purchase_feed")), tmp_path / "landing")
+    main(["stream", "daily_sales", str(tmp_path / "landing"), str(tmp_path / "job")])
+    stored = DailySales(spark, str(tmp_path / "job")).read()
+    assert_same_table(stored.toArrow(), by_sql(data_dir, "stream_daily_sales"))

@@ -8,6 +8,8 @@ import pytest
 from farelake.jobs.gold import build_customer_tables, train_customer_features
 from farelake.jobs.silver import build_silver, read_split
 from farelake.operators import holidays, market
+from farelake.operators.cleaning import conform
+from farelake.operators.encoding import fit_dictionaries
 from farelake.sources.layers import Layer
 from farelake.sources.schemas import SchemaError
 from tests.comparing import rows_of
@@ -46,6 +48,11 @@ def test_cities_are_numbered_column_by_column_and_saved_as_utf8_json(silver):
     assert {e["value"]: e["code"] for e in entries if e["domain"] == "cidades"} == {"M": 0, "Ç": 1, "D": 2}
 
 
+def test_without_a_row_order_each_columns_values_are_numbered_sorted(spark):
+    entries = fit_dictionaries(conform(purchases(spark, *RECORDS), keep=()), order=None)
+    assert [value for _, _, value in rows_of(entries, "domain", "code", "value")] == ["D", "M", "Ç", "X", "Y", "Z"]
+
+
 def test_each_rejected_row_counts_under_its_first_broken_rule(silver):
     assert rows_of(silver.read("rejected"), "nk_ota_localizer_id", "outcome") == [
         ("L07", "gmv_negativo_ou_zero"),
