@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from farelake.concurrency import run_together
 from farelake.operators import cleaning, encoding, holidays, profiling
 from farelake.operators.enrichment import CALENDAR_FEATURES, TRIP_FEATURES, enrich
-from farelake.operators.splitting import TemporalSplit, fit_split
+from farelake.operators.history import PurchaseHistory
+from farelake.operators.splitting import TemporalSplit
 from farelake.sources.layers import Version
 from farelake.sources.schemas import BOOKING_ID, SCHEMAS, require_schema
 from farelake.sources.tables import literal_table
@@ -41,12 +42,12 @@ def build_silver(
     Codes are assigned before cleaning, so that a later change to the rules renumbers nothing.
     """
     require_schema(bronze, SCHEMAS["purchases"])
-    rows = cleaning.clean(bronze, keep=("source_row", "fk_contact", "date_purchase", "time_purchase"))
+    rows = cleaning.clean(bronze, keep=("source_row", "fk_contact", "time_purchase"))
     trips, customers, split, *_ = run_together(
         out.spark,
         lambda: encoding.Labeller(store_dictionaries(bronze, out)),
         lambda: encoding.CustomerLabeller(out.write("customer_codes", encoding.customer_codes(bronze))),
-        lambda: fit_split(rows, test_size, val_size),
+        lambda: PurchaseHistory(bronze, calendar, test_size, val_size).split,
         lambda: out.report("bookings", profiling.key_uniqueness(bronze, BOOKING_ID)),
         lambda: out.report("cleaning", store_rejected(bronze, out)),
     )

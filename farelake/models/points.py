@@ -1,5 +1,6 @@
 """Standardised feature vectors, cached for algorithms that pass over them many times."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -88,10 +89,14 @@ def _squared_distance(columns: Sequence[str], centre: Sequence[float]) -> Column
 
 
 def with_nearest_centre(table: DataFrame, coordinates: Sequence[Column], centres: np.ndarray) -> DataFrame:
-    """Add the index of the nearest centre as ``cluster``, ties to the lower, and the ``distance`` to it."""
-    axes = {f"_axis_{index}": coordinate for index, coordinate in enumerate(coordinates)}
+    """Add the index of the nearest centre as ``cluster``, ties to the lower, and the ``distance`` to it.
+
+    Both are null if a coordinate is. Nulls pass through the sums as NaN, because a null check on
+    every term would make the generated method too long for the JVM to compile.
+    """
+    axes = {f"_axis_{i}": F.coalesce(coordinate, F.lit(math.nan)) for i, coordinate in enumerate(coordinates)}
     squares = F.array(*[_squared_distance(list(axes), centre) for centre in centres.tolist()])
-    least = F.array_min("_squares")
+    least = F.nanvl(F.array_min("_squares"), F.lit(None))
     cluster = (F.array_position("_squares", least) - 1).cast("int")
     return (
         table.withColumns(axes)

@@ -62,10 +62,9 @@ def with_outcome(records: DataFrame, keep: Sequence[str] = ("source_row",)) -> D
 
 def clean(records: DataFrame, keep: Sequence[str] = ("source_row",)) -> DataFrame:
     """The conformed records that break no rule. Repeated records stay."""
-    helpers = [] if DATE_TEXT in keep else [DATE_TEXT]
-    passed = conform(records, [*keep, *helpers]).where(outcome() == PASSED)
+    passed = conform(records, [*keep, DATE_TEXT]).where(outcome() == PASSED)
     # The text is now known to be a date. Later filters inline this cast instead of the pattern match.
-    return passed.withColumn("purchase_date", F.col(DATE_TEXT).try_cast("date")).drop(*helpers)
+    return passed.withColumn("purchase_date", F.col(DATE_TEXT).try_cast("date")).drop(DATE_TEXT)
 
 
 def rejected(records: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from farelake.operators import customers, holidays
 from farelake.operators.cleaning import clean
 from farelake.operators.enrichment import RoutePopularity, enrich, route_counts
 from farelake.operators.splitting import SPLITS, TRAIN, TemporalSplit, fit_split
+from farelake.sources.schemas import DATE_TEXT
 
 
 class PurchaseHistory:
@@ -21,19 +23,24 @@ class PurchaseHistory:
     def __init__(
         self, records: DataFrame, calendar: DataFrame, test_size: int | None = None, val_size: int | None = None
     ):
-        self.rows = clean(records, keep=("source_row", "date_purchase", "time_purchase"))
+        self.records = records
         self.calendar = calendar
         self._sizes = test_size, val_size
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """All clean rows."""
+        return self._clean_where(F.lit(True))
+
     @cached_property
     def split(self) -> TemporalSplit:
         """Where train and val end."""
-        return fit_split(self.rows, *self._sizes)
+        return fit_split(self.rows, *self._sizes, rows_on=self._rows_on)
 
     @cached_property
     def train(self) -> DataFrame:
         """The clean rows of the train split."""
-        return self.rows.where(self.split.through(TRAIN))
+        return self.rows_through(TRAIN)
 
     @cached_property
     def popularity(self) -> RoutePopularity:
@@ -49,16 +56,30 @@ class PurchaseHistory:
         """The latest purchase date up to the end of a split."""
         return self.split.cutoff(through)
 
+    def rows_through(self, split: str) -> DataFrame:
+        """The clean rows of a split and the ones before it."""
+        return self._clean_where(F.col(DATE_TEXT) <= self._cutoff_text(split)).where(self.split.through(split))
+
     def rows_after(self, split: str) -> DataFrame:
         """The clean rows of the one split that follows."""
         following = SPLITS[SPLITS.index(split) + 1]
-        return self.rows.where(self.split.through(following) & ~self.split.through(split))
+        rows = self._clean_where(F.col(DATE_TEXT).between(self._cutoff_text(split), self._cutoff_text(following)))
+        return rows.where(self.split.through(following) & ~self.split.through(split))
 
     def enriched(self, through: str = TRAIN) -> DataFrame:
         """Clean rows with calendar features, trip features and route popularity."""
-        rows = self.rows.where(self.split.through(through))
-        return self.popularity.attach(enrich(rows, self.holidays))
+        return self.popularity.attach(enrich(self.rows_through(through), self.holidays))
 
     def customer_features(self, through: str = TRAIN) -> DataFrame:
         """All features of the customers as they stood at the end of a split."""
         return customers.customer_features(self.enriched(through), self.cutoff(through))
+
+    def _cutoff_text(self, split: str) -> str:
+        return (self.cutoff(split) or date.min).isoformat()
+
+    def _rows_on(self, days: list[date]) -> DataFrame:
+        return self._clean_where(F.col(DATE_TEXT).isin([day.isoformat() for day in days]))
+
+    def _clean_where(self, condition: Column) -> DataFrame:
+        """Valid dates sort like their text, and a condition on the text lets Parquet skip row groups."""
+        return clean(self.records.where(condition), keep=("source_row", "time_purchase"))

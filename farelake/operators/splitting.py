@@ -5,6 +5,7 @@ with those keys: the purchases are never sorted or shuffled.
 """
 
 from bisect import bisect_right
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date
 from itertools import accumulate
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 
 from farelake.operators.holidays import years_between
 from farelake.operators.ordering import rows_at
-from farelake.sources.schemas import DATE_TEXT
 
 TRAIN, VAL, TEST = SPLITS = ("train", "val", "test")
 
+RowsOnDays = Callable[[list[date]], DataFrame]
+
 
 def chronological_order() -> list[Column]:
     """The total order of clean rows: date, then booking id with nulls last, then source row."""
@@ -80,12 +82,17 @@ class TemporalSplit:
         return F.when(self.through(TRAIN), TRAIN).when(self.through(VAL), VAL).otherwise(TEST)
 
 
-def fit_split(rows: DataFrame, test_size: int | None = None, val_size: int | None = None) -> TemporalSplit:
+def fit_split(
+    rows: DataFrame,
+    test_size: int | None = None,
+    val_size: int | None = None,
+    rows_on: RowsOnDays | None = None,
+) -> TemporalSplit:
     """Make the latest ``test_size`` rows test, the ``val_size`` before them val, and the rest train.
 
     The sizes default to a fifth and a tenth of the rows, rounded down. A boundary may cut through a
-    day. Only one count per calendar day and the two boundary keys are collected. If the rows still have
-    their date as text, the search for those keys skips the Parquet row groups that lack their days.
+    day. Only one count per calendar day and the two boundary keys are collected. Pass ``rows_on`` if
+    there is a cheaper way to the rows of a few days than filtering ``rows``.
     """
     if min(test_size or 0, val_size or 0) < 0:
         raise ValueError("Split sizes cannot be negative")
@@ -95,7 +102,8 @@ def fit_split(rows: DataFrame, test_size: int | None = None, val_size: int | Non
     val = min(row_count // 10 if val_size is None else val_size, row_count - test)
     train = row_count - test - val
     ends = {TRAIN: train - 1, VAL: train + val - 1}
-    keys = _keys_at(rows, day_counts, {position for position in ends.values() if position >= 0})
+    rows_on = rows_on or (lambda days: rows.where(F.col("purchase_date").isin(days)))
+    keys = _keys_at(rows_on, day_counts, {position for position in ends.values() if position >= 0})
     return TemporalSplit(
         sizes={TRAIN: train, VAL: val, TEST: test},
         last_keys={split: keys.get(position) for split, position in ends.items()},
@@ -103,7 +111,7 @@ def fit_split(rows: DataFrame, test_size: int | None = None, val_size: int | Non
     )
 
 
-def _keys_at(rows: DataFrame, day_counts: dict[date, int], positions: set[int]) -> dict[int, Row]:
+def _keys_at(rows_on: RowsOnDays, day_counts: dict[date, int], positions: set[int]) -> dict[int, Row]:
     """The keys at global positions, found by ordering only the days that hold them."""
     if not positions:
         return {}
@@ -114,10 +122,6 @@ def _keys_at(rows: DataFrame, day_counts: dict[date, int], positions: set[int])
         position: position - starts[index] + sum(n for day, n in chosen.items() if day < days[index])
         for position, index in day_index.items()
     }
-    if DATE_TEXT in rows.columns:
-        on_those_days = F.col(DATE_TEXT).isin([day.isoformat() for day in chosen])
-    else:
-        on_those_days = F.col("purchase_date").isin(*chosen)
-    keys = rows.where(on_those_days).select("purchase_date", "booking_id", "source_row")
+    keys = rows_on(list(chosen)).select("purchase_date", "booking_id", "source_row")
     found = rows_at(keys, chronological_order(), list(among_chosen.values()), sum(chosen.values()))
     return {position: found[local] for position, local in among_chosen.items()}

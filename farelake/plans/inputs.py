@@ -9,9 +9,12 @@ from farelake.sources.layers import Layer, Version
 from farelake.sources.tables import read_table, table_path
 
 
-def load_history(spark: SparkSession, data_dir: str) -> PurchaseHistory:
+def load_history(
+    spark: SparkSession, data_dir: str, test_size: int | None = None, val_size: int | None = None
+) -> PurchaseHistory:
     """The purchase log of a data folder, with its holiday calendar."""
-    return PurchaseHistory(read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "holiday_calendar"))
+    purchases, calendar = (read_table(spark, data_dir, name) for name in ("purchases", "holiday_calendar"))
+    return PurchaseHistory(purchases, calendar, test_size, val_size)
 
 
 def train_customers(spark: SparkSession, data_dir: str) -> DataFrame:

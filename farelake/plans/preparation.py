@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from farelake.jobs import silver
 from farelake.operators import cleaning, encoding, enrichment, holidays, split_report
-from farelake.operators.splitting import fit_split
 from farelake.plans.inputs import load_history, scratch_silver
 from farelake.sources.layers import Layer
 from farelake.sources.tables import read_table
@@ -68,10 +67,9 @@ def temporal_split(
     spark: SparkSession, data_dir: str, test_size: int | None = None, val_size: int | None = None
 ) -> DataFrame:
     """The split of each clean purchase. Sizes are row counts; by default a fifth and a tenth."""
-    rows = cleaning.clean(read_table(spark, data_dir, "purchases"), keep=("source_row", "date_purchase"))
-    split = fit_split(rows, test_size, val_size)
-    logger.info("Rows per split: %s", split.sizes)
-    return rows.select("source_row", "purchase_date", split.label().alias("split"))
+    history = load_history(spark, data_dir, test_size, val_size)
+    logger.info("Rows per split: %s", history.split.sizes)
+    return history.rows.select("source_row", "purchase_date", history.split.label().alias("split"))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:

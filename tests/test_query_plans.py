@@ -54,9 +54,10 @@ def test_splitting_shuffles_only_day_counts_and_pushes_the_boundary_days_down(pl
     assert "Exchange" not in labelled
 
 
-def test_reports_read_only_the_columns_they_need(plans_of, data_dir):
-    for plan in plans_of(market.top_routes, data_dir):
-        assert not re.search("fk_contact|time_purchase|bus_company", plan)
+def test_reports_read_only_the_columns_and_dates_they_need(plans_of, data_dir):
+    plans = plans_of(market.top_routes, data_dir)
+    assert not re.search("fk_contact|time_purchase|bus_company", "".join(plans))
+    assert re.search(r"PushedFilters: \[[^\n]*LessThanOrEqual\(date_purchase", plans[-1])
 
 
 def test_customer_features_come_from_one_scan_and_two_combined_shuffles(plans_of, data_dir):

@@ -77,6 +77,13 @@ def test_there_are_as_many_clusters_as_distinct_points_allow(spark, monkeypatch,
     assert rows_of(segments.sweep_cluster_counts(customers), "k") == [(k,) for k in range(3, distinct)]
 
 
+def test_a_customer_with_a_missing_feature_gets_no_segment(spark):
+    points = np.random.default_rng(9).normal(size=(20, 11))
+    segmenter = segments.fit_segmenter(customers_at(spark, points))
+    points[0, 3] = np.nan
+    assert rows_of(segmenter.assign(customers_at(spark, points[:1])), "cluster", "segment_name") == [(None, None)]
+
+
 def centres_of(profiles, table):
     means = profiles.pivot(index="cluster", columns="feature", values="cluster_mean")[FEATURES]
     return ((means - table[FEATURES].mean()) / table[FEATURES].std(ddof=0)).to_numpy()
