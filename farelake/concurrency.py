@@ -1,5 +1,6 @@
-"""Submitting independent Spark actions side by side, so that one fills the slots another leaves idle."""
+"""Keeping a cluster busy: running independent actions side by side, and sizing partitions."""
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -15,3 +16,9 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in started]
+
+
+def partitions_for(spark: SparkSession, row_count: int, fewest_rows: int, most_rows: int) -> int:
+    """One partition per core, or as near to that as the limits on a partition's rows allow."""
+    worth_a_core = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / fewest_rows))
+    return max(worth_a_core, math.ceil(row_count / most_rows), 1)

@@ -1,23 +1,38 @@
 """Bronze: the CSV export as typed, otherwise untouched Parquet."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farelake.concurrency import run_together
 from farelake.operators import profiling
 from farelake.sources import csv_export
 from farelake.sources.layers import Version
+from farelake.sources.schemas import SCHEMAS
 
 
 def build_bronze(lines: DataFrame, out: Version) -> None:
-    """Store the readable lines as ``purchases`` and the bad ones as ``quarantine``, and audit the result."""
-    parsed = csv_export.parse_lines(lines)
-    purchases, _ = run_together(
-        out.spark,
-        lambda: out.write("purchases", csv_export.accepted_records(parsed)),
-        lambda: out.write("quarantine", csv_export.bad_lines(parsed)),
-    )
+    """Store the readable lines as purchases and the bad ones in quarantine, and audit the purchases.
+
+    Both are partitions of one table, so that the export is read and parsed only once.
+    """
+    bad = csv_export.is_bad()
+    as_written = [F.when(bad, F.col(name)).alias(name) for name in ("file_name", "line_text")]
+    with_content = csv_export.parse_lines(lines).where(~F.col("verdict").isin(csv_export.EMPTY, csv_export.HEADER))
+    out.write("lines", with_content.select(*csv_export.record_columns(), *as_written, "verdict"), ["verdict"])
+    purchases = read_purchases(out)
     run_together(
         out.spark,
         lambda: out.report("columns", profiling.column_profile(purchases)),
         lambda: out.report("integrity", profiling.integrity_summary(purchases)),
     )
+
+
+def read_purchases(bronze: Version) -> DataFrame:
+    """The purchases of a bronze layer."""
+    return bronze.read("lines").where(F.col("verdict") == csv_export.ACCEPTED).select(*SCHEMAS["purchases"].names)
+
+
+def read_quarantine(bronze: Version) -> DataFrame:
+    """The bad lines as they were written, with the ``reason``."""
+    line_id, reason = F.col("source_row").alias("line_id"), F.col("verdict").alias("reason")
+    return bronze.read("lines").where(csv_export.is_bad()).select(line_id, "file_name", "line_text", reason)

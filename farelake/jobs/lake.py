@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from farelake.functions.money import money_total
 from farelake.functions.numeric import finite
 from farelake.jobs import gold, repurchase
-from farelake.jobs.bronze import build_bronze
+from farelake.jobs.bronze import build_bronze, read_purchases
 from farelake.jobs.silver import build_silver, read_split
 from farelake.operators import holidays
 from farelake.operators.history import PurchaseHistory
@@ -80,7 +80,7 @@ class Lake:
 
     def history(self) -> PurchaseHistory:
         """The bronze purchases, for work that keeps the hashes."""
-        bronze = self.current("bronze").read("purchases")
+        bronze = read_purchases(self.current("bronze"))
         return PurchaseHistory(bronze, self.calendar(), self.test_size, self.val_size)
 
     def run(self, layers: Sequence[str] = CORE_LAYERS, force: bool = False) -> list[str]:
@@ -114,7 +114,7 @@ class Lake:
             case "bronze":
                 build_bronze(self.read_lines(self.spark, self.export_path), out)
             case "silver":
-                bronze = self.current("bronze").read("purchases")
+                bronze = read_purchases(self.current("bronze"))
                 build_silver(bronze, self.calendar(), out, self.test_size, self.val_size)
             case "reports":
                 gold.build_market_reports(self._split(TRAIN), self.calendar(), out)
@@ -139,7 +139,7 @@ class Lake:
         """Rows and revenue of each stored output of the core layers, for reconciling them."""
         bronze, silver, customers, segments = (self.current(name) for name in CORE_LAYERS)
         measures = [
-            _measure("bronze", bronze.read("purchases"), "gmv_success"),
+            _measure("bronze", read_purchases(bronze), "gmv_success"),
             _measure("dictionaries", silver.read("dictionaries")),
             _measure("silver", silver.read("purchases"), "gmv"),
             *[_measure(split, read_split(silver, split), "gmv") for split in SPLITS],

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators import customers
 from farelake.operators.cleaning import clean
+from farelake.operators.lookups import Lookup
 from farelake.operators.revisions import REVISION_ORDER, latest_per_key
 from farelake.sources.layers import Layer
 from farelake.sources.schemas import BOOKING_ID, RECORD_COLUMNS
@@ -36,13 +37,13 @@ class BookingTable:
 
     def merge(self, revisions: DataFrame) -> None:
         """Replace or insert whole records. Of the table, only ids and revision marks are read."""
-        marks = self.tables.read("bookings").select(
+        batch = Lookup.of(latest_per_key(revisions, BOOKING_ID, REVISION_ORDER), [BOOKING_ID])
+        marks = self.tables.read("bookings", among=batch).select(
             BOOKING_ID, F.struct(*REVISION_ORDER).alias("stored_mark"), F.col("status").alias("stored_status")
         )
         was_loaded = F.col("stored_status") != INSERTED
         winners = (
-            latest_per_key(revisions, BOOKING_ID, REVISION_ORDER)
-            .join(marks, BOOKING_ID, "left")
+            batch.table.join(marks, BOOKING_ID, "left")
             .where(F.isnull("stored_mark.revision_id") | (F.struct(*REVISION_ORDER) > F.col("stored_mark")))
             .select(*RECORD_COLUMNS, *REVISION_ORDER, F.when(was_loaded, UPDATED).otherwise(INSERTED).alias("status"))
         )
@@ -89,7 +90,7 @@ class CustomerTable:
         """Add the clean deliveries that are not in the ledger yet. Only their customers are rewritten."""
         deliveries = clean(feed, keep=["delivery_id"]).distinct()
         rows = materialize(deliveries.join(self.tables.read("deliveries"), "delivery_id", "left_anti"))
-        known = self.tables.read("facets").join(rows.select("customer").distinct(), "customer", "left_semi")
+        known = self.tables.read("facets", among=Lookup.of(rows.select("customer").distinct(), ["customer"]))
         facets = materialize(customers.merge_facets(known, customers.facets(rows, self.totals), self.totals))
         self.tables.upsert(
             customers=customers.roll_up(facets, self.totals), facets=facets, deliveries=rows.select("delivery_id")

@@ -1,6 +1,5 @@
 """Silver: labelled, cleaned and enriched purchases, split by time."""
 
-import math
 from collections.abc import Mapping
 from datetime import date
 from itertools import accumulate
@@ -8,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.concurrency import run_together
+from farelake.concurrency import partitions_for, run_together
 from farelake.operators import cleaning, encoding, holidays, profiling
 from farelake.operators.enrichment import CALENDAR_FEATURES, TRIP_FEATURES, enrich
 from farelake.operators.history import PurchaseHistory
@@ -93,8 +92,7 @@ def _in_date_ranges(rows: DataFrame, day_counts: Mapping[date, int]) -> DataFram
     run all joins a second time. A day too large for one partition is spread over several.
     """
     spark, row_count = rows.sparkSession, max(sum(day_counts.values()), 1)
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / MIN_ROWS_PER_FILE))
-    partitions = max(busy_cores, math.ceil(row_count / MAX_ROWS_PER_FILE))
+    partitions = partitions_for(spark, row_count, MIN_ROWS_PER_FILE, MAX_ROWS_PER_FILE)
     days = zip(day_counts, day_counts.values(), accumulate(day_counts.values(), initial=0), strict=False)
     places = literal_table(spark, days, "purchase_date date, _day_rows bigint, _rows_before bigint")
     place = F.col("_rows_before") + F.pmod(F.xxhash64("source_row"), F.col("_day_rows"))

@@ -72,6 +72,12 @@ class Lookup:
         salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
         return salted_facts.join(salted_table.hint(strategy), [*on, "_salt"], "left").drop("_salt")
 
+    def keep_matching(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the lookup. Nothing is salted, so this is for tables without hot keys."""
+        keys = self.table.select(*self.keys)
+        matching = rows.join(F.broadcast(keys) if self.fits_broadcast else keys, list(self.keys), "left_semi")
+        return matching.select(*rows.columns)
+
     def _fits_in(self, tasks: int) -> bool:
         limit = self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         return self.max_bytes <= int(limit) * tasks

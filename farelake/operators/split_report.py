@@ -1,36 +1,46 @@
 """A comparison of the splits, to see how far later data has drifted from the training data."""
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.money import money_total
+from farelake.functions.money import cents
+from farelake.functions.numeric import percent, total
 from farelake.operators.enrichment import ROUTE
-from farelake.operators.splitting import SPLITS, TRAIN
+from farelake.operators.splitting import TRAIN
 
 
 def split_summary(rows: DataFrame) -> DataFrame:
-    """Per split: size, dates, sales, holiday exposure, and customers and routes that training never saw."""
-    sales = rows.groupBy("split").agg(
-        F.count("*").alias("row_count"),
+    """Per split: size, dates, sales, holiday exposure, and customers and routes that training never saw.
+
+    One scan totals each split per customer and per route. That leaves at most one row per split
+    for any key, so the window that looks for a key's train row meets no skew.
+    """
+    keys = ("customer", *ROUTE)
+    totals = rows.groupingSets([["split", "customer"], ["split", *ROUTE]], "split", *keys).agg(
+        F.count("*").alias("rows"),
         F.min("purchase_date").alias("first_date"),
         F.max("purchase_date").alias("last_date"),
-        money_total("gmv").alias("gmv_total"),
-        (F.avg("near_holiday") * 100).alias("near_holiday_pct"),
-    )
-    present, unseen = F.col("rows") > 0, F.col("unseen")
-    customers = _presence(rows, "customer").agg(
-        F.count_if(present).alias("customer_count"), F.count_if(present & unseen).alias("new_customer_count")
+        F.sum(cents("gmv")).alias("gmv_cents"),
+        F.sum("near_holiday").alias("holiday_rows"),
     )
-    routes = _presence(rows, *ROUTE).agg(F.sum(F.col("rows") * unseen.cast("int")).alias("unseen_route_rows"))
-    return sales.join(F.broadcast(customers), "split").join(F.broadcast(routes), "split")
+    unseen = ~F.bool_or(F.col("split") == TRAIN).over(Window.partitionBy(*keys))
+    is_customer = F.isnotnull("customer")
 
+    def over_routes(value: Column) -> Column:
+        return total(F.when(~is_customer, value))
 
-def _presence(rows: DataFrame, *keys: str) -> GroupedData:
-    """For each key and split, its ``rows`` and whether it is ``unseen`` in train; grouped by split."""
+    row_count = over_routes(F.col("rows"))
     return (
-        rows.groupBy(*keys)
-        .agg(*[F.count_if(F.col("split") == split).alias(split) for split in SPLITS])
-        .withColumn("unseen", F.col(TRAIN) == 0)
-        .unpivot("unseen", list(SPLITS), "split", "rows")
+        totals.withColumn("unseen", unseen)
         .groupBy("split")
+        .agg(
+            row_count.alias("row_count"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            (over_routes(F.col("gmv_cents")) / 100).alias("gmv_total"),
+            percent(over_routes(F.col("holiday_rows")), row_count).alias("near_holiday_pct"),
+            F.count_if(is_customer).alias("customer_count"),
+            F.count_if(is_customer & F.col("unseen")).alias("new_customer_count"),
+            over_routes(F.when(F.col("unseen"), F.col("rows"))).alias("unseen_route_rows"),
+        )
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.jobs.bronze import build_bronze
+from farelake.jobs.bronze import build_bronze, read_purchases
 from farelake.jobs.lake import Lake
 from farelake.operators import profiling
 from farelake.sources import csv_export
@@ -21,7 +21,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the bronze job on the export's CSV files and return the stored purchases."""
     with Layer.in_scratch(spark, "bronze").publish() as bronze:
         build_bronze(csv_export.read_numbered_files(spark, _export_files(spark, data_dir)), bronze)
-    return bronze.read("purchases")
+    return read_purchases(bronze)
 
 
 def all_layers_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,24 +97,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", F.explode(F.array(_split_fields(text)))).withColumn("verdict", verdict)
 
 
-def _is_bad() -> Column:
+def is_bad() -> Column:
+    """True for a parsed line that should hold a record but holds no readable one."""
     return F.col("verdict").isin(BAD_SHAPE, BAD_NUMBER)
 
 
-def accepted_records(parsed: DataFrame) -> DataFrame:
-    """The accepted lines under the declared purchase schema. Only empty fields and NaN become null."""
-    declared = SCHEMAS["purchases"]
-    typed = [_field(name).cast(declared[name].dataType).alias(name) for name in RECORD_COLUMNS]
-    return (
-        parsed.where(F.col("verdict") == ACCEPTED)
-        .select(F.col("line_id").alias("source_row"), *typed)
-        .withColumn(AMOUNT, F.when(~F.isnan(AMOUNT), F.col(AMOUNT)))
-    )
-
+def record_columns() -> list[Column]:
+    """A parsed line under the declared purchase schema; all null unless it was accepted.
 
-def bad_lines(parsed: DataFrame) -> DataFrame:
-    """The lines that hold no readable record, as written, with the ``reason``."""
-    return parsed.where(_is_bad()).select("line_id", "file_name", "line_text", F.col("verdict").alias("reason"))
+    Empty fields and the amount NaN become null, and any other text stays as written.
+    """
+    declared, accepted = SCHEMAS["purchases"], F.col("verdict") == ACCEPTED
+    typed = {name: F.when(accepted, _field(name).try_cast(declared[name].dataType)) for name in RECORD_COLUMNS}
+    typed[AMOUNT] = F.nanvl(typed[AMOUNT], F.lit(None))
+    return [F.col("line_id").alias("source_row"), *[value.alias(name) for name, value in typed.items()]]
 
 
 def file_audit(parsed: DataFrame) -> DataFrame:
@@ -122,5 +118,5 @@ def file_audit(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy("file_name").agg(
         F.count("*").alias("line_count"),
         *[F.count_if(F.col("verdict") == verdict).alias(f"{verdict}_lines") for verdict in VERDICTS],
-        F.min(F.when(_is_bad(), F.col("line_id"))).alias("first_bad_line_id"),
+        F.min(F.when(is_bad(), F.col("line_id"))).alias("first_bad_line_id"),
     )

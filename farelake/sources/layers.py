@@ -13,7 +13,7 @@ import json
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
@@ -68,6 +68,10 @@ class Version:
         entry = self.tables[name]
         return self.spark.read.load(self.path(name), entry["format"], StructType.fromJson(entry["schema"]))
 
+    def read_runs(self, name: str) -> list[DataFrame]:
+        """A table as each of the ``runs`` stored it."""
+        return [replace(self, run=run).read(name) for run in self.runs]
+
     def write_json(self, name: str, content: object) -> None:
         """Store a small value, such as the parameters of a model."""
         files.create_text(self.spark, self.path(name), json.dumps(content, ensure_ascii=False))

@@ -1,13 +1,14 @@
 """Parquet tables that take upserts by key, for deployments without a transactional table format."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.concurrency import run_together
+from farelake.operators.lookups import Lookup
 from farelake.sources.layers import Layer
 
 # An upsert that leaves more runs than this to read is followed by a compaction.
@@ -26,10 +27,10 @@ class KeyedTables:
     keys: Mapping[str, Sequence[str]]
     max_runs: int = MAX_RUNS
 
-    def read(self, name: str) -> DataFrame:
-        """The current row of every key."""
-        version = self.layer.current()
-        return _overlay([replace(version, run=run).read(name) for run in version.runs], self.keys[name])
+    def read(self, name: str, among: Lookup | None = None) -> DataFrame:
+        """The current row of every key, or only of those ``among`` some, which are picked out during the scan."""
+        runs = self.layer.current().read_runs(name)
+        return _overlay([among.keep_matching(run) for run in runs] if among else runs, self.keys[name])
 
     def replace(self, **tables: DataFrame) -> None:
         """Make these rows the whole content of the tables."""

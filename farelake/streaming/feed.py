@@ -1,6 +1,5 @@
 """The stream of deliveries, and what all jobs over it have in common."""
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -10,13 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from farelake.concurrency import partitions_for
 from farelake.sources.arrivals import arrival_batches
 from farelake.sources.schemas import SCHEMAS
 
 # A backlog is worked off in micro-batches of this size, so a failure repeats little.
 MAX_BYTES_PER_TRIGGER = 16 * 2**30
 
-DELIVERIES_PER_STATE_PARTITION = 250_000
+# A replay sizes its state so that a partition holds between so many deliveries.
+DELIVERIES_PER_STATE_PARTITION = (8_000, 50_000_000)
 REPLAY_BATCHES = 3
 
 # No row is ever too late, so state is never evicted. RocksDB keeps it on disk instead of the heap.
@@ -87,8 +88,7 @@ class FeedJob(ABC):
     def replay(self, feed: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
         """Backfill from a stored feed: land it in arrival order, with one scheduled run per batch."""
         landing = f"{self.root}/landing"
-        needed = math.ceil(feed.count() / DELIVERIES_PER_STATE_PARTITION)
-        partitions = max(1, min(needed, int(self.spark.conf.get("spark.sql.shuffle.partitions"))))
+        partitions = partitions_for(self.spark, feed.count(), *DELIVERIES_PER_STATE_PARTITION)
         for batch in arrival_batches(feed, "received_at", batches):
             batch.write.mode("append").parquet(landing)
             self.start(landing, state_partitions=partitions).awaitTermination()

@@ -4,16 +4,32 @@ import pytest
 
 from farelake.operators.lookups import BROADCAST_LIMIT_SETTING
 from farelake.session import build_session
+from tests.plan_checks import recorded_plans, scaling_hazards
 from tests.samples import write_messy_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.maxMetadataStringLength": "2000",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture(autouse=True)
+def only_scalable_plans(spark):
+    """Fail any test during which Spark ran a plan that would not survive large data."""
+    with recorded_plans(spark) as plans:
+        yield
+    for plan in plans:
+        assert not scaling_hazards(plan), plan
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

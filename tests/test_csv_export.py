@@ -6,7 +6,7 @@ import gzip
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from farelake.jobs.bronze import build_bronze
+from farelake.jobs.bronze import build_bronze, read_purchases, read_quarantine
 from farelake.sources import csv_export
 from farelake.sources.layers import Layer
 from tests.comparing import rows_of
@@ -52,13 +52,13 @@ records = st.tuples(*[texts] * 10, st.floats(allow_nan=False, allow_infinity=Fal
 def test_any_record_survives_being_written_and_parsed(spark, written, quoting):
     parsed = csv_export.parse_lines(lines(spark, [csv_line(fields, quoting) for fields in written]))
     expected = [(number, *[None if f == "" else f for f in fields]) for number, fields in enumerate(written)]
-    assert rows_of(csv_export.accepted_records(parsed)) == expected
+    assert rows_of(parsed.select(*csv_export.record_columns())) == expected
 
 
 def test_a_huge_quoted_field_is_kept_whole(spark):
     dump = 'timeout, "retry" ' * 20_000
     parsed = csv_export.parse_lines(lines(spark, [csv_line(record(time=dump))]))
-    assert csv_export.accepted_records(parsed).first().time_purchase == dump
+    assert parsed.select(*csv_export.record_columns()).first().time_purchase == dump
 
 
 def test_numbered_files_give_back_the_same_lines(spark, tmp_path):
@@ -87,8 +87,8 @@ def test_bronze_quarantines_reports_and_is_replaced_by_a_rerun(spark, tmp_path):
         with layer.publish() as out:
             build_bronze(lines(spark, [HEADER, good, good, "junk", "", csv_line(record(tickets="dois"))]), out)
     bronze = layer.current()
-    assert rows_of(bronze.read("purchases")) == [(1, *record(gmv=None)), (2, *record(gmv=None))]
-    assert rows_of(bronze.read("quarantine"), "line_id", "reason") == [(3, "bad_shape"), (5, "bad_number")]
+    assert rows_of(read_purchases(bronze)) == [(1, *record(gmv=None)), (2, *record(gmv=None))]
+    assert rows_of(read_quarantine(bronze), "line_id", "reason") == [(3, "bad_shape"), (5, "bad_number")]
     (integrity,) = bronze.notes["integrity"]
     assert (integrity["row_count"], integrity["repeated_records"], integrity["first_date"]) == (2, 1, "2021-01-04")
     assert [c["column_name"] for c in bronze.notes["columns"] if c["null_count"]] == ["gmv_success"]

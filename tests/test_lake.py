@@ -109,7 +109,6 @@ def test_the_command_line_builds_every_layer_with_the_statutory_calendar(lake, c
     assert lake.current("campaign").read("scores").select("decile").distinct().count() == 10
 
 
-@pytest.mark.usefixtures("spark")
 def test_the_command_line_lists_and_runs_queries(data_dir, tmp_path, capsys):
     main(["list"])
     assert "top_routes" in capsys.readouterr().out

@@ -3,48 +3,34 @@
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from farelake.jobs.silver import read_split
 from farelake.plans import customers, market, preparation
-from farelake.plans.catalog import all_queries
 from farelake.plans.inputs import scratch_silver
-
-# These rank a report with one row per holiday name, feature or pair of features.
-RANK_A_SHORT_REPORT = {"holiday_ranking", "statutory_holiday_ranking", "skew_screen", "spearman_pair_tests"}
+from tests.plan_checks import recorded_plans, scaling_hazards
 
 
 @pytest.fixture
 def plans_of(spark):
-    """Run a query and return the plan of every action it took, the intermediate ones included."""
-    store = spark._jsparkSession.sharedState().statusStore()
-
-    def last_execution():
-        spark.range(1).collect()
-        spark._jsc.sc().listenerBus().waitUntilEmpty()
-        return store.executionsList().last().executionId()
-
     def run(query, folder):
-        first = last_execution()
-        query(spark, folder).collect()
-        found = [store.execution(number) for number in range(first + 1, last_execution())]
-        return [execution.get().physicalPlanDescription() for execution in found if execution.isDefined()]
-
-    settings = {"spark.sql.ui.explainMode": "simple", "spark.sql.maxMetadataStringLength": "2000"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield run
-    for key in settings:
-        spark.conf.unset(key)
-
-
-@pytest.mark.parametrize("name", all_queries())
-def test_no_cross_join_row_wise_python_or_global_window(plans_of, messy_dir, name):
-    plans = plans_of(all_queries()[name], messy_dir)
-    assert plans
-    for plan in plans:
-        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|ArrowEvalPython", plan)
-        if re.search(r"windowspecdefinition\(\w+#\w+ (ASC|DESC)|windowspecdefinition\(specified", plan):
-            assert "TakeOrderedAndProject" in plan or name in RANK_A_SHORT_REPORT
+        with recorded_plans(spark) as plans:
+            query(spark, folder).collect()
+        return plans
+
+    return run
+
+
+def test_the_check_that_runs_after_every_test_spots_unscalable_plans(spark):
+    table = spark.range(5).withColumn("x", F.rand(1))
+    unscalable = [
+        table.crossJoin(table),
+        table.select(F.udf(str)("id")),
+        table.select(F.sum("x").over(Window.partitionBy())),
+        table.select(F.row_number().over(Window.orderBy("x")).alias("rank")),
+    ]
+    assert all(scaling_hazards(frame._jdf.queryExecution().simpleString()) for frame in unscalable)
 
 
 def test_splitting_shuffles_only_day_counts_and_pushes_the_boundary_days_down(plans_of, data_dir):
