@@ -3,6 +3,7 @@
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -48,10 +49,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """Text that changes when files are added to the path, leave it or change in size."""
-    system, location = _locate(spark, path)
-    status, content = system.getFileStatus(location), system.getContentSummary(location)
-    return (
-        f"{status.getPath().toString()} files={content.getFileCount()} "
-        f"bytes={content.getLength()} modified={status.getModificationTime()}"
-    )
+    """Text that changes when a file under the path is added, removed or modified. No content is read."""
+    listing = spark.read.format("binaryFile").load(path)
+    count, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count} files, digest {digest}"

@@ -16,9 +16,9 @@ from farelake.sources.schemas import SCHEMAS
 # A backlog is worked off in micro-batches of this size, so a failure repeats little.
 MAX_BYTES_PER_TRIGGER = 16 * 2**30
 
-# A replay sizes its state so that a partition holds between so many deliveries.
-DELIVERIES_PER_STATE_PARTITION = (8_000, 50_000_000)
+# A replay lands the feed in this many batches, and sizes the state partitions within these limits.
 REPLAY_BATCHES = 3
+MIN_STATE_ROWS, MAX_STATE_ROWS = 8_000, 50_000_000
 
 # No row is ever too late, so state is never evicted. RocksDB keeps it on disk instead of the heap.
 _STATE_SETTINGS = {
@@ -32,7 +32,8 @@ _STATE_SETTINGS = {
 def arriving_rows(spark: SparkSession, landing: str) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, redeliveries included."""
     reader = spark.readStream.schema(SCHEMAS["purchase_feed"])
-    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER).parquet(landing)
+    # By default Spark silently skips a file stamped over a week before the newest one it has seen.
+    return reader.options(maxBytesPerTrigger=MAX_BYTES_PER_TRIGGER, maxFileAge="36500d").parquet(landing)
 
 
 def distinct_deliveries(arrivals: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ class FeedJob(ABC):
     def replay(self, feed: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
         """Backfill from a stored feed: land it in arrival order, with one scheduled run per batch."""
         landing = f"{self.root}/landing"
-        partitions = partitions_for(self.spark, feed.count(), *DELIVERIES_PER_STATE_PARTITION)
+        partitions = partitions_for(self.spark, feed.count(), MIN_STATE_ROWS, MAX_STATE_ROWS)
         for batch in arrival_batches(feed, "received_at", batches):
             batch.write.mode("append").parquet(landing)
             self.start(landing, state_partitions=partitions).awaitTermination()

@@ -1,5 +1,7 @@
 """Merges and streams must end in the same table for any batching, order, replay or stop."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
@@ -17,6 +19,8 @@ from farelake.streaming.aggregate_jobs import CleaningAudit, CustomerState, Dail
 from farelake.streaming.append_jobs import BronzeAppend, SilverAppend
 from tests.comparing import assert_same_table, by_sql, rows_of
 
+LONG_AGO = 1_000_000_000
+
 
 def overlapping_batches(folder, name):
     """The shuffled rows of a table in batches that repeat each other's rows."""
@@ -102,9 +106,12 @@ def test_a_storm_of_copies_is_thinned_out_before_it_reaches_the_state_store(spar
 
 
 def run_batch_by_batch(make_job, folder, landing):
+    """Land one batch per run of the job. Later files keep an old timestamp, as restored files would."""
     landing.mkdir()
     for number, batch in enumerate(overlapping_batches(folder, "purchase_feed")):
         pq.write_table(batch, landing / f"{number}.parquet")
+        if number:
+            os.utime(landing / f"{number}.parquet", (LONG_AGO, LONG_AGO))
         make_job().start(str(landing), state_partitions=3).awaitTermination()
     return make_job()
 

@@ -26,7 +26,7 @@ def test_the_check_that_runs_after_every_test_spots_unscalable_plans(spark):
     table = spark.range(5).withColumn("x", F.rand(1))
     unscalable = [
         table.crossJoin(table),
-        table.select(F.udf(str)("id")),
+        table.select(F.udf(str, useArrow=False)("id")),
         table.select(F.sum("x").over(Window.partitionBy())),
         table.select(F.row_number().over(Window.orderBy("x")).alias("rank")),
     ]

@@ -28,3 +28,12 @@ def test_of_two_overlapping_writers_the_slower_one_fails(spark, tmp_path):
     with pytest.raises(FileExistsError), layer.publish({"writer": "slow"}), layer.publish({"writer": "fast"}):
         pass
     assert layer.current().notes == {"writer": "fast"}
+
+
+def test_a_fingerprint_notices_an_edit_that_keeps_the_size(spark, tmp_path):
+    export, pattern = tmp_path / "a.csv", f"{tmp_path}/*.csv"
+    export.write_text("one")
+    before = files.fingerprint(spark, pattern)
+    assert files.fingerprint(spark, pattern) == before
+    export.write_text("two")
+    assert files.fingerprint(spark, pattern) != before
