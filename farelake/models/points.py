@@ -6,16 +6,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.models.batches import sum_over_rows
 from farelake.models.scaling import Scaler
 from farelake.operators.ordering import uniform_hash
 
-# Tasks work on this many points at a time, which keeps their distance matrices in the CPU cache.
-_CHUNK_ROWS = 2048
-
 
 @dataclass(frozen=True)
 class Points:
@@ -30,24 +27,8 @@ class Points:
         return len(self.scaler.features)
 
     def sum_over(self, summarise: Callable[[np.ndarray], np.ndarray], rows: int, width: int) -> np.ndarray:
-        """Add up a fixed-size summary of every batch of points: first within tasks, then by a shuffle."""
-        names = [f"sum_{index}" for index in range(width)]
-
-        def summarise_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            partial = np.zeros((rows, width))
-            for batch in batches:
-                matrix = np.column_stack([column.to_numpy() for column in batch.columns])
-                for start in range(0, len(matrix), _CHUNK_ROWS):
-                    partial += summarise(matrix[start : start + _CHUNK_ROWS])
-            used = np.flatnonzero(partial.any(axis=1))
-            yield pa.record_batch([used, *partial[used].T], names=["row", *names])
-
-        schema = ", ".join(["row bigint", *[f"{name} double" for name in names]])
-        sums = self.table.drop("id").mapInArrow(summarise_task, schema).groupBy("row").sum(*names)
-        used, *columns = (column.to_numpy() for column in sums.toArrow().columns)
-        summary = np.zeros((rows, width))
-        summary[used] = np.column_stack(columns)
-        return summary
+        """Add up a summary of every batch of points, in one pass."""
+        return sum_over_rows(self.table.drop("id"), summarise, (rows, width))
 
     def coreset(self, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
         """About ``size`` points with weights that stand in for all, the same for any row order.

@@ -1,0 +1,76 @@
+"""Cross-validating logistic regression for many penalties in the passes that one fit would take.
+
+Ten penalties on three folds are thirty fits of about eight passes each. All of them are Newton's
+method on the same rows, so one pass can sum the gradient and curvature of all thirty.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from farelake.models.batches import matrices, sum_over_rows
+
+# A fit is done when a step changes no coefficient by this much. What is left is of the order of its square.
+STEP_TOLERANCE = 1e-2
+MAX_STEPS = 25
+
+
+def held_out_log_odds(
+    examples: DataFrame, feature_count: int, weight: Column, penalties: Sequence[float], folds: int
+) -> DataFrame:
+    """Each example's ``score`` under the model of every ``trial``, fitted without the example's fold."""
+    features = [F.col("vector")[index].alias(f"x{index}") for index in range(feature_count)]
+    table = examples.withColumn("vector", vector_to_array("features")).select(
+        "fold", "target", weight.alias("weight"), F.lit(1.0).alias("intercept"), *features
+    )
+    coefficients = _fit(table, np.array(penalties), folds, feature_count + 1)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in matrices(batches):
+            fold, target = rows[:, :2].T.astype(np.int32)
+            for trial, scores in enumerate(np.einsum("rtc,rc->tr", coefficients[fold], rows[:, 3:])):
+                trials = np.full(len(rows), trial, np.int32)
+                yield pa.record_batch({"fold": fold, "target": target, "trial": trials, "score": scores})
+
+    return table.mapInArrow(score, "fold int, target int, trial int, score double")
+
+
+def _fit(table: DataFrame, penalties: np.ndarray, folds: int, width: int) -> np.ndarray:
+    """Coefficients by held-out fold and penalty. The first is the intercept, which is not penalised."""
+    coefficients = np.zeros((folds, len(penalties), width))
+    ridge = np.outer(penalties, np.arange(width) > 0)
+    for _ in range(MAX_STEPS):
+        gradient, curvature = _derivatives(table, coefficients)
+        inverse = np.linalg.pinv(curvature + ridge[:, None, :] * np.eye(width), hermitian=True)
+        step = np.einsum("ftij,ftj->fti", inverse, gradient + ridge * coefficients)
+        coefficients = coefficients - step
+        if np.abs(step).max() < STEP_TOLERANCE:
+            break
+    return coefficients
+
+
+def _derivatives(table: DataFrame, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradient and curvature of every model's weighted log loss, from one pass.
+
+    Both are relative to the intercept's curvature, which is the scale on which MLlib applies ``regParam``.
+    """
+    folds, trials, width = coefficients.shape
+    shape = (folds, trials, width + 1, width)
+
+    def summarise(rows: np.ndarray) -> np.ndarray:
+        sums = np.empty(shape)
+        for fold in range(folds):
+            learning = rows[rows[:, 0] != fold]
+            target, weight, x = learning[:, 1], learning[:, 2], learning[:, 3:]
+            chance = (1 + np.tanh(coefficients[fold] @ x.T / 2)) / 2
+            sums[fold, :, 0] = (weight * (chance - target)) @ x
+            sums[fold, :, 1:] = [(x.T * bend) @ x for bend in weight * chance * (1 - chance)]
+        return sums
+
+    sums = sum_over_rows(table, summarise, shape)
+    relative = sums / np.maximum(sums[:, :, 1:2, :1], np.finfo(float).eps)
+    return relative[:, :, 0], relative[:, :, 1:]

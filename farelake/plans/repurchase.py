@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farelake.concurrency import run_together
 from farelake.jobs import repurchase as jobs
 from farelake.jobs.silver import read_split, store_splits
-from farelake.models import classifiers, next_route
+from farelake.models import classifiers, next_route, tuning
 from farelake.models.repurchase import MODEL_FEATURES, Campaign, RepurchaseData, RepurchaseModel
 from farelake.operators import metrics, repurchase
 from farelake.operators.cleaning import clean
@@ -82,8 +82,7 @@ def repurchase_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def repurchase_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average precision of ten random settings of a logistic regression on each held-out fold."""
     training = RepurchaseData(load_history(spark, data_dir)).training
-    strategy = classifiers.Strategy(classifiers.logistic_regression())
-    (search,) = classifiers.random_search(training, MODEL_FEATURES, {"plain": strategy}).values()
+    (search,) = tuning.random_search(training, MODEL_FEATURES, {"plain": classifiers.LogisticStrategy()}).values()
     rows = [
         (number, fold, trial.description, *score, trial.mean_average_precision, trial is search.best)
         for number, trial in enumerate(search.trials, start=1)

@@ -7,9 +7,9 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 
 from farelake.jobs import repurchase as jobs
-from farelake.models import classifiers
+from farelake.models import classifiers, tuning
 from farelake.models.next_route import RouteModel
-from farelake.models.repurchase import Campaign, RepurchaseData
+from farelake.models.repurchase import MODEL_FEATURES, Campaign, RepurchaseData
 from farelake.operators.cleaning import clean
 from farelake.operators.customers import CLUSTER_FEATURES
 from farelake.operators.profiling import MissingValuesError
@@ -91,11 +91,20 @@ def test_the_search_holds_everyone_out_once_and_beats_recency(spark, data_dir, d
     assert search.mean_average_precision.max() > average_precision(training.target, -training.recency_days_log)
 
 
+@pytest.mark.parametrize("balanced", [False, True])
+def test_shared_passes_score_the_folds_like_separate_mllib_fits(data, balanced):
+    shared = classifiers.LogisticStrategy(balanced)
+    strategies = {"shared": shared, "separate": classifiers.Strategy(shared.estimator, balanced)}
+    searches = tuning.random_search(data.training, MODEL_FEATURES, strategies, {"regParam": [1e-4, 0.1]})
+    together, apart = ([trial.folds for trial in search.trials] for search in searches.values())
+    np.testing.assert_allclose(together, apart, rtol=1e-4)
+
+
 def test_any_mllib_classifier_can_be_tuned_and_finds_a_planted_signal(spark):
     frame = pd.DataFrame(np.random.default_rng(8).normal(size=(1500, 2)), columns=["signal", "noise"])
     dataset = spark.createDataFrame(frame.assign(customer=frame.index, target=(frame.signal.abs() < 0.3).astype(int)))
     strategies = {"tree": classifiers.Strategy(DecisionTreeClassifier(), balanced=True)}
-    search = classifiers.random_search(dataset, ["signal", "noise"], strategies, {"maxDepth": [1, 3]}, folds=2)["tree"]
+    search = tuning.random_search(dataset, ["signal", "noise"], strategies, {"maxDepth": [1, 3]}, folds=2)["tree"]
     assert search.best.setting == {"maxDepth": 3} and search.best.mean_average_precision > 0.9
     scored = classifiers.score(search.model, dataset).toPandas()
     assert (scored.predicted == scored.target).mean() > 0.95
