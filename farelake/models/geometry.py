@@ -46,27 +46,40 @@ def describe_moments(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nd
     return sizes, means, np.maximum(moments[:, 1] - sizes * squared_lengths(means), 0)
 
 
-def silhouettes(points: np.ndarray, cluster: np.ndarray, cell: np.ndarray, moments: np.ndarray) -> np.ndarray:
-    """Each point's silhouette, given its cluster and cell and the ``moments[cluster, cell]`` of all points."""
-    owners, places = np.nonzero(moments[:, :, 0])
-    sizes, means, scatter = describe_moments(moments[owners, places])
-    members = np.bincount(owners, sizes, len(moments))
-    if np.count_nonzero(members) < 2:
-        return np.full(len(points), np.nan)
-
-    to_cells = squared_distances(points, means)
-    to_cells += scatter / sizes
-    to_clusters = np.sqrt(to_cells, out=to_cells) @ (np.eye(len(moments))[owners] * sizes[:, None])
-
-    # In its own cell a point's squared distances are shared among one member fewer: it is not its own neighbour.
-    own_size, own_mean, own_scatter = describe_moments(moments[cluster, cell])
-    squares = own_size * squared_lengths(points - own_mean) + own_scatter
-    own = np.arange(len(points)), cluster
-    to_own = to_clusters[own] - np.sqrt(squares * own_size) + np.sqrt(squares * np.maximum(own_size - 1, 0))
-    within = np.maximum(to_own, 0) / np.maximum(members[cluster] - 1, 1)
-
-    to_others = np.where(members > 0, to_clusters / np.maximum(members, 1), np.inf)
+def distances_to_clusters(
+    points: np.ndarray, cluster: np.ndarray, landmark: np.ndarray, landmarks: np.ndarray, cells: np.ndarray
+) -> np.ndarray:
+    """Estimate each point's summed distance to the members of every cluster.
+
+    ``cells[cluster, landmark]`` holds its members' ``moment_columns`` and, last, their distances to the
+    landmark, all summed. The mean distance to them is taken as sqrt(squared distance to their mean +
+    spread). Inside a cell, the spread is the one that makes this exact at the landmark. Seen from
+    outside, the landmark's zero distance to itself must not count, and the variance is an upper limit.
+    """
+    owners, places = np.nonzero(cells[:, :, 0])
+    sizes, means, scatter = describe_moments(cells[owners, places, :-1])
+    to_landmark, off_centre = cells[owners, places, -1], squared_lengths(means - landmarks[places])
+    inner_spread = np.maximum((to_landmark / sizes) ** 2 - off_centre, 0)
+    outer_spread = np.clip((to_landmark / np.maximum(sizes - 1, 1)) ** 2 - off_centre, 0, scatter / sizes)
+
+    own_cell = np.searchsorted(owners * len(landmarks) + places, cluster * len(landmarks) + landmark)
+    own_cell = np.minimum(own_cell, len(sizes) - 1)
+    own = np.arange(len(points)), own_cell
+    squares = squared_distances(points, means)
+    to_own_mean = squares[own]
+    squares += outer_spread
+    squares[own] = to_own_mean + inner_spread[own_cell]
+    return np.sqrt(squares, out=squares) @ (np.eye(len(cells))[owners] * sizes[:, None])
+
+
+def silhouettes(summed_distances: np.ndarray, cluster: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each point's silhouette, from its summed distance to the members of every cluster."""
+    if np.count_nonzero(sizes) < 2:
+        return np.full(len(cluster), np.nan)
+    own = np.arange(len(cluster)), cluster
+    within = summed_distances[own] / np.maximum(sizes[cluster] - 1, 1)
+    to_others = np.where(sizes > 0, summed_distances / np.maximum(sizes, 1), np.inf)
     to_others[own] = np.inf
     between = to_others.min(axis=1)
     widest = np.maximum(np.maximum(within, between), np.finfo(float).tiny)
-    return np.where(members[cluster] > 1, (between - within) / widest, 0.0)
+    return np.where(sizes[cluster] > 1, (between - within) / widest, 0.0)

@@ -56,12 +56,11 @@ def assign_and_measure(points: Points, centres: Mapping[int, np.ndarray]) -> dic
     """One pass over all points that forms the clusters of several sets of centres."""
     sets = list(centres.values())
 
-    def moments(batch: np.ndarray) -> np.ndarray:
+    def moments(batch: np.ndarray) -> list[np.ndarray]:
         columns = geometry.moment_columns(batch)
-        return np.vstack([geometry.sum_by(geometry.nearest(batch, one), columns, len(one)) for one in sets])
+        return [geometry.sum_by(geometry.nearest(batch, one), columns, len(one)) for one in sets]
 
-    ends = np.cumsum([len(one) for one in sets])
-    parts = np.split(points.sum_over(moments, int(ends[-1]), points.dimension + 2), ends[:-1])
+    parts = points.sum_over(moments, [len(one) for one in sets], points.dimension + 2)
     return {k: Clustering.from_moments(centres[k], part) for k, part in zip(centres, parts, strict=True)}
 
 

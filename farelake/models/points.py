@@ -26,9 +26,12 @@ class Points:
         """The number of coordinates."""
         return len(self.scaler.features)
 
-    def sum_over(self, summarise: Callable[[np.ndarray], np.ndarray], rows: int, width: int) -> np.ndarray:
-        """Add up a summary of every batch of points, in one pass."""
-        return sum_over_rows(self.table.drop("id"), summarise, (rows, width))
+    def sum_over(
+        self, summarise: Callable[[np.ndarray], list[np.ndarray]], heights: Sequence[int], width: int
+    ) -> list[np.ndarray]:
+        """Add up several summaries of every batch of points, matrices of the given sizes, in one pass."""
+        stacked = sum_over_rows(self.table.drop("id"), lambda batch: np.vstack(summarise(batch)), (sum(heights), width))
+        return np.split(stacked, np.cumsum(heights)[:-1])
 
     def coreset(self, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
         """About ``size`` points with weights that stand in for all, the same for any row order.

@@ -2,10 +2,9 @@
 
 The definition needs the distance between every two customers, and MLlib's evaluator avoids that only
 by squaring distances, which gives another number. Here each cluster is cut into several hundred small
-cells around shared landmarks. The first pass measures the size, mean and scatter of every cell. The
-second scores every customer, taking the exact root-mean-square distance to a cell's members for their
-mean distance. Cells are small next to clusters, so the result is off by a few thousandths, and it is
-exact when there are no more distinct points than landmarks.
+cells around shared landmarks. The first pass measures every cell, and the second scores every customer
+against the cells instead of their members. Cells are small next to clusters, so the result is off by a
+few thousandths, and it is exact when there are no more customers than landmarks.
 """
 
 from collections.abc import Sequence
@@ -29,35 +28,30 @@ def cluster_silhouettes(
     if not centre_sets:
         return []
     landmarks = spread_out(*points.coreset(CORESET_SIZE, seed), LANDMARKS, np.random.default_rng(seed))
-    cells = _measure_cells(points, centre_sets, landmarks)
+    cell_sets = _sum_cells(points, centre_sets, landmarks)
 
-    def score_sums(batch: np.ndarray) -> np.ndarray:
-        landmark = geometry.nearest(batch, landmarks)
-        sums = []
-        for centres, moments in zip(centre_sets, cells, strict=True):
+    def score_sums(batch: np.ndarray) -> list[np.ndarray]:
+        landmark, sums = geometry.nearest(batch, landmarks), []
+        for centres, cells in zip(centre_sets, cell_sets, strict=True):
             cluster = geometry.nearest(batch, centres)
-            scores = geometry.silhouettes(batch, cluster, landmark, moments)
+            distances = geometry.distances_to_clusters(batch, cluster, landmark, landmarks, cells)
+            scores = geometry.silhouettes(distances, cluster, sizes=cells[:, :, 0].sum(axis=1))
             sums.append(geometry.sum_by(cluster, np.column_stack([np.ones(len(batch)), scores]), len(centres)))
-        return np.vstack(sums)
+        return sums
 
-    ends = np.cumsum([len(centres) for centres in centre_sets])
-    parts = np.split(points.sum_over(score_sums, int(ends[-1]), 2), ends[:-1])
+    parts = points.sum_over(score_sums, [len(centres) for centres in centre_sets], 2)
     return [(part[:, 0], part[:, 1] / np.maximum(part[:, 0], 1)) for part in parts]
 
 
-def _measure_cells(points: Points, centre_sets: Sequence[np.ndarray], landmarks: np.ndarray) -> list[np.ndarray]:
-    """Per set of centres, the moments of the points indexed by cluster and nearest landmark."""
-    width, stride = points.dimension + 2, len(landmarks)
+def _sum_cells(points: Points, centre_sets: Sequence[np.ndarray], landmarks: np.ndarray) -> list[np.ndarray]:
+    """Per set of centres, by cluster and nearest landmark: the summed moments and distances to it."""
+    width, stride = points.dimension + 3, len(landmarks)
+    cell_counts = [len(centres) * stride for centres in centre_sets]
 
-    def moments(batch: np.ndarray) -> np.ndarray:
-        columns, landmark = geometry.moment_columns(batch), geometry.nearest(batch, landmarks)
-        return np.vstack(
-            [
-                geometry.sum_by(geometry.nearest(batch, centres) * stride + landmark, columns, len(centres) * stride)
-                for centres in centre_sets
-            ]
-        )
+    def cell_sums(batch: np.ndarray) -> list[np.ndarray]:
+        landmark = geometry.nearest(batch, landmarks)
+        columns = np.column_stack([geometry.moment_columns(batch), np.linalg.norm(batch - landmarks[landmark], axis=1)])
+        cells = [geometry.nearest(batch, centres) * stride + landmark for centres in centre_sets]
+        return [geometry.sum_by(cell, columns, count) for cell, count in zip(cells, cell_counts, strict=True)]
 
-    ends = np.cumsum([len(centres) * stride for centres in centre_sets])
-    parts = np.split(points.sum_over(moments, int(ends[-1]), width), ends[:-1])
-    return [part.reshape(-1, stride, width) for part in parts]
+    return [part.reshape(-1, stride, width) for part in points.sum_over(cell_sums, cell_counts, width)]

@@ -3,6 +3,7 @@ import pandas as pd
 import pytest
 
 from farelake.models import kmeans, segments
+from farelake.models.scaling import fit_scaler
 from farelake.operators.customers import CLUSTER_FEATURES
 from farelake.operators.segment_reports import INDEX_METRICS
 from farelake.plans import segmentation
@@ -130,6 +131,18 @@ def test_seeded_segments_and_their_silhouettes_match_brute_force(spark, folder,
     ]
 
 
+def test_silhouettes_stay_accurate_with_identical_customers_and_a_small_cluster(spark):
+    points = np.random.default_rng(10).normal(size=(6000, 11))
+    points[:2000], points[-60:, 0] = points[0], 8
+    customers = customers_at(spark, points)
+    scaled = (points - points.mean(axis=0)) / points.std(axis=0)
+    centres = scaled[[0, 2500, 3500, -1]]
+    model = segments.SeededSegments(fit_scaler(customers, FEATURES), dict(enumerate(centres)))
+    labels = brute_force.distances(scaled, centres).argmin(axis=1)
+    expected = pd.Series(brute_force.silhouettes(scaled, labels)).groupby(labels).mean()
+    assert [row[2] for row in rows_of(model.silhouettes(customers))] == pytest.approx(expected.tolist(), abs=0.01)
+
+
 def test_index_compares_each_segment_with_everyone(spark, folder, segmented, table):
     expected = [
         (name, metric, len(members), *map(pytest.approx, (mean, overall, mean / overall)))
