@@ -1,7 +1,7 @@
-"""Cross-validating logistic regression for many penalties in the passes that one fit would take.
+"""Cross-validating logistic regression for many penalties at once.
 
-Ten penalties on three folds are thirty fits of about eight passes each. All of them are Newton's
-method on the same rows, so one pass can sum the gradient and curvature of all thirty.
+Ten penalties on three folds are thirty fits, each of many passes over the same rows. With Newton's
+method, one pass can sum the loss, gradient and curvature of all thirty, and about eight passes do.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,7 +16,7 @@ from farelake.models.batches import matrices, sum_over_rows
 
 # A fit is done when a step changes no coefficient by this much. What is left is of the order of its square.
 STEP_TOLERANCE = 1e-2
-MAX_STEPS = 25
+MAX_STEPS = 30
 
 
 def held_out_log_odds(
@@ -40,37 +40,47 @@ def held_out_log_odds(
 
 
 def _fit(table: DataFrame, penalties: np.ndarray, folds: int, width: int) -> np.ndarray:
-    """Coefficients by held-out fold and penalty. The first is the intercept, which is not penalised."""
-    coefficients = np.zeros((folds, len(penalties), width))
+    """Coefficients by held-out fold and penalty. The first is the intercept, which is not penalised.
+
+    Where classes are nearly separable a Newton step can overshoot. It is then taken back by half.
+    """
     ridge = np.outer(penalties, np.arange(width) > 0)
+    coefficients = best = np.zeros((folds, len(penalties), width))
+    least_cost = np.full((folds, len(penalties), 1), np.inf)
     for _ in range(MAX_STEPS):
-        gradient, curvature = _derivatives(table, coefficients)
+        loss, gradient, curvature = _loss_and_derivatives(table, coefficients)
+        cost = loss + (ridge * coefficients**2).sum(axis=-1, keepdims=True) / 2
+        improved = cost <= least_cost
+        best, least_cost = np.where(improved, coefficients, best), np.minimum(cost, least_cost)
+
         inverse = np.linalg.pinv(curvature + ridge[:, None, :] * np.eye(width), hermitian=True)
-        step = np.einsum("ftij,ftj->fti", inverse, gradient + ridge * coefficients)
+        newton_step = np.einsum("ftij,ftj->fti", inverse, gradient + ridge * coefficients)
+        step = np.where(improved, newton_step, (coefficients - best) / 2)
         coefficients = coefficients - step
         if np.abs(step).max() < STEP_TOLERANCE:
             break
     return coefficients
 
 
-def _derivatives(table: DataFrame, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Gradient and curvature of every model's weighted log loss, from one pass.
-
-    Both are relative to the intercept's curvature, which is the scale on which MLlib applies ``regParam``.
-    """
+def _loss_and_derivatives(table: DataFrame, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every model's weighted mean log loss, with its gradient and curvature, from one pass."""
     folds, trials, width = coefficients.shape
-    shape = (folds, trials, width + 1, width)
+    shape = (folds, trials, 3 + width, width)
 
     def summarise(rows: np.ndarray) -> np.ndarray:
         sums = np.empty(shape)
         for fold in range(folds):
             learning = rows[rows[:, 0] != fold]
             target, weight, x = learning[:, 1], learning[:, 2], learning[:, 3:]
-            chance = (1 + np.tanh(coefficients[fold] @ x.T / 2)) / 2
-            sums[fold, :, 0] = (weight * (chance - target)) @ x
-            sums[fold, :, 1:] = [(x.T * bend) @ x for bend in weight * chance * (1 - chance)]
+            log_odds = coefficients[fold] @ x.T
+            loss_if_negative = np.logaddexp(0, log_odds)
+            chance = np.exp(log_odds - loss_if_negative)
+            sums[fold, :, 0] = weight.sum()
+            sums[fold, :, 1] = (loss_if_negative - target * log_odds) @ weight[:, None]
+            sums[fold, :, 2] = (weight * (chance - target)) @ x
+            sums[fold, :, 3:] = [(x.T * bend) @ x for bend in weight * chance * (1 - chance)]
         return sums
 
     sums = sum_over_rows(table, summarise, shape)
-    relative = sums / np.maximum(sums[:, :, 1:2, :1], np.finfo(float).eps)
-    return relative[:, :, 0], relative[:, :, 1:]
+    means = sums / np.maximum(sums[:, :, :1], np.finfo(float).eps)
+    return means[:, :, 1, :1], means[:, :, 2], means[:, :, 3:]

@@ -130,7 +130,8 @@ def skew_screen(table: DataFrame, features: Sequence[str], limit: float = SKEW_L
         .agg(adjusted_skewness("value").alias("skewness"), adjusted_skewness("logged").alias("log_skewness"))
         .where(F.abs("skewness") > limit)
     )
-    ranked = with_rank(skewed, [F.desc("skewness"), "feature"])
+    # Features that are multiples of each other must tie, whatever noise their sums picked up.
+    ranked = with_rank(skewed, [F.round("skewness", 9).desc(), "feature"])
     return ranked.select("feature", "rank", "skewness", "log_skewness")
 
 

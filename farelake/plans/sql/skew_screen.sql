@@ -7,6 +7,6 @@ WITH logged AS (
     WHERE value > -1
     GROUP BY feature
 )
-SELECT feature, (row_number() OVER (ORDER BY skewness DESC, feature))::INT AS rank, skewness, log_skewness
+SELECT feature, (row_number() OVER (ORDER BY round(skewness, 9) DESC, feature))::INT AS rank, skewness, log_skewness
 FROM gold_feature_diagnostics LEFT JOIN logged USING (feature)
 WHERE abs(skewness) > 1

@@ -141,3 +141,22 @@ def write_messy_tables(folder):
     for rows in tables.values():
         rng.shuffle(rows)
     write_tables(folder, **tables)
+
+
+def write_planted_tables(folder):
+    """A log with a planted signal: regulars keep buying, while those who bought as recently but once do not."""
+    rng = random.Random(11)
+
+    def sales(first_day, day_count):
+        regulars = [f"regular{rng.randrange(120)}" for _ in range(day_count * 4)]
+        for customer in regulars + [f"once{first_day}{number}" for number in range(day_count * 3)]:
+            booking, _, _, *rest = _messy_record(rng, first_day, day_count)
+            day = first_day + timedelta(days=rng.randrange(day_count))
+            yield (booking, customer if rng.random() < 0.99 else None, day.isoformat(), *rest)
+
+    write_tables(
+        folder,
+        purchases=[(number, *fields) for number, fields in enumerate(sales(date(2022, 1, 1), 365))],
+        purchase_feed=[(n, datetime(2023, 3, 1), *fields) for n, fields in enumerate(sales(date(2022, 12, 29), 40))],
+        holiday_calendar=[(date(2022, month, 15), f"Feriado {month}") for month in range(1, 13, 2)],
+    )

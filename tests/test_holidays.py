@@ -1,5 +1,6 @@
 from datetime import date
 
+import pytest
 from dateutil.easter import easter
 from pyspark.sql import functions as F
 
@@ -52,10 +53,12 @@ def test_the_next_holiday_lies_strictly_ahead_and_within_the_history(spark):
     assert [holidays.days_to_next_holiday(calendar, day) for (day,) in rows_of(cutoffs)] == [35, 999]
 
 
-def test_statutory_ranking_averages_the_sales_of_each_occurrence(spark, data_dir):
-    train = by_sql(data_dir, "train_rows").to_pandas()
-    christmases = train[(train.purchase_month == 12) & (train.purchase_day == 25)].groupby("purchase_year").gmv
-    ranking = statutory_holiday_ranking(spark, data_dir).toPandas().set_index("holiday_name").sort_values("rank")
-    assert ranking.occurrences["Natal"] == christmases.ngroups
-    assert abs(ranking.gmv_mean["Natal"] - christmases.sum().mean()) < 0.0051
-    assert "Carnaval" in ranking.index and ranking.gmv_mean.is_monotonic_decreasing
+def test_statutory_ranking_averages_the_sales_of_each_occurrence(spark, folder):
+    names = dict(rows_of(holidays.statutory_calendar(spark, range(2000, 2030), optional=True)))
+    daily = by_sql(folder, "train_rows").to_pandas().groupby("purchase_date").gmv.sum()
+    ranking = statutory_holiday_ranking(spark, folder)
+    assert rows_of(ranking, "holiday_name", "occurrences", "gmv_mean") == [
+        (name, len(totals), pytest.approx(totals.mean(), abs=0.0051)) for name, totals in daily.groupby(names)
+    ]
+    means = [mean for _, mean in rows_of(ranking, "rank", "gmv_mean")]
+    assert len(means) > 5 and means == sorted(means, reverse=True)

@@ -29,9 +29,7 @@ def lake(spark, data_dir, tmp_path):
     return Lake(spark, str(tmp_path / "lake"), export, table_path(data_dir, "holiday_calendar"))
 
 
-@pytest.fixture(scope="module")
-def expected_summary(data_dir, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("ingested")
+def summary_by_sql(data_dir, folder):
     write_tables(folder)
     pq.write_table(by_sql(data_dir, "bronze_ingest"), table_path(folder, "purchases"))
     pq.write_table(pq.read_table(table_path(data_dir, "holiday_calendar")), table_path(folder, "holiday_calendar"))
@@ -53,8 +51,13 @@ def expected_summary(data_dir, tmp_path_factory):
     )
 
 
-def test_all_layers_reconcile(spark, data_dir, expected_summary):
-    assert rows_of(all_layers_run(spark, data_dir)) == expected_summary
+@pytest.fixture(scope="module")
+def expected_summary(data_dir, tmp_path_factory):
+    return summary_by_sql(data_dir, tmp_path_factory.mktemp("ingested"))
+
+
+def test_all_layers_reconcile(spark, folder, tmp_path):
+    assert rows_of(all_layers_run(spark, folder)) == summary_by_sql(folder, tmp_path)
 
 
 def test_a_restart_keeps_finished_layers_and_ignores_half_written_ones(lake, expected_summary, monkeypatch):

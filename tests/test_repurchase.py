@@ -21,17 +21,29 @@ from farelake.sources.layers import Layer
 from farelake.sources.tables import literal_table
 from tests.brute_force import average_precision, roc_area
 from tests.comparing import by_customer, by_sql, later_customers, rows_of
-from tests.samples import purchases, record, table
+from tests.samples import purchases, record, table, write_planted_tables
 
 
 @pytest.fixture(scope="module")
-def data(spark, data_dir):
-    return RepurchaseData(load_history(spark, data_dir))
+def planted_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("planted")
+    write_planted_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="module", params=["data_dir", "planted_dir"])
+def log_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def data(spark, log_dir):
+    return RepurchaseData(load_history(spark, log_dir))
 
 
 @pytest.fixture(scope="module")
-def rows(data_dir):
-    return by_sql(data_dir, "enriched_purchases").to_pandas()
+def rows(log_dir):
+    return by_sql(log_dir, "enriched_purchases").to_pandas()
 
 
 def test_the_window_includes_the_cutoff_day_and_day_thirty(spark):
@@ -60,17 +72,17 @@ def test_the_dataset_job_fails_on_a_missing_feature(spark, tmp_path):
     assert layer.latest() is None
 
 
-def test_evaluation_features_end_with_val_and_are_labelled_from_test(data, data_dir, rows):
+def test_evaluation_features_end_with_val_and_are_labelled_from_test(data, log_dir, rows):
     found = by_customer(data.evaluation)
-    expected = later_customers(data_dir, "cluster_features").join(later_customers(data_dir, "timing_features"))
+    expected = later_customers(log_dir, "cluster_features").join(later_customers(log_dir, "timing_features"))
     pd.testing.assert_frame_equal(found[list(expected)], expected, rtol=1e-12)
     limit = rows[rows.split != "test"].purchase_date.max() + timedelta(30)
     buyers = rows[(rows.split == "test") & (rows.purchase_date <= limit)].customer
     assert (found.target == found.index.isin(buyers)).all()
 
 
-def test_holdout_scores_beat_recency(spark, data_dir, data):
-    scores = by_customer(repurchase.repurchase_holdout_scores(spark, data_dir))
+def test_holdout_scores_beat_recency(spark, log_dir, data):
+    scores = by_customer(repurchase.repurchase_holdout_scores(spark, log_dir))
     evaluation = by_customer(data.evaluation)
     assert scores.target.equals(evaluation.target)
     assert scores.probability.between(0, 1).all() and (scores.predicted == (scores.probability > 0.5)).all()
@@ -78,9 +90,9 @@ def test_holdout_scores_beat_recency(spark, data_dir, data):
     assert average_precision(scores.target, scores.probability) > by_recency
 
 
-def test_the_search_holds_everyone_out_once_and_beats_recency(spark, data_dir, data):
+def test_the_search_holds_everyone_out_once_and_beats_recency(spark, log_dir, data):
     training = data.training.toPandas()
-    search = repurchase.repurchase_random_search(spark, data_dir).toPandas()
+    search = repurchase.repurchase_random_search(spark, log_dir).toPandas()
     trials = search.groupby("trial")
     assert search.setting.nunique() == trials.ngroups == 10
     assert set(trials.customer_count.sum()) == {len(training)}
@@ -127,27 +139,27 @@ def test_the_leaderboard_matches_the_saved_models_and_predictions(spark, data, t
         assert row[7:] == pytest.approx((*ranking, *labelling))
 
 
-def test_the_best_strategy_beats_recency(spark, data_dir, data):
+def test_the_best_strategy_beats_recency(spark, log_dir, data):
     evaluation = data.evaluation.toPandas()
-    leaderboard = repurchase.repurchase_model_comparison(spark, data_dir).toPandas()
+    leaderboard = repurchase.repurchase_model_comparison(spark, log_dir).toPandas()
     assert leaderboard.average_precision.max() > average_precision(evaluation.target, -evaluation.recency_days_log)
 
 
-def test_contributions_add_up_to_each_customers_score(spark, data_dir, data):
-    parts = repurchase.repurchase_feature_attribution(spark, data_dir).toPandas().groupby("customer")
+def test_contributions_add_up_to_each_customers_score(spark, log_dir, data):
+    parts = repurchase.repurchase_feature_attribution(spark, log_dir).toPandas().groupby("customer")
     assert parts.ngroups == data.evaluation.count() and set(parts.feature.nunique()) == {21}
     log_odds = parts.contribution.sum() + parts.base_log_odds.first()
     np.testing.assert_allclose(1 / (1 + np.exp(-log_odds)), parts.probability.first(), rtol=1e-9)
 
 
-def test_campaign_deciles_follow_the_scores_which_beat_recency(spark, data_dir, rows):
-    scores = by_customer(repurchase.repurchase_campaign_scores(spark, data_dir))
+def test_campaign_deciles_follow_the_scores_which_beat_recency(spark, log_dir, rows):
+    scores = by_customer(repurchase.repurchase_campaign_scores(spark, log_dir))
     customers = rows.groupby("customer").agg({"gmv": "count", "tickets": "count", "purchase_date": "max"})
     last_dates = customers[(customers.gmv > 0) & (customers.tickets > 0)].purchase_date
     assert scores.index.equals(last_dates.index)
     ranked = scores.sort_values("probability", ascending=False, kind="stable")
     assert ranked.decile.tolist() == [10 * number // len(ranked) + 1 for number in range(len(ranked))]
-    feed, cutoff = by_sql(data_dir, "clean_deliveries").to_pandas(), rows.purchase_date.max()
+    feed, cutoff = by_sql(log_dir, "clean_deliveries").to_pandas(), rows.purchase_date.max()
     buyers = feed[feed.purchase_date.between(cutoff, cutoff + timedelta(30))].customer
     assert (scores.bought == scores.index.isin(buyers)).all()
     assert average_precision(scores.bought, scores.probability) > average_precision(scores.bought, last_dates)
@@ -164,8 +176,8 @@ def test_a_campaign_contacts_those_who_repay_it(spark):
     ]
 
 
-def test_targeting_never_earns_less_than_contacting_everyone(spark, data_dir, rows):
-    tradeoff = repurchase.campaign_value_tradeoff(spark, data_dir).toPandas()
+def test_targeting_never_earns_less_than_contacting_everyone(spark, log_dir, rows):
+    tradeoff = repurchase.campaign_value_tradeoff(spark, log_dir).toPandas()
     assert tradeoff.customer_count.sum() == rows.groupby("customer")[["gmv", "tickets"]].count().all(axis=1).sum()
     assert len(tradeoff) == 5 and (tradeoff.targeted_profit >= tradeoff.blanket_profit.clip(lower=0)).all()
 

@@ -150,7 +150,8 @@ def test_the_strict_null_gate_raises(spark, messy_dir):
         customers.feature_null_gate(spark, messy_dir, strict=True)
 
 
-def test_sampled_customers_keep_their_values(spark, data_dir):
-    sample = by_customer(customers.customer_sample(spark, data_dir, size=500))
-    assert len(sample) == 500
-    assert sample.equals(by_customer(by_sql(data_dir, "customer_rfm")).loc[sample.index, list(sample)])
+def test_sampled_customers_keep_their_values(spark, folder):
+    everyone = by_customer(by_sql(folder, "customer_rfm"))
+    sample = by_customer(customers.customer_sample(spark, folder, size=500))
+    assert len(sample) == min(500, len(everyone))
+    assert sample.equals(everyone.loc[sample.index, list(sample)])
