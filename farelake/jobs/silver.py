@@ -36,22 +36,31 @@ def build_silver(
     test_size: int | None = None,
     val_size: int | None = None,
 ) -> None:
-    """Store ``purchases`` by split, with the ``dictionaries``, ``customer_codes`` and ``rejected`` rows.
+    """Store ``purchases`` by split, with ``dictionaries``, ``customer_codes``, ``rejected`` rows and reports."""
+    require_schema(bronze, SCHEMAS["purchases"])
+    run_together(
+        out.spark,
+        lambda: store_labelled_purchases(PurchaseHistory(bronze, calendar, test_size, val_size), out),
+        lambda: out.report("bookings", profiling.key_uniqueness(bronze, BOOKING_ID)),
+        lambda: out.report("cleaning", store_rejected(bronze, out)),
+    )
+
+
+def store_labelled_purchases(history: PurchaseHistory, out: Version) -> None:
+    """Store the codes, and the clean purchases with labels in place of their hashes.
 
     Codes are assigned before cleaning, so that a later change to the rules renumbers nothing.
     """
-    require_schema(bronze, SCHEMAS["purchases"])
-    rows = cleaning.clean(bronze, keep=("source_row", "fk_contact", "time_purchase"))
-    trips, customers, split, *_ = run_together(
+    bronze = history.records
+    trips, customers, split = run_together(
         out.spark,
         lambda: encoding.Labeller(store_dictionaries(bronze, out)),
         lambda: encoding.CustomerLabeller(out.write("customer_codes", encoding.customer_codes(bronze))),
-        lambda: PurchaseHistory(bronze, calendar, test_size, val_size).split,
-        lambda: out.report("bookings", profiling.key_uniqueness(bronze, BOOKING_ID)),
-        lambda: out.report("cleaning", store_rejected(bronze, out)),
+        lambda: history.split,
     )
+    rows = cleaning.clean(bronze, keep=("source_row", "fk_contact", "time_purchase"))
     labelled = customers.label(trips.label(rows, "source_row"), "source_row", like=bronze)
-    store_splits(labelled, calendar, split, out)
+    store_splits(labelled, history.calendar, split, out)
 
 
 def store_dictionaries(bronze: DataFrame, out: Version) -> DataFrame:

@@ -72,17 +72,19 @@ def _quartiles_and_fences(values: DataFrame) -> DataFrame:
     )
 
 
-def _is_outlier() -> Column:
-    return ~F.col("value").between(
-        F.col("lower_fence") - FENCE_TOLERANCE, F.col("upper_fence") + FENCE_TOLERANCE
-    )
+def _is_outlier(column: str = "value") -> Column:
+    return ~F.col(column).between(F.col("lower_fence") - FENCE_TOLERANCE, F.col("upper_fence") + FENCE_TOLERANCE)
 
 
 def describe(table: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature: nulls, mean, sample deviation, range, exact quartiles, skewness and outliers."""
-    values = as_series(materialize(table.select(*features)), features)
+    summary = _summarise(as_series(materialize(table.select(*features)), features))
+    return for_every_feature(summary, features, counts=["null_count", "value_count", "outlier_count"])
+
+
+def _summarise(values: DataFrame) -> DataFrame:
     outlier_count = F.count_if(_is_outlier())
-    summary = (
+    return (
         values.join(F.broadcast(_quartiles_and_fences(values)), "feature", "left")
         .groupBy("feature")
         .agg(
@@ -99,20 +101,14 @@ def describe(table: DataFrame, features: Sequence[str]) -> DataFrame:
             percent(outlier_count, F.count("value")).alias("outlier_pct"),
         )
     )
-    return for_every_feature(summary, features, counts=["null_count", "value_count", "outlier_count"])
 
 
 def outliers(table: DataFrame, key: str, feature: str) -> DataFrame:
     """The rows outside the interquartile fences of one feature, with the fences and their percentage."""
     rows = materialize(table.select(key, feature))
-    values = rows.withColumns({"feature": F.lit(feature), "value": F.col(feature).cast("double")})
-    limits = describe(rows, [feature]).select(F.struct("lower_fence", "upper_fence", "outlier_pct"))
-    return (
-        values.withColumn("limits", materialize(limits).scalar())
-        .select(key, feature, "value", "limits.*")
-        .where(_is_outlier())
-        .drop("value")
-    )
+    limits = _summarise(as_series(rows, [feature])).select(F.struct("lower_fence", "upper_fence", "outlier_pct"))
+    fenced = rows.withColumn("limits", materialize(limits).scalar()).select(key, feature, "limits.*")
+    return fenced.where(_is_outlier(feature))
 
 
 def value_shares(table: DataFrame, column: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """A purchase log together with everything that is derived from it without storing a layer."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from farelake.operators import customers, holidays
 from farelake.operators.cleaning import clean
 from farelake.operators.enrichment import RoutePopularity, enrich, route_counts
+from farelake.operators.repurchase import HORIZON_DAYS, window_buyers
 from farelake.operators.splitting import SPLITS, TRAIN, TemporalSplit, fit_split
 from farelake.sources.schemas import DATE_TEXT
 
@@ -58,14 +59,22 @@ class PurchaseHistory:
 
     def rows_through(self, split: str) -> DataFrame:
         """The clean rows of a split and the ones before it."""
-        return self._clean_where(F.col(DATE_TEXT) <= self._cutoff_text(split)).where(self.split.through(split))
+        last = self.cutoff(split) or date.min
+        return self._clean_where(F.col(DATE_TEXT) <= last.isoformat()).where(self.split.through(split))
 
-    def rows_after(self, split: str) -> DataFrame:
-        """The clean rows of the one split that follows."""
+    def rows_after(self, split: str, within_days: int | None = None) -> DataFrame:
+        """The clean rows of the one split that follows, or of its days up to ``within_days`` past the cutoff."""
         following = SPLITS[SPLITS.index(split) + 1]
-        rows = self._clean_where(F.col(DATE_TEXT).between(self._cutoff_text(split), self._cutoff_text(following)))
+        first, last = (self.cutoff(name) or date.min for name in (split, following))
+        if within_days is not None and within_days < (last - first).days:
+            last = first + timedelta(days=within_days)
+        rows = self._clean_where(F.col(DATE_TEXT).between(first.isoformat(), last.isoformat()))
         return rows.where(self.split.through(following) & ~self.split.through(split))
 
+    def buyers_after(self, split: str, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+        """The customers who buy in the following split, within the horizon after this one's cutoff."""
+        return window_buyers(self.rows_after(split, horizon_days), self.cutoff(split), horizon_days)
+
     def enriched(self, through: str = TRAIN) -> DataFrame:
         """Clean rows with calendar features, trip features and route popularity."""
         return self.popularity.attach(enrich(self.rows_through(through), self.holidays))
@@ -74,9 +83,6 @@ class PurchaseHistory:
         """All features of the customers as they stood at the end of a split."""
         return customers.customer_features(self.enriched(through), self.cutoff(through))
 
-    def _cutoff_text(self, split: str) -> str:
-        return (self.cutoff(split) or date.min).isoformat()
-
     def _rows_on(self, days: list[date]) -> DataFrame:
         return self._clean_where(F.col(DATE_TEXT).isin([day.isoformat() for day in days]))
 

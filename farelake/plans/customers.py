@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.jobs.gold import build_customer_tables
-from farelake.jobs.silver import read_split
 from farelake.operators import customers, distributions, holidays, ordering, profiling, segment_reports
-from farelake.operators.splitting import TRAIN
-from farelake.plans.inputs import load_history, scratch_silver, train_customers
+from farelake.plans.inputs import load_history, stored_train_split, train_customers
 from farelake.sources.layers import Layer
 from farelake.sources.scratch import materialize
 
@@ -16,9 +14,9 @@ SAMPLE_SEED = 42
 
 
 def gold_customer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the silver and the gold customer job and return the stored customer table."""
+    """Run the gold customer job on the stored silver purchases and return the stored customer table."""
     with Layer.in_scratch(spark, "customers").publish() as out:
-        build_customer_tables(read_split(scratch_silver(spark, data_dir), TRAIN), out)
+        build_customer_tables(stored_train_split(spark, data_dir), out)
     return out.read("customers")
 
 

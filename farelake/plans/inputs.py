@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.jobs import gold
-from farelake.jobs.silver import build_silver
+from farelake.jobs.silver import read_split, store_labelled_purchases
 from farelake.operators.history import PurchaseHistory
+from farelake.operators.splitting import TRAIN
 from farelake.sources.layers import Layer, Version
-from farelake.sources.tables import read_table, table_path
+from farelake.sources.tables import read_table
 
 
 def load_history(
@@ -22,12 +23,11 @@ def train_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_history(spark, data_dir).customer_features()
 
 
-def scratch_silver(spark: SparkSession, data_dir: str) -> Version:
-    """Run the silver job into scratch space. The purchases keep their stored schema, for the job to check."""
-    bronze = spark.read.parquet(table_path(data_dir, "purchases"))
+def stored_train_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the silver purchases in scratch space and read back their train split alone."""
     with Layer.in_scratch(spark, "silver").publish() as silver:
-        build_silver(bronze, read_table(spark, data_dir, "holiday_calendar"), silver)
-    return silver
+        store_labelled_purchases(load_history(spark, data_dir), silver)
+    return read_split(silver, TRAIN)
 
 
 def scratch_segments(features: DataFrame) -> Version:

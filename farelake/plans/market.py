@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from farelake.functions import dates, trips
 from farelake.functions.numeric import percent, round_half_even
-from farelake.jobs.silver import read_split
 from farelake.operators import holidays, market
 from farelake.operators.enrichment import ROUTE
 from farelake.operators.splitting import TRAIN
-from farelake.plans.inputs import load_history, scratch_silver
+from farelake.plans.inputs import load_history, stored_train_split
 from farelake.sources.scratch import materialize
 from farelake.sources.tables import read_table
 
@@ -20,7 +19,7 @@ logger = logging.getLogger(__name__)
 
 def gold_market_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by year, month, weekday, regime, carrier, route, ticket count and same-carrier return."""
-    return market.sales_by_dimension(read_split(scratch_silver(spark, data_dir), TRAIN))
+    return market.sales_by_dimension(stored_train_split(spark, data_dir))
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from farelake.jobs import silver
 from farelake.operators import cleaning, encoding, enrichment, holidays, split_report
-from farelake.plans.inputs import load_history, scratch_silver
+from farelake.plans.inputs import load_history
 from farelake.sources.layers import Layer
-from farelake.sources.tables import read_table
+from farelake.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the silver job and return the stored purchases of all splits."""
-    return scratch_silver(spark, data_dir).read("purchases")
+    as_stored = spark.read.parquet(table_path(data_dir, "purchases"))
+    with Layer.in_scratch(spark, "silver").publish() as out:
+        silver.build_silver(as_stored, read_table(spark, data_dir, "holiday_calendar"), out)
+    return out.read("purchases")
 
 
 def clean_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,12 +19,9 @@ from farelake.sources.layers import Layer
 from farelake.sources.tables import literal_table, read_table
 
 
-def _buyers(history: PurchaseHistory, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    return repurchase.window_buyers(history.rows_after(TRAIN), history.cutoff(), horizon_days)
-
-
 def _labelled_customers(history: PurchaseHistory, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    return repurchase.with_target(customer_value(history.train, history.cutoff()), _buyers(history, horizon_days))
+    customers = customer_value(history.train, history.cutoff())
+    return repurchase.with_target(customers, history.buyers_after(TRAIN, horizon_days))
 
 
 def repurchase_labels(spark: SparkSession, data_dir: str, horizon_days: int = HORIZON_DAYS) -> DataFrame:
@@ -37,7 +34,7 @@ def repurchase_labels(spark: SparkSession, data_dir: str, horizon_days: int = HO
 def label_balance(spark: SparkSession, data_dir: str, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """How rare repurchases are, and how many customers, new ones included, buy within the horizon."""
     history = load_history(spark, data_dir)
-    buyer_count = _buyers(history, horizon_days).agg(F.count("*")).scalar().alias("window_buyers")
+    buyer_count = history.buyers_after(TRAIN, horizon_days).agg(F.count("*")).scalar().alias("window_buyers")
     balance = repurchase.label_balance(_labelled_customers(history, horizon_days))
     return balance.select(*repurchase.window_columns(history.cutoff(), horizon_days), buyer_count, "*")
 

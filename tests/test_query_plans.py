@@ -6,9 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from farelake.jobs.silver import read_split
 from farelake.plans import customers, market, preparation
-from farelake.plans.inputs import scratch_silver
+from farelake.plans.inputs import stored_train_split
 from tests.plan_checks import recorded_plans, scaling_hazards
 
 
@@ -54,5 +53,5 @@ def test_customer_features_come_from_one_scan_and_two_combined_shuffles(plans_of
 
 
 def test_reading_one_split_opens_no_file_of_the_others(plans_of, data_dir):
-    plan = plans_of(lambda spark, folder: read_split(scratch_silver(spark, folder), "train"), data_dir)[-1]
+    plan = plans_of(stored_train_split, data_dir)[-1]
     assert re.search(r"PartitionFilters: \[[^\]]*= train", plan)
