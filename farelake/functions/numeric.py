@@ -16,6 +16,11 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
+def as_double(name: str) -> Column:
+    """A numeric column as doubles under the same name, with NaN turned into null."""
+    return F.expr(f"nanvl(double(`{name}`), NULL) AS `{name}`")
+
+
 def total(value: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farelake.concurrency import run_together
 from farelake.models.segments import fit_segmenter
-from farelake.operators import collinearity, correlations, customers, distributions, market, profiling
+from farelake.operators import collinearity, correlations, curves, customers, distributions, market, profiling
 from farelake.operators.enrichment import RoutePopularity, route_counts
 from farelake.sources.layers import Version
 from farelake.sources.scratch import materialize
@@ -54,7 +54,7 @@ def build_diagnostics(train: DataFrame, out: Version) -> None:
     _store_all(
         out,
         summary=lambda: distributions.describe(features, names),
-        histograms=lambda: distributions.histograms(features, names),
+        histograms=lambda: curves.histograms(features, names),
         pearson=lambda: correlations.pearson(features, correlations.column_pairs(names)),
         spearman=lambda: correlations.spearman(features, correlations.column_pairs(names)),
         inflation=lambda: collinearity.vif_report(features, names),

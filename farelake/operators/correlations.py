@@ -11,7 +11,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.numeric import band, round_half_even
+from farelake.functions.numeric import as_double, band, round_half_even
 from farelake.functions.statistics import correlation_p_value, varies
 from farelake.operators.lookups import Lookup
 from farelake.operators.ordering import with_rank, with_running_totals
@@ -120,8 +120,8 @@ def spearman(table: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
         raise ValueError("At most 63 columns can be ranked together")
     bits = {name: 1 << index for index, name in enumerate(features)}
     gaps = sum((F.isnull(name).cast("bigint") * bit for name, bit in bits.items()), F.lit(0))
-    doubles = [F.col(name).cast("double") for name in features]
-    rows = materialize(table.select(*doubles, gaps.alias("gaps"), F.monotonically_increasing_id().alias("row")))
+    doubles = table.select(*map(as_double, features))
+    rows = materialize(doubles.select("*", gaps.alias("gaps"), F.monotonically_increasing_id().alias("row")))
     populations, population_of_pair = _populations(rows, [bits[x] | bits[y] for x, y in pairs])
     cells = rows.select("gaps", F.posexplode(as_vector(features)).alias("feature", "value"))
     ranked = _replace_by_ranks(rows, features, Lookup.of(_mean_ranks(cells, populations), ["feature", "value"]))

@@ -1,17 +1,15 @@
-"""Distributions of numeric columns: exact quantiles, outliers, skewness, histograms and densities.
+"""Distributions of numeric columns: exact quantiles, outliers and skewness.
 
 The columns are turned into *series*, rows of ``(feature, value)``, so that one pass serves all of
 them. What is joined back to the values has one row per series and is therefore safe to broadcast.
 """
 
-import math
 from collections.abc import Mapping, Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.numeric import percent
+from farelake.functions.numeric import as_double, percent
 from farelake.functions.statistics import adjusted_skewness
 from farelake.operators.ordering import with_rank, with_running_totals
 from farelake.sources.scratch import materialize
@@ -24,17 +22,11 @@ FENCE_RANGES = 1.5
 FENCE_TOLERANCE = 1e-9
 
 SKEW_LIMIT = 1.0
-HISTOGRAM_BINS = 50
-DENSITY_POINTS = 200
-
-# Densities below the floor are reported as 0. Further out than its reach, a kernel adds under 1e-31.
-DENSITY_FLOOR = 1e-12
-KERNEL_REACH = 12
 
 
 def as_series(table: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``feature`` and ``value`` for each cell of the feature columns, nulls included."""
-    doubles = table.select(*keep, *[F.col(name).cast("double") for name in features])
+    doubles = table.select(*keep, *map(as_double, features))
     return doubles.unpivot(list(keep), list(features), "feature", "value")
 
 
@@ -129,106 +121,3 @@ def skew_screen(table: DataFrame, features: Sequence[str], limit: float = SKEW_L
     # Features that are multiples of each other must tie, whatever noise their sums picked up.
     ranked = with_rank(skewed, [F.round("skewness", 9).desc(), "feature"])
     return ranked.select("feature", "rank", "skewness", "log_skewness")
-
-
-def _skewed_series(table: DataFrame, features: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The skewed features as numbered series, raw and logged, leaving out constant ones.
-
-    Returns their values as ``(series, value)``, and per series its name, size, range and deviation.
-    """
-    table = materialize(table.select(*features))
-    scales = {"raw": lambda name: F.col(name).cast("double"), "log": F.log1p}
-
-    def stacked(names: Sequence[tuple[str, str]]) -> DataFrame:
-        columns = F.array(*[scales[scale](name) for name, scale in names]).cast("array<double>")
-        return table.select(F.posexplode(columns).alias("series", "value")).dropna()
-
-    every = list(product(features, scales))
-    summaries = stacked(every).groupBy("series").agg(
-        F.count("*").alias("n"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-        F.stddev_samp("value").alias("deviation"),
-        (F.abs(adjusted_skewness("value")) > SKEW_LIMIT).alias("skewed"),
-    )
-    found = {every[row.series]: row for row in summaries.collect()}
-    kept = {key: row for key, row in found.items() if found[key[0], "raw"].skewed and row.low < row.high}
-    extents = literal_table(
-        table.sparkSession,
-        [(i, *key, row.n, row.low, row.high, row.deviation) for i, (key, row) in enumerate(kept.items())],
-        "series int, feature string, scale string, n bigint, low double, high double, deviation double",
-    )
-    return stacked(list(kept)), extents
-
-
-def _grid_point(index: Column, steps: int) -> Column:
-    return F.col("low") + index * (F.col("high") - F.col("low")) / steps
-
-
-def histograms(table: DataFrame, features: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Equal-width histograms of the skewed features, raw and logged, with empty bins kept.
-
-    Bins are closed on the left, and the last one on the right too.
-    """
-    values, extents = _skewed_series(table, features)
-    place = bins * (F.col("value") - F.col("low")) / (F.col("high") - F.col("low"))
-    # The nudge keeps a value that lies exactly on an edge from slipping into the bin below.
-    bin_number = F.least(F.floor(place + 1e-9), F.lit(bins - 1)).cast("int")
-    filled = (
-        values.join(F.broadcast(extents), "series")
-        .groupBy("series", bin_number.alias("bin"))
-        .count()
-    )
-    index = F.col("bin")
-    return (
-        extents.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-        .join(F.broadcast(filled), ["series", "bin"], "left")
-        .select(
-            "feature",
-            "scale",
-            index,
-            _grid_point(index, bins).alias("bin_start"),
-            F.when(index < bins - 1, _grid_point(index + 1, bins)).otherwise(F.col("high")).alias("bin_end"),
-            F.coalesce("count", F.lit(0)).alias("count"),
-        )
-    )
-
-
-def densities(table: DataFrame, features: Sequence[str], points: int = DENSITY_POINTS) -> DataFrame:
-    """Gaussian kernel densities of the skewed features, raw and logged, with Scott's bandwidth.
-
-    Each distinct value is evaluated once, and only at the grid points within the kernel's reach.
-    """
-    values, extents = _skewed_series(table, features)
-    value, count, n, bandwidth = F.col("value"), F.col("count"), F.col("n"), F.col("bandwidth")
-    kernels = extents.withColumn("bandwidth", F.col("deviation") * n**-0.2)
-    last = points - 1
-    step = (F.col("high") - F.col("low")) / last
-    place, reach = (value - F.col("low")) / step, KERNEL_REACH * bandwidth / step
-    nearby = F.sequence(
-        F.greatest(F.floor(place - reach), F.lit(0)).cast("int"),
-        F.least(F.ceil(place + reach), F.lit(last)).cast("int"),
-    )
-    x = _grid_point(F.col("point"), last)
-    z = (x - value) / bandwidth
-    masses = (
-        values.groupBy("series", "value")
-        .count()
-        .join(F.broadcast(kernels), "series")
-        .withColumn("point", F.explode(nearby))
-        .groupBy("series", "point")
-        .agg(F.sum(count * F.exp(z * z / -2)).alias("mass"))
-    )
-    density = F.col("mass") / (n * bandwidth * math.sqrt(2 * math.pi))
-    return (
-        kernels.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(last))))
-        .join(F.broadcast(masses), ["series", "point"], "left")
-        .select(
-            "feature",
-            "scale",
-            "point",
-            x.alias("x"),
-            bandwidth,
-            F.when(density >= DENSITY_FLOOR, density).otherwise(0.0).alias("density"),
-        )
-    )

@@ -67,7 +67,9 @@ class Lookup:
         if facts.isStreaming:
             # A stream cannot be profiled in advance, but its trigger limits how hot a key can get.
             return facts.join(table.hint(strategy), on, "left")
-        shares = _shares_per_key(facts if like is None else like, on)
+        # Both sides must hash a key alike, even where their column types differ.
+        key = F.xxhash64(*[F.col(name).try_cast(facts.schema[name].dataType) for name in on])
+        shares = _shares_per_key(facts if like is None else like, key)
         salted_facts = facts.withColumn("_salt", F.pmod(F.hash(spread_by), shares))
         salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
         return salted_facts.join(salted_table.hint(strategy), [*on, "_salt"], "left").drop("_salt")
@@ -94,9 +96,8 @@ def _size_in_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row_size)).first()[0] or 0
 
 
-def _shares_per_key(facts: DataFrame, on: Sequence[str]) -> Column:
-    """Into how many shares to split a row's key, from a fixed-size sketch of the key frequencies."""
-    key = F.xxhash64(*on)
+def _shares_per_key(facts: DataFrame, key: Column) -> Column:
+    """Into how many shares to split a row's hashed key, from a fixed-size sketch of the key frequencies."""
     row_count, frequent = (
         facts.select(key.alias("key"))
         .agg(F.count("*"), F.expr(f"approx_top_k(key, {SALTED_SHARES}, {10 * SALTED_SHARES})"))

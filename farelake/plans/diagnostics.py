@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.operators import collinearity, correlations, distributions, profiling
+from farelake.operators import collinearity, correlations, curves, distributions, profiling
 from farelake.operators.correlations import Pair
 from farelake.operators.customers import NUMERIC_FEATURES
 from farelake.plans.inputs import load_history, train_customers
@@ -41,13 +41,13 @@ def skew_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the skewed customer features, before and after the log transform."""
-    histograms = distributions.histograms(train_customers(spark, data_dir), NUMERIC_FEATURES)
+    histograms = curves.histograms(train_customers(spark, data_dir), NUMERIC_FEATURES)
     return histograms.withColumnRenamed("count", "customer_count")
 
 
 def feature_densities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density curves of the skewed customer features, before and after the log transform."""
-    return distributions.densities(train_customers(spark, data_dir), NUMERIC_FEATURES)
+    return curves.densities(train_customers(spark, data_dir), NUMERIC_FEATURES)
 
 
 def purchase_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Jobs start one at a time, so that none mistakes another's overrides for the session's own settings.
+_STARTING = Lock()
+
 
 def arriving_rows(spark: SparkSession, landing: str) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, redeliveries included."""
@@ -83,7 +87,7 @@ class FeedJob(ABC):
         writer = self.writer(distinct_deliveries(self.transform(arriving_rows(self.spark, landing))))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-        with _overridden(self.spark, _STATE_SETTINGS | sizing):
+        with _STARTING, _overridden(self.spark, _STATE_SETTINGS | sizing):
             return writer.option("checkpointLocation", f"{self.root}/progress").start()
 
     def replay(self, feed: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:

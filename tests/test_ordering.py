@@ -71,3 +71,9 @@ def test_a_large_lookup_spreads_hot_and_null_keys_over_all_tasks(spark, skewed_f
     assert sorted(joined.id) == list(range(30_000))
     assert joined.found.equals(-joined.key.where(joined.key < 25_000))
     assert joined.task.value_counts().max() < 30_000 / 6
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_salting_loses_no_match_when_the_key_types_differ(spark, skewed_facts):
+    lookup = Lookup.of(literal_table(spark, [(7, 1)], "key int, found int"), ["key"])
+    assert rows_of(lookup.attach(skewed_facts, "id").groupBy("found").count()) == [(None, 20_000), (1, 10_000)]

@@ -1,8 +1,10 @@
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from farelake.operators import collinearity, correlations, distributions, metrics, profiling
+from farelake.operators import collinearity, correlations, curves, distributions, metrics, profiling
 from farelake.operators.customers import NUMERIC_FEATURES
 from farelake.plans import customers, diagnostics
 from farelake.sources.tables import literal_table
@@ -34,6 +36,19 @@ def test_describe_interpolates_quartiles_and_copes_with_degenerate_columns(spark
     ]
 
 
+def test_nan_counts_as_missing(spark):
+    with_nan, with_null = (numbers(spark, x=[1, gap, 3, 9, 4], y=[2, 3, 1, 5, 4]) for gap in (np.nan, None))
+    for report in (partial(distributions.describe, features=["x"]), partial(correlations.spearman, pairs=[("x", "y")])):
+        assert rows_of(report(with_nan)) == rows_of(report(with_null))
+
+
+def test_histograms_close_the_last_bin_and_skip_constant_or_symmetric_features(spark):
+    table = numbers(spark, even=[-2, 0, 0, 2], constant=[3] * 4)
+    assert curves.histograms(table, ["even", "constant"]).isEmpty()
+    drawn = curves.histograms(table, ["even", "constant"], bins=4, skew_limit=None)
+    assert [count for *_, count in rows_of(drawn, "scale", "bin", "count")] == [2, 0, 0, 1, 1, 0, 2, 1]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_correlations_use_exactly_the_rows_that_have_both_values(spark):
     rng = np.random.default_rng(3)
