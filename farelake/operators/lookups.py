@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.sketches import heavy_values
 from farelake.sources.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.farelake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
-# A key is split into one salted share for each thousandth of the fact rows that it holds.
+# A key is split into one salted share for each thousandth of the fact rows that it holds, up to the next power of two.
 SALTED_SHARES = 1000
 
 
@@ -98,15 +99,10 @@ def _size_in_bytes(table: DataFrame) -> int:
 
 def _shares_per_key(facts: DataFrame, key: Column) -> Column:
     """Into how many shares to split a row's hashed key, from a fixed-size sketch of the key frequencies."""
-    row_count, frequent = (
-        facts.select(key.alias("key"))
-        .agg(F.count("*"), F.expr(f"approx_top_k(key, {SALTED_SHARES}, {10 * SALTED_SHARES})"))
-        .first()
-    )
+    hot = heavy_values(facts, {"key": key}, share=1 / SALTED_SHARES).where(F.col("count_estimate") > 1)
     keys_by_shares: dict[int, list[int]] = {}
-    for item, count in frequent:
-        thousandths = min(count * SALTED_SHARES // row_count, count - 1)
-        if thousandths:
-            keys_by_shares.setdefault(2 ** thousandths.bit_length(), []).append(item)
+    for row in hot.collect():
+        thousandths = row.count_estimate * SALTED_SHARES // row.total_rows
+        keys_by_shares.setdefault(2 ** thousandths.bit_length(), []).append(row.value)
     choices = [F.when(key.isin(keys), shares) for shares, keys in keys_by_shares.items()]
     return F.coalesce(*choices, F.lit(1))

@@ -1,12 +1,15 @@
 """Estimates from mergeable sketches: one scan, and a shuffle whose size does not depend on the keys."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.dates import month_start
+from farelake.functions.numeric import total
 from farelake.operators.distributions import as_series, for_every_feature
+from farelake.sources.tables import literal_table
 
 # 2**15 HyperLogLog registers give a standard error of about 0.6%.
 HLL_PRECISION = 15
@@ -19,6 +22,14 @@ PERCENTS = (1, 25, 50, 75, 99)
 TRACKED_VALUES = 6000
 HEAVY_SHARE = 0.005
 
+MERGE_LANES = 1000
+
+
+def _per_lane(table: DataFrame, summaries: Sequence[Column]) -> DataFrame:
+    """A row per struct of aggregates and lane of tasks. Merging by lane first spares one task all sketches."""
+    lanes = table.withColumn("_lane", F.spark_partition_id() % MERGE_LANES).groupBy("_lane")
+    return lanes.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+
 
 def _distinct_sketch(value: Column) -> Column:
     # The sketch skips empty strings, so it is fed their hashes.
@@ -32,19 +43,21 @@ def _estimate(sketch: Column) -> Column:
 
 def distinct_estimates(table: DataFrame, domains: Mapping[str, Sequence[Column]]) -> DataFrame:
     """For each named pool of columns: its exact number of non-null values and about how many differ."""
-    summaries = []
-    for name, values in domains.items():
-        pooled = _distinct_sketch(values[0])
-        for value in values[1:]:
-            pooled = F.hll_union(pooled, _distinct_sketch(value))
-        summaries.append(
-            F.struct(
-                F.lit(name).alias("domain"),
-                sum(F.count(value) for value in values).alias("value_count"),
-                _estimate(pooled).alias("distinct_estimate"),
-            )
+    summaries = [
+        F.struct(
+            F.lit(name).alias("domain"),
+            sum(map(F.count, values)).alias("value_count"),
+            reduce(F.hll_union, map(_distinct_sketch, values)).alias("sketch"),
         )
-    return table.agg(F.array(*summaries).alias("domains")).select(F.inline("domains"))
+        for name, values in domains.items()
+    ]
+    every_domain = literal_table(table.sparkSession, [[name] for name in domains], "domain string")
+    return (
+        _per_lane(table, summaries)
+        .unionByName(every_domain, allowMissingColumns=True)
+        .groupBy("domain")
+        .agg(total("value_count").alias("value_count"), _estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"))
+    )
 
 
 def active_customers(rows: DataFrame) -> DataFrame:
@@ -88,21 +101,27 @@ def quantile_estimates(
 
 
 def heavy_values(table: DataFrame, domains: Mapping[str, Column], share: float = HEAVY_SHARE) -> DataFrame:
-    """The values of each named column that hold at least ``share`` of the rows.
+    """The values of each named column that hold at least ``share`` of the rows. Their types must agree.
 
     The sketch never undercounts, so none is missed; one just below the share may appear as well.
     """
-    most = F.lit(min(int(2 / share), TRACKED_VALUES))
-    candidates = [
+    tracked, most = F.lit(TRACKED_VALUES), F.lit(min(int(2 / share), TRACKED_VALUES))
+    summaries = [
         F.struct(
             F.lit(name).alias("domain"),
-            F.call_function("approx_top_k", value, most, F.lit(TRACKED_VALUES)).alias("frequent"),
+            F.count("*").alias("rows"),
+            F.call_function("approx_top_k_accumulate", value, tracked).alias("sketch"),
         )
         for name, value in domains.items()
     ]
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), most)
     return (
-        table.agg(F.count("*").alias("total_rows"), F.array(*candidates).alias("domains"))
-        .select("total_rows", F.inline("domains"))
-        .select("domain", F.inline("frequent").alias("value", "count_estimate"), "total_rows")
+        _per_lane(table, summaries)
+        .groupBy("domain")
+        .agg(
+            F.sum("rows").alias("total_rows"),
+            F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
+        )
+        .select("domain", F.inline(frequent).alias("value", "count_estimate"), "total_rows")
         .where(F.try_divide("count_estimate", "total_rows") >= share)
     )

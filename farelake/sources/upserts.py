@@ -11,8 +11,10 @@ from farelake.concurrency import run_together
 from farelake.operators.lookups import Lookup
 from farelake.sources.layers import Layer
 
-# An upsert that leaves more runs than this to read is followed by a compaction.
+# Beyond this many runs, the later ones are folded into one. The first is rewritten with them only
+# once they have grown to this share of its rows.
 MAX_RUNS = 12
+REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -42,12 +44,23 @@ class KeyedTables:
         runs = version.runs if version else []
         self._publish(changes, runs)
         if len(runs) >= self.max_runs:
-            self.compact()
+            self._fold_runs()
 
     def compact(self) -> None:
         """Rewrite the tables as a single run, which makes reading them a plain scan again."""
         self.replace(**{name: self.read(name) for name in self.keys})
 
+    def _fold_runs(self) -> None:
+        version = self.layer.current()
+        runs = {name: version.read_runs(name) for name in self.keys}
+        base_rows = sum(base.count() for base, *_ in runs.values())
+        changed_rows = sum(reduce(DataFrame.unionByName, later).count() for _, *later in runs.values())
+        if changed_rows > REWRITE_SHARE * base_rows:
+            self.compact()
+        else:
+            changes = {name: _overlay(runs[name][1:], key) for name, key in self.keys.items()}
+            self._publish(changes, version.runs[:1])
+
     def _publish(self, tables: Mapping[str, DataFrame], earlier_runs: list[str]) -> None:
         with self.layer.publish() as version:
             run_together(version.spark, *[partial(version.write, name, tables[name]) for name in self.keys])

@@ -64,6 +64,15 @@ def test_heavy_values_survive_far_more_keys_than_counters(spark):
     assert rows_of(found) == [("key", "heavy", pytest.approx(5000, abs=1000), 1_000_000)]
 
 
+def test_sketches_merge_across_many_tasks_some_of_them_empty(spark):
+    table = spark.range(300_000, numPartitions=300).where("id >= 100000")
+    key = F.when(F.col("id") % 100 == 0, -1).otherwise(F.col("id"))
+    assert rows_of(sketches.heavy_values(table, {"key": key})) == [("key", -1, pytest.approx(2000, abs=200), 200_000)]
+    assert rows_of(sketches.distinct_estimates(table, {"key": [key]})) == [
+        ("key", 200_000, pytest.approx(198_001, rel=0.03))
+    ]
+
+
 def test_repeating_or_reordering_rows_changes_no_distinct_estimate(spark):
     rows = spark.range(300_000).select(
         F.col("id").cast("string").alias("customer"),

@@ -44,6 +44,17 @@ def test_upserts_overlay_earlier_rows_and_are_compacted(spark, tmp_path):
         assert len(layer.current().runs) <= 3
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    layer = Layer(spark, str(tmp_path))
+    tables = KeyedTables(layer, {"items": ["id"]}, max_runs=2)
+    tables.replace(items=spark.range(1000).withColumn("step", F.lit(0)))
+    first_run = layer.current().run
+    for step in (1, 2, 3):
+        tables.upsert(items=spark.range(step, step + 2).withColumn("step", F.lit(step)))
+    assert layer.current().earlier_runs == [first_run]
+    assert rows_of(tables.read("items").groupBy("step").count()) == [(0, 996), (1, 1), (2, 1), (3, 2)]
+
+
 def test_a_failed_upsert_changes_none_of_the_tables(spark, tmp_path):
     tables = KeyedTables(Layer(spark, str(tmp_path)), {"sound": ["id"], "broken": ["id"]})
     tables.replace(sound=spark.range(1), broken=spark.range(1))
