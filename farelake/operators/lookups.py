@@ -48,7 +48,7 @@ class Lookup:
     def attach(
         self,
         facts: DataFrame,
-        spread_by: str,
+        spread_by: Column | str,
         names: Mapping[str, str] | None = None,
         like: DataFrame | None = None,
     ) -> DataFrame:
@@ -68,12 +68,7 @@ class Lookup:
         if facts.isStreaming:
             # A stream cannot be profiled in advance, but its trigger limits how hot a key can get.
             return facts.join(table.hint(strategy), on, "left")
-        # Both sides must hash a key alike, even where their column types differ.
-        key = F.xxhash64(*[F.col(name).try_cast(facts.schema[name].dataType) for name in on])
-        shares = _shares_per_key(facts if like is None else like, key)
-        salted_facts = facts.withColumn("_salt", F.pmod(F.hash(spread_by), shares))
-        salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-        return salted_facts.join(salted_table.hint(strategy), [*on, "_salt"], "left").drop("_salt")
+        return salted_join(facts, table, on, spread_by, like, strategy)
 
     def keep_matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the lookup. Nothing is salted, so this is for tables without hot keys."""
@@ -86,6 +81,32 @@ class Lookup:
         return self.max_bytes <= int(limit) * tasks
 
 
+def salted_join(
+    facts: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: Column | str,
+    like: DataFrame | None = None,
+    strategy: str = "merge",
+) -> DataFrame:
+    """Left-join a table to facts by a shuffle in which each hot key of the facts is split over many tasks."""
+    # Both sides must hash a key alike, even where their column types differ.
+    key = F.xxhash64(*[F.col(name).try_cast(facts.schema[name].dataType) for name in on])
+    shares = _shares_per_key(facts if like is None else like, key)
+    salt = unused_name(facts, "salt")
+    salted_facts = facts.withColumn(salt, F.pmod(F.hash(spread_by), shares))
+    salted_table = table.withColumn(salt, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return salted_facts.join(salted_table.hint(strategy), [*on, salt], "left").drop(salt)
+
+
+def unused_name(table: DataFrame, stem: str) -> str:
+    """A name for a helper column that no column of the table has."""
+    taken, name = {column.lower() for column in table.columns}, f"_{stem}"
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     """The size of a table of strings, numbers and arrays of numbers as Spark rows in a hash table."""
     row_size = F.lit(32 + 16 * len(table.columns))

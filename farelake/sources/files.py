@@ -48,6 +48,14 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def create_until_exit(spark: SparkSession, folder: str) -> None:
+    """Create a folder that is removed, with its content, when the application ends. An existing one is an error."""
+    system, location = _locate(spark, folder)
+    if system.exists(location) or not system.mkdirs(location):
+        raise FileExistsError(folder)
+    system.deleteOnExit(location)
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when a file under the path is added, removed or modified. No content is read."""
     listing = spark.read.format("binaryFile").load(path)

@@ -1,4 +1,7 @@
-"""Intermediate results, kept in the shared folder named by ``spark.checkpoint.dir``."""
+"""Intermediate results, kept in the shared folder named by ``spark.checkpoint.dir``.
+
+The application owns the scratch folders that it makes: they are removed when it ends.
+"""
 
 import tempfile
 from uuid import uuid4
@@ -25,10 +28,19 @@ def _checkpoint_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder in this application's shared scratch space."""
-    return f"{_checkpoint_folder(spark)}/{purpose}-{uuid4().hex}"
+    owned = f"{_checkpoint_folder(spark)}/scratch-{uuid4().hex}"
+    files.create_until_exit(spark, owned)
+    return f"{owned}/{purpose}"
 
 
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once and keep it in shared storage, where it outlives any executor."""
     _checkpoint_folder(table.sparkSession)
     return table.checkpoint()
+
+
+def store(table: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet: smaller, and later scans read only the columns they need."""
+    path = scratch_folder(table.sparkSession, purpose)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
