@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.arrays import let, running
-from farelake.llm.texts import IDENTITY, annotate, attach_findings, identity, keep_where, text_of
+from farelake.llm.texts import IDENTITY, annotate, attach_findings, identity, packed, text_of
 from farelake.sources.scratch import store
 
 WINDOW_WORDS = 10
@@ -176,9 +176,5 @@ def drop_contaminated(
     text_column: str = "text",
 ) -> DataFrame:
     """The documents in which no benchmark window occurs, with their columns unchanged."""
-    return keep_where(
-        docs,
-        lambda plain: find_contamination(plain, benchmark, window).where(~F.col("contaminated")),
-        id_column,
-        text_column,
-    )
+    found = find_contamination(packed(docs, id_column, text_column), benchmark, window)
+    return found.where("NOT contaminated").select("row.*")

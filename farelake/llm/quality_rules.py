@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.texts import annotate, keep_where
+from farelake.llm.texts import annotate, packed
 
 MIN_WORDS, MAX_REPEAT_PERCENT, REPEAT_WINDOW = 20, 30, 8
 KEEP_PROBABILITY = 0.5
@@ -199,4 +199,4 @@ def drop_low_quality(
     docs: DataFrame, keep_probability: float = KEEP_PROBABILITY, text_column: str = "text"
 ) -> DataFrame:
     """The documents that ``assess_quality`` keeps, with their columns unchanged."""
-    return keep_where(docs, lambda view: assess_quality(view, RULES, keep_probability).where("kept"), None, text_column)
+    return assess_quality(packed(docs, None, text_column), RULES, keep_probability).where("kept").select("row.*")

@@ -10,11 +10,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm import bpe, decontamination, quality_rules, secret_scan, simhash
+from farelake.llm import (
+    bpe,
+    decontamination,
+    licenses,
+    line_dedup,
+    pii,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    simhash,
+    warc,
+)
 from farelake.llm.texts import on_all_cores
+from farelake.sources.scratch import scratch_folder
 from farelake.sources.tables import table_path
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+QUALITY_THRESHOLD = 0.7
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,6 +63,12 @@ def _span_summary(spans: Column, base_kinds: Sequence[str]) -> list[Column]:
     ]
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds an email or IP address, a card or phone number, or a term that gives one away."""
+    found = pii.sanitise(_documents(spark, data_dir))
+    return found.select("doc_id", *_span_summary(F.col("pii_spans"), [detector.kind for detector in pii.DETECTORS]))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a ten-word passage of the benchmark, and from which items."""
     found = decontamination.find_contamination(_documents(spark, data_dir), read(spark, data_dir, "benchmark"))
@@ -91,6 +110,21 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as a WARC record, written to a content-addressed archive and described as it is read back."""
+    path = scratch_folder(spark, "archive")
+    warc.write_archive(warc.page_records(read(spark, data_dir, "pages")), path)
+    head = F.col("head")
+    return warc.read_archive(spark, path).select(
+        warc.page_id_in(warc.header_field(head, "WARC-Record-ID")).alias("page_id"),
+        F.length("content").cast("long").alias("payload_bytes"),
+        F.col("digest").alias("payload_digest"),
+        warc.header_field(head, "WARC-Type").alias("record_type"),
+        warc.page_id_in(warc.header_field(head, "WARC-Refers-To")).alias("refers_to"),
+        F.sha2("record", 256).alias("record_sha256"),
+    )
+
+
 def rule_based_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, and whether the weighted votes of the rules keep it."""
     return quality_rules.assess_quality(_documents(spark, data_dir)).select(
@@ -98,3 +132,37 @@ def rule_based_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "quality_probability"),
     )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, and where the base phrases stand."""
+    base = F.col("base_detections")
+    return licenses.scan_licenses(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).cast("long").alias("first_word"),
+        F.array_max(base["start"]).cast("long").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(base["label"])), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def learned_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score from a classifier that never saw the labels of a held-out quarter."""
+    docs, held_out = _documents(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = quality_classifier.fit_quality_model(docs, read(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
+    scored = quality_classifier.score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that nearly repeat an earlier line of the corpus, and which those were."""
+    return line_dedup.mark_duplicate_lines(_documents(spark, data_dir)).select(
+        "doc_id",
+        F.size("removed_lines").cast("long").alias("n_removed"),
+        F.array_join(F.col("removed_lines").cast("array<string>"), ",").alias("removed_lines"),
+        F.col("deduplicated_text").alias("text"),
+    )

@@ -45,12 +45,10 @@ def attach_findings(
     return joined.drop(*keys), finding
 
 
-def keep_where(
-    docs: DataFrame, choose: Callable[[DataFrame], DataFrame], id_column: str | None, text_column: str
-) -> DataFrame:
-    """The rows that ``choose`` keeps of a view with ``doc_id`` and ``text``. No column that it adds can clash."""
+def packed(docs: DataFrame, id_column: str | None, text_column: str) -> DataFrame:
+    """``doc_id`` and ``text`` beside the whole ``row`` as a struct, where no added column can clash with it."""
     ids = [F.col(id_column).alias("doc_id")] if id_column else []
-    return choose(docs.select(F.struct("*").alias("row"), *ids, F.col(text_column).alias("text"))).select("row.*")
+    return docs.select(F.struct("*").alias("row"), *ids, F.col(text_column).alias("text"))
 
 
 def with_fields(table: DataFrame, struct: Column) -> DataFrame:
