@@ -1,11 +1,12 @@
 """K-means for several values of k at once, or from given starting centres.
 
 MLlib's ``KMeans`` does neither: a sweep over eight values with ten restarts each would take it eighty
-series of passes over the customers. Here restarts compete on a small coreset, and the winners are
-then refined together, each pass over all customers serving every k.
+series of passes over the customers. Here starts are seeded by k-means|| (Bahmani et al., 2012), and each
+pass over all customers then serves every restart of every k. The lowest inertia over all customers wins.
 """
 
-from collections.abc import Iterable, Mapping
+import warnings
+from collections.abc import Hashable, Iterable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,9 +16,14 @@ from farelake.models.points import Points
 
 SEED = 42
 RESTARTS = 10
-CORESET_SIZE = 3000
 MAX_PASSES = 100
 
+# Seeding draws about this many candidates, so many times.
+OVERSAMPLING, SEEDING_DRAWS = 400, 2
+
+# Restarts whose inertia per point differs by less are tied, and the first wins whatever the row order.
+_ROUNDING = 1e-12
+
 # A clustering has converged when moving its centres to the means saves less than this share of inertia.
 TOLERANCE = 1e-4
 
@@ -52,7 +58,7 @@ class Clustering:
         return bool(self.sizes.all() and saving <= TOLERANCE * self.inertia + SAME_POINT**2)
 
 
-def assign_and_measure(points: Points, centres: Mapping[int, np.ndarray]) -> dict[int, Clustering]:
+def assign_and_measure(points: Points, centres: Mapping[Hashable, np.ndarray]) -> dict[Hashable, Clustering]:
     """One pass over all points that forms the clusters of several sets of centres."""
     sets = list(centres.values())
 
@@ -64,27 +70,56 @@ def assign_and_measure(points: Points, centres: Mapping[int, np.ndarray]) -> dic
     return {k: Clustering.from_moments(centres[k], part) for k, part in zip(centres, parts, strict=True)}
 
 
-def fit_kmeans(points: Points, ks: Iterable[int], seed: int = SEED) -> dict[int, Clustering]:
-    """Cluster all points for each k. There are fewer than k clusters only with fewer distinct points."""
+def fit_kmeans(
+    points: Points, ks: Iterable[int], seed: int = SEED, restarts: int = RESTARTS, max_passes: int = MAX_PASSES
+) -> dict[int, Clustering]:
+    """Cluster all points for each k. There are fewer than k clusters only with fewer distinct points.
+
+    Warns if some restart is still moving after ``max_passes``.
+    """
     if points.scaler.row_count == 0:
         nothing = np.zeros((0, points.dimension))
         return {k: Clustering(nothing, np.zeros(0), nothing, 0.0) for k in ks}
-    sample, weights = points.coreset(CORESET_SIZE, seed)
-    moving = {k: _best_start(sample, weights, k, np.random.default_rng([seed, k])) for k in ks}
+    candidates, weights = _seed_candidates(points, seed)
+    moving = {
+        (k, restart): _start(candidates, weights, k, np.random.default_rng([seed, k, restart]))
+        for k in ks
+        for restart in range(restarts)
+    }
     fitted = {}
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         if not moving:
             break
         fitted |= assign_and_measure(points, moving)
-        following = {k: _next_centres(points, fitted[k], k) for k in moving}
-        moving = {k: centres for k, centres in following.items() if centres is not None}
-    return fitted
+        following = {(k, restart): _next_centres(points, fitted[k, restart], k) for k, restart in moving}
+        moving = {run: centres for run, centres in following.items() if centres is not None}
+    if moving:
+        warnings.warn(f"{len(moving)} restarts did not converge in {max_passes} passes", RuntimeWarning, stacklevel=2)
+    best: dict[int, Clustering] = {}
+    for (k, _), clustering in fitted.items():
+        if k not in best or clustering.inertia < best[k].inertia - _ROUNDING * points.scaler.row_count:
+            best[k] = clustering
+    return best
+
+
+def _seed_candidates(points: Points, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Draw candidates far from those drawn before, and return the mean and number of the points nearest to each."""
+
+    def cells_of(centres: np.ndarray) -> Clustering:
+        return assign_and_measure(points, {0: centres})[0]
+
+    cells = cells_of(np.unique(points.coreset(OVERSAMPLING, seed)[0], axis=0))
+    for draw in range(1, SEEDING_DRAWS):
+        if cells.inertia > SAME_POINT**2:
+            far = points.draw_far_from(cells.next_centres, cells.inertia / OVERSAMPLING, seed + draw)
+            cells = cells_of(np.vstack([cells.next_centres, far]))
+    return cells.next_centres, cells.sizes[cells.sizes > 0]
 
 
 def _next_centres(points: Points, clustering: Clustering, k: int) -> np.ndarray | None:
     """Where the next pass starts, or None when done. A missing cluster is founded on the farthest point."""
     centres = clustering.next_centres
-    if len(centres) < k:
+    if len(centres) < k and clustering.inertia > _ROUNDING * points.scaler.row_count:
         farthest, distance = points.farthest_from(centres)
         if distance > SAME_POINT:
             return np.vstack([centres, farthest])
@@ -102,20 +137,17 @@ def spread_out(sample: np.ndarray, weights: np.ndarray, count: int, random: np.r
     return np.array(chosen)
 
 
-def _best_start(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    columns = geometry.moment_columns(sample) * weights[:, None]
-
-    def settle(centres: np.ndarray) -> Clustering:
-        for _ in range(MAX_PASSES):
-            moments = geometry.sum_by(geometry.nearest(sample, centres), columns, len(centres))
-            clustering = Clustering.from_moments(centres, moments)
-            if clustering.converged:
-                break
-            centres = clustering.next_centres
-        return clustering
-
-    attempts = [settle(spread_out(sample, weights, k, random)) for _ in range(RESTARTS)]
-    return min(attempts, key=lambda attempt: attempt.inertia).next_centres
+def _start(candidates: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """The last step of k-means||: merge the weighted candidates into k starting centres."""
+    columns = geometry.moment_columns(candidates) * weights[:, None]
+    centres = spread_out(candidates, weights, k, random)
+    for _ in range(MAX_PASSES):
+        moments = geometry.sum_by(geometry.nearest(candidates, centres), columns, len(centres))
+        merged = Clustering.from_moments(centres, moments)
+        centres = merged.next_centres
+        if merged.converged:
+            break
+    return centres
 
 
 def refine(points: Points, start: Mapping[int, np.ndarray], max_moves: int) -> dict[int, np.ndarray]:

@@ -6,10 +6,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.models.batches import sum_over_rows
+from farelake.models import geometry
+from farelake.models.batches import matrices, sum_over_rows
 from farelake.models.scaling import Scaler
 from farelake.operators.ordering import uniform_hash
 
@@ -51,6 +53,20 @@ class Points:
         coordinates = np.column_stack([drawn[name].to_numpy() for name in self.scaler.features])
         return coordinates, 1 / drawn["chance"].to_numpy()
 
+    def draw_far_from(self, centres: np.ndarray, certain_at: float, seed: int) -> np.ndarray:
+        """Distinct points, each drawn with its squared distance from the centres over ``certain_at`` as its chance."""
+        names = list(self.scaler.features)
+
+        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for matrix in matrices(batches):
+                luck, batch = matrix[:, 0], matrix[:, 1:]
+                gaps = geometry.squared_lengths(batch - centres[geometry.nearest(batch, centres)])
+                yield pa.record_batch(list(batch[gaps > luck * certain_at].T), names=names)
+
+        with_luck = self.table.select(uniform_hash("id", seed).alias("id"), *names)
+        drawn = with_luck.mapInArrow(draw, self.table.select(*names).schema)
+        return np.unique(np.column_stack([column.to_numpy() for column in drawn.toArrow().columns]), axis=0)
+
     def farthest_from(self, centres: np.ndarray) -> tuple[np.ndarray, float]:
         """The point whose nearest centre is farthest away, and that distance."""
         measured = with_nearest_centre(self.table, [F.col(name) for name in self.scaler.features], centres)

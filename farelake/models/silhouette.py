@@ -12,10 +12,11 @@ from collections.abc import Sequence
 import numpy as np
 
 from farelake.models import geometry
-from farelake.models.kmeans import CORESET_SIZE, SEED, spread_out
+from farelake.models.kmeans import SEED, spread_out
 from farelake.models.points import Points
 
 LANDMARKS = 600
+LANDMARK_CANDIDATES = 3000
 
 
 def cluster_silhouettes(
@@ -27,7 +28,7 @@ def cluster_silhouettes(
     """
     if not centre_sets:
         return []
-    landmarks = spread_out(*points.coreset(CORESET_SIZE, seed), LANDMARKS, np.random.default_rng(seed))
+    landmarks = spread_out(*points.coreset(LANDMARK_CANDIDATES, seed), LANDMARKS, np.random.default_rng(seed))
     cell_sets = _sum_cells(points, centre_sets, landmarks)
 
     def score_sums(batch: np.ndarray) -> list[np.ndarray]:

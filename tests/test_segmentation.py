@@ -69,7 +69,7 @@ def test_segments_do_not_depend_on_row_order_and_survive_saving(spark, tmp_path)
 
 @pytest.mark.parametrize("distinct", [1, 3, 5])
 def test_there_are_as_many_clusters_as_distinct_points_allow(spark, monkeypatch, distinct):
-    monkeypatch.setattr(kmeans, "CORESET_SIZE", 40)
+    monkeypatch.setattr(kmeans, "OVERSAMPLING", 40)
     levels = np.repeat([-1, 1, 0, 0.01, 0.02][:distinct], [3000, 3000, 1, 1, 1][:distinct])
     customers = customers_at(spark, np.outer(levels, np.ones(11)))
     found = by_customer(segments.fit_segmenter(customers).assign(customers))
