@@ -19,6 +19,10 @@ from farelake.sources.scratch import materialize
 from farelake.sources.tables import literal_table
 
 Pair = tuple[str, str]
+Places = tuple[int, int]
+
+# A row's pattern of nulls has one of these characters per column.
+_FILLED, _MISSING = "+", "-"
 
 # Grades of a rank correlation with the largest absolute value that earns them.
 STRENGTHS = {"Fraca": 0.4, "Moderada": 0.7, "Forte": 1.0}
@@ -116,15 +120,12 @@ def spearman(table: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     distinct value is ranked once per population rather than once per pair.
     """
     features = _features_of(pairs)
-    if len(features) > 63:
-        raise ValueError("At most 63 columns can be ranked together")
-    bits = {name: 1 << index for index, name in enumerate(features)}
-    gaps = sum((F.isnull(name).cast("bigint") * bit for name, bit in bits.items()), F.lit(0))
+    gaps = F.concat(*[F.when(F.isnull(name), _MISSING).otherwise(_FILLED) for name in features])
     doubles = table.select(*map(as_double, features))
     rows = materialize(doubles.select("*", gaps.alias("gaps"), F.monotonically_increasing_id().alias("row")))
-    populations, population_of_pair = _populations(rows, [bits[x] | bits[y] for x, y in pairs])
-    cells = rows.select("gaps", F.posexplode(as_vector(features)).alias("feature", "value"))
-    ranked = _replace_by_ranks(rows, features, Lookup.of(_mean_ranks(cells, populations), ["feature", "value"]))
+    populations, population_of_pair = _populations(rows, [(features.index(x), features.index(y)) for x, y in pairs])
+    cells = rows.select("row", "gaps", F.posexplode(as_vector(features)).alias("feature", "value")).dropna()
+    ranked = _ranks_by_row(cells, features, Lookup.of(_mean_ranks(cells, populations), ["feature", "value"]))
     population = F.get(_index_array(population_of_pair, "array<int>"), "pair")
     values = paired_values(ranked, F.array(*features).cast("array<array<double>>"), features, pairs).select(
         "pair", F.get("x", population).alias("x"), F.get("y", population).alias("y")
@@ -132,38 +133,37 @@ def spearman(table: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     return _fit_lines(values, pairs).select("feature_x", "feature_y", "pair_count", F.col("r").alias("rho"))
 
 
-def _populations(rows: DataFrame, needs: Sequence[int]) -> tuple[list[int], list[int]]:
-    """Group bit sets of needed columns by the rows they select.
+def _populations(rows: DataFrame, needs: Sequence[Places]) -> tuple[list[Places], list[int]]:
+    """Group pairs of needed columns by the rows they select.
 
-    Returns one bit set per distinct selection, and for each need the index of its selection. The
+    Returns one pair per distinct selection, and for each need the index of its selection. The
     patterns of nulls that are collected are limited by the number of columns, not of rows.
     """
     patterns = [row.gaps for row in rows.select("gaps").distinct().collect()]
-    selections = [frozenset(pattern for pattern in patterns if not pattern & need) for need in needs]
+    selections = [frozenset(gaps for gaps in patterns if gaps[x] == gaps[y] == _FILLED) for x, y in needs]
     distinct = dict(zip(selections, needs, strict=True))
-    return list(distinct.values()) or [0], [list(distinct).index(selection) for selection in selections]
+    return list(distinct.values()) or [(0, 0)], [list(distinct).index(selection) for selection in selections]
 
 
-def _mean_ranks(cells: DataFrame, populations: Sequence[int]) -> DataFrame:
+def _mean_ranks(cells: DataFrame, populations: Sequence[Places]) -> DataFrame:
     """For each distinct value of each feature, an array of its mean rank in every population."""
+
+    def has(place: int) -> Column:
+        return F.substring("gaps", place + 1, 1) == _FILLED
+
     indexes = range(len(populations))
-    ties = (
-        cells.dropna(subset="value")
-        .groupBy("feature", "value")
-        .agg(*[F.count_if(F.col("gaps").bitwiseAND(populations[i]) == 0).alias(f"ties_{i}") for i in indexes])
-    )
+    counts = [F.count_if(has(x) & has(y)).alias(f"ties_{i}") for i, (x, y) in enumerate(populations)]
+    ties = cells.groupBy("feature", "value").agg(*counts)
     seen = with_running_totals(ties, ["value"], {f"seen_{i}": f"ties_{i}" for i in indexes}, ["feature"])
     ranks = [F.col(f"seen_{i}") - (F.col(f"ties_{i}") - 1) / 2 for i in indexes]
     return seen.select("feature", "value", F.array(*ranks).alias("ranks"))
 
 
-def _replace_by_ranks(rows: DataFrame, features: Sequence[str], ranks: Lookup) -> DataFrame:
-    """Most features have few distinct values and join by broadcast. The others go first, while rows are narrow."""
-    lookups = {name: ranks.slice("feature", index) for index, name in enumerate(features)}
-    ranked = rows
-    for name in sorted(features, key=lambda name: lookups[name].fits_broadcast):
-        ranked = lookups[name].attach(ranked, "row", {"value": name, "ranks": f"{name}_ranks"}, like=rows)
-    return ranked.select(*[F.col(f"{name}_ranks").alias(name) for name in features])
+def _ranks_by_row(cells: DataFrame, features: Sequence[str], ranks: Lookup) -> DataFrame:
+    """The rows with ranks in place of values: one join and one regrouping, however many features there are."""
+    by_feature = F.map_from_entries(F.collect_list(F.struct("feature", "ranks"))).alias("ranks")
+    rows = ranks.attach(cells.drop("gaps"), "row").groupBy("row").agg(by_feature)
+    return rows.select(*[F.try_element_at("ranks", F.lit(index)).alias(name) for index, name in enumerate(features)])
 
 
 def spearman_tests(table: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
