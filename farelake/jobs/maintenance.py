@@ -37,13 +37,13 @@ class BookingTable:
 
     def merge(self, revisions: DataFrame) -> None:
         """Replace or insert whole records. Of the table, only ids and revision marks are read."""
-        batch = Lookup.of(latest_per_key(revisions, BOOKING_ID, REVISION_ORDER), [BOOKING_ID])
-        marks = self.tables.read("bookings", among=batch).select(
+        batch = materialize(latest_per_key(revisions, BOOKING_ID, REVISION_ORDER))
+        marks = self.tables.read("bookings", among=Lookup.of(batch.select(BOOKING_ID), [BOOKING_ID])).select(
             BOOKING_ID, F.struct(*REVISION_ORDER).alias("stored_mark"), F.col("status").alias("stored_status")
         )
         was_loaded = F.col("stored_status") != INSERTED
         winners = (
-            batch.table.join(marks, BOOKING_ID, "left")
+            batch.join(marks, BOOKING_ID, "left")
             .where(F.isnull("stored_mark.revision_id") | (F.struct(*REVISION_ORDER) > F.col("stored_mark")))
             .select(*RECORD_COLUMNS, *REVISION_ORDER, F.when(was_loaded, UPDATED).otherwise(INSERTED).alias("status"))
         )

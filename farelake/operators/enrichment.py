@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions import dates, trips
 from farelake.operators.holidays import LEAD_DAYS, with_holiday_flags
-from farelake.operators.lookups import Lookup
+from farelake.operators.lookups import SALTED_SHARES, Lookup
 
 CALENDAR_FEATURES = (
     "purchase_year",
@@ -56,9 +56,9 @@ def with_trip_features(rows: DataFrame) -> DataFrame:
     )
 
 
-def enrich(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+def enrich(rows: DataFrame, calendar: DataFrame, lead_days: int = LEAD_DAYS) -> DataFrame:
     """Add both the calendar and the trip features."""
-    return with_trip_features(with_calendar_features(rows, calendar))
+    return with_trip_features(with_calendar_features(rows, calendar, lead_days))
 
 
 def route_counts(train: DataFrame) -> DataFrame:
@@ -79,5 +79,12 @@ class RoutePopularity:
 
     def attach(self, rows: DataFrame, row_id: str = "source_row") -> DataFrame:
         """Add ``popularity``; a route that training never saw gets 0."""
-        joined = self.lookup.attach(rows, row_id)
+        is_shuffled_stream = rows.isStreaming and not self.lookup.fits_broadcast
+        joined = self.lookup.attach(rows, row_id, like=self._hot_routes() if is_shuffled_stream else None)
         return joined.select(*rows.columns, F.coalesce("popularity", F.lit(0)).alias("popularity"))
+
+    def _hot_routes(self) -> DataFrame:
+        """The popular routes, repeated in proportion to their sales: what a stream is expected to look like."""
+        total = self.counts.agg(F.sum("popularity")).first()[0] or 1
+        repeats = (F.col("popularity") / total * 2 * SALTED_SHARES).cast("int")
+        return self.counts.select(*ROUTE, F.explode(F.array_repeat("popularity", repeats)))
