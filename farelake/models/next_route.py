@@ -69,8 +69,12 @@ class RouteModel:
 
     @classmethod
     def fit(cls, train: DataFrame, cutoff: date | None, replay_days: int = REPLAY_DAYS) -> "RouteModel":
-        """Compare guesses made ``replay_days`` before the cutoff with what customers bought next."""
-        recent = F.datediff(F.lit(cutoff), "purchase_date") < replay_days
+        """Compare guesses made ``replay_days`` before the cutoff with what customers bought next.
+
+        A history shorter than twice that is replayed from its middle, so that there is something to guess from.
+        """
+        age = F.datediff(F.lit(cutoff), "purchase_date")
+        recent = age < min(replay_days, (train.agg(F.max(age)).first()[0] or 0) / 2)
         replay = candidate_routes(train.where(~recent)).join(first_routes(train.where(recent)), "customer")
         hit, usual_hit = F.col("guess") == F.col("actual_route"), F.col(USUAL) == F.col("actual_route")
         duels = (
