@@ -152,7 +152,7 @@ def roll_up(customer_facets: DataFrame, totals: Totals) -> DataFrame:
     )
 
 
-def with_value_features(customer_totals: DataFrame, cutoff: date | None) -> DataFrame:
+def with_value_features(customer_totals: DataFrame, cutoff: date | Column | None) -> DataFrame:
     """Derive the ``RFM_COLUMNS`` and ``TIMING_COLUMNS``, with recency measured from ``cutoff``."""
     gmv_total = F.coalesce("gmv_cents", F.lit(0.0)) / 100
     return customer_totals.withColumns(
@@ -199,7 +199,7 @@ def customer_loyalty(rows: DataFrame, cutoff: date | None) -> DataFrame:
     return with_value_features(by_customer, cutoff)
 
 
-def customer_features(rows: DataFrame, cutoff: date | None) -> DataFrame:
+def customer_features(rows: DataFrame, cutoff: date | Column | None) -> DataFrame:
     """All features per customer, from rows with calendar features, trip features and route popularity.
 
     Select what you need: Spark then computes only the totals behind those columns.

@@ -14,7 +14,7 @@ from farelake.functions.numeric import flag
 # A purchase up to this many days ahead of a holiday counts as a holiday purchase.
 LEAD_DAYS = 5
 
-# The years in which holidays are ranked and looked for, and the distance reported if none follows.
+# The years that the ready-made holiday reports cover, and the distance reported if no holiday follows.
 HISTORY_YEARS = range(2013, 2025)
 NO_HOLIDAY_DAYS = 999
 
@@ -70,8 +70,10 @@ def years_between(first: date | None, last: date | None) -> range:
     return range(first.year, last.year + 1) if first else range(0)
 
 
-def in_years(calendar: DataFrame, years: range) -> DataFrame:
-    """The holidays of some consecutive years."""
+def in_years(calendar: DataFrame, years: range | None) -> DataFrame:
+    """The holidays of some consecutive years, or all of them for None."""
+    if years is None:
+        return calendar
     return calendar.where(F.year("holiday_date").between(years.start, years.stop - 1))
 
 
@@ -96,9 +98,7 @@ def with_holiday_flags(rows: DataFrame, calendar: DataFrame, lead_days: int = LE
     )
 
 
-def with_next_holiday(
-    rows: DataFrame, calendar: DataFrame, day: str, years: range = HISTORY_YEARS
-) -> DataFrame:
+def with_next_holiday(rows: DataFrame, calendar: DataFrame, day: str, years: range | None = None) -> DataFrame:
     """Add the first holiday strictly after ``day``, and ``days_until`` it.
 
     The holidays of ``years`` reach every task as one sorted array, so the rows are not shuffled.
@@ -115,7 +115,7 @@ def with_next_holiday(
     )
 
 
-def days_to_next_holiday(calendar: DataFrame, day: date | None, years: range = HISTORY_YEARS) -> int:
+def days_to_next_holiday(calendar: DataFrame, day: date | None, years: range | None = None) -> int:
     """The days from one given day to the first holiday strictly after it."""
     ahead = in_years(calendar, years).where(F.col("holiday_date") > F.lit(day))
     nearest = ahead.orderBy("holiday_date").first()

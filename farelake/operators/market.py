@@ -131,7 +131,7 @@ def holiday_daily_sales(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     return sales_by(on_holidays, *keys).select(*keys, "gmv_total", "purchase_count", "tickets_total")
 
 
-def holiday_ranking(rows: DataFrame, calendar: DataFrame, years: range = holidays.HISTORY_YEARS) -> DataFrame:
+def holiday_ranking(rows: DataFrame, calendar: DataFrame, years: range | None = None) -> DataFrame:
     """Holidays ranked by mean revenue per occurrence with sales. Means are rounded half to even."""
 
     def mean_to_two_places(hundredths: Column) -> Column:

@@ -49,7 +49,7 @@ def top_customers(spark: SparkSession, data_dir: str, count: int = 20) -> DataFr
 def timing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season shares, last month and purchase rhythm of every customer, and the days to the next holiday."""
     history = load_history(spark, data_dir)
-    countdown = holidays.days_to_next_holiday(history.calendar, history.cutoff())
+    countdown = holidays.days_to_next_holiday(history.calendar, history.cutoff(), holidays.HISTORY_YEARS)
     return customers.customer_value(history.train, history.cutoff()).select(
         "customer", *customers.TIMING_COLUMNS, F.lit(countdown).alias("days_to_next_holiday")
     )

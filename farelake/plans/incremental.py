@@ -1,8 +1,11 @@
 """Keeping tables current as revisions and new purchases arrive, by batch merges and by streams."""
 
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.concurrency import run_together
+from farelake.jobs.live_lake import LiveLake
 from farelake.jobs.maintenance import BookingTable, CustomerTable
 from farelake.operators.cleaning import conform
 from farelake.operators.encoding import Labeller, fit_dictionaries
@@ -76,3 +79,14 @@ def stream_customer_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's value, rhythm and latest route, kept current while the feed streams in."""
     job = CustomerState(spark, scratch_folder(spark, "customer-stream"))
     return job.replay(read_table(spark, data_dir, "purchase_feed"))
+
+
+def lake_update_run(spark: SparkSession, data_dir: str, batches: int = MERGE_BATCHES) -> DataFrame:
+    """Monthly sales and new customers of a stored lake, after taking in the feed and the revisions batch by batch."""
+    lake = LiveLake(Layer.in_scratch(spark, "live-lake"), read_table(spark, data_dir, "holiday_calendar"))
+    lake.build(read_table(spark, data_dir, "purchases"))
+    feed, revisions = (read_table(spark, data_dir, name) for name in ("purchase_feed", "purchase_revisions"))
+    arrivals = arrival_batches(feed, "received_at", batches), arrival_batches(revisions, "revised_at", batches)
+    for delivered, revised in zip_longest(*arrivals):
+        lake.update(delivered or feed.limit(0), revised or revisions.limit(0))
+    return lake.monthly_summary()

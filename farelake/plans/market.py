@@ -10,6 +10,7 @@ from farelake.functions.numeric import percent, round_half_even
 from farelake.operators import holidays, market
 from farelake.operators.enrichment import ROUTE
 from farelake.operators.splitting import TRAIN
+from farelake.operators.prices import price_index
 from farelake.plans.inputs import load_history, stored_train_split
 from farelake.sources.scratch import materialize
 from farelake.sources.tables import read_table
@@ -81,7 +82,8 @@ def same_carrier_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_holiday(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first holiday after each cutoff date, and the days until it."""
     cutoffs = read_table(spark, data_dir, "cutoff_dates").select("cutoff_id", "cutoff_date")
-    return holidays.with_next_holiday(cutoffs, read_table(spark, data_dir, "holiday_calendar"), "cutoff_date")
+    calendar = read_table(spark, data_dir, "holiday_calendar")
+    return holidays.with_next_holiday(cutoffs, calendar, "cutoff_date", holidays.HISTORY_YEARS)
 
 
 def holiday_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +95,7 @@ def holiday_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def holiday_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holidays of the given calendar, ranked by mean revenue per occurrence."""
     history = load_history(spark, data_dir)
-    return market.holiday_ranking(history.train, history.calendar)
+    return market.holiday_ranking(history.train, history.calendar, holidays.HISTORY_YEARS)
 
 
 def statutory_holiday_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +109,8 @@ def holiday_lead_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """How sales build up over the five days before each holiday."""
     history = load_history(spark, data_dir)
     return market.holiday_lead_sales(history.train, history.holidays)
+
+
+def fare_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly fare inflation on the same routes and carriers, beside the plain price per ticket."""
+    return price_index(load_history(spark, data_dir).train)

@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 from farelake.concurrency import run_together
 from farelake.jobs import repurchase as jobs
+from farelake.jobs.ablation import ablate_features
+from farelake.jobs.recommendations import build_recommendations
 from farelake.jobs.silver import read_split, store_splits
+from farelake.jobs.snapshots import build_snapshots
 from farelake.models import classifiers, next_route, tuning
 from farelake.models.repurchase import MODEL_FEATURES, Campaign, RepurchaseData, RepurchaseModel
-from farelake.operators import metrics, repurchase
+from farelake.operators import metrics, repurchase, retention
 from farelake.operators.cleaning import clean
 from farelake.operators.customers import customer_value
 from farelake.operators.history import PurchaseHistory
+from farelake.operators.holidays import HISTORY_YEARS
 from farelake.operators.repurchase import HORIZON_DAYS
 from farelake.operators.splitting import TEST, TRAIN, VAL
 from farelake.plans.inputs import load_history, scratch_segments
@@ -72,7 +76,8 @@ def repurchase_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda: store_splits(history.rows, history.calendar, history.split, splits),
         )
     with Layer.in_scratch(spark, "repurchase").publish() as out:
-        jobs.build_dataset(segments, read_split(splits, TRAIN), read_split(splits, VAL), history.calendar, out)
+        train, val = read_split(splits, TRAIN), read_split(splits, VAL)
+        jobs.build_dataset(segments, train, val, history.calendar, out, holiday_years=HISTORY_YEARS)
     return out.read("dataset")
 
 
@@ -138,3 +143,36 @@ def next_route_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     actual = next_route.first_routes(history.rows_after(TRAIN))
     predicted = next_route.RouteModel.fit(history.train, history.cutoff()).predict(history.train)
     return actual.join(predicted, "customer").withColumn("is_hit", F.col("predicted_route") == F.col("actual_route"))
+
+
+def route_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five routes that each train customer has not travelled, and whether they bought them later."""
+    history = load_history(spark, data_dir)
+    with Layer.in_scratch(spark, "recommendations").publish() as out:
+        build_recommendations(history.train, history.rows.where(~history.split.through(TRAIN)), out)
+    return out.read("recommendations")
+
+
+def customer_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's model features as known at each of the given cutoffs, with the label that followed."""
+    history = load_history(spark, data_dir)
+    with Layer.in_scratch(spark, "snapshots").publish() as out:
+        build_snapshots(history.rows, read_table(spark, data_dir, "cutoff_dates"), history.calendar, out)
+    stored = out.read("snapshots")
+    return stored.select("cutoff_id", *stored.drop("cutoff_id").columns)
+
+
+def repurchase_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out repurchase scores without each group of features, and the average precision that this costs."""
+    dataset = classifiers.with_stratified_folds(repurchase_dataset(spark, data_dir), ["customer"])
+    with Layer.in_scratch(spark, "ablation").publish() as out:
+        ablate_features(out.write("dataset", dataset), out, fold_column="fold")
+    scored = out.read("predictions").join(F.broadcast(out.read("summary")), "left_out")
+    measures = ("feature_count", "probability", "average_precision", "average_precision_drop")
+    return scored.select("left_out", "customer", "fold", "target", *measures)
+
+
+def second_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of new customers who have bought again after each number of days, by when they first bought."""
+    history = load_history(spark, data_dir)
+    return retention.second_purchase_curve(history.train, history.holidays, history.cutoff())

@@ -14,6 +14,7 @@ NEED_EXAMPLES = {
     "repurchase_feature_attribution",
     "repurchase_campaign_scores",
     "campaign_value_tradeoff",
+    "repurchase_feature_ablation",
 }
 FIXED_LENGTHS = {
     "all_layers_run": 9,

@@ -3,13 +3,14 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import MinMaxScaler
 
 from farelake.jobs import repurchase as jobs
 from farelake.models import classifiers, tuning
 from farelake.models.next_route import RouteModel
-from farelake.models.repurchase import MODEL_FEATURES, Campaign, RepurchaseData
+from farelake.models.repurchase import MODEL_FEATURES, Campaign, RepurchaseData, model_features
 from farelake.operators.cleaning import clean
 from farelake.operators.customers import CLUSTER_FEATURES
 from farelake.operators.profiling import MissingValuesError
@@ -103,13 +104,21 @@ def test_the_search_holds_everyone_out_once_and_beats_recency(spark, log_dir, da
     assert search.mean_average_precision.max() > average_precision(training.target, -training.recency_days_log)
 
 
-@pytest.mark.parametrize("balanced", [False, True])
-def test_shared_passes_score_the_folds_like_separate_mllib_fits(data, balanced):
-    shared = classifiers.LogisticStrategy(balanced)
-    strategies = {"shared": shared, "separate": classifiers.Strategy(shared.estimator, balanced)}
-    searches = tuning.random_search(data.training, MODEL_FEATURES, strategies, {"regParam": [1e-4, 0.1]})
-    together, apart = ([trial.folds for trial in search.trials] for search in searches.values())
-    np.testing.assert_allclose(together, apart, rtol=1e-4)
+def test_folds_are_stratified_unless_given_and_a_pipeline_is_a_strategy(spark):
+    rows = [(number, float(number), int(number >= 84), 7 + number % 2) for number in range(90)]
+    dataset = literal_table(spark, rows, "customer int, signal double, target int, region int")
+    stages = [MinMaxScaler(inputCol="features", outputCol="ranged"), DecisionTreeClassifier(featuresCol="ranged")]
+    strategies = {"tree": classifiers.Strategy(Pipeline(stages=stages))}
+    for fold_column, sizes in {None: [(30, 2)] * 3, "region": [(45, 3)] * 2}.items():
+        (search,) = tuning.random_search(
+            dataset, ["signal"], strategies, {"maxBins": [128]}, fold_column=fold_column
+        ).values()
+        assert [fold[:2] for fold in search.best.folds] == sizes
+        assert classifiers.score(search.model, dataset).where("predicted != target").isEmpty()
+
+
+def test_excluded_features_may_be_absent():
+    assert set(MODEL_FEATURES) - set(model_features(["loyalty", "unknown"])) == {"loyalty"}
 
 
 def test_any_mllib_classifier_can_be_tuned_and_finds_a_planted_signal(spark):
