@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.concurrency import partitions_for
-from farelake.sources.scratch import materialize
+from farelake.sources.scratch import materialize, store
 
 _FEWEST_LINKS_PER_TASK, _MOST_LINKS_PER_TASK = 100_000, 2_000_000
 
@@ -41,7 +41,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     combined on the map side when it is hooked, and all joins are between stored tables, so that adaptive
     execution splits its rows over tasks. Repeated links, self-links and links to null are ignored.
     """
-    links = materialize(_undirected(links))
+    # A checkpoint would keep the size estimate of its plan. Joins multiply those, so their digits would grow fivefold
+    # with each pass until the planner ran out of memory. A written table has its true size.
+    links = store(_undirected(links), "links")
     passes, most_tasks = [], 1
     for seed in count():
         remaining = links.count()
@@ -51,7 +53,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links, most_tasks = links.coalesce(tasks), max(most_tasks, tasks)
         hooked = materialize(_hook(links, seed).coalesce(tasks))
         roots = materialize(with_root(hooked, "root", hooked).coalesce(tasks))
-        links = materialize(_undirected(with_root(with_root(links, "a", roots), "b", roots)).coalesce(tasks))
+        links = store(_undirected(with_root(with_root(links, "a", roots), "b", roots)).coalesce(tasks), "links")
         passes.append(roots)
     if not passes:
         return links.toDF("node", "root")
