@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farelake.models import kmeans
 from farelake.models.points import cached_points, with_nearest_centre
 from farelake.models.scaling import Scaler, fit_scaler
-from farelake.models.silhouette import cluster_silhouettes
+from farelake.models.silhouette import MAX_ERROR, cluster_silhouettes
 from farelake.operators.customers import CLUSTER_FEATURES
 from farelake.sources.layers import Version
 from farelake.sources.tables import literal_table
@@ -77,13 +77,15 @@ def name_clusters(means: np.ndarray, features: Sequence[str]) -> list[str]:
     return [names[cluster] for cluster in range(len(means))]
 
 
-def sweep_cluster_counts(customers: DataFrame, ks: Iterable[int] = SWEEP_KS, seed: int = kmeans.SEED) -> DataFrame:
+def sweep_cluster_counts(
+    customers: DataFrame, ks: Iterable[int] = SWEEP_KS, seed: int = kmeans.SEED, max_error: float = MAX_ERROR
+) -> DataFrame:
     """Inertia, silhouette and extreme cluster sizes for each k below the number of distinct customers."""
     scaler = fit_scaler(customers, CLUSTER_FEATURES)
     with cached_points(customers, "customer", scaler) as points:
         noise = scaler.row_count * kmeans.SAME_POINT**2
         fits = {k: fit for k, fit in kmeans.fit_kmeans(points, ks, seed).items() if fit.inertia > noise}
-        scores = cluster_silhouettes(points, [fit.centres for fit in fits.values()], seed)
+        scores = cluster_silhouettes(points, [fit.centres for fit in fits.values()], seed, max_error)
     rows = [
         (k, scaler.row_count, fit.inertia, np.average(means, weights=sizes), int(sizes.min()), int(sizes.max()))
         for (k, fit), (sizes, means) in zip(fits.items(), scores, strict=True)
@@ -148,13 +150,13 @@ class SeededSegments:
         nearest = with_nearest_centre(started, self.scaler.coordinates(), np.array(list(self.centres.values())))
         return nearest.withColumn("cluster", F.get(F.lit(list(self.centres)).cast("array<int>"), "cluster"))
 
-    def silhouettes(self, customers: DataFrame) -> DataFrame:
+    def silhouettes(self, customers: DataFrame, max_error: float = MAX_ERROR) -> DataFrame:
         """Size and mean silhouette of each cluster of the fitted customers; null with one cluster only."""
         centre_sets = [np.array(list(self.centres.values()))] if self.centres else []
         with cached_points(customers, "customer", self.scaler) as points:
             rows = [
                 (cluster, int(size), None if np.isnan(mean) else mean)
-                for sizes, means in cluster_silhouettes(points, centre_sets)
+                for sizes, means in cluster_silhouettes(points, centre_sets, max_error=max_error)
                 for cluster, size, mean in zip(self.centres, sizes, means, strict=True)
                 if size
             ]

@@ -1,13 +1,15 @@
-"""Silhouettes by plain Euclidean distance, in two linear passes.
+"""Silhouettes by plain Euclidean distance, in a few linear passes.
 
 The definition needs the distance between every two customers, and MLlib's evaluator avoids that only
-by squaring distances, which gives another number. Here each cluster is cut into several hundred small
-cells around shared landmarks. The first pass measures every cell, and the second scores every customer
-against the cells instead of their members. Cells are small next to clusters, so the result is off by a
-few thousandths, and it is exact when there are no more customers than landmarks.
+by squaring distances, which gives another number. Here each cluster is cut into small cells around
+shared landmarks. One pass measures every cell, and the next scores every customer against the cells
+instead of their members. Cells are then split, at landmarks drawn from all customers, until doing so
+no longer moves any silhouette by a notable part of the allowed error.
 """
 
+import warnings
 from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
 
@@ -15,22 +17,50 @@ from farelake.models import geometry
 from farelake.models.kmeans import SEED, spread_out
 from farelake.models.points import Points
 
-LANDMARKS = 600
-LANDMARK_CANDIDATES = 3000
+MAX_ERROR = 0.02
+FIRST_LANDMARKS, MAX_LANDMARKS = 300, 10_000
+
+Silhouettes = list[tuple[np.ndarray, np.ndarray]]
+
+_CANDIDATES_PER_LANDMARK = 10
 
 
 def cluster_silhouettes(
-    points: Points, centre_sets: Sequence[np.ndarray], seed: int = SEED
-) -> list[tuple[np.ndarray, np.ndarray]]:
+    points: Points,
+    centre_sets: Sequence[np.ndarray],
+    seed: int = SEED,
+    max_error: float = MAX_ERROR,
+    max_landmarks: int = MAX_LANDMARKS,
+) -> Silhouettes:
     """For each set of centres: the size and the mean silhouette of each cluster.
 
+    The landmarks are about doubled until that changes no silhouette by more than half of ``max_error``, which
+    estimates the error, or until every customer is one, which is exact. It warns if ``max_landmarks`` comes first.
     A lone member scores 0. With only one cluster the silhouette is NaN.
     """
     if not centre_sets:
         return []
-    landmarks = spread_out(*points.coreset(LANDMARK_CANDIDATES, seed), LANDMARKS, np.random.default_rng(seed))
-    cell_sets = _sum_cells(points, centre_sets, landmarks)
+    candidates = points.coreset(FIRST_LANDMARKS * _CANDIDATES_PER_LANDMARK, seed)
+    landmarks, coarser = spread_out(*candidates, FIRST_LANDMARKS, np.random.default_rng(seed)), None
+    for draw in count(seed + 1):
+        cell_sets, scatter = _sum_cells(points, centre_sets, landmarks)
+        scores = _score(points, centre_sets, landmarks, cell_sets)
+        if scatter == 0 or (coarser and _largest_change(coarser, scores) <= max_error / 2):
+            return scores
+        if len(landmarks) >= max_landmarks:
+            warnings.warn(f"Silhouettes did not settle with {len(landmarks)} landmarks", RuntimeWarning, stacklevel=2)
+            return scores
+        more = points.draw_far_from(landmarks, scatter / len(landmarks), draw)
+        landmarks, coarser = np.vstack([landmarks, more]), scores
+
+
+def _largest_change(before: Silhouettes, after: Silhouettes) -> float:
+    return max(np.nan_to_num(np.abs(new - old)).max() for (_, old), (_, new) in zip(before, after, strict=True))
 
+
+def _score(
+    points: Points, centre_sets: Sequence[np.ndarray], landmarks: np.ndarray, cell_sets: Sequence[np.ndarray]
+) -> Silhouettes:
     def score_sums(batch: np.ndarray) -> list[np.ndarray]:
         landmark, sums = geometry.nearest(batch, landmarks), []
         for centres, cells in zip(centre_sets, cell_sets, strict=True):
@@ -44,15 +74,22 @@ def cluster_silhouettes(
     return [(part[:, 0], part[:, 1] / np.maximum(part[:, 0], 1)) for part in parts]
 
 
-def _sum_cells(points: Points, centre_sets: Sequence[np.ndarray], landmarks: np.ndarray) -> list[np.ndarray]:
-    """Per set of centres, by cluster and nearest landmark: the summed moments and distances to it."""
-    width, stride = points.dimension + 3, len(landmarks)
+def _sum_cells(
+    points: Points, centre_sets: Sequence[np.ndarray], landmarks: np.ndarray
+) -> tuple[list[np.ndarray], float]:
+    """Per set of centres, by cluster and nearest landmark: the summed moments and distances to it.
+
+    Also the squared distances of all points to their landmarks, summed.
+    """
+    width, stride = points.dimension + 4, len(landmarks)
     cell_counts = [len(centres) * stride for centres in centre_sets]
 
     def cell_sums(batch: np.ndarray) -> list[np.ndarray]:
         landmark = geometry.nearest(batch, landmarks)
-        columns = np.column_stack([geometry.moment_columns(batch), np.linalg.norm(batch - landmarks[landmark], axis=1)])
+        squares = geometry.squared_lengths(batch - landmarks[landmark])
+        columns = np.column_stack([geometry.moment_columns(batch), np.sqrt(squares), squares])
         cells = [geometry.nearest(batch, centres) * stride + landmark for centres in centre_sets]
-        return [geometry.sum_by(cell, columns, count) for cell, count in zip(cells, cell_counts, strict=True)]
+        return [geometry.sum_by(cell, columns, size) for cell, size in zip(cells, cell_counts, strict=True)]
 
-    return [part.reshape(-1, stride, width) for part in points.sum_over(cell_sums, cell_counts, width)]
+    parts = [part.reshape(-1, stride, width) for part in points.sum_over(cell_sums, cell_counts, width)]
+    return [part[:, :, :-1] for part in parts], float(parts[0][:, :, -1].sum())
