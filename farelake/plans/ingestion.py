@@ -1,5 +1,7 @@
 """Ingesting the CSV export and checking the raw purchases."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.jobs.bronze import build_bronze, read_purchases
@@ -11,27 +13,27 @@ from farelake.sources.scratch import scratch_folder
 from farelake.sources.tables import read_table, table_path
 
 
-def _export_files(spark: SparkSession, data_dir: str) -> str:
+def _export_files(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
     folder = scratch_folder(spark, "export")
-    csv_export.write_numbered_files(read_table(spark, data_dir, "export_lines"), folder)
-    return folder
+    return folder, csv_export.write_csv_files(read_table(spark, data_dir, "export_lines"), folder)
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the bronze job on the export's CSV files and return the stored purchases."""
     with Layer.in_scratch(spark, "bronze").publish() as bronze:
-        build_bronze(csv_export.read_numbered_files(spark, _export_files(spark, data_dir)), bronze)
+        build_bronze(csv_export.read_with_origins(spark, *_export_files(spark, data_dir)), bronze)
     return read_purchases(bronze)
 
 
 def all_layers_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every layer from the CSV export to the segments, and return the size of each stored output."""
+    folder, origins = _export_files(spark, data_dir)
     lake = Lake(
         spark,
         root=scratch_folder(spark, "lake"),
-        export_path=_export_files(spark, data_dir),
+        export_path=folder,
         calendar_path=table_path(data_dir, "holiday_calendar"),
-        read_lines=csv_export.read_numbered_files,
+        read_lines=partial(csv_export.read_with_origins, origins=origins),
     )
     lake.run()
     return lake.summary()

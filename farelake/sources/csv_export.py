@@ -4,11 +4,11 @@ Files are read as numbered lines first and parsed second. Spark's CSV reader alo
 broken quoting and lose the position of a row, which first-seen codes and the quarantine need.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.lookups import Lookup
-from farelake.operators.ordering import with_running_totals
+from farelake.operators.ordering import with_position, with_running_totals
 from farelake.sources.schemas import AMOUNT, RECORD_COLUMNS, SCHEMAS, TICKET_COUNT
 from farelake.sources.scratch import materialize
 
@@ -20,6 +20,9 @@ EMPTY, HEADER, BAD_SHAPE, BAD_NUMBER, ACCEPTED = VERDICTS = (
     "accepted",
 )
 
+LINES_PER_FILE = 500_000
+
+_BYTE_ORDER_MARK = "\ufeff"
 # Possessive quantifiers keep the match linear and off the stack, however long a field is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _FIELDS = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -31,15 +34,16 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """The lines of plain CSV files as ``(line_id, file_name, line_text)``.
 
     Lines are numbered from 1 through the files in path order. Large files are read in parallel
-    pieces, and each piece is offset by the number of lines in the pieces before it.
+    pieces, and each piece is offset by the number of lines in the pieces before it. A line ends with a
+    line feed, with or without a carriage return before it; any other carriage return is text.
     """
-    piece = ["file_name", "piece_start"]
+    piece, line = ["file_name", "piece_start"], F.col("value")
     lines = materialize(
-        spark.read.text(path).select(
+        spark.read.text(path, lineSep="\n").select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("piece_start"),
             F.monotonically_increasing_id().alias("read_id"),
-            F.col("value").alias("line_text"),
+            F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
         )
     )
     pieces = lines.groupBy(*piece).agg(F.count("*").alias("line_count"), F.max("read_id").alias("last_id"))
@@ -50,20 +54,25 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select((F.col("read_id") + F.col("offset")).alias("line_id"), "file_name", "line_text")
 
 
-def write_numbered_files(lines: DataFrame, path: str) -> None:
-    """Lay a table of lines out as CSV files, each line behind its id and the name of its source file."""
-    fields = F.concat_ws(",", "line_id", F.url_encode("file_name"), "line_text")
-    lines.select(fields).write.text(path, lineSep="\n")
-
+def write_csv_files(lines: DataFrame, path: str, lines_per_file: int = LINES_PER_FILE) -> DataFrame:
+    """Lay a table of lines out as the plain CSV files that it came from, long ones in several parts.
 
-def read_numbered_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of files from ``write_numbered_files``. They carry their ids, so nothing is shuffled."""
-    parts = F.split("value", ",", 3)
-    return spark.read.text(path, lineSep="\n").select(
-        parts[0].cast("bigint").alias("line_id"),
-        F.url_decode(parts[1]).alias("file_name"),
-        parts[2].alias("line_text"),
-    )
+    Lines are written unchanged. Their ids and file names are returned, for ``read_with_origins``.
+    """
+    placed = with_position(lines, ["file_name", "line_id"]).withColumn("line_number", F.col("position") + 1)
+    first_line = F.min("line_number").over(Window.partitionBy("file_name", F.expr(f"position div {lines_per_file}")))
+    # A reader drops one byte order mark from the start of a file, so each file gets one that is not part of a line.
+    text = F.concat(F.when(F.col("line_number") == first_line, _BYTE_ORDER_MARK).otherwise(""), "line_text")
+    parts = placed.select(F.format_string("%019d", first_line).alias("part"), "line_number", text.alias("text"))
+    in_order = parts.sortWithinPartitions("part", "line_number").drop("line_number")
+    in_order.write.partitionBy("part").text(path, lineSep="\r\n")
+    return placed.select("line_number", "line_id", "file_name")
+
+
+def read_with_origins(spark: SparkSession, path: str, origins: DataFrame) -> DataFrame:
+    """The lines of files from ``write_csv_files``, under the ids and file names that it returned."""
+    lines = read_csv_files(spark, path).select(F.col("line_id").alias("line_number"), "line_text")
+    return lines.join(origins, "line_number").select(*SCHEMAS["export_lines"].names)
 
 
 def _split_fields(text: Column) -> Column:

@@ -61,10 +61,20 @@ def test_a_huge_quoted_field_is_kept_whole(spark):
     assert parsed.select(*csv_export.record_columns()).first().time_purchase == dump
 
 
-def test_numbered_files_give_back_the_same_lines(spark, tmp_path):
-    original = [(-3, "a,b/ç.csv", ""), (9, "", "x\ry,"), (11, "a+b%20", "﻿1,2")]
-    csv_export.write_numbered_files(table(spark, "export_lines", original), str(tmp_path / "export"))
-    assert rows_of(csv_export.read_numbered_files(spark, str(tmp_path / "export"))) == original
+def test_written_files_give_back_the_same_lines(spark, tmp_path):
+    original = [(-3, "a,b/ç.csv", ""), (9, "", "x\ry,"), (10, "", "z\r"), (11, "a+b%20", "\ufeff1,2")]
+    origins = csv_export.write_csv_files(table(spark, "export_lines", original), str(tmp_path / "export"))
+    assert rows_of(csv_export.read_with_origins(spark, str(tmp_path / "export"), origins)) == original
+
+
+def test_each_written_file_holds_the_unchanged_lines_of_one_source_and_long_ones_are_cut(spark, tmp_path):
+    original = [(3 * number, "long.csv", f'{number},"x"') for number in range(12)] + [(4, "short.csv", HEADER)]
+    folder = tmp_path / "export"
+    origins = csv_export.write_csv_files(table(spark, "export_lines", original[::-1]), str(folder), lines_per_file=5)
+    written = [part.read_text(encoding="utf-8-sig").splitlines() for part in sorted(folder.glob("*/part-*"))]
+    texts = [text for _, _, text in original]
+    assert written == [texts[:5], texts[5:10], texts[10:12], [HEADER]]
+    assert rows_of(csv_export.read_with_origins(spark, str(folder), origins)) == sorted(original)
 
 
 def test_plain_files_are_numbered_in_order_even_when_read_in_pieces(spark, tmp_path):
