@@ -55,13 +55,8 @@ class Similarity:
         return F.xxhash64(F.substring(wide, start, WIDE_BYTES * self.shingle_chars))
 
     def shingle_set(self, line: str) -> Column:
-        """All distinct shingles of a line."""
-
-        def shingles(wide: Column) -> Column:
-            starts = F.sequence(F.lit(1), self.last_start(wide), F.lit(WIDE_BYTES))
-            return F.transform(starts, lambda start: self.shingle(wide, start))
-
-        return F.array_distinct(let(widen(F.col(line)), shingles))
+        """All distinct shingles of a line, as text. A look-ahead at each code point lets the matches overlap."""
+        return F.array_distinct(F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{self.shingle_chars}}}|\A.+)).")))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -128,10 +123,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     both = salted_join(with_a, texts.toDF("b", "line_b"), ["b"], "a", like=pairs)
     sets = [similarity.shingle_set(f"line_{side}").alias(f"set_{side}") for side in "ab"]
     sizes = F.struct(
-        F.size(F.array_intersect("set_a", "set_b")).alias("common"), (F.size("set_a") + F.size("set_b")).alias("total")
+        F.size(F.array_union("set_a", "set_b")).alias("either"), (F.size("set_a") + F.size("set_b")).alias("total")
     )
     measured = with_fields(both.select("a", "b", *sets), sizes)
-    return measured.where(F.col("common") / (F.col("total") - F.col("common")) >= similarity.threshold).select("a", "b")
+    return measured.where(F.expr("(total - either) / either") >= similarity.threshold).select("a", "b")
 
 
 def _bitmaps(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -139,7 +134,8 @@ def _bitmaps(texts: DataFrame, similarity: Similarity) -> DataFrame:
     shingle = F.col("shingle")
     word, bit = F.pmod(F.shiftright(shingle, 6), F.lit(_BITMAP_WORDS)), F.expr("shiftleft(1L, int(shingle & 63))")
     words = [F.bit_xor(F.when(word == index, bit).otherwise(0)) for index in range(_BITMAP_WORDS)]
-    shingles = texts.select("node", F.explode(similarity.shingle_set("line")).alias("shingle"))
+    shingles = texts.select("node", F.explode(similarity.shingle_set("line")).alias("text"))
+    shingles = shingles.select("node", F.xxhash64("text").alias("shingle"))
     return shingles.groupBy("node").agg(F.count("*").alias("shingles"), F.array(*words).alias("bitmap"))
 
 
