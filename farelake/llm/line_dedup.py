@@ -100,7 +100,7 @@ def _shared_buckets(distinct: DataFrame) -> DataFrame:
     shared = Lookup.of(sizes, ["bucket"]).attach(members, "node").where("size IS NOT NULL")
     shared = materialize(shared.withColumn("centrality", F.sum("size").over(Window.partitionBy("node"))))
     centres = shared.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).node.alias("centre"))
-    return materialize(salted_join(shared, centres, ["bucket"], "node").drop("centrality"))
+    return materialize(Lookup.of(centres, ["bucket"]).attach(shared, "node").drop("centrality"))
 
 
 def _member_lines(docs: DataFrame, members: DataFrame) -> DataFrame:
@@ -145,7 +145,7 @@ def _unsettled_pairs(members: DataFrame, roots: DataFrame, texts: DataFrame, sim
     rooted = with_root(with_root(rooted.withColumn("root", F.col("node")), "root", roots), "centre", roots)
     rooted = materialize(rooted.withColumn("is_stray", F.col("root") != F.col("centre")))
     strays = rooted.where("is_stray").groupBy("bucket").agg(F.count("*").alias("strays"))
-    unsettled = materialize(salted_join(rooted, strays, ["bucket"], "node").where("strays IS NOT NULL"))
+    unsettled = materialize(Lookup.of(strays, ["bucket"]).attach(rooted, "node").where("strays IS NOT NULL"))
     bitmaps = _bitmaps(texts.join(unsettled, "node", "left_semi"), similarity)
     sketched = materialize(unsettled.join(bitmaps, "node"))
 
@@ -185,11 +185,11 @@ def _redundant_lines(docs: DataFrame, similarity: Similarity) -> DataFrame:
     signed = Lookup.of(copied.where("copies > 1").drop("copies"), _CONTENT).attach(signed, "node")
     original = F.coalesce("original", "node")
     roots = _near_copy_roots(docs, signed.where(original == F.col("node")), similarity)
-    rooted = salted_join(signed.select(*_PLACE, "original", original.alias("node")), roots, ["node"], "id")
+    rooted = Lookup.of(roots, ["node"]).attach(signed.select(*_PLACE, "original", original.alias("node")), "id")
     grouped = rooted.select(F.struct(*_PLACE).alias("place"), F.coalesce("root", "original").alias("group"))
     grouped = materialize(grouped.where("group IS NOT NULL"))
     firsts = grouped.groupBy("group").agg(F.min("place").alias("first"))
-    return salted_join(grouped, firsts, ["group"], "place").where("place != first").select("place.*")
+    return Lookup.of(firsts, ["group"]).attach(grouped, "place").where("place != first").select("place.*")
 
 
 def mark_duplicate_lines(
