@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from farelake.jobs.lake import CORE_LAYERS, UPSTREAM, Lake
+from farelake.operators.holidays import LEAD_DAYS
 from farelake.plans.catalog import all_queries
 from farelake.session import build_session
 from farelake.streaming.aggregate_jobs import CleaningAudit, CustomerState, DailySales
@@ -32,6 +33,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--layers", nargs="+", choices=list(UPSTREAM), default=CORE_LAYERS)
     build.add_argument("--test-size", type=int, help="rows in the test split; by default a fifth")
     build.add_argument("--val-size", type=int, help="rows in the val split; by default a tenth")
+    build.add_argument("--lead-days", type=int, default=LEAD_DAYS, help="days before a holiday that count towards it")
     build.add_argument("--force", action="store_true", help="build finished layers again too")
 
     query = commands.add_parser("query", help="run a ready-made query on a folder of input tables")
@@ -50,7 +52,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
-    lake = Lake(spark, options.lake, options.export, options.calendar, options.test_size, options.val_size)
+    lake = Lake(
+        spark, options.lake, options.export, options.calendar, options.test_size, options.val_size, options.lead_days
+    )
     built = lake.run(options.layers, options.force)
     for name in options.layers:
         print(f"{name:<12}{'built' if name in built else 'kept':<7}{lake.current(name).path('')}")

@@ -10,6 +10,7 @@ from farelake.concurrency import run_together
 from farelake.models.segments import fit_segmenter
 from farelake.operators import collinearity, correlations, curves, customers, distributions, market, profiling
 from farelake.operators.enrichment import RoutePopularity, route_counts
+from farelake.operators.holidays import LEAD_DAYS
 from farelake.sources.layers import Version
 from farelake.sources.scratch import materialize
 
@@ -34,7 +35,7 @@ CUSTOMER_COLUMNS = (
 )
 
 
-def build_market_reports(train: DataFrame, calendar: DataFrame, out: Version) -> None:
+def build_market_reports(train: DataFrame, calendar: DataFrame, out: Version, lead_days: int = LEAD_DAYS) -> None:
     """Store the sales reports of enriched purchases, one table each."""
     _store_all(
         out,
@@ -43,7 +44,7 @@ def build_market_reports(train: DataFrame, calendar: DataFrame, out: Version) ->
         route_pareto=lambda: market.route_pareto(train),
         carrier_return_retention=lambda: market.carrier_return_retention(train),
         holiday_ranking=lambda: market.holiday_ranking(train, calendar),
-        holiday_lead_sales=lambda: market.holiday_lead_sales(train, calendar),
+        holiday_lead_sales=lambda: market.holiday_lead_sales(train, calendar, lead_days),
     )
 
 

@@ -53,6 +53,7 @@ class Lake:
     """An output folder and what it is built from.
 
     ``calendar_path`` names a Parquet table of holidays; without it, Brazil's statutory ones apply.
+    A purchase up to ``lead_days`` before a holiday counts as a holiday purchase.
     ``read_lines`` turns the files at ``export_path`` into numbered lines.
     """
 
@@ -62,6 +63,7 @@ class Lake:
     calendar_path: str | None = None
     test_size: int | None = None
     val_size: int | None = None
+    lead_days: int = holidays.LEAD_DAYS
     read_lines: Callable[[SparkSession, str], DataFrame] = read_csv_files
 
     def layer(self, name: str) -> Layer:
@@ -81,7 +83,7 @@ class Lake:
     def history(self) -> PurchaseHistory:
         """The bronze purchases, for work that keeps the hashes."""
         bronze = read_purchases(self.current("bronze"))
-        return PurchaseHistory(bronze, self.calendar(), self.test_size, self.val_size)
+        return PurchaseHistory(bronze, self.calendar(), self.test_size, self.val_size, self.lead_days)
 
     def run(self, layers: Sequence[str] = CORE_LAYERS, force: bool = False) -> list[str]:
         """Build those of the layers that are missing or stale, or all if ``force``. Returns their names."""
@@ -105,6 +107,7 @@ class Lake:
             inputs["export"] = files.fingerprint(self.spark, self.export_path)
         if name in _USE_CALENDAR:
             inputs["calendar"] = self.calendar_path and files.fingerprint(self.spark, self.calendar_path)
+            inputs["lead_days"] = self.lead_days
         if name in _USE_SPLIT_SIZES:
             inputs["split_sizes"] = [self.test_size, self.val_size]
         return inputs
@@ -115,9 +118,9 @@ class Lake:
                 build_bronze(self.read_lines(self.spark, self.export_path), out)
             case "silver":
                 bronze = read_purchases(self.current("bronze"))
-                build_silver(bronze, self.calendar(), out, self.test_size, self.val_size)
+                build_silver(bronze, self.calendar(), out, self.test_size, self.val_size, self.lead_days)
             case "reports":
-                gold.build_market_reports(self._split(TRAIN), self.calendar(), out)
+                gold.build_market_reports(self._split(TRAIN), self.calendar(), out, self.lead_days)
             case "customers":
                 gold.build_customer_tables(self._split(TRAIN), out)
             case "diagnostics":

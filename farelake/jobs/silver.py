@@ -35,12 +35,13 @@ def build_silver(
     out: Version,
     test_size: int | None = None,
     val_size: int | None = None,
+    lead_days: int = holidays.LEAD_DAYS,
 ) -> None:
     """Store ``purchases`` by split, with ``dictionaries``, ``customer_codes``, ``rejected`` rows and reports."""
     require_schema(bronze, SCHEMAS["purchases"])
     run_together(
         out.spark,
-        lambda: store_labelled_purchases(PurchaseHistory(bronze, calendar, test_size, val_size), out),
+        lambda: store_labelled_purchases(PurchaseHistory(bronze, calendar, test_size, val_size, lead_days), out),
         lambda: out.report("bookings", profiling.key_uniqueness(bronze, BOOKING_ID)),
         lambda: out.report("cleaning", store_rejected(bronze, out)),
     )
@@ -60,7 +61,7 @@ def store_labelled_purchases(history: PurchaseHistory, out: Version) -> None:
     )
     rows = cleaning.clean(bronze, keep=("source_row", "fk_contact", "time_purchase"))
     labelled = customers.label(trips.label(rows, "source_row"), "source_row", like=bronze)
-    store_splits(labelled, history.calendar, split, out)
+    store_splits(labelled, history.calendar, split, out, history.lead_days)
 
 
 def store_dictionaries(bronze: DataFrame, out: Version) -> DataFrame:
@@ -79,12 +80,14 @@ def store_rejected(bronze: DataFrame, out: Version) -> DataFrame:
     return cleaning.audit(out.write("rejected", cleaning.rejected(bronze)), bronze.count())
 
 
-def store_splits(rows: DataFrame, calendar: DataFrame, split: TemporalSplit, out: Version) -> None:
+def store_splits(
+    rows: DataFrame, calendar: DataFrame, split: TemporalSplit, out: Version, lead_days: int = holidays.LEAD_DAYS
+) -> None:
     """Enrich clean rows and store them in date order, one folder per split.
 
     Rows are shuffled before they are enriched, while they are still narrow.
     """
-    enriched = enrich(_in_date_ranges(rows, split.day_counts), holidays.in_years(calendar, split.years))
+    enriched = enrich(_in_date_ranges(rows, split.day_counts), holidays.in_years(calendar, split.years), lead_days)
     ordered = (
         enriched.withColumn("split", split.label())
         .select(*SILVER_COLUMNS)

@@ -22,10 +22,16 @@ class PurchaseHistory:
     """
 
     def __init__(
-        self, records: DataFrame, calendar: DataFrame, test_size: int | None = None, val_size: int | None = None
+        self,
+        records: DataFrame,
+        calendar: DataFrame,
+        test_size: int | None = None,
+        val_size: int | None = None,
+        lead_days: int = holidays.LEAD_DAYS,
     ):
         self.records = records
         self.calendar = calendar
+        self.lead_days = lead_days
         self._sizes = test_size, val_size
 
     @cached_property
@@ -77,7 +83,7 @@ class PurchaseHistory:
 
     def enriched(self, through: str = TRAIN) -> DataFrame:
         """Clean rows with calendar features, trip features and route popularity."""
-        return self.popularity.attach(enrich(self.rows_through(through), self.holidays))
+        return self.popularity.attach(enrich(self.rows_through(through), self.holidays, self.lead_days))
 
     def customer_features(self, through: str = TRAIN) -> DataFrame:
         """All features of the customers as they stood at the end of a split."""

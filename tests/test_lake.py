@@ -112,6 +112,14 @@ def test_the_command_line_builds_every_layer_with_the_statutory_calendar(lake, c
     assert lake.current("campaign").read("scores").select("decile").distinct().count() == 10
 
 
+def test_another_holiday_lead_rebuilds_silver_and_keeps_bronze(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(csv_line(record(day="2025-12-17")))
+    for lead_days, built, near_holiday in [(5, ["bronze", "silver"], 0), (8, ["silver"], 1)]:
+        lake = Lake(spark, str(tmp_path / "lake"), str(tmp_path / "export.csv"), lead_days=lead_days)
+        assert lake.run(["bronze", "silver"]) == built
+        assert rows_of(lake.current("silver").read("purchases"), "near_holiday") == [(near_holiday,)]
+
+
 def test_the_command_line_lists_and_runs_queries(data_dir, tmp_path, capsys):
     main(["list"])
     assert "top_routes" in capsys.readouterr().out
