@@ -18,7 +18,7 @@ from farelake.llm.texts import IDENTITY, attach_findings, identity, text_of, wit
 from farelake.operators.lookups import Lookup, salted_join
 from farelake.sources.scratch import store
 
-MAX_DISCLOSURE, MIN_SUPPORT, CONTEXT_REACH = 0.95, 3, 200
+MAX_DISCLOSURE, MIN_SUPPORT = 0.95, 3
 TERM_KIND = "term"
 
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
@@ -86,25 +86,54 @@ def _entities(text: Column, detectors: Sequence[Detector]) -> Column:
     return F.concat(*[detector.spans(text) for detector in detectors])
 
 
-def _terms(text: Column, pattern: str = _TERM) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern), 0))
+def _terms(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
 
 
-def _mentions(docs: DataFrame, detectors: Sequence[Detector], reach: int) -> DataFrame:
-    """Each mention of an ``entity`` with the whole ``terms`` within reach, which bounds the pairs that it makes."""
-    uncut_term = f"(?s)(?<=.)(?<!{_TERM_CHARACTER}){_TERM}+(?=.)"
+def _distinct_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``IDENTITY`` and ``text``, once for a repeated row. While repeats are few, only their texts are shuffled."""
+    plain = docs.select(*identity(id_column, text_column), text_of(text_column).alias("text"))
+    repeats = Lookup.of(plain.groupBy(*IDENTITY).agg(F.count("*").alias("repeats")).where("repeats > 1"), IDENTITY)
+    if repeats.table.isEmpty():
+        return plain
+    marked = repeats.attach(plain, F.spark_partition_id())
+    return marked.where("repeats IS NULL").union(marked.where("repeats IS NOT NULL").distinct()).drop("repeats")
+
+
+def _mentioning_texts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
+    """Each different text that mentions ``entities``, with all its ``terms`` and its number of ``copies``."""
+
+    def name(wide: Column, span: Column) -> Column:
+        return F.concat_ws(":", span.kind, F.lower(F.translate(wide_part(wide, span.start, span.end), " ()-", "")))
+
+    text = F.col("text")
+    found = with_fields(docs, F.struct(_entities(text, detectors).alias("spans"))).where(F.size("spans") > 0)
+    texts = found.groupBy("text_hash", "text", "spans").agg(F.count("*").alias("copies"))
+    entities = F.array_distinct(let(widen(text), lambda wide: F.transform("spans", lambda span: name(wide, span))))
+    return texts.select("text_hash", "copies", entities.alias("entities"), _terms(text).alias("terms"))
 
-    def describe(padded: Column, span: Column) -> Column:
-        start, end = span.start + 1, span.end + 1
-        before = wide_part(padded, F.greatest(start - reach - 1, F.lit(0)), start)
-        context = F.concat_ws(" ", before, wide_part(padded, end, end + reach + 1))
-        entity = F.concat_ws(":", span.kind, F.lower(F.translate(wide_part(padded, start, end), " ()-", "")))
-        return F.struct(entity.alias("entity"), _terms(context, uncut_term).alias("terms"))
 
-    padded_text = widen(F.concat(F.lit(" "), "text", F.lit(" ")))
-    described = let(padded_text, lambda padded: F.transform("spans", lambda span: describe(padded, span)))
-    found = with_fields(docs, F.struct(_entities(F.col("text"), detectors).alias("spans")))
-    return found.where(F.size("spans") > 0).select(*IDENTITY, F.inline(described))
+def _co_occurrences(texts: DataFrame, vocabulary: DataFrame, commonest: Column) -> DataFrame:
+    """The documents ``with_entity``, ``with_term`` and ``with_both``, for each ``term`` and the entities it meets.
+
+    ``commonest`` gives, from ``with_entity``, the most documents that a term may be in and still be paired.
+    Entities with the same set of texts have the same counts and are paired as one, which keeps long lists cheap.
+    """
+    mentions = texts.select("text_hash", "copies", F.explode("entities").alias("entity"))
+    entities = mentions.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"), F.bit_xor("text_hash").alias("text_set")
+    )
+    groups = store(salted_join(mentions, entities, ["entity"], "text_hash").drop("entity").distinct(), "entities")
+    limits = groups.groupBy("text_hash").agg(F.max(commonest).alias("commonest"))
+    term = F.explode("terms").alias("term")
+    used = texts.join(limits, "text_hash").select("text_hash", "commonest", term)
+    rare = salted_join(used, vocabulary, ["term"], "text_hash", texts.select(term)).where("with_term <= commonest")
+    return (
+        rare.join(groups, "text_hash")
+        .where(F.col("with_term") <= commonest)
+        .groupBy("text_set", "with_entity", "term", "with_term")
+        .agg(F.sum("copies").alias("with_both"), (F.count("*") > 1).alias("varied"))
+    )
 
 
 def disclosing_terms(
@@ -112,45 +141,38 @@ def disclosing_terms(
     detectors: Sequence[Detector] = DETECTORS,
     max_disclosure: float = MAX_DISCLOSURE,
     min_support: int = MIN_SUPPORT,
-    reach: int = CONTEXT_REACH,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Each lower-case ``term`` whose ``disclosure``, PMI over IC, reaches ``max_disclosure`` for some entity.
 
-    A term co-occurs with an entity in a document if it lies within ``reach`` code points of a mention. That must
+    A term co-occurs with an entity in every document that holds both, however far apart. That must
     happen in ``min_support`` documents which are not all copies of one text, or every rare word would count.
     The ``replacement`` is the term's stem and a star if that stem is too common to carry the forbidden amount of
     information, and else empty. An entity that every document mentions has no information to reveal.
     """
-    plain = docs.select(*identity(id_column, text_column), text_of(text_column).alias("text"))
-    total = F.lit(float(docs.count()))
-    mentions = store(_mentions(plain, detectors, reach), "mentions")
+    plain = _distinct_rows(docs, id_column, text_column)
+    total = F.lit(float(plain.count()))
+    texts = store(_mentioning_texts(plain, detectors), "mentions")
     terms = plain.select(F.explode(_terms(F.col("text"))).alias("term"))
     vocabulary = store(terms.groupBy("term").agg(F.count("*").alias("with_term")), "vocabulary")
-    entities = mentions.groupBy("entity").agg(F.count_distinct(*IDENTITY).alias("with_entity"))
-    pairs = (
-        mentions.select(*IDENTITY, "entity", F.explode("terms").alias("term"))
-        .distinct()
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("with_both"), (F.min("text_hash") < F.max("text_hash")).alias("varied"))
-        .where((F.col("with_both") >= min_support) & F.col("varied"))
-    )
-    pairs = store(pairs, "pairs")
-    counted = salted_join(salted_join(pairs, entities, ["entity"], "term"), vocabulary, ["term"], "entity", pairs)
     information = F.log(total / F.col("with_entity"))
+    # A commoner term stays under the threshold even if it is in every document of the entity.
+    commonest = F.ceil(F.col("with_entity") * F.exp((1 - max_disclosure) * information))
+    pairs = _co_occurrences(texts, vocabulary, commonest).where((F.col("with_both") >= min_support) & F.col("varied"))
     disclosure = F.try_divide(information + F.log(F.col("with_both") / F.col("with_term")), information)
     stem = F.substring("term", 1, _STEM_LENGTH).alias("stem")
     risky = (
-        counted.where(disclosure >= max_disclosure)
+        pairs.where(disclosure >= max_disclosure)
         .groupBy("term", stem)
         .agg(F.max(disclosure).alias("disclosure"), (F.min(information) * max_disclosure).alias("allowed"))
     )
+    risky = store(risky, "risky")
     # A stem is in at least as many documents as its commonest term, so this never understates its information.
     stems = vocabulary.groupBy(stem).agg(F.log(total / F.max("with_term")).alias("stem_information"))
     is_safe = (F.length("term") > _STEM_LENGTH) & (F.col("stem_information") < F.col("allowed"))
     replacement = F.when(is_safe, F.concat("stem", F.lit("*"))).otherwise("").alias("replacement")
-    return salted_join(risky, stems, ["stem"], "term", pairs.select(stem)).select("term", "disclosure", replacement)
+    return salted_join(risky, stems, ["stem"], "term").select("term", "disclosure", replacement)
 
 
 def _term_spans(text: Column, replacements: Column) -> Column:
@@ -164,6 +186,25 @@ def _term_spans(text: Column, replacements: Column) -> Column:
     return F.when(replacements.isNotNull(), let(F.str_to_map(replacements), of_listed)).otherwise(F.array())
 
 
+def _with_uncovered(entities: Column, terms: Column) -> Column:
+    """The spans of entities, then those of the terms that are not just a part of one and masked with it."""
+
+    def in_order(span: Column) -> Column:
+        return F.struct(span.start.alias("start"), (span.kind == TERM_KIND).alias("is_term"), span.alias("span"))
+
+    def uncovered(ordered: Column) -> Column:
+        def beyond(reached: Column) -> Column:
+            return F.filter(ordered, lambda span, at: (span.kind == TERM_KIND) & (span.end > reached[at]))
+
+        return let(running(ordered["end"], lambda a, b: F.greatest(a, b)), beyond)
+
+    def combine(masked: Column, listed: Column) -> Column:
+        ordered = F.sort_array(F.transform(F.concat(masked, listed), in_order))["span"]
+        return F.when(F.size(listed) > 0, F.concat(masked, let(ordered, uncovered))).otherwise(masked)
+
+    return let(entities, lambda masked: let(terms, lambda listed: combine(masked, listed)))
+
+
 def replace_spans(text: Column, spans: Column) -> Column:
     """A text without anything that the spans cover. Of overlapping spans, the first leaves its replacement."""
 
@@ -192,9 +233,9 @@ def sanitise(
     """Add ``pii_spans`` ``(start, end, kind, replacement)`` and the ``sanitised_text`` in which they are replaced.
 
     Spans count code points, ends exclusive. They are listed by detector, then those of kind ``term``, each by
-    start; spans of different kinds may overlap. ``terms`` is a result of ``disclosing_terms``, by default over all
-    of ``docs``. A null or empty text has no spans and an empty sanitised text. Repeated rows each get their row
-    but are evidence only once, and ids may be null.
+    start; spans of different kinds may overlap, but a term wholly inside an entity has no span of its own.
+    ``terms`` is a result of ``disclosing_terms``, by default over all of ``docs``. A null or empty text has no spans
+    and an empty sanitised text. Repeated rows each get their row but are evidence only once, and ids may be null.
     """
     if terms is None:
         terms = disclosing_terms(docs, detectors, id_column=id_column, text_column=text_column)
@@ -204,6 +245,6 @@ def sanitise(
     risky = Lookup.of(terms.select("term", "replacement"), ["term"]).attach(used, "id").where("replacement IS NOT NULL")
     listed = F.array_join(F.collect_set(F.concat_ws(":", "term", "replacement")), ",").alias("replacements")
     marked, replacements = attach_findings(docs, risky.groupBy(*IDENTITY).agg(listed), id_column, text_column)
-    spans = F.concat(_entities(text, detectors), _term_spans(text, F.col(replacements)))
+    spans = _with_uncovered(_entities(text, detectors), _term_spans(text, F.col(replacements)))
     found = with_fields(marked, F.struct(spans.alias("pii_spans"))).drop(replacements)
     return found.withColumn("sanitised_text", replace_spans(text, F.col("pii_spans")))

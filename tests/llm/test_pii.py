@@ -45,3 +45,11 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     rows = in_order(pii.sanitise(documents(spark, revealing + clean)))
     assert rows[0].sanitised_text == "ask  of mar* at [email] now 0"
     assert [row.sanitised_text for row in rows[3:]] == clean
+
+
+def test_a_term_gives_an_entity_away_from_anywhere_in_the_document(spark):
+    filler = "the usual words " * 40
+    letters = [f"Zyxwvut {filler * length}zy@example.org" for length in (0, 1, 2, 3)]
+    rows = in_order(pii.sanitise(documents(spark, letters + [filler] * 30)))
+    assert [row.sanitised_text for row in rows[:4]] == [f" {filler * length}[email]" for length in (0, 1, 2, 3)]
+    assert [span.kind for span in rows[3].pii_spans] == ["email", "term"]
