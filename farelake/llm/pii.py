@@ -18,7 +18,7 @@ from farelake.llm.texts import IDENTITY, attach_findings, identity, text_of, wit
 from farelake.operators.lookups import Lookup, salted_join
 from farelake.sources.scratch import store
 
-MAX_DISCLOSURE, MIN_SUPPORT = 0.95, 3
+MAX_DISCLOSURE, SMOOTHING = 0.95, 0.5
 TERM_KIND = "term"
 
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
@@ -132,7 +132,7 @@ def _co_occurrences(texts: DataFrame, vocabulary: DataFrame, commonest: Column)
         rare.join(groups, "text_hash")
         .where(F.col("with_term") <= commonest)
         .groupBy("text_set", "with_entity", "term", "with_term")
-        .agg(F.sum("copies").alias("with_both"), (F.count("*") > 1).alias("varied"))
+        .agg(F.sum("copies").alias("with_both"))
     )
 
 
@@ -140,14 +140,15 @@ def disclosing_terms(
     docs: DataFrame,
     detectors: Sequence[Detector] = DETECTORS,
     max_disclosure: float = MAX_DISCLOSURE,
-    min_support: int = MIN_SUPPORT,
+    smoothing: float = SMOOTHING,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Each lower-case ``term`` whose ``disclosure``, PMI over IC, reaches ``max_disclosure`` for some entity.
 
-    A term co-occurs with an entity in every document that holds both, however far apart. That must
-    happen in ``min_support`` documents which are not all copies of one text, or every rare word would count.
+    A term co-occurs with an entity in every document that holds both, however far apart, and one document is
+    enough. Against chance meetings, the term counts as seen in ``smoothing`` more documents, times the share of the
+    entity's documents that lack it. That doubt fades with evidence, and is nil if the entity never comes without it.
     The ``replacement`` is the term's stem and a star if that stem is too common to carry the forbidden amount of
     information, and else empty. An entity that every document mentions has no information to reveal.
     """
@@ -159,8 +160,9 @@ def disclosing_terms(
     information = F.log(total / F.col("with_entity"))
     # A commoner term stays under the threshold even if it is in every document of the entity.
     commonest = F.ceil(F.col("with_entity") * F.exp((1 - max_disclosure) * information))
-    pairs = _co_occurrences(texts, vocabulary, commonest).where((F.col("with_both") >= min_support) & F.col("varied"))
-    disclosure = F.try_divide(information + F.log(F.col("with_both") / F.col("with_term")), information)
+    pairs = _co_occurrences(texts, vocabulary, commonest)
+    smoothed = F.col("with_term") + smoothing * (1 - F.col("with_both") / F.col("with_entity"))
+    disclosure = F.try_divide(information + F.log(F.col("with_both") / smoothed), information)
     stem = F.substring("term", 1, _STEM_LENGTH).alias("stem")
     risky = (
         pairs.where(disclosure >= max_disclosure)

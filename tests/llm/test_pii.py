@@ -1,8 +1,11 @@
 """All addresses, numbers and names here are made up for the tests."""
 
+import math
 import random
 import re
 
+import pytest
+
 from farelake.llm import pii
 from farelake.sources.tables import literal_table
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
@@ -53,3 +56,35 @@ def test_a_term_gives_an_entity_away_from_anywhere_in_the_document(spark):
     rows = in_order(pii.sanitise(documents(spark, letters + [filler] * 30)))
     assert [row.sanitised_text for row in rows[:4]] == [f" {filler * length}[email]" for length in (0, 1, 2, 3)]
     assert [span.kind for span in rows[3].pii_spans] == ["email", "term"]
+
+
+def test_entities_of_one_or_two_documents_or_of_copies_are_protected(spark):
+    texts = ["ask Zyxwvut at zy@example.org", "ask Qwopt at qw@example.org", "ask Qwopt at qw@example.org "]
+    texts += ["ask Jixby at ji@example.org"] * 5
+    repeated_rows = [(-1, "ask Vulkry at vu@example.org")] * 2
+    rows = [*repeated_rows, *enumerate(texts + ["ask at the desk"] * 30)]
+    found = in_order(pii.sanitise(literal_table(spark, rows, "doc_id long, text string")))
+    assert [row.sanitised_text.strip() for row in found] == ["ask  at [email]"] * 10 + ["ask at the desk"] * 30
+
+
+def test_disclosure_is_that_of_trying_all_pairs(spark, as_if_large):
+    draw = random.Random(0)
+    words, addresses = [f"w{number}" for number in range(200)], [f"10.0.0.{number}" for number in range(40)]
+    texts = [" ".join(draw.sample(words, 6) + draw.sample(addresses, draw.randint(0, 3))) for _ in range(70)]
+    texts += texts[:10] * 2
+    holders = {}
+    for place, text in enumerate(texts):
+        for item in text.split() + re.findall(r"\w+", text):
+            holders.setdefault(item, set()).add(place)
+
+    def disclosure(with_entity, with_term):
+        both, information = len(with_entity & with_term), math.log(len(texts) / len(with_entity))
+        smoothed = len(with_term) + pii.SMOOTHING * (1 - both / len(with_entity))
+        return 1 + math.log(both / smoothed) / information if both else 0
+
+    entities = [holders.pop(address) for address in addresses if address in holders]
+    highest = {term: max(disclosure(entity, places) for entity in entities) for term, places in holders.items()}
+    found = pii.disclosing_terms(documents(spark, texts), max_disclosure=0.7).collect()
+    expected = {term: value for term, value in highest.items() if value >= 0.7}
+    assert 0 < len(expected) < len(highest)
+    assert {row.term: row.disclosure for row in found} == pytest.approx(expected)
