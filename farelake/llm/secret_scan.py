@@ -3,15 +3,18 @@
 A candidate's cost is the bytes that it adds when it is compressed after the text around it, by a compressor
 primed with the corpus's commonest identifiers. Names and placeholders are cheap, as they repeat what the
 compressor knows. A random string costs as much as it does backwards, and no less than its entropy, so its cost
-over the greater of these two, its novelty, is about 1.
+over the greater of these two, its novelty, is about 1. So is that of a word which the compressor has never seen, so
+a string that could be words counts as less novel if it is cheap to spell with the letter pairs of known ones.
 """
 
 import math
 import re
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from operator import itemgetter
+from string import ascii_lowercase
 
 import zstandard
 from pyspark.sql import DataFrame
@@ -37,12 +40,21 @@ _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *[
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_~!@#$%^&*-]{12,}")
+_SYMBOLS = "+/_~!@#$%^&*-"
+_CANDIDATE = re.compile(f"[A-Za-z0-9{_SYMBOLS}]{{12,}}")
+# A line break may be indented, or escaped as in a JSON string.
+_BREAK = r"(?:[ \t]*+(?:[\r\n]|\\[rn]))+[ \t]*+"
+_JOINT, _SHORT_PART = rf"={{0,2}}(?:\.|{_BREAK})", f"[A-Za-z0-9{_SYMBOLS}]{{1,11}}+"
+# What may lie between two candidates of one secret, and the last line of a Base64 block if it is too short to be one.
+_LINK = re.compile(f"(?>{_JOINT})(?:{_SHORT_PART}{_JOINT})*+")
+_LAST_LINE = re.compile(rf"{_BREAK}[A-Za-z0-9+/]{{1,11}}(?:=*(?={_BREAK}-----END)|==?(?!\S))")
+# The opening of a key block with its header lines, which can be longer than the reach of a sensitive word.
+_KEY_OPENING = re.compile(rf"PRIVATE KEY(?: BLOCK)?-----(?:{_BREAK}[A-Za-z-]++: [^\r\n\\]*+)*+")
 _SENSITIVE_BEFORE = re.compile(r"pass(?:w|phrase|\b)|pwd|secret|token|key|credential|auth|bearer|signature|://\S+:\Z")
 # Prefixes with which well-known services mark their tokens.
 _SERVICE_PREFIX = re.compile(r"gh[opsur]_|github_pat_|glpat-|xox[abeprs]-|[rs]k_(?:live|test)_|sk-|AIza|ASIA|npm_|hf_")
 _ALPHABETS = [(re.compile(members), size) for members, size in (("[a-z]", 26), ("[A-Z]", 26), ("[0-9]", 10))]
-_PLAIN_WORDS = re.compile(r"(?:[\W_]*+[A-Z]?[a-z]{3,}+)++[\W_]*")
+_PLAIN_WORDS = re.compile(r"(?:[\W_]*+[A-Z]?[a-z]{3,}+)++[\W_]*|[^A-Z0-9]++|[^a-z0-9]++")
 _ANY_HEX = re.compile(r"[0-9A-Fa-f-]+")
 _CUE_REACH, _CONTEXT_REACH = 48, 512
 # Zstandard stores very short input as it is. After this lead-in, it always compresses.
@@ -61,12 +73,41 @@ def common_identifiers(docs: DataFrame, count: int = DICTIONARY_WORDS, text_colu
     return [row.part for row in reversed(usage.orderBy(F.desc("count"), "part").limit(count).collect())]
 
 
-def _entropy_bytes(candidate: str) -> float | None:
-    """The information in a random string like this one, or None if it is too uniform to be a generated secret."""
-    sizes = [size for members, size in _ALPHABETS if members.search(candidate)]
-    if len(sizes) < 2 or _PLAIN_WORDS.fullmatch(candidate):
-        return None
-    return len(candidate) * math.log2(16 if _ANY_HEX.fullmatch(candidate) else sum(sizes)) / 8
+def _entropy_bytes(candidate: str) -> float:
+    """The information in a random string of the same length and kinds of characters."""
+    alphabet = sum(size for members, size in _ALPHABETS if members.search(candidate)) or len(_SYMBOLS)
+    return len(candidate) * math.log2(min(alphabet, 16) if _ANY_HEX.fullmatch(candidate) else alphabet) / 8
+
+
+def _letter_costs(words: Sequence[str]) -> dict[tuple[str, str], float]:
+    """What a letter costs after another or after a space in words like these, where a random letter costs 1."""
+    pairs = Counter(pair for word in words for pair in pairwise(f" {word.lower()}"))
+    firsts, size = Counter(first for first, _ in pairs.elements()), len(ascii_lowercase)
+    return {
+        (first, second): math.log((firsts[first] + size / 2) / (pairs[first, second] + 1 / 2), size)
+        for first in f" {ascii_lowercase}"
+        for second in ascii_lowercase
+    }
+
+
+def _sensitive_candidates(text: str) -> Iterator[tuple[int, int]]:
+    """The candidates that follow a sensitive word, have a service's prefix, or continue one that does."""
+    openings = [0, *(match.end() for match in _KEY_OPENING.finditer(text))]
+    previous_end, carried = 0, False
+    for match in _CANDIDATE.finditer(text):
+        start, end = match.span()
+        if (opening := openings[bisect_right(openings, start) - 1]) and opening >= previous_end:
+            previous_end, carried = opening, True
+        # The letter of an escaped line break is no part of the line after it.
+        line_start = start + text.startswith("\\n", start - 1)
+        if carried and _LINK.fullmatch(text, previous_end, line_start):
+            start = line_start
+        else:
+            cue = text[max(start - _CUE_REACH, 0) : start].lower()
+            carried = bool(_SENSITIVE_BEFORE.search(cue) or _SERVICE_PREFIX.match(text, start))
+        previous_end = end
+        if carried:
+            yield start, end
 
 
 class SecretScanner:
@@ -77,31 +118,37 @@ class SecretScanner:
         primer = "_".join([*identifiers, *spellings, "0123456789abcdefghijklmnopqrstuvwxyz"]).encode()
         dictionary = zstandard.ZstdCompressionDict(primer, zstandard.DICT_TYPE_RAWCONTENT)
         self.compress = zstandard.ZstdCompressor(level=19, dict_data=dictionary, write_content_size=False).compress
+        self.letter_costs = [_letter_costs(words) for words in (CODE_WORDS, identifiers)]
         self.min_novelty = min_novelty
 
     def novelty(self, text: str, start: int, end: int) -> float:
         """How incompressible a part of a text is. Its own repeats nearby are left out, or they would hide it."""
         candidate = text[start:end]
-        entropy = _entropy_bytes(candidate)
-        if entropy is None:
-            return 0.0
         around = text[max(start - _CONTEXT_REACH, 0) : start] + text[end : end + _CONTEXT_REACH]
         context = _LEAD_IN + around.replace(candidate, "").encode()
         alone, forwards, backwards = (
             len(self.compress(context + ending.encode())) for ending in ("", candidate, candidate[::-1])
         )
-        return (forwards - alone) / max(backwards - alone, entropy)
+        novelty = (forwards - alone) / max(backwards - alone, _entropy_bytes(candidate))
+        words = re.findall("[A-Z]?[a-z]+|[A-Z]+", candidate) if _PLAIN_WORDS.fullmatch(candidate) else []
+        if pairs := [pair for word in words for pair in pairwise(f" {word.lower()}")]:
+            return min(novelty, *(sum(costs[pair] for pair in pairs) / len(pairs) for costs in self.letter_costs))
+        return novelty
 
     def _novel(self, text: str, known: list[Finding]) -> Iterator[Finding]:
         starts = [start for _, start, _, _ in known]
         reached = [0, *accumulate((end for _, _, end, _ in known), max)]
-        for match in _CANDIDATE.finditer(text):
-            start, end = match.span()
-            cue = text[max(start - _CUE_REACH, 0) : start].lower()
-            if not (_SENSITIVE_BEFORE.search(cue) or _SERVICE_PREFIX.match(text, start)):
+
+        def is_known(start: int, end: int) -> bool:
+            return reached[bisect_right(starts, end - 1)] > start
+
+        reported_to = 0
+        for start, end in _sensitive_candidates(text):
+            if start < reported_to or is_known(start, end):
                 continue
-            is_known = reached[bisect_right(starts, end - 1)] > start
-            if not is_known and (novelty := self.novelty(text, start, end)) >= self.min_novelty:
+            if (novelty := self.novelty(text, start, end)) >= self.min_novelty:
+                if (last_line := _LAST_LINE.match(text, end)) and not is_known(*last_line.span()):
+                    reported_to = end = last_line.end()
                 yield NOVEL_KIND, start, end, novelty
 
     def scan(self, text: str) -> list[Finding]:
@@ -122,7 +169,8 @@ def find_secrets(
 
     Patterns find ``assign`` (a password, secret, token or API key set to 12 or more characters; the span is the
     whole assignment), ``access`` (cloud access key ids) and ``hex`` (16 or more digits). A ``novel`` span overlaps
-    none of these, follows a sensitive word or has a service's prefix, and reaches ``min_novelty``.
+    none of these, follows a sensitive word or has a service's prefix, and reaches ``min_novelty``. That context carries
+    over dots and line breaks, so each part of a token and each line of a key is judged and gets its own span.
     ``identifiers`` prime the compressor; by default they are counted over all of ``docs``.
 
     A null or empty text has no spans. Each row is scanned where it lies, repeated ones too.

@@ -1,5 +1,11 @@
 """All credentials here are made up for the tests."""
 
+import base64
+import random
+import textwrap
+
+import pytest
+
 from farelake.llm import secret_scan
 from tests.llm.corpus import documents, in_order, prose
 
@@ -26,3 +32,33 @@ def test_a_dictionary_makes_its_identifiers_familiar():
         return secret_scan.SecretScanner(identifiers, 0).novelty(RANDOM_STRING, 0, len(RANDOM_STRING))
 
     assert novelty([RANDOM_STRING]) < 0.5 < secret_scan.MIN_NOVELTY <= novelty([])
+
+
+def reported(text):
+    return [text[start:end] for _, start, end, _ in secret_scan.SecretScanner([], secret_scan.MIN_NOVELTY).scan(text)]
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\n    ", "\\n"])
+@pytest.mark.parametrize("headers", [[], ["Proc-Type: 4,ENCRYPTED", "Comment: a key that is made up for the test", ""]])
+def test_every_line_of_a_private_key_is_reported(line_break, headers):
+    lines = textwrap.wrap(base64.b64encode(random.Random(0).randbytes(48 * 6 + 4)).decode(), 64)
+    text = line_break.join(["-----BEGIN PRIVATE KEY-----", *headers, *lines, "-----END PRIVATE KEY-----"])
+    assert line_break.join(reported(text)) == line_break.join(lines)
+
+
+def test_context_carries_over_the_parts_of_a_token_but_not_into_prose():
+    contents = [b'{"alg":"HS256","typ":"JWT"}', b'{"sub":"4711","name":"Nobody"}', random.Random(0).randbytes(32)]
+    parts = [base64.urlsafe_b64encode(content).decode().rstrip("=") for content in contents]
+    assert reported(f"Bearer {'.'.join(parts)}\nand the parcel {RANDOM_STRING}") == parts
+
+
+def test_strings_of_one_character_class_are_judged_by_compression():
+    for secret in ("qzkvxwjmtbnyhsfd", "QZKVXWJMTBNYHSFD", "Qzkvxwjmtbnyhsfd", "83920571649203"):
+        assert reported(f"pwd={secret}") == [secret]
+    for placeholder in ("x" * 16, "*" * 16, "0" * 14, "placeholderpassword", "your_password_here"):
+        assert reported(f"pwd={placeholder}") == []
+
+
+def test_ordinary_words_after_a_sensitive_one_are_not_reported():
+    for word in ("internationalization", "recommendations", "getAccessTokenProvider", "IMPLEMENTATION"):
+        assert reported(f"the key {word}") == []
