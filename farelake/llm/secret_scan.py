@@ -45,9 +45,12 @@ _CANDIDATE = re.compile(f"[A-Za-z0-9{_SYMBOLS}]{{12,}}")
 # A line break may be indented, or escaped as in a JSON string.
 _BREAK = r"(?:[ \t]*+(?:[\r\n]|\\[rn]))+[ \t]*+"
 _JOINT, _SHORT_PART = rf"={{0,2}}(?:\.|{_BREAK})", f"[A-Za-z0-9{_SYMBOLS}]{{1,11}}+"
-# What may lie between two candidates of one secret, and the last line of a Base64 block if it is too short to be one.
+# What may lie between two candidates of one secret.
 _LINK = re.compile(f"(?>{_JOINT})(?:{_SHORT_PART}{_JOINT})*+")
-_LAST_LINE = re.compile(rf"{_BREAK}[A-Za-z0-9+/]{{1,11}}(?:=*(?={_BREAK}-----END)|==?(?!\S))")
+# The last line of a Base64 block may be too short to judge, so it shares the verdict of the line before it.
+_BASE64 = "[A-Za-z0-9+/]"
+_PADDED = rf"(?:{_BASE64}{{4}})*+(?:{_BASE64}{{2}}==|{_BASE64}{{3}}=)(?!\S)"
+_LAST_LINE = re.compile(f"{_BREAK}(?:{_BASE64}++=*(?={_BREAK}-----END)|{_PADDED})")
 # The opening of a key block with its header lines, which can be longer than the reach of a sensitive word.
 _KEY_OPENING = re.compile(rf"PRIVATE KEY(?: BLOCK)?-----(?:{_BREAK}[A-Za-z-]++: [^\r\n\\]*+)*+")
 _SENSITIVE_BEFORE = re.compile(r"pass(?:w|phrase|\b)|pwd|secret|token|key|credential|auth|bearer|signature|://\S+:\Z")
@@ -143,10 +146,16 @@ class SecretScanner:
             return reached[bisect_right(starts, end - 1)] > start
 
         reported_to = 0
-        for start, end in _sensitive_candidates(text):
-            if start < reported_to or is_known(start, end):
+        candidates = [span for span in _sensitive_candidates(text) if not is_known(*span)]
+        for place, (start, end) in enumerate(candidates):
+            if start < reported_to:
                 continue
-            if (novelty := self.novelty(text, start, end)) >= self.min_novelty:
+            novelty = self.novelty(text, start, end)
+            # A part of a dotted token that falls short alone is judged together with each of its neighbours.
+            for first, second in pairwise(candidates[max(place - 1, 0) : place + 2]):
+                if novelty < self.min_novelty and second[0] == first[1] + 1 and text[first[1]] == ".":
+                    novelty = max(novelty, self.novelty(text, first[0], second[1]))
+            if novelty >= self.min_novelty:
                 if (last_line := _LAST_LINE.match(text, end)) and not is_known(*last_line.span()):
                     reported_to = end = last_line.end()
                 yield NOVEL_KIND, start, end, novelty
@@ -170,7 +179,7 @@ def find_secrets(
     Patterns find ``assign`` (a password, secret, token or API key set to 12 or more characters; the span is the
     whole assignment), ``access`` (cloud access key ids) and ``hex`` (16 or more digits). A ``novel`` span overlaps
     none of these, follows a sensitive word or has a service's prefix, and reaches ``min_novelty``. That context carries
-    over dots and line breaks, so each part of a token and each line of a key is judged and gets its own span.
+    over dots and line breaks, so the later parts of a token and the later lines of a key are reported too.
     ``identifiers`` prime the compressor; by default they are counted over all of ``docs``.
 
     A null or empty text has no spans. Each row is scanned where it lies, repeated ones too.

@@ -62,3 +62,9 @@ def test_strings_of_one_character_class_are_judged_by_compression():
 def test_ordinary_words_after_a_sensitive_one_are_not_reported():
     for word in ("internationalization", "recommendations", "getAccessTokenProvider", "IMPLEMENTATION"):
         assert reported(f"the key {word}") == []
+
+
+def test_the_last_line_of_a_key_is_reported_at_any_length():
+    for size in range(96, 288):
+        body = "\n".join(textwrap.wrap(base64.b64encode(random.Random(size).randbytes(size)).decode(), 64))
+        assert "\n".join(reported(f"-----BEGIN PRIVATE KEY-----\n{body}\n-----END PRIVATE KEY-----")) == body
