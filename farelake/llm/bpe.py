@@ -3,29 +3,35 @@
 A token sequence is the BPE encoding of its bytes exactly if every two neighbours, encoded on their own, stay
 those two tokens. So the encoder takes the longest token that fits its predecessor and steps back from dead ends.
 Each place is given up at most once, which keeps the work linear even for a text that is one huge word.
+
+Texts are encoded a few megabytes at a time. Each distinct piece is encoded once, and all short pieces take their
+steps together as array operations.
 """
 
 import base64
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 from typing import NamedTuple
 
 import ahocorasick
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm.texts import annotate
+from farelake.llm.arrays import let
+from farelake.llm.pieces import SPLIT_PATTERN, Splitter
+from farelake.llm.texts import text_of, with_fields
+from farelake.operators.lookups import unused_name
 from farelake.sources import files
+from farelake.sources.tables import literal_table
 
-# How texts are cut into pieces before merging, for the 50,000-token byte vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-_REMEMBERED_PAIRS, _REMEMBERED_PIECES, _LONGEST_REMEMBERED_PIECE = 2**18, 2**18, 64
-_NO_LIMIT = 2**31
+_BYTES_AT_A_TIME, _REMEMBERED_BYTES, _REMEMBERED_PAIRS = 2**22, 2**21, 2**16
+_LONGEST_SHORT_PIECE = 128
+_NO_LIMIT, _NO_TOKEN = 2**31, -1
 
 
 class Vocabulary(NamedTuple):
@@ -79,67 +85,178 @@ class Merges:
         return False
 
 
-def _tables(ranks: dict[str, int]) -> tuple:
-    """What an ``Encoder`` needs, as plain values that can be broadcast."""
-    halves = Merges.of(ranks).halves
-    usable = {token: rank for token, rank in ranks.items() if len(token) == 1 or rank in halves}
-    automaton = ahocorasick.Automaton()
-    shorter = {}
-    for token, rank in usable.items():
-        automaton.add_word(token, (rank, len(token)))
-        prefixes = (token[:size] for size in range(len(token) - 1, 0, -1))
-        shorter[rank] = next(((usable[prefix], len(prefix)) for prefix in prefixes if prefix in usable), None)
-    automaton.make_automaton()
-    return ranks, halves, automaton, shorter
-
+class Matcher:
+    """Finds the longest tokens: with an automaton along one piece, or by walking its trie at many places at once."""
+
+    def __init__(self, ranks: dict[str, int]):
+        self.automaton, nodes = ahocorasick.Automaton(), {"": 0}
+        for token, rank in ranks.items():
+            self.automaton.add_word(token, rank)
+            for cut in range(len(token)):
+                nodes.setdefault(token[: cut + 1], len(nodes))
+        self.automaton.make_automaton()
+        self.edges = pd.Index([nodes[prefix[:-1]] << 8 | ord(prefix[-1]) if prefix else -1 for prefix in nodes])
+        self.token_at = np.array([ranks.get(prefix, _NO_TOKEN) for prefix in nodes])
+
+    def longest_at(self, data: np.ndarray, places: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The longest token from each place of the bytes that does not pass that place's end."""
+        longest, walking = np.full(len(places), _NO_TOKEN), np.flatnonzero(places < ends)
+        node, place = np.zeros(len(walking), int), places[walking]
+        while len(walking):
+            node = self.edges.get_indexer(node << 8 | data[place])
+            is_token = (node >= 0) & (self.token_at[node] != _NO_TOKEN)
+            longest[walking[is_token]] = self.token_at[node[is_token]]
+            going = np.flatnonzero((node >= 0) & (place + 1 < ends[walking]))
+            walking, node, place = walking[going], node[going], place[going] + 1
+        return longest
+
+
+class Tables(NamedTuple):
+    """What an ``Encoder`` needs. The NumPy arrays have an entry for each token id, and a last one for no token."""
+
+    splitter: Splitter
+    matcher: Matcher
+    tokens: pa.Array
+    ids: pa.Array
+    lengths: np.ndarray
+    shorter: np.ndarray
+    halves: np.ndarray
 
-class Encoder(dict):
-    """Turns texts into token ids. As a mapping, it remembers the ids of recent short pieces."""
-
-    def __init__(self, tables: Sequence, pattern: str):
-        self.ranks, halves, self.automaton, self.shorter = tables
-        self.compatible = lru_cache(_REMEMBERED_PAIRS)(Merges(halves).stay_apart)
-        self.split = regex.compile(pattern).findall
+    @classmethod
+    def of(cls, vocabulary: Vocabulary) -> "Tables":
+        """Find each token's length, the longest token that it starts with, and the two that it is merged from."""
+        ranks, merges = vocabulary.ranks, Merges.of(vocabulary.ranks).halves
+        usable = {token: rank for token, rank in ranks.items() if len(token) == 1 or rank in merges}
+        size = max(ranks.values()) + 2
+        lengths, shorter, halves = np.zeros(size, int), np.full(size, _NO_TOKEN), np.full((2, size), _NO_TOKEN)
+        for token, rank in usable.items():
+            prefixes = (token[:cut] for cut in range(len(token) - 1, 0, -1))
+            shorter[rank] = next((usable[prefix] for prefix in prefixes if prefix in usable), _NO_TOKEN)
+            lengths[rank], halves[:, rank] = len(token), merges.get(rank, _NO_TOKEN)
+        tokens = pa.array([token.encode("latin-1") for token in ranks], pa.binary())
+        ids = pa.array([[rank] for rank in ranks.values()], pa.list_(pa.int32()))
+        return cls(Splitter(vocabulary.pattern), Matcher(usable), tokens, ids, lengths, shorter, halves)
+
+
+def _bounds(sizes: Sequence[int]) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int32)], dtype=np.int32)
+
+
+class Encoder:
+    """Turns texts into token ids. Beside the tokens themselves, it remembers the ids of the pieces it met first."""
+
+    def __init__(self, tables: Tables):
+        self.tables, self.known_pieces, self.known_ids = tables, tables.tokens, tables.ids
+        made = np.flatnonzero(tables.halves[0] != _NO_TOKEN)
+        self.pairs = pd.Index(tables.halves[0, made] << 32 | tables.halves[1, made])
+        self.merged = np.append(made, _NO_LIMIT)
 
     @classmethod
     def of(cls, vocabulary: Vocabulary) -> "Encoder":
         """An encoder for use outside Spark tasks."""
-        return cls(_tables(vocabulary.ranks), vocabulary.pattern)
+        return cls(Tables.of(vocabulary))
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text, without special tokens."""
-        return list(chain.from_iterable(map(self.__getitem__, self.split(text))))
-
-    def __missing__(self, piece: str) -> Sequence[int]:
-        letters = piece.encode().decode("latin-1")
-        ids = (self.ranks[letters],) if letters in self.ranks else self._backtrack(letters)
-        if len(piece) <= _LONGEST_REMEMBERED_PIECE:
-            if len(self) >= _REMEMBERED_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
-
-    def _backtrack(self, letters: str) -> Sequence[int]:
-        size, compatible, shorter = len(letters), self.compatible, self.shorter
-        longest = [None] * (size + 1)
-        for last, match in self.automaton.iter(letters):
-            longest[last + 1 - match[1]] = match
+        return self.encode_all([text])[0].as_py()
+
+    def encode_all(self, texts: Sequence[str]) -> pa.ListArray:
+        """The ids of each text."""
+        pieces, text_bounds = self.tables.splitter.split(texts)
+        known = len(self.known_pieces)
+        # Pieces are numbered as they first appear, so the known ones keep their places.
+        numbered = pa.concat_arrays([self.known_pieces, pieces]).dictionary_encode()
+        distinct = numbered.dictionary
+        ids = pa.concat_arrays([self.known_ids, self._encode_pieces(distinct[known:])])
+        room = np.searchsorted(np.cumsum(pc.binary_length(distinct)), _REMEMBERED_BYTES)
+        self.known_pieces, self.known_ids = distinct[: max(room, known)], ids[: max(room, known)]
+        by_piece = ids.take(numbered.indices[known:])
+        return pa.ListArray.from_arrays(by_piece.offsets.take(text_bounds), by_piece.values)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        sizes = pc.binary_length(pieces).to_numpy()
+        bounds, is_long = _bounds(sizes), sizes > _LONGEST_SHORT_PIECE
+        starts, ends, is_short = bounds[:-1], bounds[1:], ~is_long & (sizes > 0)
+        data = pc.binary_join(pa.ListArray.from_arrays([0, len(pieces)], pieces), b"")[0].as_py()
+        taken = self._backtrack_together(np.frombuffer(data, np.uint8), starts[is_short], ends[is_short])
+        for start, end in zip(starts[is_long], ends[is_long], strict=True):
+            tokens = self._backtrack(data[start:end].decode("latin-1"))
+            taken[start + np.cumsum(self.tables.lengths[tokens]) - 1] = tokens
+        is_token = taken != _NO_TOKEN
+        return pa.ListArray.from_arrays(_bounds(is_token)[bounds], taken[is_token].astype(np.int32))
+
+    def _backtrack(self, letters: str) -> list[int]:
+        size, (compatible, lengths, shorter) = len(letters), self._for_single_steps
+        longest = [_NO_TOKEN] * (size + 1)
+        for last, token in self.tables.matcher.automaton.iter(letters):
+            longest[last + 1 - lengths[token]] = token
         dead_ends, taken = bytearray(size + 1), []
-        place, choice = 0, longest[0]
+        place, token = 0, longest[0]
         while place < size:
-            if choice is None:
-                dead_ends[place] = True
-                token, length = taken.pop()
-                place, choice = place - length, shorter[token]
-                continue
-            token, length = choice
-            if dead_ends[place + length] or taken and not compatible(taken[-1][0], token):
-                choice = shorter[token]
+            if token == _NO_TOKEN:
+                dead_ends[place], token = True, taken.pop()
+                place, token = place - lengths[token], shorter[token]
+            elif dead_ends[place + lengths[token]] or taken and not compatible(taken[-1], token):
+                token = shorter[token]
             else:
-                taken.append(choice)
-                place += length
-                choice = longest[place]
-        return tuple([token for token, _ in taken])
+                taken.append(token)
+                place += lengths[token]
+                token = longest[place]
+        return taken
+
+    @cached_property
+    def _for_single_steps(self) -> tuple:
+        made = self.merged[:-1]
+        merges = Merges(dict(zip(made.tolist(), zip(*self.tables.halves[:, made].tolist()), strict=True)))
+        compatible = lru_cache(_REMEMBERED_PAIRS)(merges.stay_apart)
+        return compatible, self.tables.lengths.tolist(), self.tables.shorter.tolist()
+
+    def _backtrack_together(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """``_backtrack`` for many pieces at once. Each token of the result stands at the place of its last byte."""
+        lengths, shorter, longest_at = self.tables.lengths, self.tables.shorter, self.tables.matcher.longest_at
+        taken, dead_ends = np.full(len(data), _NO_TOKEN), np.zeros(len(data), bool)
+        place, token = starts, longest_at(data, starts, ends)
+        while len(place):
+            before = np.where(place > starts, taken[place - 1], _NO_TOKEN)
+            stuck, last = token == _NO_TOKEN, place + lengths[token] - 1
+            fits = ~stuck & ~dead_ends[last]
+            followers = np.flatnonzero(fits & (before != _NO_TOKEN))
+            fits[followers] = self._stay_apart(before[followers], token[followers])
+            taken[last[fits]] = token[fits]
+            taken[last[stuck]], dead_ends[last[stuck]] = _NO_TOKEN, True
+            place = np.where(fits, last + 1, place - stuck * lengths[before])
+            token = shorter[np.where(stuck, before, token)]
+            token[fits] = longest_at(data, place[fits], ends[fits])
+            going = np.flatnonzero(place < ends)
+            place, token, starts, ends = place[going], token[going], starts[going], ends[going]
+        return taken
+
+    def _stay_apart(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """``Merges.stay_apart`` for many pairs at once."""
+        (first_half, second_half), (numbers, pairs) = self.tables.halves, pd.factorize(lefts << 32 | rights)
+        apart, unsettled = np.ones(len(pairs), bool), np.arange(len(pairs))
+        left, right, limit = pairs >> 32, pairs & 0xFFFFFFFF, _NO_LIMIT
+        while len(unsettled):
+            apart[unsettled] = so_far = self.merged[self.pairs.get_indexer(left << 32 | right)] >= limit
+            inner_left, inner_right = second_half[left], first_half[right]
+            left_first = (inner_left != _NO_TOKEN) & ((left > right) | (inner_right == _NO_TOKEN))
+            going = np.flatnonzero(so_far & (left_first | (inner_right != _NO_TOKEN)))
+            limit, unsettled = np.where(left_first, left, right + 1)[going], unsettled[going]
+            left, right = np.where(left_first, inner_left, left)[going], np.where(left_first, right, inner_right)[going]
+        return apart[numbers]
+
+
+def _in_portions(texts: pa.Array) -> Iterator[list[str]]:
+    portion, size = [], 0
+    for text in texts:
+        data = text.as_py()
+        portion.append(data.decode(errors="replace"))
+        size += len(data)
+        if size >= _BYTES_AT_A_TIME:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
@@ -148,26 +265,30 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -
     A null or empty text has no ids, and the strings of special tokens are ordinary text. Every row is encoded
     where it lies, repeated ones too; only the vocabulary is broadcast.
     """
-    tables, pattern = docs.sparkSession.sparkContext.broadcast(_tables(vocabulary.ranks)), vocabulary.pattern
+    tables = docs.sparkSession.sparkContext.broadcast(Tables.of(vocabulary))
 
-    def prepare():
-        encoder = Encoder(tables.value, pattern)
-        return lambda data: (encoder.encode(data.decode(errors="replace")),)
+    def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(tables.value)
+        for texts in chain.from_iterable(map(_in_portions, batches)):
+            yield pa.StructArray.from_arrays([encoder.encode_all(texts)], ["token_ids"])
+        # The worker outlives the task, and would sit on its buffers while later stages need the memory.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
-    return annotate(docs, text_column, "token_ids array<int>", prepare)
+    encoded = F.arrow_udf(encode_texts, "token_ids array<int>")
+    return with_fields(docs, encoded(text_of(text_column).cast("binary")))
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids") -> DataFrame:
-    """Add ``decoded``, the bytes that the ids stand for. It is null for a null list or a null or unknown id."""
-    by_rank = {rank: token.encode("latin-1") for token, rank in vocabulary.ranks.items()}
-    shared = docs.sparkSession.sparkContext.broadcast([by_rank.get(rank) for rank in range(max(by_rank) + 1)])
-
-    def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = pa.array(shared.value, pa.binary())
-        for lists in batches:
-            ids = lists.values
-            known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
-            joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens.take(known)), b"")
-            yield pc.if_else(lists.is_valid(), joined, None)
+    """Add ``decoded``, the bytes that the ids stand for. It is null for a null list or a null or unknown id.
 
-    return docs.withColumn("decoded", F.arrow_udf(decode_ids, "binary")(F.col(ids_column)))
+    It runs in the JVM, so a task that encodes and decodes needs only one Python worker.
+    """
+    by_rank = {rank: token.encode("latin-1") for token, rank in vocabulary.ranks.items()}
+    listed = [by_rank.get(rank) for rank in range(max(by_rank) + 1)]
+    table = literal_table(docs.sparkSession, [(listed,)], "tokens array<binary>")
+    # Casts between bytes and strings keep every byte, also of a token that is only part of a character.
+    name, tokens = unused_name(docs, "tokens"), table.select(F.col("tokens").cast("array<string>")).scalar()
+    parts = let(F.col(name), lambda by_id: F.transform(ids_column, lambda token_id: F.get(by_id, token_id)))
+    joined = let(parts, lambda found: F.when(~F.exists(found, F.isnull), F.array_join(found, "")))
+    return docs.withColumn(name, tokens).withColumn("decoded", joined.cast("binary")).drop(name)

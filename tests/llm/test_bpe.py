@@ -1,3 +1,6 @@
+import cProfile
+import random
+
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -42,3 +45,30 @@ def test_texts_make_the_round_trip(spark, vocabulary, merge_by_merge):
 def test_unknown_ids_decode_to_null(spark, vocabulary):
     lists = literal_table(spark, [([0],), (None,), ([0, None],), ([-1],), ([10**6],)], "token_ids array<int>")
     assert [row.decoded for row in bpe.decode(lists, vocabulary).collect()] == [b"!", None, None, None, None]
+
+
+def test_texts_encoded_together_get_their_own_ids_whatever_is_remembered(vocabulary, merge_by_merge, monkeypatch):
+    # Random characters, made up for the test, so that contractions and white space meet the ends of texts.
+    draw = random.Random(0)
+    texts = ["".join(draw.choices("erstvmld0  .''\n\xa0é語😀\0", k=draw.randrange(12))) for _ in range(9000)]
+    monkeypatch.setattr(bpe, "_REMEMBERED_BYTES", sum(map(len, vocabulary.ranks)) + 2000)
+    encoder = bpe.Encoder.of(vocabulary)
+    for portion in (texts[:3000], ["", "-" * 129, "語" * 200, *texts[3000:]], texts[:3000], [""]):
+        assert encoder.encode_all(portion).to_pylist() == list(map(merge_by_merge, portion))
+
+
+def test_new_words_take_no_python_calls_of_their_own(vocabulary, merge_by_merge):
+    encoder, text, profile = bpe.Encoder.of(vocabulary), prose(0, 300_000), cProfile.Profile()
+    assert profile.runcall(encoder.encode, text) == merge_by_merge(text)
+    assert sum(entry.callcount for entry in profile.getstats()) < len(set(text.split()))
+
+
+def test_another_pattern_cuts_other_pieces(vocabulary, merge_by_merge):
+    encoder = bpe.Encoder.of(vocabulary._replace(pattern=r"\S+|\s"))
+    assert encoder.encode("the naïve") == [*merge_by_merge("the"), *merge_by_merge(" "), *merge_by_merge("naïve")]
+
+
+def test_a_round_trip_needs_one_python_worker_and_no_copy_of_the_vocabulary_per_row(spark, vocabulary):
+    decoded = bpe.decode(bpe.encode(documents(spark, ["one"]), vocabulary), vocabulary)
+    plan = decoded._jdf.queryExecution().simpleString()
+    assert plan.count("ArrowEvalPython") == 1 and "AS _tokens" not in plan
