@@ -1,12 +1,22 @@
 """Feature history: what was known about each customer at past cutoffs, and whether they then bought again."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from farelake.concurrency import partitions_for
 from farelake.functions.numeric import flag
-from farelake.operators.customers import TIMING_COLUMNS, customer_features
+from farelake.operators.customers import (
+    TIMING_COLUMNS,
+    Totals,
+    habit_totals,
+    value_totals,
+    with_habit_features,
+    with_value_features,
+)
 from farelake.operators.enrichment import ROUTE, enrich
 from farelake.operators.holidays import LEAD_DAYS, with_next_holiday
 from farelake.operators.lookups import Lookup
@@ -18,6 +28,12 @@ SNAPSHOT_FEATURES = (
     *TIMING_COLUMNS,
 )
 
+# Popularity is summed in one column per date, so longer lists of dates take several passes.
+DATES_PER_PASS = 48
+
+# A task sorts its snapshots into their folders, and should be able to do so in memory.
+_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 200_000, 4_000_000
+
 
 def build_snapshots(
     rows: DataFrame,
@@ -31,29 +47,15 @@ def build_snapshots(
     """Store ``snapshots`` of some clean rows, one folder per ``cutoff_id``.
 
     Features, route popularity included, see only rows up to the ``cutoff_date``. Later rows decide only ``target``,
-    which is 1 for a purchase within ``horizon_days``. All cutoffs share the same three scans.
+    which is 1 for a purchase within ``horizon_days``. No purchase is repeated per cutoff: totals run along each
+    customer's history, and are dealt out to the cutoffs after the last shuffle.
     """
     rows = rows.withColumns({"customer": F.col(customer_column), "purchase_date": F.col(date_column)})
-    day = F.col("purchase_date")
-    dates = F.lit([row.cutoff_date for row in cutoffs.select("cutoff_date").distinct().collect()]).cast("array<date>")
-
-    def at_cutoffs(table: DataFrame, applies: Callable[[Column], Column] = lambda cutoff: day <= cutoff) -> DataFrame:
-        return table.withColumn("cutoff_date", F.explode(F.filter(dates, applies)))
-
-    route_days = at_cutoffs(rows.groupBy(*ROUTE, day).count())
-    popularity = route_days.groupBy("cutoff_date", *ROUTE).agg(F.sum("count").alias("popularity"))
-    known = Lookup.of(popularity, ["cutoff_date", *ROUTE]).attach(
-        at_cutoffs(enrich(rows, calendar, lead_days)), F.xxhash64("customer", day, "booking_id")
-    )
-    # A customer counts as a different one at each cutoff.
-    keyed = known.withColumn("customer", F.struct("cutoff_date", "customer"))
-    features = customer_features(keyed, F.col("customer.cutoff_date")).select("customer.*", *SNAPSHOT_FEATURES)
-
-    following = F.lead(day).over(Window.partitionBy("customer").orderBy(day))
-    gaps = rows.select("customer", day).distinct().withColumn("next_date", following)
-    returns = at_cutoffs(gaps, lambda cutoff: (day <= cutoff) & (cutoff < F.col("next_date")))
+    rows = enrich(rows.dropna(subset="purchase_date"), calendar, lead_days)
+    dates = sorted(day for (day,) in cutoffs.select("cutoff_date").dropna().distinct().collect()) or [None]
+    passes = [_features_at(rows, dates[at : at + DATES_PER_PASS]) for at in range(0, len(dates), DATES_PER_PASS)]
     labelled = Lookup.of(with_next_holiday(cutoffs, calendar, "cutoff_date"), ["cutoff_date"]).attach(
-        features.join(returns, ["cutoff_date", "customer"], "left"), "customer", like=route_days
+        reduce(DataFrame.union, passes), "customer"
     )
     snapshots = labelled.select(
         "cutoff_id",
@@ -63,3 +65,63 @@ def build_snapshots(
         flag(F.datediff("next_date", "cutoff_date") <= F.col("horizon_days"), "int").alias("target"),
     )
     out.write("snapshots", snapshots, partition_by=["cutoff_id"])
+
+
+def _features_at(rows: DataFrame, dates: Sequence[date | None]) -> DataFrame:
+    """The features of every known customer at each of some ascending dates, and the ``next_date`` they bought on.
+
+    A row's ``period`` is the number of the first date that sees it.
+    """
+    numbers, period = range(len(dates)), F.col("period")
+    seen = [F.when(F.col("purchase_date") <= F.lit(day), number) for number, day in enumerate(dates)]
+    rows = rows.withColumn("period", F.coalesce(*seen, F.lit(len(dates))))
+
+    counts = F.array(*[F.count_if(period <= number) for number in numbers]).alias("popularity")
+    routes = Lookup.of(rows.groupBy(*ROUTE).agg(counts), ROUTE)
+    trips = routes.attach(rows, F.xxhash64("customer", "purchase_date", "booking_id"))
+    sums = [F.sum(F.when(period <= number, F.col("popularity")[number].cast("double"))) for number in numbers]
+    popularity = trips.groupBy("customer").agg(F.array(*sums).alias("popularity_sums"))
+
+    totals = {name: total for name, total in {**value_totals(), **habit_totals()}.items() if name != "popularity_sum"}
+    cells = rows.groupBy("customer", period, "carrier", "destination").agg(
+        *[total.merge(total.of_purchase).alias(name) for name, total in totals.items()]
+    )
+    most_snapshots = routes.table.select(F.explode("popularity").alias("rows")).agg(F.sum("rows")).first()[0] or 0
+    tasks = partitions_for(rows.sparkSession, most_snapshots, _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
+    histories = cells.unionByName(popularity, allowMissingColumns=True).repartition(tasks, "customer")
+
+    last = F.coalesce("next_period", F.lit(len(dates))) - 1
+    at_dates = _running(histories, totals).where(period <= last).withColumn("at", F.explode(F.sequence(period, last)))
+    cutoff_date = F.get(F.lit(list(dates)).cast("array<date>"), "at")
+    dated = at_dates.withColumns({"cutoff_date": cutoff_date, "popularity_sum": F.get("popularity_sums", "at")})
+    features = with_habit_features(with_value_features(dated, F.col("cutoff_date")))
+    return features.select("cutoff_date", "customer", *SNAPSHOT_FEATURES, "next_date")
+
+
+def _running(histories: DataFrame, totals: Totals) -> DataFrame:
+    """Accumulate each customer's cells in time. The row without a period hands its ``popularity_sums`` to them all.
+
+    A window holds one cell per period, carrier and destination, however many purchases the account has.
+    """
+
+    def in_time(*keys: str) -> WindowSpec:
+        return Window.partitionBy("customer", *keys).orderBy("period", "first_date")
+
+    def so_far(*keys: str) -> WindowSpec:
+        return in_time(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    cells = histories.withColumn("carrier_cents", F.sum("gmv_cents").over(so_far("carrier"))).withColumn(
+        "is_first_visit", F.count("period").over(so_far("destination")) == 1
+    )
+    accumulated = cells.select(
+        "customer",
+        "period",
+        *[total.merge(name).over(so_far()).alias(name) for name, total in totals.items()],
+        # Clean amounts are positive, so the greatest sum that a carrier ever had is the greatest that one has now.
+        F.max("carrier_cents").over(so_far()).alias("favourite_cents"),
+        F.count_if("is_first_visit").over(so_far()).alias("destination_count"),
+        F.first("popularity_sums").over(so_far()).alias("popularity_sums"),
+        F.lead("period").over(in_time()).alias("next_period"),
+        F.when(F.isnotnull("customer"), F.lead("first_date").over(in_time())).alias("next_date"),
+    )
+    return accumulated.withColumn("loyalty", F.try_divide("favourite_cents", "gmv_cents"))

@@ -106,7 +106,8 @@ def _regime_column(regime: str) -> str:
     return f"{regime.replace('-', '_')}_rows"
 
 
-def _habit_totals() -> Totals:
+def habit_totals() -> Totals:
+    """Totals behind travel habits; they need calendar features, trip features and route popularity."""
     return {
         "holiday_count": Total(F.sum, F.col("near_holiday")),
         "round_trip_count": Total(F.sum, F.col("mirror_route")),
@@ -172,7 +173,8 @@ def with_value_features(customer_totals: DataFrame, cutoff: date | Column | None
     )
 
 
-def _with_habit_features(customer_totals: DataFrame) -> DataFrame:
+def with_habit_features(customer_totals: DataFrame) -> DataFrame:
+    """Derive the shares, the mean popularity and the main regime among the ``BEHAVIOUR_COLUMNS``."""
     regime_rows = {name: F.col(_regime_column(name)) for name in sorted(dates.REGIMES)}
     most = F.greatest(*regime_rows.values())
     return customer_totals.withColumns(
@@ -204,8 +206,8 @@ def customer_features(rows: DataFrame, cutoff: date | Column | None) -> DataFram
 
     Select what you need: Spark then computes only the totals behind those columns.
     """
-    totals = {**value_totals(), **_habit_totals()}
-    features = _with_habit_features(with_value_features(roll_up(facets(rows, totals), totals), cutoff))
+    totals = {**value_totals(), **habit_totals()}
+    features = with_habit_features(with_value_features(roll_up(facets(rows, totals), totals), cutoff))
     logs = [F.log1p(name).alias(log) for name, log in zip(LOGGED_FEATURES, LOG_COLUMNS, strict=True)]
     return features.select(
         "customer", "row_count", *RFM_COLUMNS, *BEHAVIOUR_COLUMNS, "loyalty", *TIMING_COLUMNS, *logs

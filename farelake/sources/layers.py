@@ -25,6 +25,9 @@ from farelake.sources.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
 
+# Ids are most of what a layer holds. Spark's default codec only removes repeats and leaves them at full size.
+PARQUET_OPTIONS = {"compression": "zstd"}
+
 
 class LayerNotBuilt(FileNotFoundError):
     """No job has finished writing the layer."""
@@ -59,7 +62,8 @@ class Version:
         self, name: str, table: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
     ) -> DataFrame:
         """Store a table and return it as stored."""
-        table.write.save(self.path(name), format=file_format, partitionBy=list(partition_by) or None)
+        options = PARQUET_OPTIONS if file_format == "parquet" else {}
+        table.write.save(self.path(name), format=file_format, partitionBy=list(partition_by) or None, **options)
         self.tables[name] = {"format": file_format, "schema": table.schema.jsonValue()}
         return self.read(name)
 
