@@ -1,5 +1,7 @@
 """Cross-selling: routes that a customer has not travelled yet, and how often they are bought later."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,57 +18,127 @@ HOME_WEIGHT = 0.5
 # Routes are ranked within their origin, and all together under this name, which no origin has.
 _EVERYWHERE = ABSENT
 
+# So many places of every ranking are also kept as one list, which serves all but the most travelled customers.
+LISTED_PLACES = 64
+_TRIPS_PER_ROW = LISTED_PLACES // 2
+
 
 class RouteRecommender:
     """Scores a route by its share of all sales and of those from the customer's home, their usual origin.
 
     Both shares rise with popularity. So the best new routes lie at the top of two rankings, no deeper than the
-    customer's own routes can push them, and the work is linear in those: no customer meets all routes.
+    customer's own routes can push them, and the work is linear in those: no customer meets all routes. Where that
+    depth is within ``LISTED_PLACES``, they are picked from the two lists without a shuffle, and else by a join.
     """
 
     def __init__(self, train: DataFrame):
-        self.trips = materialize(train.groupBy("customer", "origin", "destination").count())
-        self.is_route = (F.col("origin") != ABSENT) & (F.col("destination") != ABSENT)
-        routes = self.trips.where(self.is_route).groupBy(route("origin", "destination").alias("route"))
+        self.histories = materialize(_histories(train))
+        self.customers = self.histories.where(F.col("part") == 0)
+        routes = _trips(self.histories).where(_is_route()).groupBy(route("origin", "destination").alias("route"))
         listed = materialize(
             routes.agg(F.min("origin").alias("origin"), F.sum("count").alias("sales")).withColumn(
                 "ranking", F.explode(F.array("origin", F.lit(_EVERYWHERE)))
             )
         )
         ranked = with_running_totals(listed, [F.desc("sales"), "route"], {"place": F.lit(1)}, ["ranking"])
-        self.rankings = Lookup.of(ranked, ["ranking", "place"])
+        self.rankings = Lookup.of(ranked.drop("place_all"), ["ranking", "place"])
+        top = Lookup.of(self.rankings.table.where(F.col("place") <= LISTED_PLACES), ["ranking"])
+        entries = F.sort_array(F.collect_list(F.struct("place", "route", "origin", "sales")))
+        self.lists = replace(top, table=materialize(top.table.groupBy("ranking").agg(entries.alias("entries"))))
         totals = listed.groupBy(F.col("ranking").alias("home")).agg(F.sum("sales").alias("home_sales"))
         self.home_sales = Lookup.of(totals, ["home"])
         self.all_sales = self.home_sales.table.agg(F.max("home_sales")).first()[0] or 1
 
     def recommend(self, count: int = ROUTES_PER_CUSTOMER, home_weight: float = HOME_WEIGHT) -> DataFrame:
         """Each customer's ``count`` best routes that they have travelled in neither direction; ties go by name."""
-        departures = self.trips.groupBy("customer", "origin").agg(
-            F.sum(F.when(self.is_route, F.col("count")).otherwise(0)).alias("trips"), F.count("*").alias("routes")
-        )
-        customers = departures.groupBy("customer").agg(
-            F.min(F.struct(-F.col("trips"), "origin"))["origin"].alias("home"), F.sum("routes").alias("routes")
-        )
+        return _by_rank(self.shortlists(count, home_weight))
+
+    def shortlists(self, count: int = ROUTES_PER_CUSTOMER, home_weight: float = HOME_WEIGHT) -> DataFrame:
+        """The same as one row per customer, with the routes and their scores in the list ``best``."""
+        depth = 2 * F.col("routes") + count
+        shallow = self.customers.where(depth <= LISTED_PLACES).withColumn("depth", depth.cast("int"))
+        deep = self.histories.where(depth > LISTED_PLACES).withColumn("depth", depth)
+        return self._from_lists(shallow, count, home_weight).union(self._from_rankings(deep, count, home_weight))
+
+    def _score(self, origin: Column, sales: Column, home_weight: float) -> Column:
+        home_share = F.when(origin == F.col("home"), sales / F.col("home_sales")).otherwise(0.0)
+        return home_weight * home_share + (1 - home_weight) * sales / self.all_sales
+
+    def _from_lists(self, customers: DataFrame, count: int, home_weight: float) -> DataFrame:
+        overall = self.lists.table.where(F.col("ranking") == _EVERYWHERE).select("entries").scalar()
+        from_home = F.filter(F.slice("entries", 1, "depth"), lambda entry: entry.origin == F.col("home"))
+        from_elsewhere = F.filter("overall", lambda entry: entry.origin != F.col("home"))
+        candidates = F.concat(F.coalesce(from_home, F.array()), from_elsewhere)
+        travelled = F.flatten(F.transform("trips", lambda trip: _both_ways(trip.origin, trip.destination)))
+
+        def without(own: Column) -> Column:
+            return F.filter(candidates, lambda entry: ~F.array_contains(own, entry.route))
+
+        def best_first(entry: Column) -> Column:
+            loss = -self._score(entry.origin, entry.sales, home_weight)
+            return F.struct(loss.alias("loss"), entry.route.alias("route"))
+
+        # As the argument of a lambda, the travelled routes are spelled out once and not for every candidate.
+        new = F.transform(F.array(travelled), without)[0]
+        chosen = F.slice(F.sort_array(F.transform(new, best_first)), 1, count)
+        best = F.transform(chosen, lambda entry: F.struct(entry.route.alias("route"), (-entry.loss).alias("score")))
+        at_home = self.home_sales.attach(customers, "customer")
+        listed = self.lists.attach(at_home, "customer", {"ranking": "home"}, like=customers)
+        return listed.withColumn("overall", F.slice(overall, 1, "depth")).select("customer", best.alias("best"))
+
+    def _from_rankings(self, histories: DataFrame, count: int, home_weight: float) -> DataFrame:
         places = (
-            materialize(self.home_sales.attach(customers, "customer"))
+            self.home_sales.attach(histories.where(F.col("part") == 0), "customer")
             .withColumn("ranking", F.explode(F.array_distinct(F.array("home", F.lit(_EVERYWHERE)))))
-            .withColumn("place", F.explode(F.sequence(F.lit(1), 2 * F.col("routes") + count)))
+            .withColumn("place", F.explode(F.sequence(F.lit(1), "depth")))
         )
-        from_home = F.col("origin") == F.col("home")
-        home_share = F.when(from_home, F.col("sales") / F.col("home_sales")).otherwise(0.0)
-        score = home_weight * home_share + (1 - home_weight) * F.col("sales") / self.all_sales
-        both_ways = F.explode(F.array(route("origin", "destination"), route("destination", "origin")))
+        travelled = F.explode(_both_ways(F.col("origin"), F.col("destination")))
         best_first = Window.partitionBy("customer").orderBy(F.desc("score"), "route")
+        in_order = F.sort_array(F.collect_list(F.struct("rank", F.struct("route", "score").alias("entry"))))
         return (
             self.rankings.attach(places, "customer")
-            .where(from_home != (F.col("ranking") == _EVERYWHERE))
-            .select("customer", "route", score.alias("score"))
-            .join(self.trips.select("customer", both_ways.alias("route")), ["customer", "route"], "left_anti")
-            .select("customer", F.row_number().over(best_first).alias("rank"), "route", "score")
+            .where((F.col("origin") == F.col("home")) != (F.col("ranking") == _EVERYWHERE))
+            .select("customer", "route", self._score(F.col("origin"), F.col("sales"), home_weight).alias("score"))
+            .join(_trips(histories).select("customer", travelled.alias("route")), ["customer", "route"], "left_anti")
+            .withColumn("rank", F.row_number().over(best_first))
             .where(F.col("rank") <= count)
+            .groupBy("customer")
+            .agg(in_order["entry"].alias("best"))
         )
 
 
+def _is_route() -> Column:
+    return (F.col("origin") != ABSENT) & (F.col("destination") != ABSENT)
+
+
+def _both_ways(origin: Column, destination: Column) -> Column:
+    return F.array(route(origin, destination), route(destination, origin))
+
+
+def _histories(train: DataFrame) -> DataFrame:
+    """Each customer's ``home``, number of ``routes`` and counted ``trips``, in parts so that no row gets large."""
+    customer = Window.partitionBy("customer")
+    departures = F.sum(F.when(_is_route(), F.col("count")).otherwise(0)).over(Window.partitionBy("customer", "origin"))
+    summary = {
+        "home": F.min(F.struct(-F.col("departures"), "origin")).over(customer)["origin"],
+        "routes": F.count("*").over(customer),
+        "part": F.floor((F.row_number().over(customer.orderBy("origin")) - 1) / _TRIPS_PER_ROW),
+    }
+    trips = train.groupBy("customer", "origin", "destination").count().repartition("customer")
+    parts = trips.withColumn("departures", departures).withColumns(summary).groupBy("customer", *summary)
+    return parts.agg(F.collect_list(F.struct("origin", "destination", "count")).alias("trips"))
+
+
+def _trips(histories: DataFrame) -> DataFrame:
+    return histories.select("customer", F.inline("trips"))
+
+
+def _by_rank(shortlists: DataFrame, *keep: str) -> DataFrame:
+    # An inner explode would add a filter that computes the list a second time.
+    entries = shortlists.select("customer", *keep, F.posexplode_outer("best").alias("index", "entry"))
+    return entries.dropna(subset="index").select("customer", (F.col("index") + 1).alias("rank"), "entry.*", *keep)
+
+
 def build_recommendations(
     train: DataFrame, later: DataFrame, out: Version, count: int = ROUTES_PER_CUSTOMER, home_weight: float = HOME_WEIGHT
 ) -> None:
@@ -75,20 +147,25 @@ def build_recommendations(
     The report ``hit_share`` gives the share of customers with a hit, beside that of recommending by popularity alone.
     """
     recommender = RouteRecommender(train)
-    bought = later.select("customer", route("origin", "destination").alias("route"), F.lit(True).alias("is_hit"))
+    bought = later.select(F.col("customer").alias("buyer"), route("origin", "destination").alias("bought"))
     bought = materialize(bought.distinct())
+    # A condition that can be null would add a filter that computes the list a second time.
+    is_listed = F.coalesce(F.array_contains("best.route", F.col("bought")), F.lit(False))
+    is_hit = (F.col("customer") == F.col("buyer")) & is_listed
 
-    def checked(weight: float) -> DataFrame:
-        hits = recommender.recommend(count, weight).join(bought, ["customer", "route"], "left")
-        return hits.select("customer", "rank", "route", "score", "is_hit").fillna(False, "is_hit")
-
-    def customers_in(table: DataFrame, condition: Column | str) -> int:
-        return table.where(condition).select("customer").distinct().count()
+    def store_model() -> DataFrame:
+        matched = recommender.shortlists(count, home_weight).join(bought, is_hit, "left")
+        # Unlike a grouping, a window follows the order in which the join leaves the rows and needs no sort.
+        customer = Window.partitionBy("customer")
+        with_hits = matched.withColumn("hits", F.collect_list("bought").over(customer))
+        ranked = _by_rank(with_hits.where(F.col("bought").eqNullSafe(F.get("hits", 0))), "hits")
+        checked = ranked.withColumn("is_hit", F.array_contains("hits", F.col("route"))).drop("hits")
+        return out.write("recommendations", checked)
 
     model, baseline, everyone = run_together(
         out.spark,
-        lambda: customers_in(out.write("recommendations", checked(home_weight)), "is_hit"),
-        lambda: customers_in(checked(0.0), "is_hit"),
-        lambda: customers_in(recommender.trips, F.lit(True)),
+        lambda: store_model().where("is_hit").select("customer").distinct().count(),
+        lambda: recommender.shortlists(count, 0.0).join(bought, is_hit, "left_semi").count(),
+        recommender.customers.count,
     )
     out.report("hit_share", {"model": model / everyone, "baseline": baseline / everyone} if everyone else {})
