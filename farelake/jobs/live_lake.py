@@ -8,7 +8,7 @@ from farelake.functions.money import money_total
 from farelake.operators import customers, holidays
 from farelake.operators.cleaning import CLEAN_COLUMNS, PASSED, with_outcome
 from farelake.operators.lookups import Lookup
-from farelake.operators.revisions import latest_per_key
+from farelake.operators.revisions import without_superseded
 from farelake.sources.layers import Layer
 from farelake.sources.schemas import BOOKING_ID, RECORD_COLUMNS
 from farelake.sources.scratch import materialize
@@ -39,7 +39,7 @@ class LiveLake:
     def build(self, purchases: DataFrame, years: range | None = None, lead_days: int = holidays.LEAD_DAYS) -> None:
         """Start over from a purchase log. Holidays count in ``years``, by default those that silver spans."""
         records = _records(purchases, PURCHASE, "source_row")
-        bookings = materialize(_current(records))
+        bookings = _current(records)
         totals = materialize(_customer_totals(bookings))
         flags = self._flags(totals, years, lead_days)
         self.tables.replace(bookings=bookings, customers=totals, holiday_flags=flags, quarantine=_orphans(records))
@@ -49,8 +49,8 @@ class LiveLake:
     ) -> None:
         """Apply a batch. Only changed bookings, and the customers who gain or lose one, are written."""
         records = _records(feed, DELIVERY, "delivery_id").union(_records(revisions, REVISION, "revision_id"))
-        batch = materialize(_current(records))
-        stored = self.tables.read("bookings", among=Lookup.of(batch.select("booking_id"), ["booking_id"]))
+        batch, bookings = materialize(_current(records)), self.tables.read("bookings")
+        stored = Lookup.of_stored(batch.select("booking_id"), ["booking_id"]).keep_matching(bookings)
         old = stored.select("booking_id", F.struct(*PRECEDENCE).alias("old"), F.col("customer").alias("old_customer"))
         is_newer = F.isnull("old") | (F.struct(*PRECEDENCE) > F.col("old"))
         winners = materialize(batch.join(old, "booking_id", "left").where(is_newer))
@@ -58,12 +58,13 @@ class LiveLake:
 
         owners = winners.select(F.explode(F.array("customer", "old_customer")).alias("customer")).dropna().distinct()
         touched = Lookup.of(owners.withColumn("is_touched", F.lit(True)), ["customer"])
-        theirs = touched.attach(self.tables.read("bookings"), "booking_id").where("is_touched").drop("is_touched")
-        current = theirs.join(changed.select("booking_id"), "booking_id", "left_anti").unionByName(changed)
+        replaced = Lookup.of(winners.where(F.isnotnull("old")).select("booking_id"), ["booking_id"])
+        staying = replaced.drop_matching(touched.narrow(bookings))
+        current = touched.attach(staying, "booking_id").where("is_touched").drop("is_touched").unionByName(changed)
         # A customer who is left without a clean booking gets null totals, which hide the stored ones.
         totals = materialize(touched.table.select("customer").join(_customer_totals(current), "customer", "left"))
 
-        everyone = self.tables.read("customers").join(touched.table, "customer", "left_anti").unionByName(totals)
+        everyone = touched.drop_matching(self.tables.read("customers")).unionByName(totals)
         flagged_before = self.tables.read("holiday_flags").select("purchase_date")
         flags = self._flags(everyone, years, lead_days).join(flagged_before, "purchase_date", "full").fillna(0)
         self.tables.upsert(bookings=changed, customers=totals, holiday_flags=flags, quarantine=_orphans(records))
@@ -111,7 +112,7 @@ def _records(table: DataFrame, source: int, row_id: str) -> DataFrame:
 
 
 def _current(records: DataFrame) -> DataFrame:
-    return latest_per_key(with_outcome(records, keep=PRECEDENCE), "booking_id", PRECEDENCE)
+    return without_superseded(with_outcome(records, keep=PRECEDENCE), "booking_id", PRECEDENCE)
 
 
 def _orphans(records: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farelake.operators import customers
 from farelake.operators.cleaning import clean
 from farelake.operators.lookups import Lookup
-from farelake.operators.revisions import REVISION_ORDER, latest_per_key
+from farelake.operators.revisions import REVISION_ORDER, latest_per_key, without_superseded
 from farelake.sources.layers import Layer
 from farelake.sources.schemas import BOOKING_ID, RECORD_COLUMNS
 from farelake.sources.scratch import materialize
@@ -27,7 +27,7 @@ class BookingTable:
 
     def load(self, purchases: DataFrame) -> None:
         """Start over from the last row of each booking in a purchase log."""
-        bookings = latest_per_key(purchases, BOOKING_ID, ["source_row"]).select(
+        bookings = without_superseded(purchases, BOOKING_ID, ["source_row"]).select(
             *RECORD_COLUMNS,
             F.lit(None).cast("timestamp_ntz").alias("revised_at"),
             F.lit(None).cast("bigint").alias("revision_id"),

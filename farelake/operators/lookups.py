@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.membership import might_be_among
 from farelake.operators.sketches import heavy_values
 from farelake.sources.scratch import materialize
 
@@ -31,8 +32,12 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
         """Compute and measure a table."""
-        stored = materialize(table)
-        return cls(stored, tuple(keys), _size_in_bytes(stored))
+        return cls.of_stored(materialize(table), keys)
+
+    @classmethod
+    def of_stored(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """Measure a table that is cheap to read again."""
+        return cls(table, tuple(keys), _size_in_bytes(table))
 
     @property
     def fits_broadcast(self) -> bool:
@@ -72,9 +77,23 @@ class Lookup:
 
     def keep_matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the lookup. Nothing is salted, so this is for tables without hot keys."""
+        return self.narrow(rows).join(self._key_table(), list(self.keys), "left_semi").select(*rows.columns)
+
+    def drop_matching(self, rows: DataFrame) -> DataFrame:
+        """The other rows. Beyond the broadcast limit they are read twice, and only possible matches are shuffled."""
+        if self.fits_broadcast:
+            return rows.join(self._key_table(), list(self.keys), "left_anti").select(*rows.columns)
+        might_match = might_be_among(rows, self.table, self.keys)
+        cleared = rows.where(might_match).join(self._key_table(), list(self.keys), "left_anti")
+        return rows.where(~might_match).unionByName(cleared)
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Ahead of a join that would shuffle the rows, drop nearly all whose key is not in the lookup."""
+        return rows if self.fits_broadcast else rows.where(might_be_among(rows, self.table, self.keys))
+
+    def _key_table(self) -> DataFrame:
         keys = self.table.select(*self.keys)
-        matching = rows.join(F.broadcast(keys) if self.fits_broadcast else keys, list(self.keys), "left_semi")
-        return matching.select(*rows.columns)
+        return F.broadcast(keys) if self.fits_broadcast else keys
 
     def _fits_in(self, tasks: int) -> bool:
         limit = self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))

@@ -9,6 +9,9 @@ from farelake.functions.dates import month_start
 from farelake.functions.money import cents
 from farelake.functions.numeric import total
 from farelake.operators.cleaning import PASSED, with_outcome
+from farelake.operators.lookups import unused_name
+from farelake.operators.membership import might_be_among
+from farelake.sources.scratch import materialize
 
 # Of a booking's revisions the latest wins, and among equally late ones the greatest id.
 REVISION_ORDER = ("revised_at", "revision_id")
@@ -21,6 +24,16 @@ def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
     return rows.dropna(subset=key).groupBy(key).agg(latest).select(key, "latest.*")
 
 
+def without_superseded(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """``latest_per_key`` for wide, stored rows. Of a row whose key occurs once, only a hash is shuffled."""
+    name = unused_name(rows, "key_hash")
+    hashed = rows.dropna(subset=key).withColumn(name, F.xxhash64(key))
+    repeated = materialize(hashed.groupBy(name).count().where(F.col("count") > 1))
+    is_contested = might_be_among(hashed, repeated, [name])
+    winners = materialize(latest_per_key(hashed.where(is_contested).drop(name), key, order))
+    return winners.unionByName(hashed.where(~is_contested).drop(name))
+
+
 def restated_monthly_sales(records: DataFrame, revisions: DataFrame) -> DataFrame:
     """Clean purchases and revenue per month, with one record per booking, before and after the revisions."""
     before = _sale_per_booking(records, ["source_row"], "before")

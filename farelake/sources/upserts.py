@@ -22,7 +22,7 @@ class KeyedTables:
     """Tables in one layer that change together. ``keys`` maps each name to its non-null key columns.
 
     An upsert publishes only the changed rows, so its cost follows the batch and not the table. Reading
-    lays the later runs over the first; while they are small, the first run is not even shuffled.
+    lays the later runs over the first, of which at most the rows that they might replace are shuffled.
     """
 
     layer: Layer
@@ -31,8 +31,8 @@ class KeyedTables:
 
     def read(self, name: str, among: Lookup | None = None) -> DataFrame:
         """The current row of every key, or only of those ``among`` some, which are picked out during the scan."""
-        runs = self.layer.current().read_runs(name)
-        return _overlay([among.keep_matching(run) for run in runs] if among else runs, self.keys[name])
+        current = _overlay(self.layer.current().read_runs(name), self.keys[name])
+        return among.keep_matching(current) if among else current
 
     def replace(self, **tables: DataFrame) -> None:
         """Make these rows the whole content of the tables."""
@@ -75,5 +75,5 @@ def _overlay(runs: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     changes = reduce(DataFrame.unionByName, [run.withColumn("_run", F.lit(i)) for i, run in enumerate(later)])
     newest_first = Window.partitionBy(*key).orderBy(F.desc("_run"))
     latest = changes.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
-    unchanged = base.join(changes.select(*key), list(key), "left_anti")
-    return unchanged.select(*base.columns).unionByName(latest.drop("_run", "_age"))
+    unchanged = Lookup.of_stored(changes.select(*key), key).drop_matching(base)
+    return unchanged.unionByName(latest.drop("_run", "_age"))
