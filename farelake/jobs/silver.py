@@ -11,7 +11,7 @@ from farelake.concurrency import partitions_for, run_together
 from farelake.operators import cleaning, encoding, holidays, profiling
 from farelake.operators.enrichment import CALENDAR_FEATURES, TRIP_FEATURES, enrich
 from farelake.operators.history import PurchaseHistory
-from farelake.operators.splitting import TemporalSplit
+from farelake.operators.splitting import SPLITS, TemporalSplit
 from farelake.sources.layers import Version
 from farelake.sources.schemas import BOOKING_ID, SCHEMAS, require_schema
 from farelake.sources.tables import literal_table
@@ -81,19 +81,25 @@ def store_rejected(bronze: DataFrame, out: Version) -> DataFrame:
 
 
 def store_splits(
-    rows: DataFrame, calendar: DataFrame, split: TemporalSplit, out: Version, lead_days: int = holidays.LEAD_DAYS
+    rows: DataFrame,
+    calendar: DataFrame,
+    split: TemporalSplit,
+    out: Version,
+    lead_days: int = holidays.LEAD_DAYS,
+    in_date_order: bool = True,
 ) -> None:
-    """Enrich clean rows and store them in date order, one folder per split.
+    """Enrich clean rows and store them, one folder per split.
 
-    Rows are shuffled before they are enriched, while they are still narrow.
+    For date order, rows are shuffled before they are enriched, while they are still narrow. Readers of whole
+    splits need no order: without it, the same rows are written from where they lie.
     """
-    enriched = enrich(_in_date_ranges(rows, split.day_counts), holidays.in_years(calendar, split.years), lead_days)
-    ordered = (
-        enriched.withColumn("split", split.label())
-        .select(*SILVER_COLUMNS)
-        .sortWithinPartitions("split", "purchase_date")
-    )
-    out.write("purchases", ordered, partition_by=["split"])
+    placed = _in_date_ranges(rows, split.day_counts) if in_date_order else rows
+    enriched = enrich(placed, holidays.in_years(calendar, split.years), lead_days)
+    labelled = enriched.withColumn("split", split.label()).select(*SILVER_COLUMNS)
+    if in_date_order:
+        out.write("purchases", labelled.sortWithinPartitions("split", "purchase_date"), partition_by=["split"])
+    else:
+        out.write_parts("purchases", labelled, "split", SPLITS)
     out.report("splits", {**split.sizes, "first_date": split.first_date, "last_date": split.last_date})
 
 

@@ -1,5 +1,7 @@
 """Row-level features of clean purchases. None of these steps adds or drops a row."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,11 +80,28 @@ class RoutePopularity:
         return self.lookup.table
 
     def attach(self, rows: DataFrame, row_id: str = "source_row") -> DataFrame:
-        """Add ``popularity``; a route that training never saw gets 0."""
-        is_shuffled_stream = rows.isStreaming and not self.lookup.fits_broadcast
-        joined = self.lookup.attach(rows, row_id, like=self._hot_routes() if is_shuffled_stream else None)
+        """Add ``popularity``; a route that training never saw gets 0.
+
+        If there are too many routes to broadcast, the most popular still are, and only the other rows are shuffled.
+        """
+        is_shuffled = not self.lookup.fits_broadcast
+        if is_shuffled and rows.isStreaming:
+            joined = self.lookup.attach(rows, row_id, like=self._hot_routes())
+        elif is_shuffled and (popular := self._most_popular):
+            on_popular = popular.attach(rows, row_id).where(F.isnotnull("popularity"))
+            joined = on_popular.unionByName(self.lookup.attach(popular.drop_matching(rows), row_id))
+        else:
+            joined = self.lookup.attach(rows, row_id)
         return joined.select(*rows.columns, F.coalesce("popularity", F.lit(0)).alias("popularity"))
 
+    @cached_property
+    def _most_popular(self) -> Lookup | None:
+        """The routes above the lowest power of two in popularity that leaves few enough to broadcast, if any does."""
+        part, floor = self.lookup, 1
+        while part.max_bytes and not part.fits_broadcast:
+            part, floor = Lookup.of_stored(self.counts.where(F.col("popularity") > floor), ROUTE), 2 * floor
+        return part if part.max_bytes else None
+
     def _hot_routes(self) -> DataFrame:
         """The popular routes, repeated in proportion to their sales: what a stream is expected to look like."""
         total = self.counts.agg(F.sum("popularity")).first()[0] or 1

@@ -73,7 +73,7 @@ def repurchase_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
         segments, _ = run_together(
             spark,
             lambda: scratch_segments(features).read("segments"),
-            lambda: store_splits(history.rows, history.calendar, history.split, splits),
+            lambda: store_splits(history.rows, history.calendar, history.split, splits, in_date_order=False),
         )
     with Layer.in_scratch(spark, "repurchase").publish() as out:
         train, val = read_split(splits, TRAIN), read_split(splits, VAL)

@@ -67,6 +67,14 @@ class Version:
         self.tables[name] = {"format": file_format, "schema": table.schema.jsonValue()}
         return self.read(name)
 
+    def write_parts(self, name: str, table: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
+        """Like ``write`` with a partition column, all of whose few values are given. Scans replace the sort."""
+        for value in values:
+            part = table.where(table[column] == value).drop(column)
+            part.write.parquet(f"{self.path(name)}/{column}={value}", **PARQUET_OPTIONS)
+        self.tables[name] = {"format": "parquet", "schema": table.schema.jsonValue()}
+        return self.read(name)
+
     def read(self, name: str) -> DataFrame:
         """A stored table, under the schema it was written with."""
         entry = self.tables[name]
