@@ -1,20 +1,20 @@
 """Feature choice: how much worse the repurchase model ranks without each group of features."""
 
 from collections.abc import Collection, Mapping
-from functools import partial, reduce
+from functools import partial
+from threading import Lock
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.concurrency import run_together
-from farelake.models.classifiers import Strategy, cached_examples
+from farelake.models.classifiers import Strategy, cached_examples, fits_at_once
 from farelake.models.repurchase import SEGMENT_INDICATORS, model_features
 from farelake.operators.customers import TIMING_COLUMNS
 from farelake.operators.metrics import ranking_metrics
 from farelake.operators.profiling import require_complete
 from farelake.sources.layers import Version
-from farelake.sources.scratch import materialize
 from farelake.sources.tables import literal_table
 
 FULL_MODEL = "none"
@@ -51,13 +51,19 @@ def ablate_features(
     strategy = strategy or Strategy(LogisticRegression(family="binomial", regParam=0.01))
     remaining = {name: model_features(excluded) for name, excluded in {FULL_MODEL: (), **groups}.items()}
     require_complete(dataset, sorted(set().union(*remaining.values())))
+    one_writer = Lock()
 
-    def held_out(name: str) -> DataFrame:
+    def store_held_out(name: str) -> None:
         with cached_examples(dataset, remaining[name], fold_column=fold_column) as examples:
-            return materialize(strategy.held_out_scores(examples, [{}]).withColumn("left_out", F.lit(name)))
+            scored = strategy.held_out_scores(examples, [{}]).withColumn("left_out", F.lit(name))
+            predictions = scored.selectExpr("left_out", "customer", "fold", "target", "score AS probability")
+            with one_writer:
+                out.append("predictions", predictions)
 
-    scores = reduce(DataFrame.union, run_together(out.spark, *[partial(held_out, name) for name in remaining]))
-    out.write("predictions", scores.selectExpr("left_out", "customer", "fold", "target", "score AS probability"))
+    # Each model caches the customers twice: as its examples, and inside the running fit.
+    at_once = fits_at_once(out.spark, 2 * dataset.count())
+    run_together(out.spark, *[partial(store_held_out, name) for name in remaining], at_once=at_once)
+    scores = out.read("predictions").withColumnRenamed("probability", "score")
     precision = {row.left_out: row.average_precision for row in ranking_metrics(scores, ["left_out"]).collect()}
     summary = literal_table(
         out.spark,

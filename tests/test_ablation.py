@@ -1,7 +1,11 @@
 import pytest
 
+from farelake.jobs.ablation import ablate_features
 from farelake.plans.repurchase import repurchase_feature_ablation
+from farelake.sources.layers import Layer
 from tests.brute_force import average_precision
+from tests.comparing import rows_of
+from tests.strategies import WatchedStrategy, random_customers
 
 FEATURE_COUNTS = dict(none=21, monetary=20, frequency=20, recency=19, loyalty=20, behaviour=15, timing=16, segment=16)
 
@@ -16,3 +20,12 @@ def test_every_model_scores_every_customer_on_the_same_stratified_folds(spark, d
         precision = average_precision(rows.target, rows.probability)
         assert rows.average_precision.max() == pytest.approx(precision)
         assert rows.average_precision_drop.max() == pytest.approx(models["none"].average_precision.max() - precision)
+
+
+def test_models_take_turns_when_their_examples_would_not_fit_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("farelake.models.classifiers.CACHED_ROWS_PER_CORE", 40)
+    count, watched = 20 * spark.sparkContext.defaultParallelism, WatchedStrategy()
+    with Layer(spark, str(tmp_path)).publish() as out:
+        ablate_features(random_customers(spark, count), out, {"loyalty": ["loyalty"]}, "half", watched)
+    assert watched.crowds == [1] * 4
+    assert rows_of(out.read("predictions").groupBy("left_out").count()) == [("loyalty", count), ("none", count)]
