@@ -70,7 +70,7 @@ class Lookup:
         # A hash join spares sorting the facts, but cannot spill its share of the lookup.
         tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         strategy = "shuffle_hash" if self._fits_in(tasks) else "merge"
-        if facts.isStreaming and like is None:
+        if (facts if like is None else like).isStreaming:
             # A stream cannot be profiled in advance, but its trigger limits how hot a key can get.
             return facts.join(table.hint(strategy), on, "left")
         return salted_join(facts, table, on, spread_by, like, strategy)
