@@ -54,7 +54,7 @@ def build_snapshots(
     rows = enrich(rows.dropna(subset="purchase_date"), calendar, lead_days)
     dates = sorted(day for (day,) in cutoffs.select("cutoff_date").dropna().distinct().collect()) or [None]
     passes = [_features_at(rows, dates[at : at + DATES_PER_PASS]) for at in range(0, len(dates), DATES_PER_PASS)]
-    labelled = Lookup.of(with_next_holiday(cutoffs, calendar, "cutoff_date"), ["cutoff_date"]).attach(
+    labelled = Lookup.of(with_next_holiday(cutoffs, calendar, "cutoff_date", years=None), ["cutoff_date"]).attach(
         reduce(DataFrame.union, passes), "customer"
     )
     snapshots = labelled.select(
