@@ -3,8 +3,8 @@
 1. Every line gets a signature, cut into bands. Of exact copies, one takes part in what follows.
 2. Lines that agree in a band share a bucket. Each is verified against its bucket's most central line, and
    union-find joins those that pass. This settles groups of near copies with linear work.
-3. Lines that a bucket still holds apart from its central line's component are held against the bucket's other
-   components, so that no link is lost. Bitmaps rule out most of these pairs before any text is touched.
+3. Where a bucket still holds several components, ``bucket_pairs`` finds the pairs that could join them, so that
+   no link is lost. In a crowded bucket, lines meet only if they share a rare edit.
 4. The first line of each component stays.
 
 Only signatures and the lines in shared buckets are shuffled, not the corpus.
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.llm.arrays import WIDE_BYTES, let, widen
+from farelake.llm.bucket_pairs import is_crowded, pairs_by_bitmap, pairs_by_edits, with_strays
 from farelake.llm.components import connected_components, with_root
 from farelake.llm.texts import IDENTITY, attach_findings, identity, packed, text_of, with_fields
 from farelake.operators.lookups import Lookup, salted_join
@@ -26,7 +27,7 @@ _PLACE = (*IDENTITY, "line_no")
 # Two independent hashes identify a line's content; one alone would collide among trillions of lines.
 _CONTENT = ("content_a", "content_b")
 _SPACES = " \t\r\x0b\x0c"
-_SHINGLES_PER_ROW, _BITMAP_WORDS, _BLOCK_LINES = 16, 16, 128
+_SHINGLES_PER_ROW = 16
 
 
 @dataclass(frozen=True)
@@ -129,43 +130,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     return measured.where(F.expr("(total - either) / either") >= similarity.threshold).select("a", "b")
 
 
-def _bitmaps(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each line's shingle count and a bitmap in which every shingle flips one bit."""
-    shingle = F.col("shingle")
-    word, bit = F.pmod(F.shiftright(shingle, 6), F.lit(_BITMAP_WORDS)), F.expr("shiftleft(1L, int(shingle & 63))")
-    words = [F.bit_xor(F.when(word == index, bit).otherwise(0)) for index in range(_BITMAP_WORDS)]
-    shingles = texts.select("node", F.explode(similarity.shingle_set("line")).alias("text"))
-    shingles = shingles.select("node", F.xxhash64("text").alias("shingle"))
-    return shingles.groupBy("node").agg(F.count("*").alias("shingles"), F.array(*words).alias("bitmap"))
-
-
 def _unsettled_pairs(members: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs that share a bucket but not a component, have not been verified yet and might reach the threshold."""
-    rooted = members.where("size > 2 AND node != centre").select("bucket", "size", "node", "centre")
-    rooted = with_root(with_root(rooted.withColumn("root", F.col("node")), "root", roots), "centre", roots)
-    rooted = materialize(rooted.withColumn("is_stray", F.col("root") != F.col("centre")))
-    strays = rooted.where("is_stray").groupBy("bucket").agg(F.count("*").alias("strays"))
-    unsettled = materialize(Lookup.of(strays, ["bucket"]).attach(rooted, "node").where("strays IS NOT NULL"))
-    bitmaps = _bitmaps(texts.join(unsettled, "node", "left_semi"), similarity)
-    sketched = materialize(unsettled.join(bitmaps, "node"))
-
-    def in_grid(lines: DataFrame, own: str, other: str) -> DataFrame:
-        """A large bucket is cut into a grid of blocks of strays by blocks of members, one cell at a time per task."""
-        blocks = {count: F.ceil(F.col(count) / _BLOCK_LINES) for count in (own, other)}
-        placed = lines.withColumn(f"{own}_block", F.pmod(F.xxhash64("node"), blocks[own]))
-        return placed.withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), blocks[other] - 1)))
-
-    left = in_grid(sketched.where("is_stray"), "strays", "size").alias("a")
-    right = in_grid(sketched, "size", "strays").alias("b")
-    # Two sets differ in at least as many shingles as their bitmaps do in bits, or their sizes in number.
-    differing_bits = sum(F.bit_count(F.expr(f"a.bitmap[{word}] ^ b.bitmap[{word}]")) for word in range(_BITMAP_WORDS))
-    differing = F.greatest(differing_bits, F.expr("abs(a.shingles - b.shingles)"))
-    allowed = F.expr("a.shingles + b.shingles") * ((1 - similarity.threshold) / (1 + similarity.threshold)) + 1e-6
-    return (
-        left.join(right, ["bucket", "strays_block", "size_block"])
-        .where(F.expr("NOT b.is_stray OR a.root < b.root") & (differing <= allowed))
-        .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
-    )
+    """Pairs that share a bucket but not a component. Verifying them joins all components that any such pair would."""
+    rooted = members.where("size > 2 AND node != centre").select("bucket", "node", F.col("node").alias("root"))
+    unsettled = materialize(with_strays(materialize(with_root(rooted, "root", roots))))
+    shingles, crowded = similarity.shingle_set("line"), unsettled.where(is_crowded())
+    pairs = pairs_by_bitmap(unsettled.where(~is_crowded()), texts, shingles, similarity.threshold)
+    return pairs if crowded.isEmpty() else pairs.union(pairs_by_edits(crowded, texts, shingles, similarity.threshold))
 
 
 def _near_copy_roots(docs: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
