@@ -66,8 +66,9 @@ def _across_components(members: DataFrame, might_link: Column) -> DataFrame:
 
 def pairs_by_bitmap(members: DataFrame, texts: DataFrame, shingle_set: Column, threshold: float) -> DataFrame:
     """Candidates ``(a, b)`` in buckets that are not crowded. ``shingle_set`` applies to a node's row of ``texts``."""
-    shingles = texts.join(members, "node", "left_semi").select("node", F.explode(shingle_set).alias("text"))
-    shingles = shingles.select("node", F.xxhash64("text").alias("shingle"))
+    sets = texts.join(members, "node", "left_semi").select("node", shingle_set.alias("shingles"))
+    # A plain explode would be given a filter for empty sets that computes each set again.
+    shingles = sets.select("node", F.explode_outer("shingles").alias("shingle"))
     bitmap = F.array(*map(F.bit_xor, _bits(_BITMAP_WORDS))).alias("bitmap")
     sketched = members.join(shingles.groupBy("node").agg(F.count("*").alias("shingles"), bitmap), "node")
     # Two sets differ in at least as many shingles as their bitmaps do in bits, or their sizes in number.
@@ -154,8 +155,8 @@ def pairs_by_edits(members: DataFrame, texts: DataFrame, shingle_set: Column, th
     Buckets with the same main component form a crowd with one typical text, so that their lines are described once.
     """
     members = members.select(F.col("main").alias("crowd"), "bucket", "node", "root")
-    hashes = F.transform(shingle_set, lambda text: F.xxhash64(text)).alias("shingles")
-    sets = store(members.select("crowd", "node").distinct().join(texts, "node").select("crowd", "node", hashes), "sets")
+    lines = members.select("crowd", "node").distinct().join(texts, "node")
+    sets = store(lines.select("crowd", "node", shingle_set.alias("shingles")), "sets")
     repeated = store(_repeated_shingles(sets), "repeated")
     edited = store(_edited(sets, repeated, threshold), "edited")
 

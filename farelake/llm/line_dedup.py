@@ -12,6 +12,8 @@ Only signatures and the lines in shared buckets are shuffled, not the corpus.
 
 import random
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,13 +58,24 @@ class Similarity:
         return F.xxhash64(F.substring(wide, start, WIDE_BYTES * self.shingle_chars))
 
     def shingle_set(self, line: str) -> Column:
-        """All distinct shingles of a line, as text. A look-ahead at each code point lets the matches overlap."""
-        return F.array_distinct(F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{self.shingle_chars}}}|\A.+)).")))
+        """The hashes of all distinct shingles of a line. Sets of numbers are much cheaper than sets of texts."""
+
+        def hashes(wide: Column) -> Column:
+            starts = F.sequence(F.lit(1), self.last_start(wide), F.lit(WIDE_BYTES))
+            return F.transform(starts, lambda start: self.shingle(wide, start))
+
+        return F.array_distinct(let(widen(F.col(line)), hashes))
+
+
+def _trimmed(line: Column) -> Column:
+    """A line without the white space around it. Trimming walks the whole line, so its ends are looked at first."""
+    padded = reduce(or_, [line.startswith(space) | line.endswith(space) for space in _SPACES])
+    return F.when(padded, F.btrim(line, F.lit(_SPACES))).otherwise(line)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     split = docs.select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = split.withColumn("line", F.btrim("line", F.lit(_SPACES))).where(F.col("line") != "")
+    lines = split.withColumn("line", _trimmed(F.col("line"))).where(F.col("line") != "")
     return lines.withColumns({name: F.xxhash64(F.lit(seed), "line") for seed, name in enumerate(_CONTENT)})
 
 
@@ -73,18 +86,17 @@ def _sign(lines: DataFrame, similarity: Similarity) -> DataFrame:
     map-side aggregate, which keeps the minimum under each permutation, an XOR with a random mask.
     """
     wide, hashes = F.col("wide"), [f"hash_{step}" for step in range(_SHINGLES_PER_ROW)]
-    last = similarity.last_start(wide)
-    stretches = lines.withColumn("wide", widen(F.col("line"))).withColumn(
-        "start", F.explode(F.sequence(F.lit(1), last, F.lit(WIDE_BYTES * _SHINGLES_PER_ROW)))
-    )
-    starts = [F.least(F.col("start") + WIDE_BYTES * step, last) for step in range(_SHINGLES_PER_ROW)]
-    hashed = stretches.withColumns({name: similarity.shingle(wide, start) for name, start in zip(hashes, starts)})
+    widened = lines.withColumn("wide", widen(F.col("line"))).withColumn("last", similarity.last_start(wide))
+    stretches = widened.withColumn("start", F.expr(f"explode(sequence(1, last, {WIDE_BYTES * _SHINGLES_PER_ROW}))"))
+    starts = [F.expr(f"least(start + {WIDE_BYTES * step}, last)") for step in range(_SHINGLES_PER_ROW)]
+    # The upper half orders hashes as the whole does, and halves the shuffle.
+    halves = [F.shiftright(similarity.shingle(wide, start), 32).cast("int") for start in starts]
+    hashed = stretches.withColumns(dict(zip(hashes, halves)))
     masks = random.Random(0)
 
     def minimum() -> Column:
-        mask = masks.getrandbits(64) - 2**63
-        # The upper half orders hashes as the whole does, and halves the shuffle.
-        return F.expr(f"min(int(shiftright(least({', '.join(f'{name} ^ {mask}' for name in hashes)}), 32)))")
+        mask = (masks.getrandbits(64) - 2**63) >> 32
+        return F.expr(f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))")
 
     bands = [F.xxhash64(F.lit(band), *[minimum() for _ in range(similarity.rows)]) for band in range(similarity.bands)]
     signed = hashed.groupBy(*_PLACE, *_CONTENT).agg(F.array(*bands).alias("buckets"))
@@ -114,7 +126,7 @@ def _member_lines(docs: DataFrame, members: DataFrame) -> DataFrame:
         return F.zip_with("nodes", "line_nos", lambda node, at: F.struct(node.alias("node"), lines[at].alias("line")))
 
     picked = holders.select(F.inline(let(F.split("text", "\n"), pick)))
-    return picked.select("node", F.btrim("line", F.lit(_SPACES)).alias("line")).distinct()
+    return picked.select("node", _trimmed(F.col("line")).alias("line")).distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -122,12 +134,17 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     pairs = materialize(pairs.distinct())
     with_a = salted_join(pairs, texts.toDF("a", "line_a"), ["a"], "b")
     both = salted_join(with_a, texts.toDF("b", "line_b"), ["b"], "a", like=pairs)
-    sets = [similarity.shingle_set(f"line_{side}").alias(f"set_{side}") for side in "ab"]
-    sizes = F.struct(
-        F.size(F.array_union("set_a", "set_b")).alias("either"), (F.size("set_a") + F.size("set_b")).alias("total")
-    )
-    measured = with_fields(both.select("a", "b", *sets), sizes)
-    return measured.where(F.expr("(total - either) / either") >= similarity.threshold).select("a", "b")
+    by_length = F.expr("if(length(line_a) < length(line_b), array(line_a, line_b), array(line_b, line_a))")
+    ordered = both.select("a", "b", by_length[0].alias("shorter"), by_length[1].alias("longer"))
+    ordered = ordered.withColumn("long_set", similarity.shingle_set("longer"))
+    ordered = with_fields(ordered, F.struct(F.size("long_set").alias("long_size")))
+    # The shorter line is only cut into shingles if it has room for enough of them.
+    room = F.greatest(F.length("shorter") - similarity.shingle_chars + 1, F.lit(1))
+    sets = ordered.where(room / F.col("long_size") >= similarity.threshold)
+    sets = sets.withColumn("short_set", similarity.shingle_set("shorter"))
+    sizes = F.struct(F.size("short_set").alias("own"), F.size(F.array_except("short_set", "long_set")).alias("extra"))
+    jaccard = F.expr("(own - extra) / (long_size + extra)")
+    return with_fields(sets, sizes).where(jaccard >= similarity.threshold).select("a", "b")
 
 
 def _unsettled_pairs(members: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
