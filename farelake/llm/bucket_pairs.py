@@ -18,15 +18,17 @@ _FEW_STRAYS, _FEW_MEMBERS = 8, 64
 _ROUNDING, _NO_NODE = 1e-6, -1
 
 
-def with_strays(members: DataFrame) -> DataFrame:
+def with_strays(members: DataFrame, tasks: int) -> DataFrame:
     """Of rows ``(bucket, node, root)``, those in buckets with several roots, with ``size``, ``strays`` and ``main``."""
-    components = members.groupBy("bucket", "root").agg(F.count("*").alias("lines"))
+    members = materialize(members.coalesce(tasks))
+    components = members.groupBy("bucket", "root").agg(F.count("*").alias("lines")).coalesce(tasks)
     buckets = components.groupBy("bucket").agg(
         F.sum("lines").alias("size"),
         (F.sum("lines") - F.max("lines")).alias("strays"),
         F.max_by("root", "lines").alias("main"),
     )
-    return Lookup.of(buckets.where("strays > 0"), ["bucket"]).attach(members, "node").where("strays IS NOT NULL")
+    mixed = Lookup.of(buckets.where("strays > 0").coalesce(tasks), ["bucket"])
+    return materialize(mixed.attach(members, "node").where("strays IS NOT NULL").coalesce(tasks))
 
 
 def is_crowded() -> Column:
@@ -64,7 +66,9 @@ def _across_components(members: DataFrame, might_link: Column) -> DataFrame:
     )
 
 
-def pairs_by_bitmap(members: DataFrame, texts: DataFrame, shingle_set: Column, threshold: float) -> DataFrame:
+def pairs_by_bitmap(
+    members: DataFrame, texts: DataFrame, shingle_set: Column, threshold: float, tasks: int
+) -> DataFrame:
     """Candidates ``(a, b)`` in buckets that are not crowded. ``shingle_set`` applies to a node's row of ``texts``."""
     sets = texts.join(members, "node", "left_semi").select("node", shingle_set.alias("shingles"))
     # A plain explode would be given a filter for empty sets that computes each set again.
@@ -75,10 +79,10 @@ def pairs_by_bitmap(members: DataFrame, texts: DataFrame, shingle_set: Column, t
     differing_bits = sum(F.bit_count(F.expr(f"a.bitmap[{word}] ^ b.bitmap[{word}]")) for word in range(_BITMAP_WORDS))
     differing = F.greatest(differing_bits, F.expr("abs(a.shingles - b.shingles)"))
     allowed = _allowance(F.expr("a.shingles + b.shingles"), threshold) + _ROUNDING
-    return _across_components(materialize(sketched), differing <= allowed)
+    return _across_components(materialize(sketched.coalesce(tasks)), differing <= allowed)
 
 
-def _repeated_shingles(sets: DataFrame) -> DataFrame:
+def _repeated_shingles(sets: DataFrame, tasks: int) -> DataFrame:
     """The shingles that several lines of a ``crowd`` hold. One that most of them hold ``is_typical``.
 
     ``editors`` counts the lines that depart from the majority in it. Shingles that the very same lines hold, as
@@ -86,13 +90,13 @@ def _repeated_shingles(sets: DataFrame) -> DataFrame:
     """
     held = sets.select("crowd", F.xxhash64("node").alias("holder"), F.explode("shingles").alias("shingle"))
     held = held.groupBy("crowd", "shingle").agg(F.count("*").alias("holders"), F.bit_xor("holder").alias("edit"))
-    crowds = Lookup.of(sets.groupBy("crowd").agg(F.count("*").alias("lines")), ["crowd"])
+    crowds = Lookup.of(sets.groupBy("crowd").agg(F.count("*").alias("lines")).coalesce(tasks), ["crowd"])
     return crowds.attach(held.where("holders > 1"), "shingle").selectExpr(
         "crowd", "shingle", "edit", "2 * holders > lines AS is_typical", "least(holders, lines - holders) AS editors"
     )
 
 
-def _edited(sets: DataFrame, repeated: DataFrame, threshold: float) -> DataFrame:
+def _edited(sets: DataFrame, repeated: DataFrame, threshold: float, tasks: int) -> DataFrame:
     """The shingles that each line ``changed`` in its crowd's typical text, and their ``excess`` over its allowance.
 
     Two lines are near copies just if their excesses add up to at most twice the number of shingles that both changed.
@@ -100,18 +104,18 @@ def _edited(sets: DataFrame, repeated: DataFrame, threshold: float) -> DataFrame
     texts = repeated.where("is_typical").groupBy("crowd").agg(F.collect_list("shingle").alias("typical"))
     typical = F.coalesce("typical", F.array())
     changed = F.concat(F.array_except("shingles", typical), F.array_except(typical, "shingles"))
-    lines = Lookup.of(texts, ["crowd"]).attach(sets, "node").withColumn("changed", changed)
+    lines = Lookup.of(texts.coalesce(tasks), ["crowd"]).attach(sets, "node").withColumn("changed", changed)
     excess = F.size("changed") - _allowance(F.size("shingles"), threshold)
     return lines.select("crowd", "node", "changed", excess.alias("excess"))
 
 
-def _with_hubs(members: DataFrame, edited: DataFrame) -> DataFrame:
+def _with_hubs(members: DataFrame, edited: DataFrame, tasks: int) -> DataFrame:
     """Add each member's ``excess`` and its bucket's ``hub``, the member with the least, with its root and excess."""
-    members = members.join(edited.drop("changed"), ["crowd", "node"])
+    members = materialize(members.join(edited.drop("changed"), ["crowd", "node"]).coalesce(tasks))
     hub = F.min(F.struct("excess", "node", "root"))
     fields = hub.node.alias("hub"), hub.root.alias("hub_root"), hub.excess.alias("hub_excess")
     hubs = members.groupBy("bucket").agg(*fields)
-    return Lookup.of(hubs, ["bucket"]).attach(members, "node")
+    return materialize(Lookup.of(hubs.coalesce(tasks), ["bucket"]).attach(members, "node").coalesce(tasks))
 
 
 def _shared_edits(edited: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -149,20 +153,22 @@ def _edit_buckets(members: DataFrame, edits: DataFrame) -> DataFrame:
     return edits.select(bucket, "node", root, "component", "excess", "rest", "bitmap", "buckets")
 
 
-def pairs_by_edits(members: DataFrame, texts: DataFrame, shingle_set: Column, threshold: float) -> DataFrame:
+def pairs_by_edits(
+    members: DataFrame, texts: DataFrame, shingle_set: Column, threshold: float, tasks: int
+) -> DataFrame:
     """Candidates ``(a, b)`` in crowded buckets, whose links connect all that the links among all pairs would.
 
     Buckets with the same main component form a crowd with one typical text, so that their lines are described once.
     """
     members = members.select(F.col("main").alias("crowd"), "bucket", "node", "root")
-    lines = members.select("crowd", "node").distinct().join(texts, "node")
+    lines = members.select("crowd", "node").distinct().coalesce(tasks).join(texts, "node")
     sets = store(lines.select("crowd", "node", shingle_set.alias("shingles")), "sets")
-    repeated = store(_repeated_shingles(sets), "repeated")
-    edited = store(_edited(sets, repeated, threshold), "edited")
+    repeated = store(_repeated_shingles(sets, tasks).coalesce(tasks), "repeated")
+    edited = store(_edited(sets, repeated, threshold, tasks).coalesce(tasks), "edited")
 
-    members = materialize(_with_hubs(members, edited))
+    members = _with_hubs(members, edited, tasks)
     near_hubs = members.where(f"excess + hub_excess <= {_ROUNDING} AND root != hub_root")
-    edits = store(_edit_buckets(members, _shared_edits(edited, repeated)), "edits")
+    edits = _edit_buckets(members, _shared_edits(edited, repeated))
 
     def matched(own: str, other: str) -> Column:
         missing = [F.expr(f"bit_count({own}.bitmap[{word}] & ~{other}.bitmap[{word}])") for word in range(_EDIT_WORDS)]
@@ -170,5 +176,5 @@ def pairs_by_edits(members: DataFrame, texts: DataFrame, shingle_set: Column, th
 
     close = F.expr("a.excess + b.excess") <= 2 * F.least(matched("a", "b"), matched("b", "a")) + _ROUNDING
     unsettled = F.expr("a.component != b.component AND arrays_overlap(a.buckets, b.buckets)")
-    alike = _across_components(store(with_strays(edits), "edits"), close & unsettled)
+    alike = _across_components(with_strays(edits, tasks), close & unsettled)
     return alike.union(near_hubs.select(F.least("node", "hub"), F.greatest("node", "hub")))

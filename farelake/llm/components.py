@@ -16,15 +16,20 @@ def _undirected(links: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _hook(links: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``root``: whichever of itself and its neighbours comes first in a random order."""
+def _hook(links: DataFrame, seed: int, tasks: int) -> DataFrame:
+    """Each node's ``root``: its first neighbour in a random order, or that one's first neighbour if it comes earlier.
+
+    A node that comes before all its neighbours looks on as well. If it stayed, a star would only be halved.
+    """
 
     def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    first = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("root"))
-    return ends.groupBy("node").agg(F.min_by("root", rank("root")).alias("root"))
+    ends = links.selectExpr("inline(array(struct(a AS node, b AS near), struct(b AS node, a AS near)))")
+    hooked = materialize(ends.groupBy("node").agg(F.min_by("near", rank("near")).alias("near")).coalesce(tasks))
+    first = F.when(rank("near") < rank("far"), F.col("near")).otherwise(F.col("far"))
+    roots = hooked.join(hooked.toDF("near", "far"), "near").select("node", first.alias("root"))
+    return materialize(roots.coalesce(tasks))
 
 
 def with_root(table: DataFrame, column: str, roots: DataFrame) -> DataFrame:
@@ -36,7 +41,7 @@ def with_root(table: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """For links ``(a, b)`` between integers: every linked ``node`` and a ``root`` that its whole component shares.
 
-    Each pass hooks nodes to a neighbour, halves the paths and contracts the links, until no link is left. The
+    Each pass hooks every node to one within two links of it and contracts the links, until no link is left. The
     random order makes the number of passes logarithmic even for long chains. A node with very many links is
     combined on the map side when it is hooked, and all joins are between stored tables, so that adaptive
     execution splits its rows over tasks. Repeated links, self-links and links to null are ignored.
@@ -51,8 +56,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         tasks = partitions_for(links.sparkSession, remaining, _FEWEST_LINKS_PER_TASK, _MOST_LINKS_PER_TASK)
         links, most_tasks = links.coalesce(tasks), max(most_tasks, tasks)
-        hooked = materialize(_hook(links, seed).coalesce(tasks))
-        roots = materialize(with_root(hooked, "root", hooked).coalesce(tasks))
+        roots = _hook(links, seed, tasks)
         links = store(_undirected(with_root(with_root(links, "a", roots), "b", roots)).coalesce(tasks), "links")
         passes.append(roots)
     if not passes:

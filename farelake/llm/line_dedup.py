@@ -1,13 +1,14 @@
 """Fuzzy line deduplication by MinHash over character shingles. DataFrame functions only.
 
 1. Every line gets a signature, cut into bands. Of exact copies, one takes part in what follows.
-2. Lines that agree in a band share a bucket. Each is verified against its bucket's most central line, and
-   union-find joins those that pass. This settles groups of near copies with linear work.
-3. Where a bucket still holds several components, ``bucket_pairs`` finds the pairs that could join them, so that
+2. Lines that agree in a band share a bucket. Each is verified against its bucket's most central line, and is
+   grouped with the most central one that it matches. This settles groups of near copies with linear work.
+3. Where a bucket still holds several groups, ``bucket_pairs`` finds the pairs that could join them, so that
    no link is lost. In a crowded bucket, lines meet only if they share a rare edit.
-4. The first line of each component stays.
+4. Union-find joins the links of both steps, and the first line of each component stays.
 
-Only signatures and the lines in shared buckets are shuffled, not the corpus.
+Only signatures and the lines in shared buckets are shuffled, not the corpus. Spark keeps a record of every task in
+memory, so the many narrow tables in between get as many ``tasks`` as the lines call for, not one per shuffle partition.
 """
 
 import random
@@ -18,11 +19,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.concurrency import partitions_for
 from farelake.llm.arrays import WIDE_BYTES, let, widen
 from farelake.llm.bucket_pairs import is_crowded, pairs_by_bitmap, pairs_by_edits, with_strays
 from farelake.llm.components import connected_components, with_root
 from farelake.llm.texts import IDENTITY, attach_findings, identity, packed, text_of, with_fields
-from farelake.operators.lookups import Lookup, salted_join
+from farelake.operators.lookups import Lookup
 from farelake.sources.scratch import materialize, store
 
 _PLACE = (*IDENTITY, "line_no")
@@ -30,6 +32,7 @@ _PLACE = (*IDENTITY, "line_no")
 _CONTENT = ("content_a", "content_b")
 _SPACES = " \t\r\x0b\x0c"
 _SHINGLES_PER_ROW = 16
+_FEWEST_LINES_PER_TASK, _MOST_LINES_PER_TASK = 20_000, 250_000
 
 
 @dataclass(frozen=True)
@@ -103,39 +106,42 @@ def _sign(lines: DataFrame, similarity: Similarity) -> DataFrame:
     return signed.withColumn("node", F.monotonically_increasing_id())
 
 
-def _shared_buckets(distinct: DataFrame) -> DataFrame:
-    """The members of every bucket with more than one, with its ``size`` and its ``centre``.
+def _shared_buckets(distinct: DataFrame, tasks: int) -> DataFrame:
+    """The members of every bucket with more than one, with its ``size``, its ``centre`` and that one's ``centrality``.
 
-    That is the member whose buckets are the fullest: among edited copies, the original or one close to it.
+    The centre is the member whose buckets are the fullest: among edited copies, the original or one close to it.
     """
     members = distinct.select("node", *_PLACE, F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = Lookup.of(sizes, ["bucket"]).attach(members, "node").where("size IS NOT NULL")
-    shared = materialize(shared.withColumn("centrality", F.sum("size").over(Window.partitionBy("node"))))
-    centres = shared.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).node.alias("centre"))
-    return materialize(Lookup.of(centres, ["bucket"]).attach(shared, "node").drop("centrality"))
+    shared = Lookup.of(sizes.coalesce(tasks), ["bucket"]).attach(members, "node").where("size IS NOT NULL")
+    shared = shared.withColumn("centrality", F.sum("size").over(Window.partitionBy("node")))
+    shared, centre = materialize(shared.coalesce(tasks)), F.max(F.struct("centrality", "node"))
+    centres = shared.groupBy("bucket").agg(centre.node.alias("centre"), centre.centrality.alias("centrality"))
+    members = Lookup.of(centres.coalesce(tasks), ["bucket"]).attach(shared.drop("centrality"), "node")
+    return materialize(members.coalesce(tasks))
 
 
-def _member_lines(docs: DataFrame, members: DataFrame) -> DataFrame:
+def _member_lines(docs: DataFrame, members: DataFrame, tasks: int) -> DataFrame:
     """The text of each ``node`` in a shared bucket. Other documents are not even split."""
     ordered = F.sort_array(F.collect_set(F.struct("line_no", "node")))
     wanted = members.groupBy(*IDENTITY).agg(ordered.line_no.alias("line_nos"), ordered.node.alias("nodes"))
-    holders = Lookup.of(wanted, IDENTITY).attach(docs, F.spark_partition_id()).where("nodes IS NOT NULL")
+    holders = Lookup.of(wanted.coalesce(tasks), IDENTITY).attach(docs, F.spark_partition_id())
 
     def pick(lines: Column) -> Column:
         return F.zip_with("nodes", "line_nos", lambda node, at: F.struct(node.alias("node"), lines[at].alias("line")))
 
-    picked = holders.select(F.inline(let(F.split("text", "\n"), pick)))
+    picked = holders.where("nodes IS NOT NULL").select(F.inline(let(F.split("text", "\n"), pick)))
     return picked.select("node", _trimmed(F.col("line")).alias("line")).distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of nodes ``(a, b)`` whose shingle sets reach the threshold."""
-    pairs = materialize(pairs.distinct())
-    with_a = salted_join(pairs, texts.toDF("a", "line_a"), ["a"], "b")
-    both = salted_join(with_a, texts.toDF("b", "line_b"), ["b"], "a", like=pairs)
+    """The rows of a stored table of nodes ``(a, b)`` whose shingle sets reach the threshold.
+
+    Both sides of each join come straight from a shuffle, so adaptive execution splits the pairs of a busy line.
+    """
+    both = pairs.join(texts.toDF("a", "line_a").hint("merge"), "a").join(texts.toDF("b", "line_b").hint("merge"), "b")
     by_length = F.expr("if(length(line_a) < length(line_b), array(line_a, line_b), array(line_b, line_a))")
-    ordered = both.select("a", "b", by_length[0].alias("shorter"), by_length[1].alias("longer"))
+    ordered = both.select(*pairs.columns, by_length[0].alias("shorter"), by_length[1].alias("longer"))
     ordered = ordered.withColumn("long_set", similarity.shingle_set("longer"))
     ordered = with_fields(ordered, F.struct(F.size("long_set").alias("long_size")))
     # The shorter line is only cut into shingles if it has room for enough of them.
@@ -144,40 +150,50 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     sets = sets.withColumn("short_set", similarity.shingle_set("shorter"))
     sizes = F.struct(F.size("short_set").alias("own"), F.size(F.array_except("short_set", "long_set")).alias("extra"))
     jaccard = F.expr("(own - extra) / (long_size + extra)")
-    return with_fields(sets, sizes).where(jaccard >= similarity.threshold).select("a", "b")
+    return with_fields(sets, sizes).where(jaccard >= similarity.threshold).select(*pairs.columns)
 
 
-def _unsettled_pairs(members: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs that share a bucket but not a component. Verifying them joins all components that any such pair would."""
+def _unsettled_pairs(
+    members: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity, tasks: int = 1
+) -> DataFrame:
+    """Pairs that share a bucket but not a root. Verifying them joins all the groups that any such pair would."""
     rooted = members.where("size > 2 AND node != centre").select("bucket", "node", F.col("node").alias("root"))
-    unsettled = materialize(with_strays(materialize(with_root(rooted, "root", roots))))
-    shingles, crowded = similarity.shingle_set("line"), unsettled.where(is_crowded())
-    pairs = pairs_by_bitmap(unsettled.where(~is_crowded()), texts, shingles, similarity.threshold)
-    return pairs if crowded.isEmpty() else pairs.union(pairs_by_edits(crowded, texts, shingles, similarity.threshold))
+    unsettled = with_strays(with_root(rooted, "root", roots), tasks)
+    shingles, threshold, crowded = similarity.shingle_set("line"), similarity.threshold, unsettled.where(is_crowded())
+    pairs = pairs_by_bitmap(unsettled.where(~is_crowded()), texts, shingles, threshold, tasks)
+    return pairs if crowded.isEmpty() else pairs.union(pairs_by_edits(crowded, texts, shingles, threshold, tasks))
 
 
-def _near_copy_roots(docs: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
+def _near_copy_roots(docs: DataFrame, distinct: DataFrame, similarity: Similarity, tasks: int) -> DataFrame:
     """The component ``root`` of every ``node`` that has a near copy."""
-    members = _shared_buckets(distinct)
-    texts = store(_member_lines(docs, members), "lines")
-    to_centres = members.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b"))
-    roots = connected_components(_verified(to_centres, texts, similarity))
-    more = materialize(_verified(_unsettled_pairs(members, roots, texts, similarity), texts, similarity))
-    return roots if more.isEmpty() else connected_components(roots.toDF("a", "b").union(more))
+    members = _shared_buckets(distinct, tasks)
+    texts = store(_member_lines(docs, members, tasks).coalesce(tasks), "lines")
+
+    def links_among(pairs: DataFrame) -> DataFrame:
+        return materialize(_verified(materialize(pairs.distinct().coalesce(tasks)), texts, similarity).coalesce(tasks))
+
+    to_centres = links_among(members.where("node != centre").selectExpr("node AS a", "centre AS b", "centrality"))
+    hooked = to_centres.groupBy("a").agg(F.max(F.struct("centrality", "b")).b).toDF("node", "root")
+    hooked = materialize(hooked.coalesce(tasks))
+    groups = materialize(with_root(hooked, "root", hooked).coalesce(tasks))
+    more = links_among(_unsettled_pairs(members, groups, texts, similarity, tasks))
+    return connected_components(to_centres.select("a", "b").union(more).coalesce(tasks))
 
 
 def _redundant_lines(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The place of every line that is not the first of its component."""
+    """Per document, the ``numbers`` of the lines that are not the first of their component."""
     signed = store(_sign(_lines(docs), similarity), "signatures")
+    tasks = partitions_for(docs.sparkSession, signed.count(), _FEWEST_LINES_PER_TASK, _MOST_LINES_PER_TASK)
     copied = signed.groupBy(*_CONTENT).agg(F.min("node").alias("original"), F.count("*").alias("copies"))
-    signed = Lookup.of(copied.where("copies > 1").drop("copies"), _CONTENT).attach(signed, "node")
+    signed = Lookup.of(copied.where("copies > 1").drop("copies").coalesce(tasks), _CONTENT).attach(signed, "node")
     original = F.coalesce("original", "node")
-    roots = _near_copy_roots(docs, signed.where(original == F.col("node")), similarity)
-    rooted = Lookup.of(roots, ["node"]).attach(signed.select(*_PLACE, "original", original.alias("node")), "id")
+    roots = _near_copy_roots(docs, signed.where(original == F.col("node")), similarity, tasks)
+    rooted = Lookup.of_stored(roots, ["node"]).attach(signed.select(*_PLACE, "original", original.alias("node")), "id")
     grouped = rooted.select(F.struct(*_PLACE).alias("place"), F.coalesce("root", "original").alias("group"))
-    grouped = materialize(grouped.where("group IS NOT NULL"))
-    firsts = grouped.groupBy("group").agg(F.min("place").alias("first"))
-    return Lookup.of(firsts, ["group"]).attach(grouped, "place").where("place != first").select("place.*")
+    grouped = materialize(grouped.where("group IS NOT NULL").coalesce(tasks))
+    firsts = grouped.groupBy("group").agg(F.min("place").alias("first")).coalesce(tasks)
+    redundant = Lookup.of(firsts, ["group"]).attach(grouped, "place").where("place != first").select("place.*")
+    return redundant.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list("line_no")).alias("numbers")).coalesce(tasks)
 
 
 def mark_duplicate_lines(
@@ -191,9 +207,7 @@ def mark_duplicate_lines(
     and each get its result; different texts under one id are ordered by their hash.
     """
     plain = docs.select(*identity(id_column, text_column), text_of(text_column).alias("text"))
-    numbers = F.sort_array(F.collect_list("line_no")).alias("numbers")
-    redundant = _redundant_lines(plain, similarity).groupBy(*IDENTITY).agg(numbers)
-    marked, removed = attach_findings(docs, redundant, id_column, text_column)
+    marked, removed = attach_findings(docs, _redundant_lines(plain, similarity), id_column, text_column)
 
     def without_removed(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)

@@ -1,3 +1,6 @@
+from unittest.mock import patch
+
+from farelake.llm import components
 from farelake.llm.components import connected_components
 from farelake.sources.tables import literal_table
 
@@ -9,3 +12,11 @@ def test_a_long_chain_and_a_star_each_become_one_component(spark):
     assert sorted(row["count"] for row in roots.groupBy("root").count().collect()) == [1999, 3001]
     # The planner's size estimate must not be multiplied up from pass to pass.
     assert len(roots._jdf.queryExecution().optimizedPlan().stats().simpleString().partition("E+")[2]) <= len("999 B")
+
+
+def test_stars_of_any_size_are_contracted_in_one_pass(spark):
+    stars = [(-size, size + leaf) for size in (1, 30, 2000) for leaf in range(size)]
+    with patch.object(components, "_hook", wraps=components._hook) as hook:
+        roots = connected_components(literal_table(spark, stars, "a long, b long"))
+    assert sorted(row["count"] for row in roots.groupBy("root").count().collect()) == [2, 31, 2001]
+    assert hook.call_count == 1
