@@ -7,10 +7,14 @@ that only one of them has. Either they are near copies without a common edit, an
 bucket's least edited member; or they meet in a much smaller bucket, that of their rarest common edit.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.llm.arrays import let
 from farelake.operators.lookups import Lookup
+from farelake.operators.membership import BloomFilter
 from farelake.sources.scratch import materialize, store
 
 _BITMAP_WORDS, _EDIT_WORDS, _BLOCK_LINES = 16, 4, 128
@@ -41,10 +45,10 @@ def _allowance(shingles: Column, threshold: float) -> Column:
     return shingles * ((1 - threshold) / (1 + threshold))
 
 
-def _bits(words: int) -> list[Column]:
-    """The words of a bitmap that holds only a row's ``shingle``."""
-    word, bit = F.pmod(F.shiftright("shingle", 6), F.lit(words)), F.expr("shiftleft(1L, int(shingle & 63))")
-    return [F.when(word == index, bit).otherwise(0) for index in range(words)]
+def _bits(shingle: Column, index: int, words: int) -> Column:
+    """One of the words of a bitmap that holds only this shingle."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), shingle.bitwiseAND(63).cast("int"))
+    return F.when(F.pmod(F.shiftright(shingle, 6), F.lit(words)) == index, bit).otherwise(0)
 
 
 def _across_components(members: DataFrame, might_link: Column) -> DataFrame:
@@ -73,7 +77,8 @@ def pairs_by_bitmap(
     sets = texts.join(members, "node", "left_semi").select("node", shingle_set.alias("shingles"))
     # A plain explode would be given a filter for empty sets that computes each set again.
     shingles = sets.select("node", F.explode_outer("shingles").alias("shingle"))
-    bitmap = F.array(*map(F.bit_xor, _bits(_BITMAP_WORDS))).alias("bitmap")
+    words = [F.bit_xor(_bits(F.col("shingle"), index, _BITMAP_WORDS)) for index in range(_BITMAP_WORDS)]
+    bitmap = F.array(*words).alias("bitmap")
     sketched = members.join(shingles.groupBy("node").agg(F.count("*").alias("shingles"), bitmap), "node")
     # Two sets differ in at least as many shingles as their bitmaps do in bits, or their sizes in number.
     differing_bits = sum(F.bit_count(F.expr(f"a.bitmap[{word}] ^ b.bitmap[{word}]")) for word in range(_BITMAP_WORDS))
@@ -97,56 +102,109 @@ def _repeated_shingles(sets: DataFrame, tasks: int) -> DataFrame:
 
 
 def _edited(sets: DataFrame, repeated: DataFrame, threshold: float, tasks: int) -> DataFrame:
-    """The shingles that each line ``changed`` in its crowd's typical text, and their ``excess`` over its allowance.
+    """The shingles that each line ``added`` to its crowd's typical text, and those ``lacking``, commonest edit first.
 
-    Two lines are near copies just if their excesses add up to at most twice the number of shingles that both changed.
+    These changes have an ``excess`` over the line's allowance. Two lines are near copies just if their excesses add
+    up to at most twice the number of shingles that both changed. Any near copy of a line shares ``needed`` of them.
     """
-    texts = repeated.where("is_typical").groupBy("crowd").agg(F.collect_list("shingle").alias("typical"))
-    typical = F.coalesce("typical", F.array())
-    changed = F.concat(F.array_except("shingles", typical), F.array_except(typical, "shingles"))
-    lines = Lookup.of(texts.coalesce(tasks), ["crowd"]).attach(sets, "node").withColumn("changed", changed)
-    excess = F.size("changed") - _allowance(F.size("shingles"), threshold)
-    return lines.select("crowd", "node", "changed", excess.alias("excess"))
+    ordered = F.sort_array(F.collect_list(F.struct(-F.col("editors"), "edit", "shingle"))).shingle
+    texts = repeated.where("is_typical").groupBy("crowd").agg(ordered.alias("typical"))
+    typical, size = F.coalesce("typical", F.array()), F.size("shingles")
+    changes = {"added": F.array_except("shingles", typical), "lacking": F.array_except(typical, "shingles")}
+    lines = Lookup.of(texts.coalesce(tasks), ["crowd"]).attach(sets, "node").withColumns(changes)
+    changed = F.size("added") + F.size("lacking")
+    excess, needed = changed - _allowance(size, threshold), changed - size * ((1 - threshold) / threshold)
+    return lines.select("crowd", "node", *changes, excess.alias("excess"), needed.alias("needed"))
 
 
 def _with_hubs(members: DataFrame, edited: DataFrame, tasks: int) -> DataFrame:
     """Add each member's ``excess`` and its bucket's ``hub``, the member with the least, with its root and excess."""
-    members = materialize(members.join(edited.drop("changed"), ["crowd", "node"]).coalesce(tasks))
+    members = materialize(members.join(edited.select("crowd", "node", "excess"), ["crowd", "node"]).coalesce(tasks))
     hub = F.min(F.struct("excess", "node", "root"))
     fields = hub.node.alias("hub"), hub.root.alias("hub_root"), hub.excess.alias("hub_excess")
     hubs = members.groupBy("bucket").agg(*fields)
     return materialize(Lookup.of(hubs.coalesce(tasks), ["bucket"]).attach(members, "node").coalesce(tasks))
 
 
-def _shared_edits(edited: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Each edit that a line shares, with the count, ``rest``, and ``bitmap`` of its shingles and all commoner ones."""
-    changes = edited.select("crowd", "node", F.explode("changed").alias("shingle"))
-    changes = changes.join(repeated.where("editors > 1"), ["crowd", "shingle"]).repartition("crowd", "node")
-    words = {f"word_{index}": F.bit_or(bits) for index, bits in enumerate(_bits(_EDIT_WORDS))}
-    edits = changes.groupBy("crowd", "node", "editors", "edit").agg(
-        F.count("*").alias("shingles"), *[word.alias(name) for name, word in words.items()]
-    )
-    commonest_first = Window.partitionBy("crowd", "node").orderBy(F.desc("editors"), "edit")
-    rest = commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bitmap = F.array(*[F.bit_or(name).over(rest) for name in words])
-    return edits.select("crowd", "node", "edit", F.sum("shingles").over(rest).alias("rest"), bitmap.alias("bitmap"))
-
-
-def _edit_buckets(members: DataFrame, edits: DataFrame) -> DataFrame:
-    """Put each line in a ``bucket`` for every edit that can be the rarest that it shares with a near copy.
-
-    All that both lines changed lies in that edit's ``rest``, which must therefore make up for their excesses.
-    """
+def _seekers(members: DataFrame, edited: DataFrame) -> DataFrame:
+    """Add each edited line's ``component`` and ``buckets``, and raise ``needed`` to what a link in those takes."""
     # A line that is certain to link to a hub counts as part of its component, and only looks for lines that are not.
     certain = F.expr("excess + hub_excess") < -_ROUNDING
     partner_excess = F.when(certain, -F.col("hub_excess") - _ROUNDING).otherwise(F.col("hub_excess"))
     lines = members.groupBy("crowd", "node").agg(
         F.coalesce(F.min(F.when(certain, F.col("hub_root"))), F.min("root")).alias("component"),
-        F.min("excess").alias("excess"),
         F.min(partner_excess).alias("partner_excess"),
         F.collect_list("bucket").alias("buckets"),
     )
-    edits = edits.join(lines, ["crowd", "node"]).where(f"excess + partner_excess <= 2 * rest + {_ROUNDING}")
+    needed = F.expr("greatest(needed, (excess + partner_excess) / 2)") - _ROUNDING
+    return edited.join(lines, ["crowd", "node"]).withColumn("needed", needed).drop("partner_excess")
+
+
+def _with_markers(lines: DataFrame, shared: DataFrame, edits: DataFrame) -> DataFrame:
+    """Each line ``described`` by the ``markers`` of the edits by which it may meet a near copy, and a few false ones.
+
+    A line with fewer shared changes than ``needed`` gets none. Nor do the commonest of the ``n_lacking`` shared
+    shingles that it lacks, as far as they fall short of that number together: they are ``folded`` into a bitmap.
+    """
+
+    def key(shingle: Column | str, is_marker: bool) -> Column:
+        return F.xxhash64("crowd", shingle, F.lit(is_marker))
+
+    keys = shared.select(key("shingle", False).alias("key")).union(edits.select(key("marker", True)))
+    known, too_few = BloomFilter.of(keys, F.col("key")), F.expr("int(greatest(ceil(needed) - 1, 0))")
+
+    def word(shingles: Column, index: int) -> Column:
+        return F.aggregate(shingles, F.expr("0L"), lambda bits, one: bits.bitwiseOR(_bits(one, index, _EDIT_WORDS)))
+
+    def described(bits: Column) -> Column:
+        def among(shingles: Column | str, is_marker: bool = False) -> Column:
+            return F.filter(shingles, lambda shingle: replace(known, bits=bits).might_hold(key(shingle, is_marker)))
+
+        def fields(changes: Column) -> Column:
+            lacking, added = changes[0], changes[1]
+            markers = among(F.concat(F.slice(lacking, too_few + 1, F.size(lacking)), added), is_marker=True)
+            return F.struct(
+                F.when(F.size(lacking) + F.size(added) > too_few, markers).alias("markers"),
+                F.size(lacking).alias("n_lacking"),
+                F.array(*[word(F.slice(lacking, 1, too_few), index) for index in range(_EDIT_WORDS)]).alias("folded"),
+            )
+
+        return let(F.array(among("lacking"), among("added")), fields)
+
+    # A lambda cannot hold the subquery that brings the bits, but it can read them from a column.
+    lines = lines.withColumn("bits", known.bits).withColumn("described", let(F.col("bits"), described))
+    return lines.drop("bits", "added", "lacking")
+
+
+def _shared_edits(lines: DataFrame, repeated: DataFrame, tasks: int) -> DataFrame:
+    """The marked edits of each line, with the count, ``rest``, and ``bitmap`` of their shingles and all commoner ones.
+
+    A line makes an edit whole or not at all, so each is summed up once and marked by its last shingle. What lines
+    lack counts as commoner than what they add.
+    """
+    shared, words = repeated.where("editors > 1"), range(_EDIT_WORDS)
+    edits = shared.groupBy("crowd", "is_typical", "editors", "edit").agg(
+        F.max("shingle").alias("marker"),
+        F.count("*").alias("shingles"),
+        *[F.bit_or(_bits(F.col("shingle"), index, _EDIT_WORDS)).alias(f"word_{index}") for index in words],
+    )
+    edits = materialize(edits.coalesce(tasks))
+    lines = materialize(_with_markers(lines, shared, edits).coalesce(tasks)).select("*", "described.*")
+    made = lines.withColumn("marker", F.explode("markers")).join(edits, ["crowd", "marker"])
+    commonest_first = Window.partitionBy("crowd", "node").orderBy(F.desc("is_typical"), F.desc("editors"), "edit")
+    so_far = commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    unmarked = F.col("n_lacking") - F.sum(F.expr("if(is_typical, shingles, 0)")).over(whole)
+    bitmap = [F.bit_or(F.col(f"word_{index}").bitwiseOR(F.col("folded")[index])).over(so_far) for index in words]
+    return made.withColumns({"rest": unmarked + F.sum("shingles").over(so_far), "bitmap": F.array(*bitmap)})
+
+
+def _edit_buckets(edits: DataFrame) -> DataFrame:
+    """Put each line in a ``bucket`` for every edit that can be the rarest that it shares with a near copy.
+
+    All that both lines changed lies in that edit's ``rest``, which must therefore make up for their excesses.
+    """
+    edits = edits.where("needed <= rest")
     # In one line of a pair, the rest covers the line's own excess. Strays where it does not need not meet each other.
     root = F.expr(f"if(excess <= rest + {_ROUNDING} OR component = crowd, component, {_NO_NODE})").alias("root")
     bucket = F.xxhash64("crowd", "edit").alias("bucket")
@@ -168,7 +226,7 @@ def pairs_by_edits(
 
     members = _with_hubs(members, edited, tasks)
     near_hubs = members.where(f"excess + hub_excess <= {_ROUNDING} AND root != hub_root")
-    edits = _edit_buckets(members, _shared_edits(edited, repeated))
+    edits = _edit_buckets(_shared_edits(_seekers(members, edited), repeated, tasks))
 
     def matched(own: str, other: str) -> Column:
         missing = [F.expr(f"bit_count({own}.bitmap[{word}] & ~{other}.bitmap[{word}])") for word in range(_EDIT_WORDS)]

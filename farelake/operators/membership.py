@@ -1,6 +1,7 @@
 """Telling during a scan which rows cannot match a table that is too large to broadcast."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -13,19 +14,41 @@ from farelake.sources.tables import literal_table
 _KEYS_PER_WORD, _MOST_WORDS, _BITS_PER_KEY = 3, 2**21, 4
 
 
+def _word_and_mask(key: Column, words: int) -> tuple[Column, Column]:
+    word = (F.shiftrightunsigned(key, 6 * _BITS_PER_KEY) % words).cast("int")
+    places = [F.shiftright(key, 6 * bit).bitwiseAND(63).cast("int") for bit in range(_BITS_PER_KEY)]
+    mask = reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places])
+    return word, mask
+
+
+@dataclass(frozen=True)
+class BloomFilter:
+    """A set of 64-bit hashes that may hold a few more than it was given."""
+
+    bits: Column
+    words: int
+
+    @classmethod
+    def of(cls, table: DataFrame, key: Column) -> "BloomFilter":
+        """The filter of a hash of each row. The table is read twice, so it should be a stored one."""
+        words = min(table.count() // _KEYS_PER_WORD + 1, _MOST_WORDS)
+        word, mask = _word_and_mask(key, words)
+        used = table.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")).toArrow()
+        bits = np.zeros(words, np.int64)
+        bits[used["word"].to_numpy()] = used["bits"].to_numpy()
+        return cls(literal_table(table.sparkSession, [(bits,)], "bits array<bigint>").scalar(), words)
+
+    def might_hold(self, key: Column) -> Column:
+        """True for every hash in the filter, and false for most others."""
+        word, mask = _word_and_mask(key, self.words)
+        return F.bitwise_not(F.get(self.bits, word)).bitwiseAND(mask) == 0
+
+
 def might_be_among(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Column:
     """A Bloom filter as a condition: true for all ``rows`` with a key of ``table``, false for most others.
 
     The table is read twice, so it should be a stored one.
     """
-    words = min(table.count() // _KEYS_PER_WORD + 1, _MOST_WORDS)
     # Both sides must hash a key alike, even where their column types differ.
     key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys])
-    word = (F.shiftrightunsigned(key, 6 * _BITS_PER_KEY) % words).cast("int")
-    places = [F.shiftright(key, 6 * bit).bitwiseAND(63).cast("int") for bit in range(_BITS_PER_KEY)]
-    mask = reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places])
-    used = table.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")).toArrow()
-    bits = np.zeros(words, np.int64)
-    bits[used["word"].to_numpy()] = used["bits"].to_numpy()
-    shared = literal_table(table.sparkSession, [(bits,)], "bits array<bigint>").scalar()
-    return F.bitwise_not(F.get(shared, word)).bitwiseAND(mask) == 0
+    return BloomFilter.of(table, key).might_hold(key)

@@ -1,10 +1,12 @@
 """Large groups of similar lines. The texts and their edits are made up for the tests."""
 
 import random
+import re
 
 from farelake.llm import line_dedup
 from farelake.sources.tables import literal_table
 from tests.llm.corpus import prose, smallest_reachable
+from tests.plan_checks import recorded_plans
 
 
 def shingle_sets(lines):
@@ -49,3 +51,41 @@ def test_crowded_buckets_get_the_components_of_all_their_pairs(spark):
     assert found == smallest_reachable(len(lines), linked)
     assert 20 < len(set(found)) < len(set(known)) - 20
     assert all(any(a in nodes and b in nodes for nodes in buckets) for a, b in pairs)
+
+
+def exploded_rows(spark, action):
+    """An action's result, and the number of rows that its plans made out of arrays."""
+    store, rows = spark._jsparkSession.sharedState().statusStore(), 0
+    with recorded_plans(spark) as plans:
+        result = action()
+    last = store.executionsList().last().executionId()
+    for execution in range(last, last - len(plans), -1):
+        nodes, values = store.planGraph(execution).allNodes(), store.executionMetrics(execution).mkString("\n")
+        counts = dict(re.findall(r"(?m)^(\d+) -> ([\d,]+)$", values))
+        for node in map(nodes.apply, range(nodes.size())):
+            if node.name() == "Generate" and node.metrics().nonEmpty():
+                rows += int(counts.get(str(node.metrics().head().accumulatorId()), "0").replace(",", ""))
+    return result, rows
+
+
+def test_a_crowd_takes_rows_per_shared_edit_and_not_per_changed_shingle(spark):
+    lines = [f"{prose(0, 200)} {prose(1 + number // 2, 40)} {number}" for number in range(100)]
+    pairs, rows = exploded_rows(spark, lambda: candidates(spark, lines, [range(len(lines))]))
+    assert set(pairs) == {(number, number + 1) for number in range(0, len(lines), 2)}
+    # Finding the typical text takes one row per shingle.
+    assert 0 < rows - sum(map(len, shingle_sets(lines))) < 30 * len(lines)
+
+
+def test_lines_that_only_lack_the_same_passages_meet(spark):
+    draw, passages = random.Random(5), [prose(seed, 9) for seed in range(24)]
+    gaps = [draw.sample(range(len(passages)), 8) for _ in range(45)]
+    gaps = [gap[: draw.randint(5, 8)] for gap in gaps for _ in range(3)]
+    lines = sorted({" ".join(text for at, text in enumerate(passages) if at not in gap) for gap in gaps})
+    sets, pairs = shingle_sets(lines), set(candidates(spark, lines, [range(len(lines))]))
+
+    def linked(a, b):
+        return len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8
+
+    found = smallest_reachable(len(lines), lambda a, b: (b, a) in pairs and linked(a, b))
+    assert found == smallest_reachable(len(lines), linked)
+    assert 20 < len(set(found)) < len(lines) - 20
