@@ -14,6 +14,7 @@ memory, so the many narrow tables in between get as many ``tasks`` as the lines
 import random
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,6 +33,8 @@ _PLACE = (*IDENTITY, "line_no")
 _CONTENT = ("content_a", "content_b")
 _SPACES = " \t\r\x0b\x0c"
 _SHINGLES_PER_ROW = 16
+# A shingle is no likelier to have this hash than that of another shingle.
+_DIVIDER = 2**63 - 1
 _FEWEST_LINES_PER_TASK, _MOST_LINES_PER_TASK = 20_000, 250_000
 
 
@@ -60,14 +63,18 @@ class Similarity:
         """The 64-bit hash that stands for one shingle."""
         return F.xxhash64(F.substring(wide, start, WIDE_BYTES * self.shingle_chars))
 
-    def shingle_set(self, line: str) -> Column:
-        """The hashes of all distinct shingles of a line. Sets of numbers are much cheaper than sets of texts."""
+    def shingles(self, line: str) -> Column:
+        """The hashes of all shingles of a line, repeats included."""
 
         def hashes(wide: Column) -> Column:
             starts = F.sequence(F.lit(1), self.last_start(wide), F.lit(WIDE_BYTES))
             return F.transform(starts, lambda start: self.shingle(wide, start))
 
-        return F.array_distinct(let(widen(F.col(line)), hashes))
+        return let(widen(F.col(line)), hashes)
+
+    def shingle_set(self, line: str) -> Column:
+        """The hashes of all distinct shingles of a line. Sets of numbers are much cheaper than sets of texts."""
+        return F.array_distinct(self.shingles(line))
 
 
 def _trimmed(line: Column) -> Column:
@@ -87,21 +94,30 @@ def _sign(lines: DataFrame, similarity: Similarity) -> DataFrame:
 
     Array lambdas would be interpreted. Instead, rows of a few shingles flow through generated code into a
     map-side aggregate, which keeps the minimum under each permutation, an XOR with a random mask.
+
+    A comparison is slow when it finds a new minimum, which the processor cannot foresee. So the minima of a line's
+    ``opening`` shingles are taken once, and every row starts from them instead of from nothing.
     """
     wide, hashes = F.col("wide"), [f"hash_{step}" for step in range(_SHINGLES_PER_ROW)]
-    widened = lines.withColumn("wide", widen(F.col("line"))).withColumn("last", similarity.last_start(wide))
-    stretches = widened.withColumn("start", F.expr(f"explode(sequence(1, last, {WIDE_BYTES * _SHINGLES_PER_ROW}))"))
-    starts = [F.expr(f"least(start + {WIDE_BYTES * step}, last)") for step in range(_SHINGLES_PER_ROW)]
-    # The upper half orders hashes as the whole does, and halves the shuffle.
-    halves = [F.shiftright(similarity.shingle(wide, start), 32).cast("int") for start in starts]
-    hashed = stretches.withColumns(dict(zip(hashes, halves)))
-    masks = random.Random(0)
-
-    def minimum() -> Column:
-        mask = (masks.getrandbits(64) - 2**63) >> 32
-        return F.expr(f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))")
-
-    bands = [F.xxhash64(F.lit(band), *[minimum() for _ in range(similarity.rows)]) for band in range(similarity.bands)]
+    draw, stride = random.Random(0), WIDE_BYTES * _SHINGLES_PER_ROW
+    masks = [(draw.getrandbits(64) - 2**63) >> 32 for _ in range(similarity.bands * similarity.rows)]
+    permutations = [", ".join(f"{name} ^ {mask}" for name in hashes) for mask in masks]
+
+    def hashes_from(first: str) -> dict[str, Column]:
+        starts = [F.expr(f"least({first} + {WIDE_BYTES * step}, last)") for step in range(_SHINGLES_PER_ROW)]
+        # The upper half orders hashes as the whole does, and halves the shuffle.
+        return dict(zip(hashes, [F.shiftright(similarity.shingle(wide, start), 32).cast("int") for start in starts]))
+
+    # Hashes of a text that cannot be null take no null checks.
+    widened = lines.withColumn("wide", F.coalesce(widen(F.col("line")), F.lit(b"")))
+    widened = widened.withColumn("last", similarity.last_start(wide))
+    # A repeated expression is computed once, in a method of its own. One method for all is too long to be compiled.
+    opening = F.array(*[F.expr(f"least({permuted}) | least({permuted})") for permuted in permutations])
+    opened = widened.withColumns(hashes_from("1")).withColumn("opening", opening)
+    stretches = opened.withColumn("start", F.expr(f"explode(sequence(least({1 + stride}, last), last, {stride}))"))
+    minima = (F.expr(f"min(least(opening[{number}], {permuted}))") for number, permuted in enumerate(permutations))
+    bands = [F.xxhash64(F.lit(band), *islice(minima, similarity.rows)) for band in range(similarity.bands)]
+    hashed = stretches.withColumns(hashes_from("start"))
     signed = hashed.groupBy(*_PLACE, *_CONTENT).agg(F.array(*bands).alias("buckets"))
     return signed.withColumn("node", F.monotonically_increasing_id())
 
@@ -142,15 +158,23 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     both = pairs.join(texts.toDF("a", "line_a").hint("merge"), "a").join(texts.toDF("b", "line_b").hint("merge"), "b")
     by_length = F.expr("if(length(line_a) < length(line_b), array(line_a, line_b), array(line_b, line_a))")
     ordered = both.select(*pairs.columns, by_length[0].alias("shorter"), by_length[1].alias("longer"))
-    ordered = ordered.withColumn("long_set", similarity.shingle_set("longer"))
-    ordered = with_fields(ordered, F.struct(F.size("long_set").alias("long_size")))
+
+    def room(line: str) -> Column:
+        return F.greatest(F.length(line) - similarity.shingle_chars + 1, F.lit(1))
+
+    def has_room_for(shingles: Column) -> Column:
+        return F.col("short_room") / shingles >= similarity.threshold
+
     # The shorter line is only cut into shingles if it has room for enough of them.
-    room = F.greatest(F.length("shorter") - similarity.shingle_chars + 1, F.lit(1))
-    sets = ordered.where(room / F.col("long_size") >= similarity.threshold)
+    ordered = with_fields(ordered, F.struct(room("shorter").alias("short_room"), room("longer").alias("long_room")))
+    sets = ordered.where(has_room_for(F.col("long_room")) | has_room_for(F.size(similarity.shingle_set("longer"))))
     sets = sets.withColumn("short_set", similarity.shingle_set("shorter"))
-    sizes = F.struct(F.size("short_set").alias("own"), F.size(F.array_except("short_set", "long_set")).alias("extra"))
-    jaccard = F.expr("(own - extra) / (long_size + extra)")
-    return with_fields(sets, sizes).where(jaccard >= similarity.threshold).select(*pairs.columns)
+    # The union keeps its order, so the longer line's set is what lies before the divider and is not built twice.
+    divided = F.concat(similarity.shingles("longer"), F.array(F.lit(_DIVIDER)), "short_set")
+    sets = sets.withColumn("union", F.array_distinct(divided))
+    common = F.array_position("union", _DIVIDER) + F.size("short_set") - F.size("union")
+    measured = with_fields(sets, F.struct((common / (F.size("union") - 1)).alias("jaccard")))
+    return measured.where(F.col("jaccard") >= similarity.threshold).select(*pairs.columns)
 
 
 def _unsettled_pairs(
